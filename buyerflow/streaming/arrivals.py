@@ -1,0 +1,46 @@
+"""A stream's memory of the rows that it has seen."""
+
+from collections.abc import Iterable
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from buyerflow.sources.stored_table import StoredTable
+
+
+class ArrivalLog:
+    """An append-only table, partitioned by `report_month` and by the micro-batch of arrival.
+
+    A batch that is handled again overwrites its own folders, so no row lands twice.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
+        stamped = StructType([*schema, StructField("batch", LongType())])
+        self.table = StoredTable(spark, path, stamped, "report_month", "batch")
+
+    def append(self, rows: DataFrame, batch: int) -> None:
+        self.table.replace(self.table.clustered(rows).withColumn("batch", F.lit(batch)))
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("batch")
+
+    def read_before(self, batch: int, months: Iterable[date]) -> DataFrame:
+        """The rows of some months that arrived in earlier batches."""
+        return self.table.read(months).where(F.col("batch") < batch).drop("batch")
+
+    def unseen(self, rows: DataFrame, batch: int) -> DataFrame:
+        """The distinct `rows` that no earlier batch brought, with null equal to null.
+
+        Copies share a month, so only the months of `rows` are read. Grouping instead of joining
+        collapses a flood of copies before the shuffle.
+        """
+        known = self.table.read_touched_by(rows).where(F.col("batch") < batch)
+        return (
+            known.unionByName(rows.withColumn("batch", F.lit(batch)))
+            .groupBy(*rows.columns)
+            .agg(F.min("batch").alias("batch"))
+            .where(F.col("batch") == batch)
+            .drop("batch")
+        )
