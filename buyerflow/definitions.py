@@ -7,15 +7,19 @@ makes them both documentation and an independent check.
 
 from importlib.resources import files
 
-_PACKAGES = ("plans", "streaming", "models")
+from buyerflow.catalog import JOB_PACKAGES
 
 
 def sql_definitions() -> dict[str, str]:
     """Job name -> a complete query over the input tables, for the default window."""
-    root = files("buyerflow")
-    terms = root.joinpath("shared_terms.sql").read_text(encoding="utf-8")
     return {
-        file.name.removesuffix(".sql"): f"{terms}SELECT * FROM (\n{file.read_text('utf-8')})"
-        for package in _PACKAGES
-        for file in sorted(root.joinpath(package, "sql").iterdir(), key=str)
+        file.name.removesuffix(".sql"): with_shared_terms(file.read_text(encoding="utf-8"))
+        for package in JOB_PACKAGES
+        for file in sorted(files("buyerflow").joinpath(package, "sql").iterdir(), key=str)
     }
+
+
+def with_shared_terms(query: str) -> str:
+    """Complete a query that uses the terms of `shared_terms.sql`, such as `sales` or `months`."""
+    terms = files("buyerflow").joinpath("shared_terms.sql").read_text(encoding="utf-8")
+    return f"{terms}SELECT * FROM (\n{query})"

@@ -3,10 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from buyerflow.functions.columns import string_array
-
-_LABELS_PER_MASK = 63
-
 
 def total(measure: str, where: str | None = None, name: str | None = None) -> Column:
     """The sum of a SQL expression over the rows that meet `where`; 0, not null, without rows."""
@@ -22,24 +18,3 @@ def totals(*measures: str) -> list[Column]:
 def count_where(condition: str, name: str) -> Column:
     """The number of rows that meet a SQL condition."""
     return F.expr(f"count_if({condition}) AS {name}")
-
-
-def label_set(column: str, labels: list[str]) -> Column:
-    """The sorted array of those `labels` that occur in the group.
-
-    Equals `sort_array(collect_set(column))`, but keeps one bit per label, so that millions of small
-    groups stay in Spark's fixed-width hash aggregation instead of falling back to a sort.
-    """
-    ordered = sorted(labels)
-    parts = [
-        _labels_present(column, ordered[first : first + _LABELS_PER_MASK])
-        for first in range(0, len(ordered), _LABELS_PER_MASK)
-    ]
-    return F.concat(*parts)
-
-
-def _labels_present(column: str, labels: list[str]) -> Column:
-    known = string_array(labels)
-    place = F.array_position(known, F.col(column)).cast("int")
-    mask = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), place))
-    return F.filter(known, lambda _, index: F.bit_get(mask, index + 1) == 1)

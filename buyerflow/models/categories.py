@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from buyerflow.functions.aggregates import total
 from buyerflow.functions.columns import string_array
 from buyerflow.operators.joins import lookup
+from buyerflow.operators.labels import join_catalogue
 from buyerflow.plans.inputs import Inputs
 from buyerflow.sources.scratch import materialize
 
@@ -13,49 +14,47 @@ SMOOTHING = 0.1
 
 
 def variant_tokens(variants: DataFrame, products: DataFrame) -> DataFrame:
-    """Each variant's distinct `token`s: the words of all its names, and a band of its mean price."""
+    """One row per variant and distinct `token`: each word of its names, and a band of its price."""
     words = products.selectExpr(
         "variant_id", r"explode(regexp_extract_all(lower(variant_name), r'\p{L}+', 0)) AS token"
     )
-    prices = variants.selectExpr(
-        "variant_id", "concat_ws(':', 'price', '', floor(2 * log2(mean_price))) AS token"
-    )
-    return words.distinct().unionByName(prices)
+    price_band = F.expr("concat('price:', coalesce(floor(2 * log2(mean_price)), 0))")
+    named = join_catalogue(variants, words.distinct()).where("token IS NOT NULL")
+    return named.unionByName(variants.withColumn("token", price_band)).drop("mean_price")
 
 
-def predict_categories(variants: DataFrame, tokens: DataFrame) -> DataFrame:
-    """Add `predicted_category` to variants, learning from those with a `known_category`.
+def predict_categories(tokens: DataFrame) -> DataFrame:
+    """One row per variant with its `predicted_category`, learned from those with a known one.
 
     Every known variant is held out exactly: its own contribution is subtracted from the counts
     before it is scored, so one set of counts serves for all.
     """
+    variant = [column for column in tokens.columns if column != "token"]
+    variants = tokens.where(F.col("token").startswith("price:")).select(*variant)
     known = variants.where("known_category IS NOT NULL").groupBy("known_category").count()
     sizes = dict(sorted(known.collect()))
     if not sizes:
         return variants.withColumn("predicted_category", F.col("known_category"))
+
     categories = string_array(list(sizes))
-    own = F.array_position(categories, F.col("known_category")) - 1
-    tokens = lookup(tokens, variants.select("variant_id", own.alias("own")), ["variant_id"], "inner")
+    tokens = tokens.withColumn("own", F.array_position(categories, F.col("known_category")) - 1)
     per_category = ", ".join(f"count_if(own = {index})" for index in range(len(sizes)))
     counts = tokens.groupBy("token").agg(F.expr(f"array({per_category}) AS counts"))
 
+    itself = "int(own <=> candidate)"
+    members = f"(array({', '.join(map(str, sizes.values()))})[candidate] - {itself})"
+    likelihood = f"(count - {itself} + {SMOOTHING}D) / ({members} + 2 * {SMOOTHING}D)"
     # Whole-number scores add up the same in any order, so near ties cannot flip between runs.
-    evidence = f"bigint(1e9 * ln((with_token + {SMOOTHING}) / (others + 2 * {SMOOTHING})))"
-    best = (
+    score = f"bigint(1e9 * ln({members})) + sum(bigint(1e9 * ln({likelihood})))"
+    best = F.get(categories, F.expr("max(struct(score, candidate)).candidate"))
+    return (
         lookup(tokens, counts, ["token"], "inner")
-        .selectExpr("variant_id", "own", "posexplode(counts) AS (candidate, count)")
-        .selectExpr(
-            "variant_id",
-            "candidate",
-            "count - int(own <=> candidate) AS with_token",
-            f"array({', '.join(map(str, sizes.values()))})[candidate] - int(own <=> candidate) AS others",
-        )
-        .groupBy("variant_id", "candidate", "others")
-        .agg(F.expr(f"bigint(1e9 * ln(others)) + sum({evidence}) AS score"))
-        .groupBy("variant_id")
-        .agg(F.get(categories, F.expr("max(struct(score, candidate)).candidate")).alias("predicted_category"))
+        .selectExpr(*variant, "own", "posexplode(counts) AS (candidate, count)")
+        .groupBy(*variant, "own", "candidate")
+        .agg(F.expr(score).alias("score"))
+        .groupBy(*variant)
+        .agg(best.alias("predicted_category"))
     )
-    return variants.join(best, "variant_id")
 
 
 def missing_category_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,9 +66,8 @@ def missing_category_prediction(spark: SparkSession, data_dir: str) -> DataFrame
         .groupBy("variant_id")
         .agg(total("purchases"), F.avg("total_price").alias("mean_price"))
     )
-    variants = materialize(
-        inputs.with_category(sold, fallback=None).withColumnRenamed("category", "known_category"),
-        "variants",
+    variants = inputs.with_category(sold, fallback=None).selectExpr(
+        "variant_id", "purchases", "category AS known_category", "mean_price"
     )
-    predicted = predict_categories(variants, variant_tokens(variants, inputs.products))
-    return predicted.select("variant_id", "purchases", "known_category", "predicted_category")
+    tokens = variant_tokens(materialize(variants, "variants"), inputs.products)
+    return predict_categories(materialize(tokens, "variant-tokens"))

@@ -7,30 +7,30 @@ the sets are unpacked. The unpacking thus grows with the label maps, not with th
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from buyerflow.functions.aggregates import label_set, total, totals
+from buyerflow.functions.aggregates import total, totals
 from buyerflow.functions.dates import month_shift
+from buyerflow.functions.label_sets import LabelSet
 from buyerflow.functions.ratios import growth, percent, safe_ratio
 from buyerflow.operators.grids import for_each_label, group_on_grid, month_grid
 from buyerflow.operators.joins import lookup
-from buyerflow.operators.lifecycle import customer_timeline
+from buyerflow.operators.lifecycle import buyer_months, customer_timeline
 from buyerflow.operators.purchases import dated, report_window
 from buyerflow.settings import ReportWindow, shift_month
 
 
-def _platform_sets(sales: DataFrame, platforms: list[str]) -> DataFrame:
-    return sales.groupBy("customer_id", "report_month").agg(
-        label_set("platform", platforms).alias("platforms"), *totals("purchases", "revenue")
-    )
-
-
 def platform_moves(sales: DataFrame, platforms: list[str], window: ReportWindow) -> DataFrame:
     """Of each platform's buyers a month earlier: who stayed, who moved, and who stopped buying."""
+    used = LabelSet("platform", platforms)
     month_after = month_shift("report_month", 1)
     bought_again = F.lead("report_month").over(customer_timeline()) == month_after
-    moves = _platform_sets(sales, platforms).select(
-        month_after.alias("month"),
-        "platforms",
-        F.when(bought_again, F.lead("platforms").over(customer_timeline())).alias("afterwards"),
+    moves = (
+        buyer_months(sales, *used.gather())
+        .withColumn("platforms", used.members())
+        .select(
+            month_after.alias("month"),
+            "platforms",
+            F.when(bought_again, F.lead("platforms").over(customer_timeline())).alias("afterwards"),
+        )
     )
     return (
         report_window(moves, window, "month")
@@ -50,20 +50,23 @@ def platform_moves(sales: DataFrame, platforms: list[str], window: ReportWindow)
 
 def platform_combinations(sales: DataFrame, platforms: list[str]) -> DataFrame:
     """Monthly buyers and sales by the exact set of platforms that each buyer used."""
+    used = LabelSet("platform", sorted(platforms))
     return (
-        _platform_sets(sales, platforms)
-        .groupBy("report_month", F.array_join("platforms", "|").alias("platform_set"))
+        buyer_months(sales, *used.gather())
+        .groupBy("report_month", F.array_join(used.members(), "|").alias("platform_set"))
         .agg(F.count("*").alias("buyers"), *totals("purchases", "revenue"))
     )
 
 
 def category_pairs(sales: DataFrame, categories: list[str]) -> DataFrame:
     """Shared buyers, confidence and lift for every ordered pair of categories with common buyers."""
+    bought = LabelSet("category", categories)
     baskets = (
         sales.groupBy("customer_id")
-        .agg(label_set("category", categories).alias("basket"))
-        .groupBy("basket")
+        .agg(*bought.gather())
+        .groupBy(*bought.columns)
         .count()
+        .withColumn("basket", bought.members())
     )
     # A category paired with itself gives its own buyers; a basket's first such pair counts it once.
     pairs = (

@@ -34,52 +34,46 @@ PRODUCT_RULES = {"null_category": "transformed_category IS NULL"}
 
 def validate_inputs(txns: DataFrame, registrations: DataFrame, products: DataFrame) -> DataFrame:
     """Count, per table and rule, the rows that would silently distort the report."""
-    txn_counts = [
-        _row_rule_counts(txns, TRANSACTION_RULES),
-        _repeated_keys(txns, "txn_id"),
-        _orphans(txns, registrations, "customer_id", "unregistered_customer"),
-        _orphans(txns, products, "variant_id", "unlisted_variant"),
-    ]
-    registration_counts = [
-        _row_rule_counts(registrations, REGISTRATION_RULES),
-        _repeated_keys(registrations, "customer_id"),
-    ]
-    product_counts = [
-        _row_rule_counts(products, PRODUCT_RULES),
-        _repeated_keys(products, "variant_id"),
-    ]
-    return (
-        _rule_rows("txns", txn_counts)
-        .unionByName(_rule_rows("registrations", registration_counts))
-        .unionByName(_rule_rows("products", product_counts))
-        .selectExpr(
-            "source_table",
-            "rule",
-            "max(checked_rows) OVER (PARTITION BY source_table) AS checked_rows",
-            "bad_rows",
-        )
+    row_counts = txns.agg(
+        F.count("*").alias("rows"), *(count_where(c, rule) for rule, c in TRANSACTION_RULES.items())
     )
+    repeats = txns.selectExpr("count(*) AS rows", "count(*) - count(DISTINCT txn_id) AS repeated_key")
+    customers = _key_counts(txns, registrations, "customer_id", REGISTRATION_RULES)
+    variants = _key_counts(txns, products, "variant_id", PRODUCT_RULES)
+    parts = [
+        _rule_rows(row_counts, "txns"),
+        _rule_rows(repeats, "txns"),
+        _rule_rows(customers, "registrations", orphan_rule="unregistered_customer"),
+        _rule_rows(variants, "products", orphan_rule="unlisted_variant"),
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
-def _row_rule_counts(rows: DataFrame, rules: dict[str, str]) -> DataFrame:
-    broken = [count_where(condition, rule) for rule, condition in rules.items()]
-    counts = rows.agg(F.count("*").alias("checked_rows"), *broken)
-    return counts.unpivot("checked_rows", list(rules), "rule", "bad_rows")
-
-
-def _repeated_keys(rows: DataFrame, key: str) -> DataFrame:
-    return rows.selectExpr("'repeated_key' AS rule", f"count(*) - count(DISTINCT {key}) AS bad_rows")
-
+def _key_counts(txns: DataFrame, table: DataFrame, key: str, rules: dict[str, str]) -> DataFrame:
+    """One row of counts: the rules that `table` breaks, and the transactions whose key it lacks.
 
-def _orphans(rows: DataFrame, known: DataFrame, key: str, rule: str) -> DataFrame:
-    per_key = rows.where(F.isnotnull(key)).groupBy(key).count()
-    orphans = per_key.join(known.select(key).distinct(), key, "anti")
-    return orphans.agg(F.lit(rule).alias("rule"), total("count", name="bad_rows"))
+    Both sides are summed per key. Spark would run an anti join ahead of that, on the skewed rows.
+    """
+    entries = table.selectExpr(key, "1 AS rows", *(f"int({c}) AS {r}" for r, c in rules.items()))
+    return (
+        entries.unionByName(txns.selectExpr(key, "1 AS txn_rows"), allowMissingColumns=True)
+        .groupBy(key)
+        .agg(*totals("rows", "txn_rows", *rules))
+        .agg(
+            *totals("rows", "txn_rows", *rules),
+            total("rows - 1", "rows > 0", "repeated_key"),
+            total("txn_rows", f"rows = 0 AND {key} IS NOT NULL", "orphans"),
+        )
+    )
 
 
-def _rule_rows(table: str, counts: list[DataFrame]) -> DataFrame:
-    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), counts)
-    return rows.withColumn("source_table", F.lit(table))
+def _rule_rows(counts: DataFrame, table: str, orphan_rule: str | None = None) -> DataFrame:
+    rules = [name for name in counts.columns if name not in ("rows", "txn_rows", "orphans")]
+    rows = [f"'{table}', '{rule}', rows, {rule}" for rule in rules]
+    if orphan_rule:
+        rows.append(f"'txns', '{orphan_rule}', txn_rows, orphans")
+    columns = "source_table, rule, checked_rows, bad_rows"
+    return counts.selectExpr(f"stack({len(rows)}, {', '.join(rows)}) AS ({columns})")
 
 
 def control_totals(txns: DataFrame, registrations: DataFrame, products: DataFrame) -> DataFrame:
@@ -102,6 +96,12 @@ def control_totals(txns: DataFrame, registrations: DataFrame, products: DataFram
     return reduce(DataFrame.unionByName, parts)
 
 
+def unmapped_values(rows: DataFrame, raw: str, mapping: LabelMap) -> DataFrame:
+    """The distinct non-null values of the column `raw` that the map lacks."""
+    lacking = F.isnotnull(raw) & F.isnull(label_of(raw, mapping, fallback=None))
+    return rows.where(lacking).select(raw).distinct()
+
+
 def unlabelled_sales(sales: DataFrame, platforms: LabelMap, categories: LabelMap) -> DataFrame:
     """Per `dimension` and `raw_value` that its map lacks, null included: the sales concerned.
 

@@ -1,18 +1,14 @@
-"""Monthly revenue, purchases and distinct buyers by platform, category or segment."""
+"""Monthly revenue, purchases and distinct buyers by platform or category."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buyerflow.functions.aggregates import totals
+from buyerflow.functions.columns import string_array
+from buyerflow.functions.label_sets import LabelSet
 from buyerflow.operators.grids import for_each_label, group_on_grid, month_grid
 from buyerflow.operators.labels import tracked_labels
-from buyerflow.operators.lifecycle import (
-    buyer_months,
-    classify_segments,
-    customer_history,
-    customer_periods,
-)
-from buyerflow.operators.measures import count_buyers_once, monthly_tally
+from buyerflow.operators.lifecycle import buyer_months
 from buyerflow.settings import ReportWindow
 
 # A label's measure -> the month's overall total that its share is taken of.
@@ -33,70 +29,61 @@ def with_measure_suffix(rows: DataFrame, suffix: str) -> DataFrame:
     )
 
 
-def label_tally(sales: DataFrame, dimension: str) -> DataFrame:
-    """Additive counts per month and label, from which the month's own totals follow as well."""
-    return (
-        count_buyers_once(buyer_months(sales, dimension), dimension)
-        .groupBy("report_month", dimension)
-        .agg(*totals("revenue", "purchases", "buyers", f"{dimension}_buyers"))
-    )
+def monthly_sums(sales: DataFrame, *dimensions: str) -> DataFrame:
+    """`revenue` and `purchases` per month and dimensions. No customer is shuffled for these."""
+    return sales.groupBy("report_month", *dimensions).agg(*totals("revenue", "purchases"))
+
 
+def label_buyers(labels: LabelSet) -> Column:
+    """An aggregate over customer months that carry the set: the buyers of each of its labels."""
+    return labels.count_members().alias(f"{labels.dimension}_buyers")
 
-def full_tally(sales: DataFrame, registrations: DataFrame) -> DataFrame:
-    """The `monthly_tally` by segment, platform and category: one scan and two shuffles for all."""
-    cells = customer_periods(sales, registrations, "platform", "category")
-    return monthly_tally(classify_segments(customer_history(cells)), "platform", "category")
 
+def breakdown_parts(sums: DataFrame, buyers: DataFrame, labels: LabelSet) -> DataFrame:
+    """Rows that add up to each label's measures and to each month's totals.
 
-def breakdown_parts(tally: DataFrame, dimension: str) -> DataFrame:
-    """What each row of a tally adds to its label's measures and to its month's totals."""
-    return tally.where("purchases > 0").selectExpr(
+    `sums` are `monthly_sums` with the dimension; `buyers` has monthly `buyers` and `label_buyers`.
+    Distinct buyers come from sets, so one shuffle by customer can serve any number of dimensions.
+    """
+    sold = sums.selectExpr(
         "report_month",
-        dimension,
-        *(f"{measure} AS {whole}" for measure, whole in MONTH_TOTALS.items()),
+        labels.dimension,
         "revenue",
         "purchases",
-        f"{dimension}_buyers AS buyers",
+        "revenue AS gross_sales",
+        "purchases AS txn_total",
     )
+    counted = buyers.selectExpr("*", f"posexplode({labels.dimension}_buyers) AS (place, count)")
+    counted = counted.select(
+        "report_month",
+        F.get(string_array(labels.labels), "place").alias(labels.dimension),
+        F.expr("nullif(count, 0) AS buyers"),
+        F.expr("if(place = 0, buyers, 0) AS cust_total"),
+    )
+    return sold.unionByName(counted, allowMissingColumns=True)
 
 
-def align_breakdown(
-    parts: DataFrame, dimension: str, labels: list[str], window: ReportWindow
-) -> DataFrame:
+def align_parts(parts: DataFrame, labels: LabelSet, window: ReportWindow) -> DataFrame:
     """Sum the window's `breakdown_parts` to one row per month and listed label.
 
     A label's measures are null, not 0, in a month without its sales. Unlisted labels lose their
     rows but stay in the month's totals.
     """
-    grid = for_each_label(month_grid(parts.sparkSession, window), dimension, labels)
+    grid = for_each_label(month_grid(parts.sparkSession, window), labels.dimension, labels.labels)
     sums = [f"sum({name}) AS {name}" for name in (*MONTH_TOTALS, *MONTH_TOTALS.values())]
     cells = group_on_grid(parts, grid).agg(*map(F.expr, sums))
-    return tracked_labels(attach_month_totals(cells), dimension, labels)
-
+    return tracked_labels(attach_month_totals(cells), labels.dimension, labels.labels)
 
-def attach_month_totals(cells: DataFrame) -> DataFrame:
-    """Replace each cell's part of the three month totals by the whole."""
-    return cells.withColumns(
-        {c: F.expr(f"sum({c}) OVER (PARTITION BY report_month)") for c in MONTH_TOTALS.values()}
-    )
 
+def aligned_breakdown(sales: DataFrame, labels: LabelSet, window: ReportWindow) -> DataFrame:
+    """`align_parts` for one dimension on its own, straight from the window's sales."""
+    buyers = buyer_months(sales, *labels.gather()).groupBy("report_month")
+    buyers = buyers.agg(F.count("*").alias("buyers"), label_buyers(labels))
+    parts = breakdown_parts(monthly_sums(sales, labels.dimension), buyers, labels)
+    return align_parts(parts, labels, window)
 
-def segment_cube(tally: DataFrame) -> DataFrame:
-    """Roll a `full_tally` up by every subset of segment, platform and category, month by month.
 
-    The tally already counts each buyer once at every level, so only its few rows are expanded.
-    """
-    buyers = F.expr(
-        """CASE
-            WHEN grouping(platform) = 1 AND grouping(category) = 1 THEN sum(buyers)
-            WHEN grouping(category) = 1 THEN sum(platform_buyers)
-            WHEN grouping(platform) = 1 THEN sum(category_buyers)
-            ELSE sum(cell_buyers)
-        END AS buyers"""
-    )
-    return (
-        tally.where("purchases > 0")
-        .cube("report_month", "segment", "platform", "category")
-        .agg(*totals("revenue", "purchases"), buyers)
-        .where("report_month IS NOT NULL")
-    )
+def attach_month_totals(cells: DataFrame) -> DataFrame:
+    """Replace each cell's part of the three month totals by the whole."""
+    whole = "coalesce(sum({}) OVER (PARTITION BY report_month), 0)".format
+    return cells.withColumns({total: F.expr(whole(total)) for total in MONTH_TOTALS.values()})

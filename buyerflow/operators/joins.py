@@ -1,13 +1,14 @@
 """Lookups that stay balanced when one key holds a large part of the rows."""
 
-from pyspark.sql import DataFrame, Window
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Keys are counted in this many hash buckets, which bounds the table of hot buckets.
-KEY_BUCKETS = 16_384
-# A hot bucket is split so that no piece exceeds this share of all rows ...
-MAX_SHARE_PER_PIECE = 1 / 4_096
-# ... unless the pieces would have fewer rows than this.
+# Rows are spread as if over the session's shuffle partitions, but at least this many.
+MIN_PARTITIONS = 256
+# Keys are counted in this many hash buckets per partition.
+BUCKETS_PER_PARTITION = 4
+# Smaller buckets are not worth splitting.
 MIN_ROWS_PER_PIECE = 2_000
 
 
@@ -25,8 +26,7 @@ def lookup(
     beforehand, gets a plain shuffle join.
     """
     if broadcast_limit is None:
-        session_state = rows.sparkSession._jsparkSession.sessionState()
-        broadcast_limit = session_state.conf().autoBroadcastJoinThreshold()
+        broadcast_limit = _sql_conf(rows).autoBroadcastJoinThreshold()
     if planned_bytes(table) <= broadcast_limit:
         return rows.join(F.broadcast(table), keys, how)
     if rows.isStreaming:
@@ -39,36 +39,45 @@ def planned_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def _sql_conf(rows: DataFrame) -> JavaObject:
+    return rows.sparkSession._jsparkSession.sessionState().conf()
+
+
+class KeyLoad:
+    """Which hash buckets of a key hold more of `rows` than one shuffle partition should.
+
+    Counting takes one pass over the key columns. The result has at most one row per shuffle
+    partition, whatever the size of the data, so it is safe to broadcast.
+    """
+
+    def __init__(self, rows: DataFrame, keys: list[str]) -> None:
+        partitions = max(_sql_conf(rows).numShufflePartitions(), MIN_PARTITIONS)
+        self._bucket = F.pmod(F.xxhash64(*keys), partitions * BUCKETS_PER_PARTITION)
+        piece_size = f"greatest(sum(count) OVER () / {partitions}, {MIN_ROWS_PER_PIECE})"
+        self._hot_buckets = (
+            rows.groupBy(self._bucket.alias("_bucket"))
+            .count()
+            .selectExpr("_bucket", f"ceil(count / {piece_size}) AS pieces")
+            .where("pieces > 1")
+        )
+
+    def with_pieces(self, rows: DataFrame) -> DataFrame:
+        """Add `pieces`: into how many the rows of this key should be split; 1 for ordinary keys."""
+        bucketed = rows.withColumn("_bucket", self._bucket)
+        marked = bucketed.join(F.broadcast(self._hot_buckets), "_bucket", "left")
+        return marked.fillna(1, "pieces").drop("_bucket")
+
+
 def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
     """An inner, left, semi or anti join that spreads the hot keys of `rows` over many tasks.
 
     Spark's own skew handling does not apply when `table` comes straight out of an aggregation. So
-    one pass over the key columns finds the overfull hash buckets; their rows get a salt, and only
-    their share of `table` is repeated for every salt. That adds about a quarter to `table` at most.
+    the rows of overfull buckets get a salt, and only those buckets of `table` are repeated for every
+    salt, which adds less than half to it.
     """
-    bucket = F.pmod(F.xxhash64(*keys), KEY_BUCKETS)
-    pieces = F.broadcast(_pieces_of_hot_buckets(rows.select(bucket.alias("_bucket"))))
-
-    def with_pieces(side: DataFrame) -> DataFrame:
-        return side.withColumn("_bucket", bucket).join(pieces, "_bucket", "left").fillna(1, "_pieces")
-
+    load = KeyLoad(rows, keys)
     # The partition id separates identical rows, and unlike a random salt it survives a retry.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), "_pieces")
-    salted = with_pieces(rows).withColumn("_salt", salt)
-    repeated = with_pieces(table).withColumn("_salt", F.expr("explode(sequence(0, _pieces - 1))"))
-    return (
-        salted.drop("_bucket", "_pieces")
-        .join(repeated.drop("_bucket", "_pieces"), [*keys, "_salt"], how)
-        .drop("_salt")
-    )
-
-
-def _pieces_of_hot_buckets(buckets: DataFrame) -> DataFrame:
-    all_rows = F.sum("count").over(Window.partitionBy())
-    piece_size = F.greatest(all_rows * MAX_SHARE_PER_PIECE, F.lit(MIN_ROWS_PER_PIECE))
-    return (
-        buckets.groupBy("_bucket")
-        .count()
-        .select("_bucket", F.ceil(F.col("count") / piece_size).alias("_pieces"))
-        .where("_pieces > 1")
-    )
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), "pieces")
+    salted = load.with_pieces(rows).withColumn("_salt", salt)
+    repeated = load.with_pieces(table).selectExpr("*", "explode(sequence(0, pieces - 1)) AS _salt")
+    return salted.drop("pieces").join(repeated.drop("pieces"), [*keys, "_salt"], how).drop("_salt")

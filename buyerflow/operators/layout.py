@@ -102,6 +102,7 @@ UNIT_METRICS = Section(
 )
 
 CORE_SECTIONS = (REVENUE, USERS, TRANSACTIONS, UNIT_METRICS)
+CORE_FIGURES = [column for section in CORE_SECTIONS for column in section.figures]
 
 # Each dimension gets these three blocks, with a figure, its growth and its share for every label.
 BREAKDOWN_HEADINGS = {

@@ -1,5 +1,7 @@
 """Each customer's history by month or week, and the lifecycle segment that follows from it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
@@ -18,24 +20,29 @@ def customer_timeline(column: str = "report_month") -> WindowSpec:
     return Window.partitionBy("customer_id").orderBy(column)
 
 
-def buyer_months(sales: DataFrame, *dimensions: str) -> DataFrame:
-    """Purchases and revenue per customer, month and any further dimensions."""
-    groups = sales.groupBy("customer_id", "report_month", *dimensions)
-    return groups.agg(*totals("purchases", "revenue"))
+def buyer_months(sales: DataFrame, *aggregates: Column) -> DataFrame:
+    """Purchases, revenue and any further aggregates per customer and month."""
+    groups = sales.groupBy("customer_id", "report_month")
+    return groups.agg(*totals("purchases", "revenue"), *aggregates)
 
 
 def customer_periods(
-    sales: DataFrame, registrations: DataFrame, *dimensions: str, period: Period = MONTH
+    sales: DataFrame,
+    registrations: DataFrame,
+    *aggregates: Column,
+    period: Period = MONTH,
+    dimensions: Sequence[str] = (),
 ) -> DataFrame:
-    """Purchases, revenue and registrations per customer, period and any further dimensions.
+    """Purchases, revenue, registrations and any further aggregates per customer and period.
 
-    Registrations travel with the purchases, under null dimensions, so that no join is needed.
+    Registrations travel with the purchases, so that no join is needed. If the rows are split by
+    `dimensions`, registrations get a row of their own with nulls in them.
     """
     bought = sales.withColumn(period.column, period.start_of("created_at"))
     return (
         bought.unionByName(registration_periods(registrations, period), allowMissingColumns=True)
         .groupBy("customer_id", period.column, *dimensions)
-        .agg(*totals("purchases", "revenue", "registrations"))
+        .agg(*totals("purchases", "revenue", "registrations"), *aggregates)
     )
 
 
@@ -50,27 +57,26 @@ def purchase_history(periods: DataFrame, period: Period = MONTH) -> DataFrame:
 
     For weeks the names end in `week`. A customer may have several rows per period.
     """
-    active = f"if(purchases > 0, {period.column}, NULL)"
-    previous = f"previous_active_{period.unit}"
-    history = periods.withColumns(
-        {
-            f"first_purchase_{period.unit}": _over_periods(f"min({active})", period, _ALL_TIME),
-            previous: _over_periods(f"max({active})", period, _EARLIER_PERIODS),
-        }
-    )
-    return history.withColumn(
-        f"bought_prev_{period.unit}", F.equal_null(previous, period.previous())
-    )
+    return _history(periods, period, first_purchase="purchases")
 
 
 def customer_history(periods: DataFrame, period: Period = MONTH) -> DataFrame:
     """`purchase_history` plus `signup_month`, the earliest month with a registration."""
-    signup = _over_periods(f"min(if(registrations > 0, {period.column}, NULL))", period, _ALL_TIME)
-    return purchase_history(periods.withColumn(f"signup_{period.unit}", signup), period)
+    return _history(periods, period, first_purchase="purchases", signup="registrations")
 
 
-def _over_periods(aggregate: str, period: Period, frame: str) -> Column:
-    return F.expr(f"{aggregate} OVER (PARTITION BY customer_id ORDER BY {period.column} {frame})")
+def _history(periods: DataFrame, period: Period, **milestones: str) -> DataFrame:
+    """Each milestone is the first period with its count above 0. One window pass finds them all."""
+    unit, current = period.unit, period.column
+    timeline = f"PARTITION BY customer_id ORDER BY {current}"
+    firsts = (
+        f"min(if({count} > 0, {current}, NULL)) OVER ({timeline} {_ALL_TIME}) AS {milestone}_{unit}"
+        for milestone, count in milestones.items()
+    )
+    previous = f"max(if(purchases > 0, {current}, NULL)) OVER ({timeline} {_EARLIER_PERIODS})"
+    return periods.selectExpr("*", *firsts, f"{previous} AS previous_active_{unit}").withColumn(
+        f"bought_prev_{unit}", F.equal_null(f"previous_active_{unit}", period.previous())
+    )
 
 
 def classify_segments(history: DataFrame, period: Period = MONTH) -> DataFrame:

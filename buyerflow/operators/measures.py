@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buyerflow.functions.aggregates import count_where, total, totals
-from buyerflow.functions.segments import NEW_SEGMENTS, POPULATIONS, in_segments
+from buyerflow.functions.segments import POPULATIONS, in_segments
 from buyerflow.operators.grids import group_by_month
 from buyerflow.settings import ReportWindow
 
@@ -30,45 +30,19 @@ _SIGNED_UP = "registrations > 0 AND signup_month = report_month"
 _NOT_BOUGHT_YET = "(first_purchase_month IS NULL OR first_purchase_month > report_month)"
 
 
-def count_buyers_once(cells: DataFrame, *dimensions: str) -> DataFrame:
-    """Turn distinct buyers into sums, for rows that are unique by customer, month and dimensions.
-
-    Adds `buyers`, which is 1 on exactly one row of each buyer's month, and `<dimension>_buyers`,
-    which is 1 on exactly one row of each buyer's month and label. All counts share one shuffle.
-    """
-    if not dimensions:
-        return cells.withColumn("buyers", F.expr("int(purchases > 0)"))
-    bought_in = "if(purchases > 0, report_month, NULL)"
-
-    def first_of(same: list[str], order: list[str]) -> Column:
-        over = f"OVER (PARTITION BY customer_id ORDER BY report_month, {', '.join(order)})"
-        repeats = " AND ".join(f"lag({value}) {over} <=> {value}" for value in same)
-        return F.expr(f"int(purchases > 0 AND NOT ({repeats}))")
-
-    flags = {"buyers": first_of([bought_in], list(dimensions))}
-    for dimension in dimensions:
-        others = [other for other in dimensions if other != dimension]
-        flags[f"{dimension}_buyers"] = first_of([bought_in, dimension], [dimension, *others])
-    return cells.withColumns(flags)
-
-
-def monthly_tally(segmented: DataFrame, *dimensions: str) -> DataFrame:
-    """Reduce segmented customer months to additive counts per month, segment and dimensions.
+def monthly_tally(segmented: DataFrame, *aggregates: Column) -> DataFrame:
+    """Reduce segmented customer months to additive counts per month and segment.
 
     `recently_acquired` sets apart the buyers whose first purchase was this month or last.
-    `cell_buyers` counts the buyers of the row's exact combination of dimensions.
     """
     recent = F.expr("first_purchase_month >= add_months(report_month, -1) AS recently_acquired")
-    return (
-        count_buyers_once(segmented, *dimensions)
-        .groupBy("report_month", "segment", recent, *dimensions)
-        .agg(
-            *totals("revenue", "purchases", "registrations", "buyers"),
-            *totals(*(f"{dimension}_buyers" for dimension in dimensions)),
-            count_where("purchases > 0", "cell_buyers"),
-            count_where(_SIGNED_UP, "signups"),
-            count_where(f"{_SIGNED_UP} AND {_NOT_BOUGHT_YET}", "unconverted_signups"),
-        )
+    return segmented.groupBy("report_month", "segment", recent).agg(
+        *totals("revenue", "purchases", "registrations"),
+        count_where("purchases > 0", "buyers"),
+        count_where("purchases > 0 AND first_purchase_month = report_month", "first_buyers"),
+        count_where(_SIGNED_UP, "signups"),
+        count_where(f"{_SIGNED_UP} AND {_NOT_BOUGHT_YET}", "unconverted_signups"),
+        *aggregates,
     )
 
 
@@ -93,7 +67,7 @@ def monthly_measures(tally: DataFrame, window: ReportWindow) -> DataFrame:
         *segment_revenue(),
         *segment_transactions(),
         *segment_customers(),
-        total("buyers", in_segments(*NEW_SEGMENTS, "unknown"), "first_buyers"),
+        total("first_buyers"),
         total("signups", name="total_new_signups"),
         total("registrations", name="registration_rows"),
         total("unconverted_signups"),

@@ -1,6 +1,6 @@
 """Growth, shares, rates and per-customer averages, derived from the monthly measures."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,9 +45,11 @@ def mom_growth(
     )
 
 
-def pct_share(rows: DataFrame, columns: Iterable[str], whole: str, decimals: int = 2) -> DataFrame:
-    """Add `<column>_pct`, each column as a percentage of the column `whole`."""
-    return rows.withColumns({f"{c}_pct": percent(c, whole, decimals) for c in columns})
+def pct_share(rows: DataFrame, wholes: Mapping[str, str], decimals: int = 2) -> DataFrame:
+    """Add `<part>_pct` for each part -> whole pair of columns: the part as a percentage."""
+    return rows.withColumns(
+        {f"{part}_pct": percent(part, whole, decimals) for part, whole in wholes.items()}
+    )
 
 
 def dormant_pools(monthly: DataFrame) -> DataFrame:

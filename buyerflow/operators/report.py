@@ -1,199 +1,131 @@
-"""Assemble the monthly report: figures become numbered lines, and months become columns."""
+"""The whole monthly report, from sales, registrations and the catalogue."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from buyerflow.functions.columns import string_array
-from buyerflow.operators import layout, legacy
+from buyerflow.functions.label_sets import LabelSet
+from buyerflow.operators import legacy
 from buyerflow.operators.breakdowns import (
     MONTH_TOTALS,
-    align_breakdown,
+    align_parts,
     breakdown_parts,
-    full_tally,
+    label_buyers,
+    monthly_sums,
 )
-from buyerflow.operators.grids import month_grid
 from buyerflow.operators.labels import category_labels, join_product_category, platform_labels
-from buyerflow.operators.measures import monthly_measures
-from buyerflow.operators.metrics import mom_growth, pct_share
+from buyerflow.operators.lifecycle import classify_segments, customer_history, customer_periods
+from buyerflow.operators.measures import monthly_measures, monthly_tally
 from buyerflow.operators.purchases import dated, report_window
+from buyerflow.operators.report_lines import (
+    Block,
+    breakdown_sections,
+    core_sections,
+    month_columns,
+    report_lines,
+)
 from buyerflow.settings import OTHER, LabelMap, ReportSettings, ReportWindow
-from buyerflow.sources.scratch import materialize
-
-# English month names for the report's columns, whatever the locale.
-_MONTH_NAMES = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
-
-
-@dataclass(frozen=True)
-class Block:
-    """Consecutive report lines: their labels, and a `value` per `line` (from 0) and month."""
-
-    labels: list[str]
-    values: DataFrame
+from buyerflow.sources.scratch import materialize, materialize_together
 
 
 @dataclass(frozen=True)
 class Report:
-    """The metric-by-month table, and the small stored tally that it was computed from."""
+    """The metric-by-month `table`, and the two summaries that it came from.
+
+    `tally` is the `monthly_tally`; `raw_sales` are the window's `monthly_sums` by raw platform and
+    category. All three are stored, so reading them does not touch the transactions again.
+    """
 
     table: DataFrame
     tally: DataFrame
-    lines: int
+    raw_sales: DataFrame
 
 
 def growth_report(
     sales: DataFrame, registrations: DataFrame, products: DataFrame, settings: ReportSettings
 ) -> Report:
-    """Compute the whole report from all-time sales and registrations."""
-    build = _legacy_report if settings.as_coded else _defined_report
-    return build(sales, registrations, products, settings)
-
+    """Compute the report from all-time sales and registrations.
 
-def _defined_report(
-    sales: DataFrame, registrations: DataFrame, products: DataFrame, settings: ReportSettings
-) -> Report:
+    Customers are shuffled for the segments only. The platforms and categories that each used ride
+    along as bit masks, and the sums per label come from a second scan that shuffles next to nothing.
+    """
+    if settings.as_coded:
+        return _legacy_report(sales, registrations, products, settings)
     window = settings.window
-    fallback = OTHER if settings.include_other else None
-    sales = platform_labels(dated(sales, "created_at", None, window.end), settings.platforms, fallback)
-    sales = category_labels(join_product_category(sales, products), settings.categories, fallback)
-    tally = materialize(full_tally(sales, registrations), "report-tally")
+    platforms = LabelSet("platform", _printed_labels(settings.platforms, settings))
+    categories = LabelSet("category", _printed_labels(settings.categories, settings))
+
+    sales = join_product_category(dated(sales, "created_at", None, window.end), products)
+    months = customer_periods(
+        _labelled(sales, settings), registrations, *platforms.gather(), *categories.gather()
+    )
+    segmented = classify_segments(customer_history(months))
+    tally, raw_sales = materialize_together(
+        "report-summary",
+        monthly_tally(segmented, label_buyers(platforms), label_buyers(categories)),
+        _raw_sales(sales, settings),
+    )
 
-    def by_label(dimension: str, mapping: LabelMap) -> Block:
-        labels = mapping.labels_with_other if settings.include_other else mapping.labels
-        return tally_sections(report_window(tally, window), dimension, labels, window)
+    def label_block(labels: LabelSet) -> Block:
+        parts = breakdown_parts(_labelled(raw_sales, settings), report_window(tally, window), labels)
+        return breakdown_sections(align_parts(parts, labels, window), labels)
 
     monthly = report_window(monthly_measures(tally, window), window)
-    blocks = [
-        core_sections(monthly, currency=settings.currency),
-        by_label("platform", settings.platforms),
-        by_label("category", settings.categories),
-    ]
-    return _report_of(blocks, window.months, tally)
+    core = core_sections(monthly, currency=settings.currency)
+    blocks = [core, label_block(platforms), label_block(categories)]
+    return Report(_table(blocks, window, window.months), tally, raw_sales)
 
 
 def _legacy_report(
     sales: DataFrame, registrations: DataFrame, products: DataFrame, settings: ReportSettings
 ) -> Report:
     window = settings.window
-    tally = materialize(legacy.legacy_tally(sales, registrations), "report-tally")
-    sold = report_window(tally, window).where("purchases > 0")
-    month_totals = sold.selectExpr("report_month", *(f"{m} AS {t}" for m, t in MONTH_TOTALS.items()))
+    in_window = report_window(sales, window, "created_at")
+    tally, raw_sales, by_platform, by_category = materialize_together(
+        "report-summary",
+        legacy.legacy_tally(sales, registrations),
+        _raw_sales(join_product_category(sales, products), settings),
+        legacy.raw_platforms(in_window),
+        legacy.raw_categories(in_window, products),
+    )
+    month_totals = (
+        report_window(tally, window)
+        .where("purchases > 0")
+        .selectExpr("report_month", *(f"{part} AS {whole}" for part, whole in MONTH_TOTALS.items()))
+    )
 
-    def by_label(raw: DataFrame, dimension: str, mapping: LabelMap) -> Block:
+    def label_block(raw: DataFrame, dimension: str, mapping: LabelMap) -> Block:
+        labels = LabelSet(dimension, mapping.labels)
         printed = legacy.mark_printed(raw, dimension, mapping).where("printed")
         parts = printed.unionByName(month_totals, allowMissingColumns=True)
-        cells = align_breakdown(parts, dimension, mapping.labels, window).where("txn_total > 0")
-        return breakdown_sections(cells, dimension, mapping.labels, window, as_coded=True)
+        cells = align_parts(parts, labels, window).where("txn_total > 0")
+        return breakdown_sections(cells, labels, as_coded=True)
 
     monthly = report_window(legacy.legacy_measures(monthly_measures(tally, window)), window)
-    in_window = report_window(sales, window, "created_at")
     blocks = [
         core_sections(monthly, currency=settings.currency, as_coded=True),
-        by_label(legacy.raw_platforms(in_window), "platform", settings.platforms),
-        by_label(legacy.raw_categories(in_window, products), "category", settings.categories),
-    ]
-    months = sorted(row[0] for row in sold.select("report_month").distinct().collect())
-    return _report_of(blocks, months, tally)
-
-
-def _report_of(blocks: list[Block], months: list[date], tally: DataFrame) -> Report:
-    table = month_columns(report_lines(*blocks), months)
-    return Report(materialize(table, "report"), tally, sum(len(block.labels) for block in blocks))
-
-
-def core_sections(
-    monthly: DataFrame,
-    sections: Sequence[layout.Section] = layout.CORE_SECTIONS,
-    currency: str = ReportSettings.currency,
-    as_coded: bool = False,
-) -> Block:
-    """The lines of the given sections, from the monthly measures of the window."""
-    labels, figures = [], []
-    for section in sections:
-        monthly = section.derive(monthly)
-        figures.append(_figure(len(labels), 1, None, None))
-        labels.append(section.heading)
-        for column, label in section.figures.items():
-            lines = [label.format(currency=currency), *layout.sub_labels(column)]
-            figures.append(_figure(len(labels), len(lines), column, layout.share_base(column)))
-            labels += lines
-    return Block(labels, _figure_lines(metric_rows(monthly, figures), as_coded, share_decimals=2))
-
-
-def tally_sections(
-    tally: DataFrame, dimension: str, labels: list[str], window: ReportWindow
-) -> Block:
-    """The three blocks of one dimension, from a tally of the window that carries it."""
-    cells = align_breakdown(breakdown_parts(tally, dimension), dimension, labels, window)
-    return breakdown_sections(cells, dimension, labels, window)
-
-
-def breakdown_sections(
-    cells: DataFrame,
-    dimension: str,
-    labels: list[str],
-    window: ReportWindow,
-    as_coded: bool = False,
-) -> Block:
-    """The revenue, purchase and buyer blocks of one dimension, from its `align_breakdown`."""
-    label_lines = [
-        line for label in labels for line in (label, layout.GROWTH_LABEL, layout.SHARE_LABEL)
+        label_block(by_platform, "platform", settings.platforms),
+        label_block(by_category, "category", settings.categories),
     ]
-    lines, figures, heading_lines = [], [], []
-    for measure, heading in layout.BREAKDOWN_HEADINGS.items():
-        heading_lines.append(len(lines))
-        lines.append(heading.format(dimension=dimension.capitalize()))
-        first_line = f"{len(lines)} + 3 * (label_order - 1)"
-        figures.append(_figure(first_line, 3, measure, MONTH_TOTALS[measure]))
-        lines += label_lines
-    decimals = legacy.SHARE_DECIMALS if as_coded else 2
-    values = _figure_lines(metric_rows(cells, figures), as_coded, decimals)
-    headings = month_grid(cells.sparkSession, window).withColumn(
-        "line", F.explode(F.lit(heading_lines))
-    )
-    return Block(lines, values.unionByName(headings, allowMissingColumns=True))
-
+    months = sorted(row[0] for row in month_totals.select("report_month").distinct().collect())
+    return Report(_table(blocks, window, months), tally, raw_sales)
 
-def _figure(first_line: int | str, lines: int, value: str | None, whole: str | None) -> str:
-    return f"{first_line}, {lines}, double({value or 'NULL'}), double({whole or 'NULL'})"
 
+def _printed_labels(mapping: LabelMap, settings: ReportSettings) -> list[str]:
+    return mapping.labels_with_other if settings.include_other else mapping.labels
 
-def metric_rows(monthly: DataFrame, figures: list[str]) -> DataFrame:
-    """Turn metric columns into one row per figure and month, so one formula serves them all."""
-    stacked = f"stack({len(figures)}, {', '.join(figures)}) AS (first_line, lines, value, whole)"
-    return monthly.selectExpr("report_month", stacked)
 
+def _labelled(rows: DataFrame, settings: ReportSettings) -> DataFrame:
+    fallback = OTHER if settings.include_other else None
+    rows = platform_labels(rows, settings.platforms, fallback)
+    return category_labels(rows, settings.categories, fallback)
 
-def _figure_lines(figures: DataFrame, as_coded: bool, share_decimals: int) -> DataFrame:
-    """Spread each figure over its lines: the value, then its growth, then its share."""
-    figures = mom_growth(figures, ["value"], per=["first_line"], infinite_from_zero=as_coded)
-    parts = "posexplode(slice(array(value, value_mom, value_pct), 1, lines)) AS (offset, part)"
-    return (
-        pct_share(figures, ["value"], "whole", share_decimals)
-        .selectExpr("report_month", "first_line", parts)
-        .selectExpr("first_line + offset AS line", "report_month", "part AS value")
-    )
 
+def _raw_sales(sales: DataFrame, settings: ReportSettings) -> DataFrame:
+    in_window = report_window(sales, settings.window, "created_at")
+    return monthly_sums(in_window, "marketplace_name", "category_raw")
 
-def report_lines(*blocks: Block) -> DataFrame:
-    """Stack blocks into the long report: `row_order` from 1, `metric`, `report_month`, `value`.
 
-    Labels repeat, so `row_order` is the only key of a line.
-    """
-    labels, parts = [], []
-    for block in blocks:
-        parts.append(block.values.withColumn("row_order", F.expr(f"line + {len(labels) + 1}")))
-        labels += block.labels
-    metric = F.element_at(string_array(labels), F.col("row_order")).alias("metric")
-    return reduce(DataFrame.unionByName, parts).select("row_order", metric, "report_month", "value")
-
-
-def month_columns(lines: DataFrame, months: list[date]) -> DataFrame:
-    """Pivot the long report to one row per line, with a column like `jan_24` for each month."""
-    names = [f"{_MONTH_NAMES[month.month - 1]}_{month:%y}" for month in months]
-    wide = lines.groupBy("row_order", "metric").pivot("report_month", months).max("value")
-    return wide.toDF("row_order", "metric", *names)
+def _table(blocks: list[Block], window: ReportWindow, months: list[date]) -> DataFrame:
+    return materialize(month_columns(report_lines(blocks, window), months), "report")

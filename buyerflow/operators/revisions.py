@@ -131,7 +131,7 @@ def corrected_segments(txns: DataFrame, registrations: DataFrame, changes: DataF
     )
     for version in ("old", "new"):
         history = customer_history(months.withColumn("purchases", F.col(f"{version}_purchases")))
-        months = classify_segments(history).withColumnRenamed("segment", f"{version}_segment")
+        months = classify_segments(history).selectExpr(*months.columns, f"segment {version}_segment")
     return months.where("old_segment IS DISTINCT FROM new_segment").select(
         "customer_id", "report_month", "old_segment", "new_segment"
     )

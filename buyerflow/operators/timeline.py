@@ -1,67 +1,91 @@
 """Look ahead from points in time to a customer's later purchases, without pairing them up."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import WindowSpec
 
 from buyerflow.functions.aggregates import total, totals
-from buyerflow.functions.dates import hour_start, seconds_apart
+from buyerflow.functions.dates import hour_start, month_start, seconds_apart
 from buyerflow.functions.ratios import safe_ratio
+from buyerflow.operators.joins import KeyLoad
+from buyerflow.settings import FAILED, SUCCESS
 
+# Result column -> (aggregate function, what it aggregates).
+_AHEAD = {
+    "next_purchase_at": ("min", "if(purchases > 0, at, NULL)"),
+    "purchases_ahead": ("sum", "purchases"),
+    "revenue_ahead": ("sum", "revenue"),
+}
 
-def purchases_ahead(probes: DataFrame, sales: DataFrame) -> DataFrame:
-    """For each distinct probe (`customer_id`, `at`, any other columns), what is bought from then on.
 
-    Adds `probes`, the number of identical probes; `next_purchase_at`, the customer's earliest
-    purchase at or after `at`; and `purchases_ahead` and `revenue_ahead`, over all such purchases.
+def purchases_ahead(events: DataFrame, *tags: str) -> DataFrame:
+    """For each probe among the events, what its customer buys from that instant on.
 
-    A customer's timeline is sorted hour by hour in separate tasks, and one summary row per hour
-    carries the totals across hours. So even a shared account's rows never meet in one task.
+    Events have `customer_id`, `at`, and counts of `probes`, `purchases` and `revenue`; `tags` tell
+    probes of one instant apart. The result has one row per distinct probe, with `next_purchase_at`,
+    `purchases_ahead` and `revenue_ahead` over the purchases at or after `at`.
+
+    An ordinary customer's timeline is sorted in one piece. A busy account's is cut into hours that
+    are sorted in separate tasks, and one row per hour carries the totals from hour to hour.
     """
-    tags = [column for column in probes.columns if column not in ("customer_id", "at")]
-    bought = sales.selectExpr("customer_id", "created_at AS at", "purchases", "revenue")
-    moments = (
-        bought.unionByName(probes.withColumn("probes", F.lit(1)), allowMissingColumns=True)
-        .groupBy("customer_id", "at", *tags)
-        .agg(*totals("probes", "purchases", "revenue"))
-        .withColumns({"hour": hour_start("at"), "bought_at": F.expr("if(purchases > 0, at, NULL)")})
-        .repartition("customer_id", "hour")
+    moments = events.groupBy("customer_id", "at", *tags).agg(
+        *totals("probes", "purchases", "revenue")
     )
-    rest_of_hour = Window.partitionBy("customer_id", "hour").orderBy(F.desc("at"))
-    later_hours = Window.partitionBy("customer_id").orderBy(F.desc("hour"))
-    near = moments.select("*", *_ahead("near", rest_of_hour)).where("probes > 0")
-    far = (
-        moments.groupBy("customer_id", "hour")
-        .agg(F.min("bought_at").alias("bought_at"), *totals("probes", "purchases", "revenue"))
-        .select("*", *_ahead("far", later_hours.rowsBetween(Window.unboundedPreceding, -1)))
-        .where("probes > 0")
-        .select("customer_id", "hour", "far_at", "far_purchases", "far_revenue")
+    hour = F.when(F.col("pieces") > 1, hour_start("at"))
+    sliced = KeyLoad(events, ["customer_id"]).with_pieces(moments).withColumn("hour", hour)
+    return _add_later_hours(_within_hours(sliced, tags)).select(
+        "customer_id", "at", *tags, "probes", *_AHEAD
     )
-    return near.join(far, ["customer_id", "hour"]).selectExpr(
-        *probes.columns,
-        "probes",
-        "coalesce(near_at, far_at) AS next_purchase_at",
-        "near_purchases + coalesce(far_purchases, 0) AS purchases_ahead",
-        "near_revenue + coalesce(far_revenue, 0) AS revenue_ahead",
+
+
+def _within_hours(moments: DataFrame, tags: tuple[str, ...]) -> DataFrame:
+    """Accumulate backwards in time. Keep the probes, and the row that `opens` and sums each hour."""
+    order = ", ".join(["at DESC", "purchases DESC", *tags])
+    backwards = f"PARTITION BY customer_id, hour ORDER BY {order}"
+    running = (
+        f"{function}({value}) OVER ({backwards} ROWS UNBOUNDED PRECEDING) AS {name}"
+        for name, (function, value) in _AHEAD.items()
     )
+    summed = moments.selectExpr("*", *running, f"lead(at) OVER ({backwards}) IS NULL AS opens")
+    return summed.where("probes > 0 OR (opens AND hour IS NOT NULL)")
 
 
-def _ahead(prefix: str, frame: WindowSpec) -> list[Column]:
-    return [
-        F.min("bought_at").over(frame).alias(f"{prefix}_at"),
-        F.sum("purchases").over(frame).alias(f"{prefix}_purchases"),
-        F.sum("revenue").over(frame).alias(f"{prefix}_revenue"),
-    ]
+def _add_later_hours(summed: DataFrame) -> DataFrame:
+    """Accumulate over a customer's opening rows, then hand each hour's result to its probes."""
+    later_hours = """PARTITION BY customer_id, opens, if(opens, NULL, hour) ORDER BY hour DESC
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"""
+    carried = (
+        f"if(opens, {function}({name}) OVER ({later_hours}), NULL) AS later_{name}"
+        for name, (function, _) in _AHEAD.items()
+    )
+    later = "max(later_{}) OVER (PARTITION BY customer_id, hour)".format
+    combined = {
+        name: f"least({name}, {later(name)})"
+        if function == "min"
+        else f"{name} + coalesce({later(name)}, 0)"
+        for name, (function, _) in _AHEAD.items()
+    }
+    return (
+        summed.selectExpr("*", *carried)
+        .withColumns({name: F.expr(value) for name, value in combined.items()})
+        .where("probes > 0")
+    )
 
 
-def failure_recovery(failures: DataFrame, sales: DataFrame, hours: int = 24) -> DataFrame:
+def failure_recovery(txns: DataFrame, hours: int = 24) -> DataFrame:
     """Per month and platform: failed payments, and those followed by a purchase within `hours`."""
-    probes = failures.selectExpr("customer_id", "created_at AS at", "platform")
+    events = txns.where(F.col("status").isin(FAILED, SUCCESS)).selectExpr(
+        "customer_id",
+        "created_at AS at",
+        f"if(status = '{FAILED}', platform, NULL) AS platform",
+        f"int(status = '{FAILED}') AS probes",
+        f"int(status = '{SUCCESS}') AS purchases",
+        "0 AS revenue",
+    )
     in_time = f"wait <= {hours * 3600}"
     return (
-        purchases_ahead(probes, sales)
+        purchases_ahead(events, "platform")
         .withColumn("wait", seconds_apart("next_purchase_at", "at"))
-        .groupBy(F.trunc("at", "month").alias("report_month"), "platform")
+        .groupBy(month_start("at").alias("report_month"), "platform")
         .agg(
             total("probes", name="failures"),
             total("probes", in_time, "recovered"),
@@ -72,16 +96,26 @@ def failure_recovery(failures: DataFrame, sales: DataFrame, hours: int = 24) ->
     )
 
 
-def signup_activations(registered: DataFrame, sales: DataFrame, days: int = 30) -> DataFrame:
-    """For each (`customer_id`, `registered_at`) with purchases in its first `days`: their totals.
+def signup_activations(events: DataFrame, days: int = 30) -> DataFrame:
+    """For each distinct registration with purchases in its first `days`: their start and totals.
 
-    They are what lies ahead at the start of the span less what lies ahead at its end.
+    Each event is a purchase or a registration, with `customer_id`, `created_at` and counts of
+    `purchases`, `revenue` and `registrations`. A registration's totals are what lies ahead at the
+    start of its span less what lies ahead at its end.
     """
-    edges = f"stack(2, 1, registered_at, -1, registered_at + INTERVAL {days} DAYS) AS (sign, at)"
-    probes = registered.selectExpr("customer_id", "registered_at", edges)
+    edges = events.selectExpr("*", "explode(if(registrations > 0, array(1, -1), array(0))) AS sign")
+    probed = edges.selectExpr(
+        "customer_id",
+        f"if(sign < 0, created_at + INTERVAL {days} DAYS, created_at) AS at",
+        "sign",
+        "registrations AS probes",
+        "purchases",
+        "revenue",
+    )
+    registered_at = F.expr(f"if(sign < 0, at - INTERVAL {days} DAYS, at) AS registered_at")
     return (
-        purchases_ahead(probes, sales)
-        .groupBy("customer_id", "registered_at")
+        purchases_ahead(probed, "sign")
+        .groupBy("customer_id", registered_at)
         .agg(
             F.min("next_purchase_at").alias("activated_at"),
             total("sign * purchases_ahead", name="purchases"),

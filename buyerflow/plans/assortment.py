@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from buyerflow.operators import assortment
-from buyerflow.operators.breakdowns import breakdown, full_tally, segment_cube
-from buyerflow.operators.purchases import report_window
+from buyerflow.operators.breakdowns import breakdown
+from buyerflow.operators.cube import segment_cube
 from buyerflow.plans.inputs import Inputs
 from buyerflow.settings import DEFAULT_WINDOW, ReportWindow, shift_month
 
@@ -15,7 +15,7 @@ def segment_platform_category_cube(
     """Monthly revenue, purchases and buyers by segment, platform and category, with subtotals."""
     inputs = Inputs(spark, data_dir)
     sales = inputs.with_category(inputs.with_platform(inputs.sales(window.end)))
-    return segment_cube(report_window(full_tally(sales, inputs.registrations), window))
+    return segment_cube(sales, inputs.registrations, window)
 
 
 def platform_retention(

@@ -3,7 +3,6 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from buyerflow.operators import customers
 from buyerflow.operators.identity import link_accounts
@@ -11,7 +10,7 @@ from buyerflow.operators.lifecycle import buyer_months
 from buyerflow.operators.purchases import dated, report_window
 from buyerflow.operators.timeline import failure_recovery
 from buyerflow.plans.inputs import Inputs
-from buyerflow.settings import DEFAULT_WINDOW, FAILED, ReportWindow
+from buyerflow.settings import DEFAULT_WINDOW, ReportWindow
 from buyerflow.sources.scratch import scratch_folder
 from buyerflow.sources.stored_table import StoredTable
 
@@ -56,9 +55,8 @@ def failed_payment_recovery(
 ) -> DataFrame:
     """How often, and how soon, a failed payment is followed by a purchase within a day."""
     inputs = Inputs(spark, data_dir)
-    failures = report_window(inputs.txns, window, "created_at").where(F.col("status") == FAILED)
-    in_reach = dated(inputs.sales(), "created_at", window.start, window.end + timedelta(days=1))
-    return failure_recovery(inputs.with_platform(failures), in_reach, hours=24)
+    in_reach = dated(inputs.txns, "created_at", window.start, window.end + timedelta(days=1))
+    return report_window(failure_recovery(inputs.with_platform(in_reach), hours=24), window)
 
 
 def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,9 +75,6 @@ class LabelMap:
         """Every label that a row can end up under, the fallback included."""
         return list(dict.fromkeys([*self.entries.values(), OTHER]))
 
-    def names_of(self, label: str) -> list[str]:
-        return [name for name, shown in self.entries.items() if shown == label]
-
 
 @dataclass(frozen=True)
 class ReportSettings:

@@ -4,9 +4,11 @@ import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -26,6 +28,13 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_together(purpose: str, *results: DataFrame) -> list[DataFrame]:
+    """`materialize` several small results in one job, so that their stages run side by side."""
+    parts = (rows.withColumn("_part", F.lit(index)) for index, rows in enumerate(results))
+    stored = materialize(reduce(lambda a, b: a.unionByName(b, True), parts), purpose)
+    return [stored.where(f"_part = {i}").selectExpr(*rows.columns) for i, rows in enumerate(results)]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the length of a block. Lost blocks are recomputed from the lineage."""

@@ -21,7 +21,7 @@ class ArrivalLog:
         self.table = StoredTable(spark, path, stamped, "report_month", "batch")
 
     def append(self, rows: DataFrame, batch: int) -> None:
-        self.table.replace(self.table.clustered(rows).withColumn("batch", F.lit(batch)))
+        self.table.replace(rows.withColumn("batch", F.lit(batch)))
 
     def read(self) -> DataFrame:
         return self.table.read().drop("batch")
@@ -37,7 +37,7 @@ class ArrivalLog:
         collapses a flood of copies before the shuffle.
         """
         known = self.table.read_touched_by(rows).where(F.col("batch") < batch)
-        return (
+        return self.table.clustered(
             known.unionByName(rows.withColumn("batch", F.lit(batch)))
             .groupBy(*rows.columns)
             .agg(F.min("batch").alias("batch"))

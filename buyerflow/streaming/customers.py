@@ -103,17 +103,15 @@ def stream_signup_activation(
 
 def _match_signups(table: StoredTable, log: ArrivalLog, events: DataFrame, batch: int) -> None:
     """Recompute the registrations that the batch can affect: its customers', in nearby months."""
-    affected = _months_near(log.table.partitions_of(events), -ACTIVATION_REACH_MONTHS, 0)
-    earlier = log.read_before(batch, _months_near(affected, 0, ACTIVATION_REACH_MONTHS))
-    related = lookup(earlier, events.select("customer_id").distinct(), ["customer_id"], "semi")
-    timeline = related.unionByName(events)
-    registered = timeline.where(F.expr("registrations > 0") & F.col("report_month").isin(affected))
-    activations = signup_activations(
-        registered.selectExpr("customer_id", "created_at AS registered_at"),
-        timeline.where("purchases > 0"),
-        ACTIVATION_DAYS,
-    ).withColumn("signup_month", month_start("registered_at"))
-    table.merge(str(batch), activations, replacing("customer_id", "registered_at"))
+    timeline, affected = events, F.lit(True)
+    if log.table.exists():
+        months = _months_near(log.table.partitions_of(events), -ACTIVATION_REACH_MONTHS, 0)
+        earlier = log.read_before(batch, _months_near(months, 0, ACTIVATION_REACH_MONTHS))
+        related = lookup(earlier, events.select("customer_id").distinct(), ["customer_id"], "semi")
+        timeline, affected = related.unionByName(events), F.col("signup_month").isin(months)
+    activations = signup_activations(timeline, ACTIVATION_DAYS)
+    activations = activations.withColumn("signup_month", month_start("registered_at"))
+    table.merge(str(batch), activations.where(affected), replacing("customer_id", "registered_at"))
     log.append(events, batch)
 
 
