@@ -28,8 +28,8 @@ _GRID_CELL = "least(greatest(floor(2 * {}), -5), 6)"
 
 def standardize(rows: DataFrame, features: dict[str, str]) -> DataFrame:
     """Add each SQL expression under its name, scaled to mean 0 and variance 1; 0 if constant."""
-    spreads = (f"array(avg({f}), if(min({f}) < max({f}), stddev_pop({f}), 0))" for f in features.values())
-    moments = rows.selectExpr(*spreads).first()
+    mean_and_deviation = "array(avg({0}), if(min({0}) < max({0}), stddev_pop({0}), 0))".format
+    moments = rows.selectExpr(*map(mean_and_deviation, features.values())).first()
     scaled = (
         f"({feature} - {mean}D) / {deviation}D AS {name}" if deviation else f"0D AS {name}"
         for (name, feature), (mean, deviation) in zip(features.items(), moments)

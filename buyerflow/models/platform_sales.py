@@ -2,8 +2,8 @@
 
 The forecast is the platform's current level, its mean over the last three months, times a growth
 factor per horizon. The factor is pooled over the platforms from how revenue followed such levels in
-the past: in the last twelve cases (trend), and from the same month a year ago (season). Medians keep
-one platform's launch or outage from moving the others.
+the past: in the last twelve cases (trend), and from the same month a year ago (season). Medians
+keep one platform's launch or outage from moving the others.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,7 +22,11 @@ DAMPING = 0.7
 
 
 def forecast_platforms(sales: DataFrame, ahead: ReportWindow) -> DataFrame:
-    """Forecast the months of `ahead` from the sales before them, beside what really happened."""
+    """Forecast the months of `ahead` from the sales before them, beside what really happened.
+
+    Each platform and month is a case: `age` months before the last known one, looking `step` + 1
+    months ahead. Only cases whose outcome was known by then get a `ratio` to learn from.
+    """
     revenue = sales.groupBy("platform", "report_month").agg(total("revenue"))
     series = Window.partitionBy("platform").orderBy("report_month")
     level = F.sum("revenue").over(series.rowsBetween(1 - LEVEL_MONTHS, 0)).cast("double")
@@ -37,7 +41,7 @@ def forecast_platforms(sales: DataFrame, ahead: ReportWindow) -> DataFrame:
             F.array(*outcomes).alias("outcomes"),
         )
         .selectExpr("*", "posexplode(outcomes) AS (step, actual_revenue)")
-        .withColumn("ratio", F.expr("if(age > step AND baseline > 0, actual_revenue / baseline, NULL)"))
+        .selectExpr("*", "if(age > step AND baseline > 0, actual_revenue / baseline, NULL) ratio")
         .selectExpr(
             "*",
             "median(if(age - step <= 12, ratio, NULL)) OVER (PARTITION BY step) AS trend",

@@ -18,6 +18,7 @@ _STATE = """CASE
     WHEN bought_prev_month THEN 'retained'
     ELSE 'reactivated'
 END AS state"""
+_IDLE_STATE = "if(purchases > 0, 'lapsed', 'waiting') AS idle_state"
 
 # The customers of every state after `step` months: each month is intake plus the inflows.
 _PROJECTED = """aggregate(
@@ -40,15 +41,15 @@ def fit_chain(segmented: DataFrame, fitted: ReportWindow) -> DataFrame:
     A state that nobody was in during the `fitted` months keeps its customers.
     """
     starts_waiting = "report_month = signup_month AND previous_active_month IS NULL"
-    states = segmented.where(f"purchases > 0 OR {starts_waiting}").selectExpr(
-        "customer_id", "report_month", _STATE, "if(purchases > 0, 'lapsed', 'waiting') AS idle_state"
-    )
+    eventful = segmented.where(f"purchases > 0 OR {starts_waiting}")
+    states = eventful.selectExpr("customer_id", "report_month", _STATE, _IDLE_STATE)
     origins = for_each_label(single_row(segmented.sparkSession), "from_state", STATES)
+    in_last_month = f"report_month = '{fitted.last_month}'"
     moves = (
         group_on_grid(state_steps(states, fitted), for_each_label(origins, "to_state", STATES))
-        .agg(total("customers"), total("customers", f"report_month = '{fitted.last_month}'", "last"))
+        .agg(total("customers"), total("customers", in_last_month, "last"))
         .withColumn("leaving", F.sum("customers").over(Window.partitionBy("from_state")))
-        .withColumn("rate", F.expr("if(leaving > 0, customers / leaving, int(from_state = to_state))"))
+        .selectExpr("*", "if(leaving > 0, customers / leaving, int(from_state = to_state)) AS rate")
     )
     inflows = "collect_list(struct(from_state, rate)) FILTER (WHERE from_state IS NOT NULL)"
     return moves.groupBy(F.col("to_state").alias("state")).agg(

@@ -30,6 +30,7 @@ FEATURES = {
     "lapsed": ("ln(months_quiet)", "1 / months_quiet", "ln(recent_months)", "lifetime_volume"),
     "never_bought": ("ln(tenure)", "1 / tenure"),
 }
+_POOL = "if(months_quiet = 1, 'active', if(months_quiet > 1, 'lapsed', 'never_bought')) AS pool"
 
 
 def month_start_snapshots(customer_months: DataFrame, months: ReportWindow) -> DataFrame:
@@ -66,7 +67,7 @@ def month_start_snapshots(customer_months: DataFrame, months: ReportWindow) -> D
         .selectExpr(
             "customer_id",
             "report_month",
-            "if(months_quiet = 1, 'active', if(months_quiet > 1, 'lapsed', 'never_bought')) AS pool",
+            _POOL,
             "least(tenure, 48) AS tenure",
             "least(coalesce(months_quiet, 48), 48) AS months_quiet",
             "greatest(recent_months, 1) AS recent_months",
@@ -93,7 +94,8 @@ def fit_probability(examples: DataFrame, features: tuple[str, ...]) -> Column:
             return F.lit(0.5)
         outcomes = f"stack(2, 1, buyers + 1 / {count}, 0, others + 1 / {count}) AS (label, weight)"
         weighted = kinds.select(array_to_vector("traits").alias("features"), F.expr(outcomes))
-        model = LogisticRegression(weightCol="weight", regParam=REGULARIZATION, tol=1e-5).fit(weighted)
+        regression = LogisticRegression(weightCol="weight", regParam=REGULARIZATION, tol=1e-5)
+        model = regression.fit(weighted)
     terms = [f"{weight}D * ({name})" for weight, name in zip(model.coefficients, features)]
     return F.expr(f"1 / (1 + exp(-({model.intercept}D + {' + '.join(terms)})))")
 
@@ -103,13 +105,14 @@ def score_pools(inputs: Inputs, window: ReportWindow, *pools: str) -> DataFrame:
     months = customer_periods(inputs.sales(window.end), inputs.registrations_before(window.end))
     snapshots = month_start_snapshots(months, window.latest(TRAINING_MONTHS + 1))
     snapshots = materialize(snapshots.where(F.col("pool").isin(*pools)), "snapshots")
-    scored = (_score(snapshots.where(F.col("pool") == p), FEATURES[p], window.last_month) for p in pools)
+    scored = (_score(snapshots, pool, window.last_month) for pool in pools)
     return reduce(DataFrame.unionByName, scored)
 
 
-def _score(snapshots: DataFrame, features: tuple[str, ...], month: date) -> DataFrame:
-    probability = fit_probability(snapshots.where(F.col("report_month") < month), features)
-    return snapshots.where(F.col("report_month") == month).select(
+def _score(snapshots: DataFrame, pool: str, month: date) -> DataFrame:
+    members = snapshots.where(F.col("pool") == pool)
+    probability = fit_probability(members.where(F.col("report_month") < month), FEATURES[pool])
+    return members.where(F.col("report_month") == month).select(
         "customer_id", "pool", probability.alias("probability"), "bought"
     )
 

@@ -1,8 +1,8 @@
 """Forecast each buyer's revenue for the next quarter.
 
-A buyer's run rate is a weighted mean of their last four quarters. The model learns, for each kind of
-buyer, which multiple of the run rate such buyers went on to spend. Being a ratio, it fits a shared
-till as well as a one-time buyer.
+A buyer's run rate is a weighted mean of their last four quarters. The model learns, for each kind
+of buyer, which multiple of the run rate such buyers went on to spend. Being a ratio, it fits a
+shared till as well as a one-time buyer.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,7 +27,7 @@ _KIND = """concat_ws('/',
 
 
 def quarter_start_snapshots(sales: DataFrame, quarter: ReportWindow) -> DataFrame:
-    """Each buyer's `kind`, `run_rate` and outcome, as of the start of `quarter` and of earlier ones.
+    """Each buyer's `kind`, `run_rate` and outcome, at the start of `quarter` and earlier ones.
 
     `origin` counts quarters back from `quarter`. Within a snapshot, `age` 0 is the quarter to be
     forecast and 1 the last one known.

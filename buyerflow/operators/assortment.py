@@ -59,7 +59,7 @@ def platform_combinations(sales: DataFrame, platforms: list[str]) -> DataFrame:
 
 
 def category_pairs(sales: DataFrame, categories: list[str]) -> DataFrame:
-    """Shared buyers, confidence and lift for every ordered pair of categories with common buyers."""
+    """Shared buyers, confidence and lift for each ordered pair of categories that share any."""
     bought = LabelSet("category", categories)
     baskets = (
         sales.groupBy("customer_id")
@@ -99,12 +99,12 @@ def acquisition_outcomes(sales: DataFrame, acquired: ReportWindow) -> DataFrame:
 
     Covers the customers whose first purchase ever lies in `acquired`. Pass all history.
     """
-    earliest = F.min(F.struct("created_at", "txn_id", "platform", "category")).alias("first")
+    earliest = F.expr("min(struct(created_at AS first_at, txn_id, platform, category)) AS first")
     firsts = (
         dated(sales, "created_at", None, acquired.end)
         .groupBy("customer_id")
         .agg(earliest)
-        .selectExpr("customer_id", "first.created_at AS first_at", "first.platform", "first.category")
+        .select("customer_id", "first.first_at", "first.platform", "first.category")
     )
     # Ninety days can reach into a fourth month.
     following = dated(sales, "created_at", acquired.start, shift_month(acquired.end, 4))
@@ -128,10 +128,9 @@ def acquisition_outcomes(sales: DataFrame, acquired: ReportWindow) -> DataFrame:
 def best_sellers(variant_months: DataFrame, places: int) -> DataFrame:
     """The `places` variants with the most revenue in each month and category."""
     order = Window.partitionBy("report_month", "category").orderBy(F.desc("revenue"), "variant_id")
-    return (
-        variant_months.withColumn("sales_rank", F.row_number().over(order))
-        .where(F.col("sales_rank") <= places)
-        .select("report_month", "category", "sales_rank", "variant_id", "revenue", "purchases", "buyers")
+    ranked = variant_months.withColumn("sales_rank", F.row_number().over(order))
+    return ranked.where(F.col("sales_rank") <= places).select(
+        "report_month", "category", "sales_rank", "variant_id", "revenue", "purchases", "buyers"
     )
 
 

@@ -37,7 +37,9 @@ def validate_inputs(txns: DataFrame, registrations: DataFrame, products: DataFra
     row_counts = txns.agg(
         F.count("*").alias("rows"), *(count_where(c, rule) for rule, c in TRANSACTION_RULES.items())
     )
-    repeats = txns.selectExpr("count(*) AS rows", "count(*) - count(DISTINCT txn_id) AS repeated_key")
+    repeats = txns.selectExpr(
+        "count(*) AS rows", "count(*) - count(DISTINCT txn_id) AS repeated_key"
+    )
     customers = _key_counts(txns, registrations, "customer_id", REGISTRATION_RULES)
     variants = _key_counts(txns, products, "variant_id", PRODUCT_RULES)
     parts = [
@@ -77,7 +79,7 @@ def _rule_rows(counts: DataFrame, table: str, orphan_rule: str | None = None) ->
 
 
 def control_totals(txns: DataFrame, registrations: DataFrame, products: DataFrame) -> DataFrame:
-    """Rows, distinct keys and summed prices per table and month, to compare a copy with its source."""
+    """Rows, distinct keys and summed prices per table and month, for checking a copy."""
 
     def totals_of(table: str, rows: DataFrame, time: str, key: str, price: str) -> DataFrame:
         return rows.groupBy(

@@ -14,13 +14,13 @@ from buyerflow.settings import ReportWindow
 
 
 def _triangle(counts: DataFrame, window: ReportWindow, start: str, *others: str) -> DataFrame:
-    """Give each cohort a row, with `months_since` its `start`, for every month to the window's end."""
+    """Give each cohort a row for every month to the window's end, `months_since` its `start`."""
     dense = month_spine(counts, per=[start, *others], through=window.last_month)
     return dense.withColumn("months_since", months_apart("report_month", start))
 
 
 def retention_triangle(buyer_months: DataFrame, window: ReportWindow) -> DataFrame:
-    """For the window's first-purchase cohorts: who buys in each later month, and who never paused."""
+    """Per first-purchase cohort: who buys in each later month, and who has never paused."""
     members = buyer_months.withColumns(
         {
             "cohort_month": F.first("report_month").over(customer_timeline()),
@@ -117,7 +117,7 @@ def first_purchase_waits(customers: DataFrame, window: ReportWindow) -> DataFram
         .withColumn("wait", seconds_apart("first_purchase_at", "signup_at"))
         .selectExpr(
             "signup_month",
-            "CASE WHEN wait >= 0 THEN 'converted' WHEN wait < 0 THEN 'before' ELSE 'none' END outcome",
+            "if(wait >= 0, 'converted', if(wait < 0, 'before', 'none')) AS outcome",
             "greatest(wait, 0) AS seconds",
         )
     )
@@ -158,8 +158,9 @@ def return_survival(sales: DataFrame, window: ReportWindow) -> DataFrame:
     )
     cohort = Window.partitionBy("cohort_quarter")
     staying = F.product(F.expr("1 - returned / at_risk")).over(cohort.orderBy("days_since"))
+    at_risk = F.sum("customers").over(cohort.orderBy(F.desc("days_since")))
     return (
-        durations.withColumn("at_risk", F.sum("customers").over(cohort.orderBy(F.desc("days_since"))))
+        durations.withColumn("at_risk", at_risk)
         .where("returned > 0")
         .select("cohort_quarter", "days_since", "at_risk", "returned", staying.alias("survival"))
     )

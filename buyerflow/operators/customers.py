@@ -68,16 +68,16 @@ def score_rfm(sales: DataFrame, as_of: date) -> DataFrame:
     values = buyers.withColumns(measures).unpivot([], list(measures), "score", "value")
     quintiles = F.array(*(nearest_rank("value", percent) for percent in (20, 40, 60, 80)))
     cuts = dict(value_ranks(values, "value", "score").groupBy("score").agg(quintiles).collect())
-    return buyers.withColumns(
-        {
-            score: F.expr(" + ".join(["1", *(f"int({measure} > {cut})" for cut in cuts.get(score, []))]))
-            for score, measure in RFM_MEASURES.items()
-        }
-    )
+
+    def graded(score: str) -> str:
+        beaten = "".join(f" + int({RFM_MEASURES[score]} > {cut})" for cut in cuts.get(score, []))
+        return f"1{beaten} AS {score}"
+
+    return buyers.selectExpr("*", *map(graded, RFM_MEASURES))
 
 
 def concentration(buyer_months: DataFrame) -> DataFrame:
-    """Per month: the revenue shares of the top buyer, top 1% and top 10%, and the Gini coefficient."""
+    """Per month: the shares of the top buyer, top 1% and top 10%, and the Gini coefficient."""
     above = "population - below - ties"
 
     def top(buyers: str) -> str:

@@ -1,6 +1,6 @@
 """Daily series for steering between monthly reports.
 
-Inputs cover the window and the month before it.
+Inputs cover the window and as many days before it as the series looks back.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -85,10 +85,10 @@ def purchase_anomalies(sales: DataFrame, platforms: list[str], window: ReportWin
     """The z-score of each platform's daily purchases against its previous four weeks."""
     day = F.to_date("created_at").alias("report_date")
     counts = sales.groupBy(day, "platform").agg(total("purchases"))
-    grid = for_each_label(day_grid(sales.sparkSession, window.reaching_back(1)), "platform", platforms)
+    calendar = day_grid(sales.sparkSession, window.reaching_back(1))
     baseline = Window.partitionBy("platform").orderBy("report_date").rowsBetween(-BASELINE_DAYS, -1)
     days = (
-        group_on_grid(counts, grid)
+        group_on_grid(counts, for_each_label(calendar, "platform", platforms))
         .agg(total("purchases"))
         .withColumns(
             {

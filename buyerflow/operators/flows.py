@@ -61,7 +61,8 @@ def buyer_flows(buyer_months: DataFrame, window: ReportWindow) -> DataFrame:
 def bridge_revenue(buyer_months: DataFrame, window: ReportWindow) -> DataFrame:
     """Walk from last month's gross sales (`opening`) to this month's (`closing`)."""
     moves = (
-        purchase_history(buyer_months.withColumn("before", F.lag("revenue").over(customer_timeline())))
+        purchase_history(buyer_months)
+        .withColumn("before", F.lag("revenue").over(customer_timeline()))
         .groupBy("report_month")
         .agg(
             total("revenue", _FIRST_TIME, "first_time"),
@@ -73,7 +74,8 @@ def bridge_revenue(buyer_months: DataFrame, window: ReportWindow) -> DataFrame:
         )
     )
     monthly = group_by_month(moves, window).agg(*totals(*moves.columns[1:]))
-    return report_window(monthly.withColumn("opening", previous_month("closing")), window).selectExpr(
+    opened = monthly.withColumn("opening", previous_month("closing"))
+    return report_window(opened, window).selectExpr(
         "report_month",
         "opening",
         "first_time",
@@ -98,7 +100,8 @@ def reactivation_gaps(buyer_months: DataFrame, window: ReportWindow) -> DataFram
     )
     return (
         spells.withColumn("report_month", F.explode(inactive_months))
-        .groupBy("report_month", (months_apart("report_month", "last_active") - 1).alias("months_idle"))
+        .withColumn("months_idle", months_apart("report_month", "last_active") - 1)
+        .groupBy("report_month", "months_idle")
         .agg(
             total("count", name="inactive_base"),
             total("count", "report_month = returned", "reactivated"),

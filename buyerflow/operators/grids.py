@@ -56,7 +56,9 @@ def group_by_month(rows: DataFrame, window: ReportWindow) -> GroupedData:
     return group_on_grid(rows, month_grid(rows.sparkSession, window))
 
 
-def month_spine(series: DataFrame, per: Sequence[str] = (), through: date | None = None) -> DataFrame:
+def month_spine(
+    series: DataFrame, per: Sequence[str] = (), through: date | None = None
+) -> DataFrame:
     """Fill the gaps of a series, one per value of `per`, with rows whose measures are 0.
 
     The input has one row per `report_month`. Each series runs from its own first month to its last,

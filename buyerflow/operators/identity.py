@@ -70,21 +70,29 @@ def _small_star(links: DataFrame) -> DataFrame:
     )
 
 
+def with_persons(rows: DataFrame, registrations: DataFrame) -> DataFrame:
+    """Add `person_id`, the smallest account linked to `customer_id`, or that id itself.
+
+    `rows` must already be summed to a few per account.
+    """
+    roots = connected_components(account_links(registrations)).toDF("customer_id", "person_id")
+    linked = rows.join(roots, "customer_id", "left")
+    return linked.withColumn("person_id", F.coalesce("person_id", "customer_id"))
+
+
 def link_accounts(registrations: DataFrame, sales: DataFrame) -> DataFrame:
     """One row per registered account, with its person and the first purchase month of both."""
-    roots = connected_components(account_links(registrations)).toDF("customer_id", "root")
-    accounts = materialize(
-        registrations.select("customer_id")
-        .distinct()
-        .join(roots, "customer_id", "left")
-        .join(first_purchase_month(sales), "customer_id", "left")
-        .selectExpr("customer_id", "coalesce(root, customer_id) AS person_id", "first_purchase_month"),
-        "accounts",
-    )
+    registered = registrations.select("customer_id").distinct()
+    accounts = registered.join(first_purchase_month(sales), "customer_id", "left")
+    accounts = materialize(with_persons(accounts, registrations), "accounts")
     persons = accounts.groupBy("person_id").agg(
         F.count("*").alias("accounts"),
         F.min("first_purchase_month").alias("person_first_purchase_month"),
     )
     return lookup(accounts, persons, ["person_id"]).select(
-        "customer_id", "person_id", "accounts", "first_purchase_month", "person_first_purchase_month"
+        "customer_id",
+        "person_id",
+        "accounts",
+        "first_purchase_month",
+        "person_first_purchase_month",
     )

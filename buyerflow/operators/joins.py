@@ -1,7 +1,8 @@
 """Lookups that stay balanced when one key holds a large part of the rows."""
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Rows are spread as if over the session's shuffle partitions, but at least this many.
@@ -72,12 +73,22 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "
     """An inner, left, semi or anti join that spreads the hot keys of `rows` over many tasks.
 
     Spark's own skew handling does not apply when `table` comes straight out of an aggregation. So
-    the rows of overfull buckets get a salt, and only those buckets of `table` are repeated for every
-    salt, which adds less than half to it.
+    the rows of overfull buckets get a salt, and only those buckets of `table` are repeated for
+    every salt, which adds less than half to it.
     """
     load = KeyLoad(rows, keys)
-    # The partition id separates identical rows, and unlike a random salt it survives a retry.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), "pieces")
-    salted = load.with_pieces(rows).withColumn("_salt", salt)
+    hashed = rows.withColumn("_salt", _row_hash(rows))
+    salted = load.with_pieces(hashed).withColumn("_salt", F.pmod("_salt", "pieces"))
     repeated = load.with_pieces(table).selectExpr("*", "explode(sequence(0, pieces - 1)) AS _salt")
     return salted.drop("pieces").join(repeated.drop("pieces"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    """A hash that, unlike a random salt, comes out the same when a lost task is run again.
+
+    Rows that come straight from files add their position, so that even exact copies are spread.
+    """
+    try:
+        return F.xxhash64(rows.metadataColumn("_metadata")["row_index"], *rows.columns)
+    except AnalysisException:
+        return F.xxhash64(*rows.columns)

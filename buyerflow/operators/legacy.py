@@ -23,7 +23,7 @@ from buyerflow.operators.breakdowns import breakdown
 from buyerflow.operators.labels import join_catalogue, label_of
 from buyerflow.operators.lifecycle import classify_segments, customer_history, customer_periods
 from buyerflow.operators.measures import monthly_tally
-from buyerflow.settings import OTHER, LabelMap
+from buyerflow.settings import LabelMap
 
 PLACEHOLDER_MONTH = date(1970, 1, 1)
 SHARE_DECIMALS = 1
@@ -78,12 +78,9 @@ def raw_categories(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 def mark_printed(raw_breakdown: DataFrame, dimension: str, mapping: LabelMap) -> DataFrame:
     """Add the label, and mark as `printed` the last mapped name of each month and label."""
-    raw = F.col(f"{dimension}_raw")
-    last_name = F.max(raw).over(Window.partitionBy("report_month", dimension, "unmapped_name"))
-    return (
-        raw_breakdown.withColumn(dimension, label_of(f"{dimension}_raw", mapping, fallback=None))
-        .withColumn("unmapped_name", F.when(F.isnull(dimension), raw))
-        .withColumn("printed", F.isnotnull(dimension) & (raw == last_name))
-        .withColumn(dimension, null_default(dimension, OTHER))
-        .drop("unmapped_name")
-    )
+    raw = f"{dimension}_raw"
+    mapped = F.isnotnull(label_of(raw, mapping, fallback=None))
+    same_label = Window.partitionBy("report_month", dimension)
+    printed = mapped & (F.col(raw) == F.max(F.when(mapped, F.col(raw))).over(same_label))
+    labelled = raw_breakdown.withColumn(dimension, label_of(raw, mapping))
+    return labelled.withColumn("printed", printed)

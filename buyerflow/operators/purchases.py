@@ -32,7 +32,7 @@ def report_window(rows: DataFrame, window: ReportWindow, column: str = "report_m
 
 
 def lookback_window(txns: DataFrame, window: ReportWindow, months: int = 1) -> DataFrame:
-    """The transactions of the window and of the `months` before it, for comparisons back in time."""
+    """The transactions of the window and of the `months` before it."""
     return report_window(txns, window.reaching_back(months), "created_at")
 
 

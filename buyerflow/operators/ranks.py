@@ -31,7 +31,8 @@ def value_ranks(rows: DataFrame, value: str, *per: str) -> DataFrame:
     return (
         counts.withColumn("through_value", through_value)
         .join(bands, [*per, "band"])
-        .selectExpr(*per, value, "ties", "before_band + through_value - ties AS below", "population")
+        .withColumn("below", F.expr("before_band + through_value - ties"))
+        .select(*per, value, "ties", "below", "population")
     )
 
 

@@ -17,7 +17,7 @@ from buyerflow.operators.breakdowns import (
 from buyerflow.operators.labels import category_labels, join_product_category, platform_labels
 from buyerflow.operators.lifecycle import classify_segments, customer_history, customer_periods
 from buyerflow.operators.measures import monthly_measures, monthly_tally
-from buyerflow.operators.purchases import dated, report_window
+from buyerflow.operators.purchases import report_window
 from buyerflow.operators.report_lines import (
     Block,
     breakdown_sections,
@@ -48,7 +48,7 @@ def growth_report(
     """Compute the report from all-time sales and registrations.
 
     Customers are shuffled for the segments only. The platforms and categories that each used ride
-    along as bit masks, and the sums per label come from a second scan that shuffles next to nothing.
+    along as bit masks, and the sums per label come from a second scan that shuffles very little.
     """
     if settings.as_coded:
         return _legacy_report(sales, registrations, products, settings)
@@ -56,7 +56,7 @@ def growth_report(
     platforms = LabelSet("platform", _printed_labels(settings.platforms, settings))
     categories = LabelSet("category", _printed_labels(settings.categories, settings))
 
-    sales = join_product_category(dated(sales, "created_at", None, window.end), products)
+    sales = join_product_category(sales, products)
     months = customer_periods(
         _labelled(sales, settings), registrations, *platforms.gather(), *categories.gather()
     )
@@ -68,7 +68,8 @@ def growth_report(
     )
 
     def label_block(labels: LabelSet) -> Block:
-        parts = breakdown_parts(_labelled(raw_sales, settings), report_window(tally, window), labels)
+        sums = monthly_sums(_labelled(raw_sales, settings), labels.dimension)
+        parts = breakdown_parts(sums, report_window(tally, window), labels)
         return breakdown_sections(align_parts(parts, labels, window), labels)
 
     monthly = report_window(monthly_measures(tally, window), window)

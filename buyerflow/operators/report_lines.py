@@ -78,7 +78,8 @@ def breakdown_sections(cells: DataFrame, printed: LabelSet, as_coded: bool = Fal
 def metric_rows(monthly: DataFrame, figures: list[Figure]) -> DataFrame:
     """Turn metric columns into one row per figure and month, so one formula serves them all."""
     rows = ", ".join(
-        f"{f.first_line}, {f.lines}, double({f.value}), double({f.whole or 'NULL'})" for f in figures
+        f"{f.first_line}, {f.lines}, double({f.value}), double({f.whole or 'NULL'})"
+        for f in figures
     )
     stacked = f"stack({len(figures)}, {rows}) AS (first_line, lines, value, whole)"
     return monthly.selectExpr("report_month", stacked)
@@ -121,3 +122,22 @@ def month_columns(lines: DataFrame, months: list[date]) -> DataFrame:
     names = [f"{_MONTH_NAMES[month.month - 1]}_{month:%y}" for month in months]
     wide = lines.groupBy("row_order", "metric").pivot("report_month", months).max("value")
     return wide.toDF("row_order", "metric", *names)
+
+
+def differing_cells(**tables: DataFrame) -> DataFrame:
+    """The cells in which two wide reports differ, with a column of values named for each.
+
+    A month that one of them lacks counts as empty there.
+    """
+    first, second = tables
+    stacked = reduce(
+        lambda a, b: a.unionByName(b, allowMissingColumns=True),
+        (table.withColumn("source", F.lit(name)) for name, table in tables.items()),
+    )
+    return (
+        stacked.unpivot(["source", "row_order", "metric"], None, "month", "value")
+        .groupBy("row_order", "metric", "month")
+        .pivot("source", [first, second])
+        .max("value")
+        .where(f"{first} IS DISTINCT FROM {second}")
+    )

@@ -13,7 +13,7 @@ from buyerflow.operators.lifecycle import (
     customer_timeline,
     registration_periods,
 )
-from buyerflow.operators.purchases import report_window
+from buyerflow.operators.purchases import gross_amount, report_window
 from buyerflow.settings import SUCCESS, ReportWindow
 
 # Basis -> the SQL condition that a row loaded in month `{}` is seen when reporting `report_month`.
@@ -86,7 +86,7 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 
 
 def with_change_columns(txns: DataFrame) -> DataFrame:
-    """Add the empty `changed_at` and `change_id` in which transactions remember their last change."""
+    """Add the empty `changed_at` and `change_id` in which a row remembers its last change."""
     return txns.selectExpr(
         "*", "CAST(NULL AS timestamp_ntz) AS changed_at", "CAST(NULL AS bigint) AS change_id"
     )
@@ -112,26 +112,51 @@ def apply_changes(txns: DataFrame, latest: DataFrame) -> DataFrame:
     )
 
 
+def _with_settlement(txns: DataFrame, changes: DataFrame, *columns: str) -> DataFrame:
+    """The given columns, and whether the row `was_purchase` and, after changes, `is_purchase`."""
+    rows = gross_amount(txns).select("txn_id", "status", *columns)
+    statuses = latest_changes(changes).select("txn_id", "change.new_status")
+    return lookup(rows, statuses, ["txn_id"]).selectExpr(
+        *columns,
+        f"status <=> '{SUCCESS}' AS was_purchase",
+        f"coalesce(new_status, status) <=> '{SUCCESS}' AS is_purchase",
+    )
+
+
+def settlement_bridge(txns: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per month: purchases and sales as reported, gained and lost through changes, and settled."""
+    parts = {
+        "reported": "was_purchase",
+        "gained": "is_purchase AND NOT was_purchase",
+        "lost": "was_purchase AND NOT is_purchase",
+        "settled": "is_purchase",
+    }
+    months = _with_settlement(txns, changes, "report_month", "amount").groupBy("report_month")
+    return months.agg(
+        *(count_where(which, f"{part}_purchases") for part, which in parts.items()),
+        *(total("amount", which, f"{part}_sales") for part, which in parts.items()),
+    )
+
+
 def corrected_segments(txns: DataFrame, registrations: DataFrame, changes: DataFrame) -> DataFrame:
     """The customer months whose segment differs before and after the status changes.
 
     Both versions travel side by side through one aggregation and one shuffle by customer.
     """
-    rows = txns.select("txn_id", "customer_id", "status", month_start("created_at").alias("report_month"))
-    statuses = latest_changes(changes).select("txn_id", "change.new_status")
     months = (
-        lookup(rows, statuses, ["txn_id"])
+        _with_settlement(txns, changes, "customer_id", "report_month")
         .unionByName(registration_periods(registrations), allowMissingColumns=True)
         .groupBy("customer_id", "report_month")
         .agg(
-            count_where(f"status = '{SUCCESS}'", "old_purchases"),
-            count_where(f"coalesce(new_status, status) = '{SUCCESS}'", "new_purchases"),
+            count_where("was_purchase", "old_purchases"),
+            count_where("is_purchase", "new_purchases"),
             total("registrations"),
         )
     )
     for version in ("old", "new"):
         history = customer_history(months.withColumn("purchases", F.col(f"{version}_purchases")))
-        months = classify_segments(history).selectExpr(*months.columns, f"segment {version}_segment")
+        classified = classify_segments(history)
+        months = classified.selectExpr(*months.columns, f"segment AS {version}_segment")
     return months.where("old_segment IS DISTINCT FROM new_segment").select(
         "customer_id", "report_month", "old_segment", "new_segment"
     )

@@ -38,7 +38,7 @@ def purchases_ahead(events: DataFrame, *tags: str) -> DataFrame:
 
 
 def _within_hours(moments: DataFrame, tags: tuple[str, ...]) -> DataFrame:
-    """Accumulate backwards in time. Keep the probes, and the row that `opens` and sums each hour."""
+    """Accumulate backwards in time. Keep the probes and the row that `opens` each hour."""
     order = ", ".join(["at DESC", "purchases DESC", *tags])
     backwards = f"PARTITION BY customer_id, hour ORDER BY {order}"
     running = (

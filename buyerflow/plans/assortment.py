@@ -63,8 +63,8 @@ def top_variants(
 ) -> DataFrame:
     """The best-selling variants of each category and month."""
     inputs = Inputs(spark, data_dir)
-    variant_months = breakdown(inputs.sales_in(window).where("variant_id IS NOT NULL"), "variant_id")
-    return assortment.best_sellers(inputs.with_category(variant_months), places)
+    sales = inputs.sales_in(window).where("variant_id IS NOT NULL")
+    return assortment.best_sellers(inputs.with_category(breakdown(sales, "variant_id")), places)
 
 
 def category_year_over_year(

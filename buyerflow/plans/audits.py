@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from buyerflow.functions.aggregates import total
 from buyerflow.operators import audits, history, revisions
+from buyerflow.operators.breakdowns import monthly_sums
 from buyerflow.operators.grids import sort_by_month
 from buyerflow.operators.labels import join_product_category
 from buyerflow.operators.measures import monthly_tally
@@ -35,7 +35,8 @@ def missing_category_audit(
 ) -> DataFrame:
     """The months in which purchases have no category at all, with cause and revenue."""
     inputs = Inputs(spark, data_dir)
-    return audits.missing_categories(join_product_category(inputs.sales_in(window), inputs.products))
+    sales = join_product_category(inputs.sales_in(window), inputs.products)
+    return audits.missing_categories(sales)
 
 
 def coverage_summary(
@@ -44,8 +45,8 @@ def coverage_summary(
     """Which months the purchases, signups and first buyers cover, and their totals."""
     inputs = Inputs(spark, data_dir)
     milestones = history.split_history(history.cohort_history(inputs.sales(), inputs.registrations))
-    purchases = inputs.sales_in(window).groupBy("report_month").agg(total("purchases"))
-    return audits.series_coverage(milestones.unionByName(purchases, allowMissingColumns=True), window)
+    series = milestones.unionByName(monthly_sums(inputs.sales_in(window)), allowMissingColumns=True)
+    return audits.series_coverage(series, window)
 
 
 def unknown_segment_audit(
@@ -90,3 +91,12 @@ def segment_corrections(
     txns = dated(inputs.txns, "created_at", None, window.end)
     corrected = revisions.corrected_segments(txns, inputs.registrations, inputs.status_changes)
     return report_window(corrected, window)
+
+
+def settlement_impact(
+    spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW
+) -> DataFrame:
+    """How far later settlements and refunds move each month's purchases and gross sales."""
+    inputs = Inputs(spark, data_dir)
+    txns = report_window(inputs.txns, window, "created_at")
+    return revisions.settlement_bridge(txns, inputs.status_changes)

@@ -5,7 +5,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from buyerflow.operators import customers
-from buyerflow.operators.identity import link_accounts
+from buyerflow.operators.flows import buyer_flows
+from buyerflow.operators.identity import link_accounts, with_persons
 from buyerflow.operators.lifecycle import buyer_months
 from buyerflow.operators.purchases import dated, report_window
 from buyerflow.operators.timeline import failure_recovery
@@ -24,7 +25,8 @@ def dormant_audience(
     """Write one campaign list each for never-buyers and lapsed buyers at the window's end."""
     known = Inputs(spark, data_dir).customers(window.end)
     audience = customers.dormant_customers(known, window.last_month)
-    lists = StoredTable(spark, output_dir or scratch_folder(spark, "audience"), audience.schema, "pool")
+    path = output_dir or scratch_folder(spark, "audience")
+    lists = StoredTable(spark, path, audience.schema, "pool")
     lists.replace(audience, customers.DORMANT_POOLS)
     return lists.read()
 
@@ -63,3 +65,13 @@ def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join accounts that share a phone or device into persons, who are new only once."""
     inputs = Inputs(spark, data_dir)
     return link_accounts(inputs.registrations, inputs.sales())
+
+
+def person_buyer_flows(
+    spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW
+) -> DataFrame:
+    """The monthly buyer flows counted in persons, so that a second account is not a new buyer."""
+    inputs = Inputs(spark, data_dir)
+    accounts = with_persons(inputs.buyer_months(window.end), inputs.registrations)
+    persons = accounts.drop("customer_id").withColumnRenamed("person_id", "customer_id")
+    return buyer_flows(buyer_months(persons), window)

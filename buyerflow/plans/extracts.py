@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from buyerflow.functions.aggregates import total
 from buyerflow.functions.ratios import percent
 from buyerflow.operators import history, legacy, measures
-from buyerflow.operators.breakdowns import breakdown, with_measure_suffix
+from buyerflow.operators.breakdowns import breakdown, monthly_sums, with_measure_suffix
 from buyerflow.operators.grids import group_by_month, month_spine, sort_by_month
 from buyerflow.operators.metrics import lifecycle_rates, mom_growth
 from buyerflow.operators.purchases import report_window
@@ -51,7 +51,8 @@ def monthly_signups(
 ) -> DataFrame:
     """New signups per month, each customer counted once, beside the raw registration rows."""
     counts = history.signup_counts(Inputs(spark, data_dir).registrations, window)
-    return mom_growth(counts, ["total_new_signups"]).withColumnRenamed("report_month", "signup_month")
+    with_growth = mom_growth(counts, ["total_new_signups"])
+    return with_growth.withColumnRenamed("report_month", "signup_month")
 
 
 def cumulative_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +85,7 @@ def preview_months(
     spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW, months: int = 3
 ) -> DataFrame:
     """Gross sales and growth of the window's first and last months, as a quick check of a run."""
-    revenue = Inputs(spark, data_dir).sales_in(window).groupBy("report_month").agg(total("revenue"))
+    revenue = monthly_sums(Inputs(spark, data_dir).sales_in(window))
     monthly = group_by_month(revenue, window).agg(total("revenue", name="gross_sales"))
     sides = f"""stack(2,
         'first', report_month < '{shift_month(window.start, months)}',
@@ -103,8 +104,9 @@ def raw_platform_breakdown(
 ) -> DataFrame:
     """Monthly sales per raw marketplace name, marking the names that the legacy rules print."""
     inputs = Inputs(spark, data_dir)
-    raw = legacy.raw_platforms(inputs.sales_in(window))
     gross_sales = F.expr("sum(revenue) OVER (PARTITION BY report_month)")
+    share = percent("revenue", gross_sales, legacy.SHARE_DECIMALS)
+    raw = legacy.raw_platforms(inputs.sales_in(window)).withColumn("rev_share", share)
     marked = legacy.mark_printed(raw, "platform", inputs.platforms).select(
         "report_month",
         "platform_raw",
@@ -113,7 +115,7 @@ def raw_platform_breakdown(
         "purchases",
         "buyers",
         "printed",
-        percent("revenue", gross_sales, legacy.SHARE_DECIMALS).alias("rev_share"),
+        "rev_share",
     )
     return with_measure_suffix(marked, "platform")
 

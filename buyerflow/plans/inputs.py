@@ -64,7 +64,8 @@ class Inputs:
 
     def customers(self, before: date) -> DataFrame:
         """Every customer's milestones and totals, as known before a date."""
-        return lifecycle.signup_first_purchase(self.sales(before), self.registrations_before(before))
+        registrations = self.registrations_before(before)
+        return lifecycle.signup_first_purchase(self.sales(before), registrations)
 
     def segmented(self, before: date | None = None, period: Period = MONTH) -> DataFrame:
         """Segmented customer periods, from the purchases before a date and all registrations."""

@@ -1,18 +1,4 @@
-WITH RECURSIVE tokens AS (
-    SELECT customer_id, 'phone ' || phone_hash AS token FROM registrations WHERE phone_hash <> ''
-    UNION
-    SELECT customer_id, 'device ' || device_id FROM registrations WHERE device_id <> ''
-),
-neighbours AS (
-    SELECT DISTINCT a.customer_id AS one, b.customer_id AS other
-    FROM tokens a JOIN tokens b USING (token)
-),
-reach AS (
-    SELECT customer_id, customer_id AS reached FROM first_signups
-    UNION
-    SELECT other, reached FROM reach JOIN neighbours ON one = customer_id AND reached < other
-)
 SELECT customer_id, person_id, count(*) OVER person AS accounts, first_purchase_month,
        min(first_purchase_month) OVER person AS person_first_purchase_month
-FROM (SELECT customer_id, min(reached) AS person_id FROM reach GROUP BY customer_id)
-LEFT JOIN first_purchases USING (customer_id) WINDOW person AS (PARTITION BY person_id)
+FROM persons LEFT JOIN first_purchases USING (customer_id)
+WINDOW person AS (PARTITION BY person_id)

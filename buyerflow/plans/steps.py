@@ -38,14 +38,14 @@ def report_window(
 def lookback_window(
     spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """The transactions of the window and of the month before, which its first retention rests on."""
+    """The window's transactions and those of the month before, on which its retention rests."""
     return purchases.lookback_window(Inputs(spark, data_dir).txns, window)
 
 
 def gross_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each purchase's month and gross amount, beside the three parts of the amount."""
-    sales = Inputs(spark, data_dir).sales()
-    return sales.select("txn_id", "report_month", "total_price", "fees", "donation_amount", "amount")
+    parts = ("total_price", "fees", "donation_amount")
+    return Inputs(spark, data_dir).sales().select("txn_id", "report_month", *parts, "amount")
 
 
 def platform_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,9 +202,9 @@ def pct_share(
 
 
 def _rate(spark: SparkSession, data_dir: str, window: ReportWindow, rate: str) -> DataFrame:
-    numerator, denominator = metrics.RATES[rate]
+    part, whole = metrics.RATES[rate]
     rates = metrics.lifecycle_rates(Inputs(spark, data_dir).monthly(window))
-    return rates.selectExpr("report_month", f"{numerator} AS customers", f"{denominator} AS base", rate)
+    return rates.selectExpr("report_month", f"{part} AS customers", f"{whole} AS base", rate)
 
 
 def activation_rate(

@@ -48,8 +48,10 @@ def merge_buyer_months(txns: DataFrame, batch: str, path: str) -> StoredTable:
     return table
 
 
-def merge_milestones(txns: DataFrame, registrations: DataFrame, batch: str, path: str) -> StoredTable:
-    """Move each customer's stored signup and first purchase earlier where a load has earlier ones."""
+def merge_milestones(
+    txns: DataFrame, registrations: DataFrame, batch: str, path: str
+) -> StoredTable:
+    """Upsert a load's customers, keeping the earliest signup and first purchase of each."""
     milestones = signup_first_purchase(to_sales(txns), registrations).selectExpr(
         "customer_id",
         "signup_at",
@@ -74,7 +76,8 @@ def merge_status_changes(changes: DataFrame, table: StoredTable, unmatched_dir:
     """Apply status changes to the stored transactions, rewriting only the months that they hit.
 
     A row remembers its last change, so changes may come in any order and any number of times.
-    Those that match no transaction are added to the Parquet table `unmatched_dir`, once each.
+    Those that match no transaction are set aside in a table at `unmatched_dir`, once each, from
+    where they can be passed in again after further loads.
     """
     table.recover()
     stored = table.read().select("txn_id", "report_month")
@@ -105,7 +108,8 @@ def backfill_segments(
     span = ReportWindow(min(pending), shift_month(max(pending), 1))
     segmented = segmented_periods(dated(sales, "created_at", None, span.end), registrations)
     grid = for_each_label(month_grid(spark, span), "segment", list(SEGMENTS))
-    rows = group_on_grid(segment_totals(segmented), grid).agg(*totals("revenue", "purchases", "buyers"))
+    cells = group_on_grid(segment_totals(segmented), grid)
+    rows = cells.agg(*totals("revenue", "purchases", "buyers"))
     table.replace(rows.where(F.col("report_month").isin(pending)))
     for month in pending:
         table.record(month.isoformat())
@@ -113,7 +117,7 @@ def backfill_segments(
 
 
 def _loads(window: ReportWindow) -> Iterator[tuple[str, date | None, date | None]]:
-    """Name and `loaded_at` range of three loads: before, during and after the window's last month."""
+    """Name and `loaded_at` range of three loads: before, in and after the window's last month."""
     yield f"before-{window.last_month}", None, window.last_month
     yield f"month-{window.last_month}", window.last_month, window.end
     yield f"since-{window.end}", window.end, None
@@ -174,7 +178,7 @@ def segment_backfill_resume(
     window: ReportWindow = DEFAULT_WINDOW,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Backfill the month-by-segment table in two runs: the first calendar year, then what is left."""
+    """Backfill the month-by-segment table in two runs: the first year, then what is left."""
     inputs = Inputs(spark, data_dir)
     path = output_dir or scratch_folder(spark, "segments")
     first_year = [month for month in window.months if month.year == window.start.year]

@@ -1,5 +1,5 @@
 -- The terms that the SQL definitions of the jobs have in common.
-WITH
+WITH RECURSIVE
 months AS (
     SELECT range::DATE AS report_month
     FROM range(DATE '2024-01-01', DATE '2026-04-01', INTERVAL 1 MONTH)
@@ -74,6 +74,21 @@ winning_changes AS (
     SELECT * FROM txn_status_changes
     QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY changed_at DESC, change_id DESC) = 1
 ),
+tokens AS (
+    SELECT customer_id, 'phone ' || phone_hash AS token FROM registrations WHERE phone_hash <> ''
+    UNION
+    SELECT customer_id, 'device ' || device_id FROM registrations WHERE device_id <> ''
+),
+neighbours AS (
+    SELECT DISTINCT a.customer_id AS one, b.customer_id AS other
+    FROM tokens a JOIN tokens b USING (token)
+),
+reach AS (
+    SELECT customer_id, customer_id AS reached FROM first_signups
+    UNION
+    SELECT other, reached FROM reach JOIN neighbours ON one = customer_id AND reached < other
+),
+persons AS (SELECT customer_id, min(reached) AS person_id FROM reach GROUP BY customer_id),
 
 -- Every measure of the report, one row per month of the window.
 measures AS (

@@ -27,10 +27,8 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
             for index, name in enumerate(TRANSACTION_COLUMNS)
         }
     )
-    typed = (
-        f"if(reject_reason IS NULL, try_cast({f.name} AS {f.dataType.simpleString()}), NULL) {f.name}"
-        for f in TRANSACTION_FIELDS
-    )
+    if_accepted = "if(reject_reason IS NULL, try_cast({0} AS {1}), NULL) AS {0}".format
+    typed = (if_accepted(field.name, field.dataType.simpleString()) for field in TRANSACTION_FIELDS)
     checked = texts.withColumn("reject_reason", _reject_reason())
     return checked.selectExpr(*lines.columns, "reject_reason", *typed)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new path that every executor can reach, under the folder named by `spark.checkpoint.dir`."""
+    """A new path that every executor can reach, under the folder in `spark.checkpoint.dir`."""
     return f"{_checkpoint_root(spark)}/{purpose}-{uuid4().hex}"
 
 
@@ -31,8 +31,12 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 def materialize_together(purpose: str, *results: DataFrame) -> list[DataFrame]:
     """`materialize` several small results in one job, so that their stages run side by side."""
     parts = (rows.withColumn("_part", F.lit(index)) for index, rows in enumerate(results))
-    stored = materialize(reduce(lambda a, b: a.unionByName(b, True), parts), purpose)
-    return [stored.where(f"_part = {i}").selectExpr(*rows.columns) for i, rows in enumerate(results)]
+    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    stored = materialize(together, purpose)
+    return [
+        stored.where(f"_part = {index}").selectExpr(*rows.columns)
+        for index, rows in enumerate(results)
+    ]
 
 
 @contextmanager

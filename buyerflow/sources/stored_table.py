@@ -1,5 +1,6 @@
 """Partitioned Parquet tables that jobs keep current from run to run."""
 
+import re
 from collections.abc import Callable, Iterable
 from contextlib import nullcontext
 
@@ -85,11 +86,11 @@ class StoredTable:
             with cached(changes) if self.exists() else nullcontext():
                 merged = combine(self.read_touched_by(changes), changes)
                 self.clustered(merged).write.parquet(staged, partitionBy=self._layout)
-            self._files.touch(f"{staged}/_batches/{batch}")
+            self._files.touch(_marker(staged, batch))
             self._publish(staged, batch)
 
     def recover(self) -> None:
-        """Finish a merge that was stopped after staging. Call it before reading in order to write."""
+        """Finish a merge that stopped after staging. Call it before deriving changes by `read`."""
         for name in self._files.names_in(self._staging):
             staged = f"{self._staging}/{name}"
             for batch in self._files.names_in(f"{staged}/_batches"):
@@ -97,14 +98,14 @@ class StoredTable:
                     self._publish(staged, batch)
 
     def holds(self, batch: str) -> bool:
-        return self._files.exists(f"{self._data}/_batches/{batch}")
+        return self._files.exists(_marker(self._data, batch))
 
     def batches(self) -> set[str]:
         """The names of all batches that are recorded as complete."""
         return set(self._files.names_in(f"{self._data}/_batches"))
 
     def record(self, batch: str) -> None:
-        self._files.touch(f"{self._data}/_batches/{batch}")
+        self._files.touch(_marker(self._data, batch))
 
     def _folder_of(self, value: object) -> str:
         return f"{self._data}/{self.partition}={value}"
@@ -117,6 +118,12 @@ class StoredTable:
             self._files.rename(staged, self._data)
 
 
+def _marker(folder: str, batch: str) -> str:
+    if not re.fullmatch(r"[A-Za-z0-9][\w-]*", batch):
+        raise ValueError(f"batch name {batch!r} may hold only letters, digits, '-' and '_'")
+    return f"{folder}/_batches/{batch}"
+
+
 def replacing(*keys: str) -> Combine:
     """A merge rule: a change takes the place of the stored row with the same keys."""
     return lambda stored, changes: stored.join(changes, list(keys), "anti").unionByName(changes)

@@ -27,8 +27,8 @@ ACTIVATION_REACH_MONTHS = 2
 
 _SEGMENTS_SCHEMA = """customer_id string, report_month date, segment string, purchases bigint,
     registrations bigint"""
-_ACTIVATIONS_SCHEMA = """customer_id string, registered_at timestamp_ntz, activated_at timestamp_ntz,
-    purchases bigint, revenue decimal(38,2), signup_month date"""
+_ACTIVATIONS_SCHEMA = """customer_id string, registered_at timestamp_ntz,
+    activated_at timestamp_ntz, purchases bigint, revenue decimal(38,2), signup_month date"""
 
 
 def _customer_events(spark: SparkSession, data_dir: str, options: StreamOptions) -> DataFrame:
@@ -54,7 +54,8 @@ def stream_buyer_segments(
 ) -> DataFrame:
     """Keep every buyer's monthly segment current, revising earlier ones when late rows arrive."""
     folder = output_dir or scratch_folder(spark, "buyer-segments")
-    table = StoredTable(spark, f"{folder}/table", StructType.fromDDL(_SEGMENTS_SCHEMA), "report_month")
+    schema = StructType.fromDDL(_SEGMENTS_SCHEMA)
+    table = StoredTable(spark, f"{folder}/table", schema, "report_month")
     events = _customer_events(spark, data_dir, options).drop("created_at", "revenue")
     run_stream(events, folder, options, lambda rows, batch: _revise_segments(table, rows, batch))
     return table.read().where("purchases > 0").drop("registrations")

@@ -11,7 +11,7 @@ from buyerflow.sources.stored_table import StoredTable, replacing
 
 @dataclass(frozen=True)
 class StreamOptions:
-    """`interval`, like `"5 minutes"`, keeps a job running; without it the job ends when caught up."""
+    """An `interval` like `"5 minutes"` keeps a job running; otherwise it ends when caught up."""
 
     max_bytes_per_batch: int = 256 * 1024**3
     interval: str | None = None
@@ -58,7 +58,7 @@ def run_stream(
 def upsert_aggregate(
     cells: DataFrame, keys: list[str], partition: str, output_dir: str, options: StreamOptions
 ) -> DataFrame:
-    """Keep a table equal to a streaming aggregate by upserting the cells that each batch changes."""
+    """Keep a table equal to a streaming aggregate by upserting the cells that a batch changes."""
     table = StoredTable(cells.sparkSession, f"{output_dir}/table", cells.schema, partition)
 
     def upsert(changed: DataFrame, batch: int) -> None:

@@ -53,10 +53,10 @@ def stream_monthly_sales(
     sales = sales.select("customer_id", "report_month", "purchases", "revenue")
     pair = ["customer_id", "report_month"]
     buyers = ArrivalLog(spark, f"{folder}/buyers", sales.select(*pair).schema)
-    table = StoredTable(
-        spark, f"{folder}/table", _monthly_increments(sales, sales.select(*pair)).schema, "year"
-    )
-    add = accumulating(["report_month", "year"], gross_sales="sum", txn_total="sum", cust_total="sum")
+    schema = _monthly_increments(sales, sales.select(*pair)).schema
+    table = StoredTable(spark, f"{folder}/table", schema, "year")
+    keys = ["report_month", "year"]
+    add = accumulating(keys, gross_sales="sum", txn_total="sum", cust_total="sum")
 
     def add_batch(rows: DataFrame, batch: int) -> None:
         with cached(buyers.unseen(rows.select(*pair), batch)) as newcomers:
@@ -108,7 +108,8 @@ def stream_payment_success(
     options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
     """Keep each platform's hourly share of successful transactions current, to catch outages."""
-    txns = Inputs(spark, data_dir).with_platform(read_stream(spark, data_dir, TRANSACTIONS, options))
+    static = Inputs(spark, data_dir)
+    txns = static.with_platform(read_stream(spark, data_dir, TRANSACTIONS, options))
     keys = ["hour_start", "platform"]
     cells = (
         txns.withColumn("hour_start", hour_start("created_at"))

@@ -18,9 +18,10 @@ PLATFORMS = {
 CATEGORIES = {"gsm": "phones", "games": "games", "sim": "phones", "unsold": "unsold"}
 
 _MARKETPLACES = ["app", "app", "shop-a", "shop-b", "kiosk", "App", "app ", "", None, "café" * 200]
-_STATUSES = ["SUCCESS"] * 14 + ["FAILED"] * 5 + ["PENDING", " success ", "ſuccess", "SUCCESS\n", None]
+_ODD_STATUSES = ["PENDING", " success ", "ſuccess", "SUCCESS\n", None]
+_STATUSES = ["SUCCESS"] * 14 + ["FAILED"] * 5 + _ODD_STATUSES
 _PRICES = [None, 0, "-35.10", "0.01", 10, 10, 10, "99.99", 250, 250, "1234.56"]
-_ODD_CUSTOMERS = ["", " ", "C1", "c1 ", "é", "\U0001f600", "￿", "x" * 300]
+_ODD_CUSTOMERS = ["", " ", "C1", "c1 ", "é", "\U0001f600", "\uffff", "x" * 300]
 _MONTHS_WITHOUT_SALES = {(2024, 6), (2025, 7), (2025, 8)}
 _BOUNDARIES = [
     datetime(2024, 1, 1),
@@ -106,7 +107,8 @@ def _registrations(random: Random, customers: list[str]) -> list[dict]:
 def _products(random: Random) -> list[dict]:
     categories = ["gsm", "games", "games", "sim", "Games", "concerts", "", None]
     variants = [*range(35), *random.choices(range(35), k=15)]
-    return [product(v, random.choice(categories), random.choice([None, "gold 5"])) for v in variants]
+    names = [None, "gold 5"]
+    return [product(v, random.choice(categories), random.choice(names)) for v in variants]
 
 
 def _changes(random: Random, txns: list[dict]) -> list[dict]:

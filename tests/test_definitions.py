@@ -1,15 +1,18 @@
 """Every job whose result SQL can state returns exactly that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date
+
 import pytest
 
+from buyerflow import ReportWindow
 from buyerflow.catalog import jobs
 from buyerflow.definitions import sql_definitions
+from buyerflow.operators.purchases import report_window
 from tests.comparing import assert_same_table, run_sql
 
 JOBS = jobs()
 DEFINITIONS = sql_definitions()
-# The report's intermediate tables run again inside the other jobs, so one data set does for them.
-MAIN_JOBS = [name for name, job in JOBS.items() if not job.__module__.endswith(("steps", "tables"))]
 
 # The jobs that choose a way by the size or skew of their inputs.
 SIZE_DEPENDENT = [
@@ -23,6 +26,7 @@ SIZE_DEPENDENT = [
     "status_change_merge",
     "stream_breakdowns",
     "stream_signup_activation",
+    "top_variants",
 ]
 
 
@@ -30,18 +34,25 @@ def assert_as_defined(spark, name, data_dir):
     assert_same_table(JOBS[name](spark, data_dir), run_sql(DEFINITIONS[name], data_dir))
 
 
-def test_every_definition_belongs_to_a_job():
-    assert DEFINITIONS.keys() <= JOBS.keys()
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Run the selected comparisons side by side; on small inputs each keeps only one core busy."""
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["data"])
+        for item in request.session.items
+        if item.originalname == test_job_equals_its_definition.__name__
+    ]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {
+            (name, data): pool.submit(assert_as_defined, spark, name, request.getfixturevalue(data))
+            for name, data in selected
+        }
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_on_awkward_rows(spark, awkward_dir, name):
-    assert_as_defined(spark, name, awkward_dir)
-
-
-@pytest.mark.parametrize("name", [name for name in MAIN_JOBS if name in DEFINITIONS])
-def test_on_sample_data(spark, sample_dir, name):
-    assert_as_defined(spark, name, sample_dir)
+@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
+def test_job_equals_its_definition(comparisons, name, data):
+    comparisons[name, data].result()
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
@@ -49,10 +60,29 @@ def test_without_broadcasts_and_with_split_keys(spark, at_scale, awkward_dir, na
     assert_as_defined(spark, name, awkward_dir)
 
 
-@pytest.mark.parametrize("name", MAIN_JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    if name in DEFINITIONS:
-        assert_as_defined(spark, name, empty_dir)
-    else:
-        expected_rows = 87 if name == "monthly_metrics_report_as_coded" else 0
-        assert len(JOBS[name](spark, empty_dir).collect()) == expected_rows
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in DEFINITIONS])
+def test_other_jobs_cope_with_empty_tables(spark, empty_dir, name):
+    # The legacy report keeps its fixed lines but no month; the other has 21 zeros in each month.
+    expected_rows = {"monthly_metrics_report_as_coded": 87, "legacy_report_differences": 21 * 27}
+    assert len(JOBS[name](spark, empty_dir).collect()) == expected_rows.get(name, 0)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "category_year_over_year",
+        "core_metrics",
+        "daily_sales_anomalies",
+        "late_row_restatement",
+        "month_to_date_pacing",
+        "platform_retention",
+        "reactivation_by_gap",
+        "rolling_active_buyers",
+        "segment_transitions",
+    ],
+)
+def test_a_narrower_window_still_sees_the_history_before_it(spark, sample_dir, name):
+    window = ReportWindow(date(2025, 3, 1), date(2025, 6, 1))
+    whole = JOBS[name](spark, sample_dir)
+    expected = report_window(whole, window, whole.columns[0])
+    assert_same_table(JOBS[name](spark, sample_dir, window), expected)

@@ -24,7 +24,8 @@ DORMANT_FACTS = """
     SELECT customer_id, if(last_active IS NULL, 'never_bought', 'lapsed') AS pool, bought,
            epoch(coalesce(last_active, signup_month)) AS rule_of_thumb
     FROM (
-        SELECT customer_id, signup_month, count(*) FILTER (report_month = '2026-03-01') > 0 AS bought,
+        SELECT customer_id, signup_month,
+               count(*) FILTER (report_month = '2026-03-01') > 0 AS bought,
                max(report_month) FILTER (report_month < '2026-03-01') AS last_active
         FROM milestones LEFT JOIN activity USING (customer_id) GROUP BY ALL
     )
@@ -99,7 +100,8 @@ def test_retention_beats_the_rules_of_thumb(spark, data_dir):
     rate = "SELECT retention_rate / 100 FROM metrics WHERE report_month = '2026-02-01'"
     last_rate = run_with_terms(rate, data_dir)[0][0].as_py()
     outcome = scored.retained
-    assert area_under_roc(scored.probability, outcome) >= area_under_roc(scored.rule_of_thumb, outcome)
+    baseline = area_under_roc(scored.rule_of_thumb, outcome)
+    assert area_under_roc(scored.probability, outcome) >= baseline
     assert squared_error(scored.probability, outcome) < squared_error(last_rate, outcome)
 
 
@@ -204,7 +206,8 @@ def predictions_for(spark, folder, products):
 @pytest.mark.parametrize("own", ["games", "gsm", "films", None])
 def test_own_category_does_not_affect_a_prediction(spark, tmp_path, own):
     others = [product(1, "games", "Gold coins"), product(2, "gsm", "Talk time"), product(3, "gsm")]
-    assert predictions_for(spark, tmp_path, [product(0, own, "GOLD COINS x"), *others])[0] == "games"
+    predictions = predictions_for(spark, tmp_path, [product(0, own, "GOLD COINS x"), *others])
+    assert predictions[0] == "games"
 
 
 def test_a_single_known_category_or_none(spark, tmp_path):

@@ -28,9 +28,11 @@ few_examples = settings(
 
 
 @pytest.fixture
-def skewed(spark):
-    """60,000 rows, of which a third are copies of one."""
-    return spark.range(60_000, numPartitions=64).selectExpr("if(id % 3 = 0, 0, id) AS key")
+def skewed(spark, tmp_path):
+    """One file of 60,000 rows, of which a third are copies of one."""
+    rows = spark.range(60_000, numPartitions=1).selectExpr("if(id % 3 = 0, 0, id) AS key")
+    rows.write.parquet(str(tmp_path / "rows"))
+    return spark.read.parquet(str(tmp_path / "rows"))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
@@ -97,7 +99,8 @@ def test_purchases_ahead(spark, at_scale, drawn):
         first = min((e["at"] for e in ahead), default=None)
         totals = (len(ahead), sum(e["revenue"] for e in ahead))
         expected.append((customer, at, tag, probes.count((customer, at, tag)), first, *totals))
-    schema = "customer_id string, at timestamp_ntz, tag string, probes int, purchases int, revenue int"
+    schema = """customer_id string, at timestamp_ntz, tag string,
+        probes int, purchases int, revenue int"""
     found = purchases_ahead(spark.createDataFrame(pa.Table.from_pylist(events), schema), "tag")
     assert sorted(found.collect()) == sorted(expected)
 

@@ -13,7 +13,7 @@ from buyerflow import LabelMap, ReportSettings, ReportWindow
 from buyerflow.operators.metrics import dormant_pools
 from buyerflow.plans.extracts import category_breakdown, raw_category_breakdown
 from buyerflow.plans.inputs import Inputs
-from buyerflow.plans.report import run_report
+from buyerflow.plans.report import legacy_report_differences, run_report
 from tests.comparing import assert_same_table
 from tests.tables import label_rows, product, registration, txn, write_tables
 
@@ -174,7 +174,8 @@ def test_row_order_and_failed_payments_change_nothing(spark, tmp_path, defined):
 
 
 def test_later_start_changes_only_the_first_growth(spark, tmp_path, defined):
-    later = Run(spark, tmp_path, replace(SETTINGS, window=ReportWindow(date(2024, 2, 1), WINDOW.end)))
+    from_february = ReportWindow(date(2024, 2, 1), WINDOW.end)
+    later = Run(spark, tmp_path, replace(SETTINGS, window=from_february))
     for row, full in zip(later.rows, defined.rows, strict=True):
         assert row.feb_24 == (None if row.metric == "  Growth" else full.feb_24)
         assert row[3:] == full[4:]
@@ -203,6 +204,18 @@ def test_run_logs_its_coverage_and_warns_of_unlabelled_sales(spark, tmp_path, ca
     ]
 
 
+def test_differences_are_the_cells_in_which_the_two_reports_disagree(spark, defined, legacy):
+    expected = [
+        (new.row_order, new.metric, month, old.asDict().get(month), new[month])
+        for old, new in zip(legacy.rows, defined.rows)
+        for month in defined.table.columns[2:]
+        if old.asDict().get(month) != new[month]
+    ]
+    found = legacy_report_differences(spark, defined.data_dir, WINDOW).collect()
+    assert sorted(found) == sorted(expected)
+    assert (83, "partner", "jan_24", 55, 360) in found
+
+
 def test_repeated_listing_multiplies_sales_only_under_the_legacy_rules(spark, tmp_path):
     data_dir = write_tables(tmp_path, **{**SHOP, "products": [product(1, "gaming")] * 2})
 

@@ -145,9 +145,11 @@ def test_warehouse_copies_are_exact_and_replace_earlier_ones(
     tables = (TRANSACTIONS, REGISTRATIONS, PRODUCTS)
     for table in tables:
         load(scan(spark, awkward_dir, table), database_url, table.name)
-    totals = extract_warehouse(spark, Warehouse(database_url, connections=1), str(tmp_path)).toArrow()
-    again = extract_warehouse(spark, Warehouse(database_url, connections=7), str(tmp_path))
-    assert_same_table(again, totals)
+    undivided, divided = (
+        extract_warehouse(spark, Warehouse(database_url, connections=n), str(tmp_path)).toArrow()
+        for n in (1, 7)
+    )
+    assert_same_table(divided, undivided)
     for table in tables:
         assert_same_table(scan(spark, str(tmp_path), table), scan(spark, awkward_dir, table))
 

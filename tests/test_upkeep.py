@@ -6,6 +6,7 @@ import pytest
 
 from buyerflow import ReportWindow
 from buyerflow.definitions import sql_definitions
+from buyerflow.operators.customers import DORMANT_POOLS
 from buyerflow.plans import upkeep
 from buyerflow.plans.customers import dormant_audience
 from buyerflow.plans.ingest import purchase_facts
@@ -24,7 +25,7 @@ def data_files(folder, partition="*"):
 
 
 @pytest.mark.parametrize("name", ["buyer_months_upsert", "customer_milestones_upsert"])
-def test_upserts_survive_a_stop_at_every_step_and_ignore_replays(spark, awkward_dir, tmp_path, name):
+def test_upserts_survive_any_stop_and_ignore_replays(spark, awkward_dir, tmp_path, name):
     def run():
         return getattr(upkeep, name)(spark, awkward_dir, output_dir=str(tmp_path))
 
@@ -80,7 +81,7 @@ def test_status_changes_in_any_batches_and_order(spark, awkward_dir, tmp_path):
     )
 
 
-def test_backfill_skips_complete_months_and_replaces_half_written_ones(spark, awkward_dir, tmp_path):
+def test_backfill_skips_complete_months_and_redoes_unfinished_ones(spark, awkward_dir, tmp_path):
     with stopped_at(StoredTable, "record", call=3):
         upkeep.segment_backfill_resume(spark, awkward_dir, output_dir=str(tmp_path))
     complete = data_files(tmp_path, "report_month=2024-0[12]-01")
@@ -111,7 +112,7 @@ def test_audience_lists_are_replaced_also_when_a_pool_runs_empty(spark, tmp_path
         signups = [registration("a", "2025-01-01")]
         data_dir = write_tables(tmp_path / name, txns=list(txns), registrations=signups)
         dormant_audience(spark, data_dir, output_dir=str(tmp_path))
-        lists = (spark.read.parquet(f"{tmp_path}/data/pool={p}") for p in ("never_bought", "lapsed"))
+        lists = (spark.read.parquet(f"{tmp_path}/data/pool={pool}") for pool in DORMANT_POOLS)
         return [[row.customer_id for row in audience.collect()] for audience in lists]
 
     assert lists_after("before", txn("b", "2026-02-28")) == [["a"], ["b"]]
