@@ -1,16 +1,16 @@
 """Forecast each platform's monthly revenue a quarter ahead.
 
-The forecast is the platform's current level, its mean over the last three months, times a growth
+The forecast is the platform's current level, the median of its last three months, times a growth
 factor per horizon. The factor is pooled over the platforms from how revenue followed such levels in
 the past: in the last twelve cases (trend), and from the same month a year ago (season). Medians
-keep one platform's launch or outage from moving the others.
+keep one promotion, launch or outage from moving the forecast.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from buyerflow.functions.aggregates import total
 from buyerflow.functions.dates import months_apart
+from buyerflow.operators.breakdowns import monthly_sums
 from buyerflow.operators.grids import month_spine
 from buyerflow.plans.inputs import Inputs
 from buyerflow.settings import DEFAULT_WINDOW, ReportWindow
@@ -19,42 +19,46 @@ HORIZON_MONTHS = 3
 LEVEL_MONTHS = 3
 # Only this part of past growth is expected to repeat.
 DAMPING = 0.7
+# Last year is a single observation, so it may differ from the trend by at most this much.
+MAX_SEASON_GAP = 0.3
 
 
 def forecast_platforms(sales: DataFrame, ahead: ReportWindow) -> DataFrame:
     """Forecast the months of `ahead` from the sales before them, beside what really happened.
 
     Each platform and month is a case: `age` months before the last known one, looking `step` + 1
-    months ahead. Only cases whose outcome was known by then get a `ratio` to learn from.
+    months ahead. Only cases whose outcome was known by then get a `ratio` to learn from. The
+    `baseline` to compare with is the plain mean of the last three months.
     """
-    revenue = sales.groupBy("platform", "report_month").agg(total("revenue"))
     series = Window.partitionBy("platform").orderBy("report_month")
-    level = F.sum("revenue").over(series.rowsBetween(1 - LEVEL_MONTHS, 0)).cast("double")
+    recent = series.rowsBetween(1 - LEVEL_MONTHS, 0)
     outcomes = [F.lead("revenue", step + 1).over(series) for step in range(len(ahead.months))]
     cases = (
-        month_spine(revenue, per=["platform"], through=ahead.last_month)
+        month_spine(monthly_sums(sales, "platform"), per=["platform"], through=ahead.last_month)
         .select(
             "platform",
             "report_month",
             (months_apart(F.lit(ahead.start), "report_month") - 1).alias("age"),
-            (level / LEVEL_MONTHS).alias("baseline"),
+            (F.sum("revenue").over(recent).cast("double") / LEVEL_MONTHS).alias("baseline"),
+            F.percentile("revenue", 0.5).over(recent).alias("level"),
             F.array(*outcomes).alias("outcomes"),
         )
         .selectExpr("*", "posexplode(outcomes) AS (step, actual_revenue)")
-        .selectExpr("*", "if(age > step AND baseline > 0, actual_revenue / baseline, NULL) ratio")
+        .selectExpr("*", "if(age > step AND level > 0, actual_revenue / level, NULL) AS ratio")
         .selectExpr(
             "*",
             "median(if(age - step <= 12, ratio, NULL)) OVER (PARTITION BY step) AS trend",
             "median(if(age = 12, ratio, NULL)) OVER (PARTITION BY step) AS season",
         )
     )
-    factor = f"1 + {DAMPING} * (coalesce((trend + season) / 2, trend, 1) - 1)"
+    gap = f"least(greatest(coalesce(season - trend, 0), -{MAX_SEASON_GAP}), {MAX_SEASON_GAP})"
+    growth = f"coalesce(trend - 1, 0) + {gap} / 2"
     return cases.where("age = 0").selectExpr(
         "platform",
         "add_months(report_month, step + 1) AS report_month",
         "actual_revenue",
         "baseline",
-        f"greatest(baseline, 0) * least(greatest({factor}, 0.5), 2) AS forecast",
+        f"greatest(level, 0) * least(greatest(1 + {DAMPING} * ({growth}), 0.5), 2) AS forecast",
     )
 
 

@@ -12,7 +12,7 @@ from buyerflow.functions.aggregates import count_where
 from buyerflow.functions.dates import month_shift, months_apart, months_through
 from buyerflow.operators.lifecycle import customer_periods, customer_timeline
 from buyerflow.plans.inputs import Inputs
-from buyerflow.settings import DEFAULT_WINDOW, ReportWindow
+from buyerflow.settings import DEFAULT_WINDOW, ReportWindow, shift_month
 from buyerflow.sources.scratch import cached, materialize
 
 TRAINING_MONTHS = 6
@@ -111,7 +111,11 @@ def score_pools(inputs: Inputs, window: ReportWindow, *pools: str) -> DataFrame:
 
 def _score(snapshots: DataFrame, pool: str, month: date) -> DataFrame:
     members = snapshots.where(F.col("pool") == pool)
-    probability = fit_probability(members.where(F.col("report_month") < month), FEATURES[pool])
+    # Older months get levels of their own, so that a promotion in one of them is not read as
+    # behaviour. The scored month shares its level with the month just before it.
+    older = (shift_month(month, -back) for back in range(2, TRAINING_MONTHS + 1))
+    features = (*FEATURES[pool], *(f"int(report_month = '{earlier}')" for earlier in older))
+    probability = fit_probability(members.where(F.col("report_month") < month), features)
     return members.where(F.col("report_month") == month).select(
         "customer_id", "pool", probability.alias("probability"), "bought"
     )

@@ -63,10 +63,14 @@ def quarter_start_snapshots(sales: DataFrame, quarter: ReportWindow) -> DataFram
 
 
 def fit_multiples(examples: DataFrame) -> Column:
-    """Learn the multiple of each of the at most 72 kinds, as an expression over `kind`."""
+    """Learn the multiple of each of the at most 72 kinds, as an expression over `kind`.
+
+    It is the median over the training quarters, so one exceptional quarter does not carry over.
+    """
     observed = "double(sum(greatest(actual_revenue, 0))) / sum(run_rate)"
-    multiple = f"(count(*) * {observed} + {PRIOR_BUYERS}) / (count(*) + {PRIOR_BUYERS})"
-    learned = examples.where("run_rate > 0").groupBy("kind").agg(F.expr(multiple)).collect()
+    multiple = f"(count(*) * {observed} + {PRIOR_BUYERS}) / (count(*) + {PRIOR_BUYERS}) AS multiple"
+    by_quarter = examples.where("run_rate > 0").groupBy("kind", "origin").agg(F.expr(multiple))
+    learned = by_quarter.groupBy("kind").agg(F.median("multiple")).collect()
     cases = "".join(f"WHEN '{kind}' THEN {value}D " for kind, value in learned)
     return F.expr(f"CASE kind {cases} ELSE 1D END" if learned else "1D")
 

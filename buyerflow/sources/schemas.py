@@ -95,6 +95,6 @@ def normalize_types(rows: DataFrame, table: InputTable) -> DataFrame:
 
     Money kept as floats becomes decimal here, so that every later sum is exact.
     """
-    return rows.selectExpr(
+    return rows.toDF(*map(str.lower, rows.columns)).selectExpr(
         *(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in table.schema)
     )

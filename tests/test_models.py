@@ -12,6 +12,7 @@ from buyerflow.models.clusters import buyer_clusters
 from buyerflow.models.platform_sales import platform_sales_forecast
 from buyerflow.models.propensity import dormant_conversion_propensity, retention_propensity
 from buyerflow.models.spend import customer_spend_forecast
+from buyerflow.settings import DEFAULT_WINDOW
 from tests.awkward import awkward_rows
 from tests.comparing import assert_same_table, run_with_terms
 from tests.tables import label_rows, product, txn, write_tables
@@ -125,6 +126,14 @@ def test_platform_forecast_beats_its_baseline(spark, data_dir):
     assert (rows.forecast - actual).abs().sum() < (rows.baseline - actual).abs().sum()
 
 
+@pytest.mark.parametrize("promotion", ["2025-02-10", "2025-11-10"])
+def test_one_exceptional_month_barely_moves_the_platform_forecast(spark, tmp_path, promotion):
+    steady = [txn("a", month.isoformat(), 100) for month in DEFAULT_WINDOW.months]
+    data_dir = write_tables(tmp_path, txns=[*steady, txn("a", promotion, 5000)])
+    forecasts = [row.forecast for row in platform_sales_forecast(spark, data_dir).collect()]
+    assert forecasts == pytest.approx([100] * 3, rel=0.11)
+
+
 @pytest.mark.parametrize(
     ("job", "cutoff", "outcome"),
     [
