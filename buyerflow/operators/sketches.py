@@ -70,11 +70,12 @@ def period_buyers(sketches: DataFrame, window_start: date) -> DataFrame:
 
 def month_overlaps(sales: DataFrame, window: ReportWindow) -> DataFrame:
     """Estimate the buyers that every two months share, by intersecting their theta sketches."""
-    sketches = sales.groupBy("report_month").agg(F.theta_sketch_agg(_buyer_hash(), THETA_LOG_SIZE))
+    # The join implies this filter on one side only; stating it lets both sides share one scan.
+    months = sales.where("report_month IS NOT NULL").groupBy("report_month")
+    sketches = months.agg(F.theta_sketch_agg(_buyer_hash(), THETA_LOG_SIZE))
     later_months = months_through(month_shift("base_month", 1), F.lit(window.last_month))
     base_buyers = F.theta_sketch_estimate("base")
     shared_buyers = F.theta_sketch_estimate(F.theta_intersection("base", "later"))
-    sketches = sketches.where("report_month IS NOT NULL")
     return (
         sketches.toDF("base_month", "base")
         .withColumn("later_month", F.explode(later_months))

@@ -18,7 +18,10 @@ from buyerflow.operators import (
     sketches,
 )
 from buyerflow.plans.inputs import Inputs
+from buyerflow.plans.report import REPORT_FILE, monthly_metrics_report
 from buyerflow.settings import DEFAULT_WINDOW, ReportWindow
+from buyerflow.sources.csv_report import read_report_csv
+from buyerflow.sources.scratch import scratch_folder
 
 # Transactions
 
@@ -266,6 +269,14 @@ def revenue_per_user(
     return ratios.select("report_month", *(f"rpu_{group}" for group in metrics.UNIT_GROUPS))
 
 
+def metric_rows(
+    spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW
+) -> DataFrame:
+    """Every lifecycle figure of the report as a row per month, under its column name."""
+    monthly = metrics.unit_metrics(metrics.lifecycle_rates(Inputs(spark, data_dir).monthly(window)))
+    return monthly.unpivot("report_month", layout.CORE_FIGURES, "metric", "value")
+
+
 def core_sections(
     spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW
 ) -> DataFrame:
@@ -338,3 +349,24 @@ def unmapped_categories(
     inputs = Inputs(spark, data_dir)
     sales = labels.join_product_category(inputs.sales_in(window), inputs.products)
     return audits.unmapped_values(sales, "category_raw", inputs.categories)
+
+
+def null_category_groups(
+    spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW
+) -> DataFrame:
+    """The number of months that have sales without any category."""
+    inputs = Inputs(spark, data_dir)
+    sales = labels.join_product_category(inputs.sales_in(window), inputs.products)
+    return audits.missing_categories(sales).selectExpr("count(*) AS months")
+
+
+# The file
+
+
+def report_csv(
+    spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW
+) -> DataFrame:
+    """The report as its readers get it: written to a CSV file and parsed from there again."""
+    folder = scratch_folder(spark, "report-csv")
+    monthly_metrics_report(spark, data_dir, window, folder)
+    return read_report_csv(spark, f"{folder}/{REPORT_FILE}")

@@ -2,7 +2,7 @@
 
 import posixpath
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from buyerflow.sources.files import FileSystem
 
@@ -36,3 +36,12 @@ def report_csv(report: DataFrame, path: str) -> None:
         )
         (part,) = (name for name in files.names_in(staged) if name.endswith(".csv"))
         files.copy_file(f"{staged}/{part}", path)
+
+
+def read_report_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Load a report file as the wide table that it was written from."""
+    # A multi-line file is never split, so one task numbers its lines in order.
+    lines = spark.read.csv(path, header=True, escape='"', multiLine=True)
+    cells = [f"double(`{m}`) AS {m.lower().replace('-', '_')}" for m in lines.columns[1:]]
+    numbered = ("int(monotonically_increasing_id() + 1) AS row_order", "Metric AS metric")
+    return lines.selectExpr(*numbered, *cells)

@@ -29,6 +29,10 @@ class FileSystem:
     def touch(self, path: str) -> None:
         self._fs.create(self._path(path)).close()
 
+    def renames_atomically(self) -> bool:
+        """Object stores rename a folder by copying it file by file."""
+        return self._fs.getUri().getScheme() in ("file", "hdfs")
+
     def rename(self, source: str, target: str) -> None:
         if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")

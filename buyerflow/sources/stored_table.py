@@ -64,8 +64,7 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, partitions: Iterable[object] = ()) -> None:
         """Replace the partitions that `rows` fall into, and empty any other of `partitions`."""
-        stored = set(self._files.names_in(self._data))
-        vacated = {value for value in partitions if f"{self.partition}={value}" in stored}
+        vacated = {value for value in partitions if self._files.exists(self._folder_of(value))}
         if vacated:
             vacated -= self.partitions_of(rows)
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
@@ -111,11 +110,11 @@ class StoredTable:
         return f"{self._data}/{self.partition}={value}"
 
     def _publish(self, staged: str, batch: str) -> None:
-        if self.exists():
+        if not self.exists() and self._files.renames_atomically():
+            self._files.rename(staged, self._data)
+        else:
             self.replace(self.spark.read.schema(self.schema).parquet(staged))
             self.record(batch)
-        else:
-            self._files.rename(staged, self._data)
 
 
 def _marker(folder: str, batch: str) -> str:

@@ -16,7 +16,7 @@ from buyerflow.operators.purchases import to_sales
 from buyerflow.operators.timeline import signup_activations
 from buyerflow.settings import shift_month
 from buyerflow.sources.schemas import REGISTRATIONS, TRANSACTIONS
-from buyerflow.sources.scratch import scratch_folder
+from buyerflow.sources.scratch import cached, scratch_folder
 from buyerflow.sources.stored_table import StoredTable, replacing
 from buyerflow.streaming.arrivals import ArrivalLog
 from buyerflow.streaming.runner import CATCH_UP, StreamOptions, read_stream, run_stream
@@ -104,17 +104,23 @@ def stream_signup_activation(
 
 def _match_signups(table: StoredTable, log: ArrivalLog, events: DataFrame, batch: int) -> None:
     """Recompute the registrations that the batch can affect: its customers', in nearby months."""
-    timeline, affected = events, F.lit(True)
+    upsert = replacing("customer_id", "registered_at")
     if log.table.exists():
         months = _months_near(log.table.partitions_of(events), -ACTIVATION_REACH_MONTHS, 0)
         earlier = log.read_before(batch, _months_near(months, 0, ACTIVATION_REACH_MONTHS))
-        related = lookup(earlier, events.select("customer_id").distinct(), ["customer_id"], "semi")
-        timeline, affected = related.unionByName(events), F.col("signup_month").isin(months)
-    activations = signup_activations(timeline, ACTIVATION_DAYS)
-    activations = activations.withColumn("signup_month", month_start("registered_at"))
-    table.merge(str(batch), activations.where(affected), replacing("customer_id", "registered_at"))
+        customers = events.select("customer_id").distinct()
+        with cached(lookup(earlier, customers, ["customer_id"], "semi")) as related:
+            activations = _activations(related.unionByName(events))
+            table.merge(str(batch), activations.where(F.col("signup_month").isin(months)), upsert)
+    else:
+        table.merge(str(batch), _activations(events), upsert)
     log.append(events, batch)
 
 
+def _activations(events: DataFrame) -> DataFrame:
+    activations = signup_activations(events, ACTIVATION_DAYS)
+    return activations.withColumn("signup_month", month_start("registered_at"))
+
+
 def _months_near(months: set[date], first: int, last: int) -> set[date]:
     return {shift_month(month, step) for month in months for step in range(first, last + 1)}

@@ -46,6 +46,22 @@ def test_upserts_survive_any_stop_and_ignore_replays(spark, awkward_dir, tmp_pat
     assert data_files(tmp_path) == files
 
 
+def test_first_load_survives_a_stop_without_atomic_renames(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(FileSystem, "renames_atomically", lambda _: False)
+    txns = Inputs(spark, awkward_dir).txns
+    with stopped_at(StoredTable, "record"):
+        upkeep.merge_buyer_months(txns, "all", str(tmp_path))
+    table = upkeep.merge_buyer_months(txns, "all", str(tmp_path))
+    assert_same_table(table.read(), run_sql(DEFINITIONS["buyer_months_upsert"], awkward_dir))
+
+
+def test_batch_names_must_be_plain(spark, empty_dir, tmp_path):
+    with pytest.raises(ValueError, match="batch name"):
+        upkeep.merge_buyer_months(Inputs(spark, empty_dir).txns, "../up", str(tmp_path))
+
+
 def test_a_load_rewrites_only_its_own_months(spark, tmp_path):
     def merge(batch, *rows):
         txns = Inputs(spark, write_tables(tmp_path / batch, txns=list(rows))).txns
