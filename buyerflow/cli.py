@@ -6,6 +6,8 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
+
 from buyerflow.catalog import jobs
 from buyerflow.plans.ingest import extract_warehouse
 from buyerflow.plans.inputs import Inputs
@@ -23,7 +25,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("buyerflow").setLevel(logging.INFO)
     try:
         args.command(args)
-    except ValueError as error:
+    except (ValueError, AnalysisException) as error:
         parser.exit(2, f"{parser.prog}: error: {error}\n")
 
 

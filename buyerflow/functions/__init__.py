@@ -1 +1 @@
-"""Column expressions shared by the operators."""
+"""Column expressions and small helpers shared by the operators."""

@@ -15,17 +15,17 @@ def safe_ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     return F.try_divide(numerator, _double(denominator))
 
 
-def round_half_even(value: ColumnOrName, decimals: int) -> Column:
+def round_half_even(value: ColumnOrName, decimals: ColumnOrName | int) -> Column:
     """Scale, take the nearest integer with ties to even, and scale back.
 
     `bround` works on the decimal text of a double and so differs from NumPy next to ties. Adding
     zero turns -0.0 into 0.0.
     """
-    scale = 10.0**decimals
+    scale = 10.0**decimals if isinstance(decimals, int) else F.pow(10.0, decimals)
     return F.rint(as_column(value) * scale) / scale + 0.0
 
 
-def percent(part: ColumnOrName, whole: ColumnOrName, decimals: int = 2) -> Column:
+def percent(part: ColumnOrName, whole: ColumnOrName, decimals: ColumnOrName | int = 2) -> Column:
     return round_half_even(safe_ratio(part, whole) * 100, decimals)
 
 

@@ -1,7 +1,6 @@
 """Learn each customer's chance of buying in a month, from what was known when the month began."""
 
 from datetime import date
-from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 
 from buyerflow.functions.aggregates import count_where
 from buyerflow.functions.dates import month_shift, months_apart, months_through
+from buyerflow.functions.frames import stack_rows
 from buyerflow.operators.lifecycle import customer_periods, customer_timeline
 from buyerflow.plans.inputs import Inputs
 from buyerflow.settings import DEFAULT_WINDOW, ReportWindow, shift_month
@@ -81,9 +81,10 @@ def month_start_snapshots(customer_months: DataFrame, months: ReportWindow) -> D
 def fit_probability(examples: DataFrame, features: tuple[str, ...]) -> Column:
     """Fit a logistic regression of `bought`, and return it as an expression over the same traits.
 
-    Traits are small whole numbers, so the examples collapse into few weighted rows, and the fit's
-    iterations cost the same for any number of customers. One imaginary customer of each outcome,
-    spread over those rows, keeps the fit finite when all real outcomes agree.
+    Traits are small, bounded whole numbers, so the examples collapse into at most some 100,000
+    weighted rows. Those fit one partition, and the iterations cost the same for any number of
+    customers. One imaginary customer of each outcome, spread over the rows, keeps the fit finite
+    when all real outcomes agree.
     """
     kinds = examples.groupBy(F.array(*map(F.expr, features)).alias("traits")).agg(
         count_where("bought", "buyers"), count_where("NOT bought", "others")
@@ -105,8 +106,7 @@ def score_pools(inputs: Inputs, window: ReportWindow, *pools: str) -> DataFrame:
     months = customer_periods(inputs.sales(window.end), inputs.registrations_before(window.end))
     snapshots = month_start_snapshots(months, window.latest(TRAINING_MONTHS + 1))
     snapshots = materialize(snapshots.where(F.col("pool").isin(*pools)), "snapshots")
-    scored = (_score(snapshots, pool, window.last_month) for pool in pools)
-    return reduce(DataFrame.unionByName, scored)
+    return stack_rows(*(_score(snapshots, pool, window.last_month) for pool in pools))
 
 
 def _score(snapshots: DataFrame, pool: str, month: date) -> DataFrame:

@@ -1,12 +1,11 @@
 """Checks of the inputs, and explanations of what the report's figures leave out or count twice."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from buyerflow.functions.aggregates import count_where, total, totals
 from buyerflow.functions.columns import MONEY
+from buyerflow.functions.frames import stack_rows
 from buyerflow.functions.segments import POPULATIONS, in_segments
 from buyerflow.operators.grids import for_each_label, group_by_month, group_on_grid, single_row
 from buyerflow.operators.labels import label_of
@@ -48,7 +47,7 @@ def validate_inputs(txns: DataFrame, registrations: DataFrame, products: DataFra
         _rule_rows(customers, "registrations", orphan_rule="unregistered_customer"),
         _rule_rows(variants, "products", orphan_rule="unlisted_variant"),
     ]
-    return reduce(DataFrame.unionByName, parts)
+    return stack_rows(*parts)
 
 
 def _key_counts(txns: DataFrame, table: DataFrame, key: str, rules: dict[str, str]) -> DataFrame:
@@ -58,7 +57,7 @@ def _key_counts(txns: DataFrame, table: DataFrame, key: str, rules: dict[str, st
     """
     entries = table.selectExpr(key, "1 AS rows", *(f"int({c}) AS {r}" for r, c in rules.items()))
     return (
-        entries.unionByName(txns.selectExpr(key, "1 AS txn_rows"), allowMissingColumns=True)
+        stack_rows(entries, txns.selectExpr(key, "1 AS txn_rows"))
         .groupBy(key)
         .agg(*totals("rows", "txn_rows", *rules))
         .agg(
@@ -95,7 +94,7 @@ def control_totals(txns: DataFrame, registrations: DataFrame, products: DataFram
         totals_of("registrations", registrations, "system_created_at", "customer_id", "NULL"),
         totals_of("products", products, "NULL", "variant_id", "NULL"),
     ]
-    return reduce(DataFrame.unionByName, parts)
+    return stack_rows(*parts)
 
 
 def unmapped_values(rows: DataFrame, raw: str, mapping: LabelMap) -> DataFrame:

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buyerflow.functions.aggregates import totals
-from buyerflow.functions.columns import string_array
+from buyerflow.functions.aggregates import total, totals
+from buyerflow.functions.columns import MONEY, string_array
+from buyerflow.functions.frames import stack_rows
 from buyerflow.functions.label_sets import LabelSet
-from buyerflow.operators.grids import for_each_label, group_on_grid, month_grid
-from buyerflow.operators.labels import tracked_labels
+from buyerflow.operators.grids import group_by_month
 from buyerflow.operators.lifecycle import buyer_months
 from buyerflow.settings import ReportWindow
 
@@ -39,51 +39,53 @@ def label_buyers(labels: LabelSet) -> Column:
     return labels.count_members().alias(f"{labels.dimension}_buyers")
 
 
-def breakdown_parts(sums: DataFrame, buyers: DataFrame, labels: LabelSet) -> DataFrame:
-    """Rows that add up to each label's measures and to each month's totals.
+def label_sums(sums: DataFrame, *dimensions: LabelSet) -> DataFrame:
+    """Prepare labelled `monthly_sums` for `label_measures`, under names that no tally uses."""
+    places = {
+        f"{d.dimension}_place": F.array_position(string_array(d.labels), F.col(d.dimension))
+        for d in dimensions
+    }
+    renamed = {"revenue": "label_revenue", "purchases": "label_purchases"}
+    return sums.withColumns(places).withColumnsRenamed(renamed)
 
-    `sums` are `monthly_sums` with the dimension; `buyers` has monthly `buyers` and `label_buyers`.
-    Distinct buyers come from sets, so one shuffle by customer can serve any number of dimensions.
+
+def label_measures(labels: LabelSet) -> Column:
+    """An aggregate over a month's `label_sums` and `label_buyers`, named `by_<dimension>`.
+
+    It holds the `revenue`, `purchases` and `buyers` of each label in turn. They are null, not 0,
+    for a label without sales.
     """
-    sold = sums.selectExpr(
-        "report_month",
-        labels.dimension,
-        "revenue",
-        "purchases",
-        "revenue AS gross_sales",
-        "purchases AS txn_total",
-    )
-    counted = buyers.selectExpr("*", f"posexplode({labels.dimension}_buyers) AS (place, count)")
-    counted = counted.select(
-        "report_month",
-        F.get(string_array(labels.labels), "place").alias(labels.dimension),
-        F.expr("nullif(count, 0) AS buyers"),
-        F.expr("if(place = 0, buyers, 0) AS cust_total"),
+    dimension = labels.dimension
+    measures = (
+        f"""struct(
+            sum(label_revenue) FILTER (WHERE {dimension}_place = {index + 1}),
+            sum(label_purchases) FILTER (WHERE {dimension}_place = {index + 1}),
+            nullif(sum({dimension}_buyers[{index}]), 0)
+        )"""
+        for index in range(len(labels.labels))
     )
-    return sold.unionByName(counted, allowMissingColumns=True)
+    kind = f"array<struct<revenue {MONEY}, purchases bigint, buyers bigint>>"
+    return F.expr(f"CAST(array({', '.join(measures)}) AS {kind}) AS by_{dimension}")
 
 
-def align_parts(parts: DataFrame, labels: LabelSet, window: ReportWindow) -> DataFrame:
-    """Sum the window's `breakdown_parts` to one row per month and listed label.
+def monthly_by_label(sales: DataFrame, labels: LabelSet, window: ReportWindow) -> DataFrame:
+    """One row per month of the window, with its totals and the `label_measures` of one dimension.
 
-    A label's measures are null, not 0, in a month without its sales. Unlisted labels lose their
-    rows but stay in the month's totals.
+    Sales under unlisted labels stay in the totals.
     """
-    grid = for_each_label(month_grid(parts.sparkSession, window), labels.dimension, labels.labels)
-    sums = [f"sum({name}) AS {name}" for name in (*MONTH_TOTALS, *MONTH_TOTALS.values())]
-    cells = group_on_grid(parts, grid).agg(*map(F.expr, sums))
-    return tracked_labels(attach_month_totals(cells), labels.dimension, labels.labels)
-
-
-def aligned_breakdown(sales: DataFrame, labels: LabelSet, window: ReportWindow) -> DataFrame:
-    """`align_parts` for one dimension on its own, straight from the window's sales."""
     buyers = buyer_months(sales, *labels.gather()).groupBy("report_month")
     buyers = buyers.agg(F.count("*").alias("buyers"), label_buyers(labels))
-    parts = breakdown_parts(monthly_sums(sales, labels.dimension), buyers, labels)
-    return align_parts(parts, labels, window)
+    sums = label_sums(monthly_sums(sales, labels.dimension), labels)
+    return group_by_month(stack_rows(sums, buyers), window).agg(
+        label_measures(labels),
+        total("label_revenue", name="gross_sales"),
+        total("label_purchases", name="txn_total"),
+        total("buyers", name="cust_total"),
+    )
 
 
-def attach_month_totals(cells: DataFrame) -> DataFrame:
-    """Replace each cell's part of the three month totals by the whole."""
-    whole = "coalesce(sum({}) OVER (PARTITION BY report_month), 0)".format
-    return cells.withColumns({total: F.expr(whole(total)) for total in MONTH_TOTALS.values()})
+def attach_month_totals(monthly: DataFrame, labels: LabelSet) -> DataFrame:
+    """Unpack `label_measures` to one row per month and label, beside the month's totals."""
+    cells = monthly.selectExpr("*", f"posexplode(by_{labels.dimension}) AS (place, cell)")
+    label = F.get(string_array(labels.labels), "place").alias(labels.dimension)
+    return cells.select("report_month", label, "cell.*", *MONTH_TOTALS.values())

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from buyerflow.functions.aggregates import total, totals
+from buyerflow.functions.frames import stack_rows
 from buyerflow.functions.ratios import safe_ratio
 from buyerflow.operators.grids import day_grid, for_each_label, group_on_grid, month_grid
 from buyerflow.operators.lifecycle import customer_timeline
@@ -64,7 +65,7 @@ def pacing(sales: DataFrame, window: ReportWindow) -> DataFrame:
     same_day = Window.partitionBy("day").orderBy("report_month")
     measures = ("revenue", "buyers")
     days = (
-        group_on_grid(revenue.unionByName(arrivals, allowMissingColumns=True), grid)
+        group_on_grid(stack_rows(revenue, arrivals), grid)
         .agg(*totals(*measures))
         .withColumns({f"mtd_{m}": F.sum(m).over(to_date) for m in measures})
         .withColumns({f"prev_mtd_{m}": F.lag(f"mtd_{m}").over(same_day) for m in measures})

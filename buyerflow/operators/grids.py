@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from buyerflow.functions.columns import string_array
 from buyerflow.functions.dates import month_shift, months_through
+from buyerflow.functions.frames import stack_rows
 from buyerflow.settings import ReportWindow
 
 
@@ -47,8 +48,7 @@ def group_on_grid(rows: DataFrame, grid: DataFrame) -> GroupedData:
     The grid adds rows whose other columns are null, so sum instead of counting. The groups share
     one partition, which spares the running totals and sorts that follow a shuffle each.
     """
-    padded = rows.unionByName(grid, allowMissingColumns=True)
-    return padded.repartition(1).groupBy(*grid.columns)
+    return stack_rows(rows, grid).repartition(1).groupBy(*grid.columns)
 
 
 def group_by_month(rows: DataFrame, window: ReportWindow) -> GroupedData:

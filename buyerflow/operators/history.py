@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from buyerflow.functions.aggregates import total, totals
+from buyerflow.functions.frames import stack_rows
 from buyerflow.operators.grids import group_by_month
 from buyerflow.operators.lifecycle import first_purchase_month, registration_periods, signup_month
 from buyerflow.operators.purchases import report_window
@@ -46,7 +47,7 @@ def signup_counts(registrations: DataFrame, window: ReportWindow) -> DataFrame:
     first_time = cohort_sizes(signup_month(registrations), "signup_month")
     in_window = report_window(registrations, window, "system_created_at")
     rows = registration_periods(in_window).groupBy("report_month").agg(*totals("registrations"))
-    counts = report_window(first_time, window).unionByName(rows, allowMissingColumns=True)
+    counts = stack_rows(report_window(first_time, window), rows)
     return group_by_month(counts, window).agg(
         total("customers", name="total_new_signups"),
         total("registrations", name="registration_rows"),

@@ -8,36 +8,63 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from buyerflow.functions.label_sets import LabelSet
+from buyerflow.operators.breakdowns import MONTH_TOTALS
 from buyerflow.operators.metrics import lifecycle_rates, unit_metrics
+from buyerflow.settings import ReportSettings
 
 GROWTH_LABEL = "  Growth"
 SHARE_LABEL = "  %share"
 
 
+@dataclass(frozen=True)
+class Figure:
+    """A labelled line and the indented lines under it. A heading is a figure without a value.
+
+    `value` and `share_of` are SQL over a table with one row per month.
+    """
+
+    label: str
+    value: str | None = None
+    growth: bool = False
+    share_of: str | None = None
+    share_decimals: int = 2
+
+    @property
+    def line_labels(self) -> list[str]:
+        lines = 3 if self.share_of else 2 if self.growth else 1
+        return [self.label, GROWTH_LABEL, SHARE_LABEL][:lines]
+
+
 @dataclass(frozen=True)
 class Section:
-    """A heading over figures, which map columns of the monthly metrics to their labels.
+    """A heading over some columns of the monthly metrics, each with its label.
 
     `derive` adds the columns that the section needs beyond the monthly measures.
     """
 
     heading: str
-    figures: dict[str, str]
+    labels: dict[str, str]
     derive: Callable[[DataFrame], DataFrame] = lambda monthly: monthly
 
+    def figures(self, currency: str = ReportSettings.currency) -> list[Figure]:
+        figures = [
+            Figure(label.format(currency=currency), column, has_growth(column), share_base(column))
+            for column, label in self.labels.items()
+        ]
+        return [Figure(self.heading), *figures]
+
 
 def share_base(column: str) -> str | None:
-    """The total that a figure is a part of; none for totals, rates and averages."""
+    """The total that a measure is a part of; none for totals, rates and averages."""
     totals = {"rev": "gross_sales", "txn": "txn_total", "cust": "cust_total"}
     base = totals.get(column.partition("_")[0])
     return None if base == column else base
 
 
-def sub_labels(column: str) -> list[str]:
-    """The indented lines under a figure: totals get growth, and their parts a share as well."""
-    if share_base(column):
-        return [GROWTH_LABEL, SHARE_LABEL]
-    return [GROWTH_LABEL] if column in ("gross_sales", "txn_total", "total_new_signups") else []
+def has_growth(column: str) -> bool:
+    """Totals and their parts show growth; rates and averages do not."""
+    return column in ("gross_sales", "txn_total", "total_new_signups") or bool(share_base(column))
 
 
 REVENUE = Section(
@@ -102,11 +129,25 @@ UNIT_METRICS = Section(
 )
 
 CORE_SECTIONS = (REVENUE, USERS, TRANSACTIONS, UNIT_METRICS)
-CORE_FIGURES = [column for section in CORE_SECTIONS for column in section.figures]
+CORE_COLUMNS = [column for section in CORE_SECTIONS for column in section.labels]
 
-# Each dimension gets these three blocks, with a figure, its growth and its share for every label.
 BREAKDOWN_HEADINGS = {
     "revenue": "{dimension} Breakdown - Revenue",
     "purchases": "{dimension} Breakdown - Transactions",
     "buyers": "{dimension} Breakdown - Users",
 }
+
+
+def core_figures(currency: str = ReportSettings.currency) -> list[Figure]:
+    return [figure for section in CORE_SECTIONS for figure in section.figures(currency)]
+
+
+def breakdown_figures(printed: LabelSet, share_decimals: int = 2) -> list[Figure]:
+    """Three blocks over a dimension's `label_measures`, with growth and share for every label."""
+    figures = []
+    for measure, heading in BREAKDOWN_HEADINGS.items():
+        figures.append(Figure(heading.format(dimension=printed.dimension.capitalize())))
+        for place, label in enumerate(printed.labels):
+            value = f"by_{printed.dimension}[{place}].{measure}"
+            figures.append(Figure(label, value, True, MONTH_TOTALS[measure], share_decimals))
+    return figures

@@ -18,8 +18,9 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from buyerflow.functions.columns import MONEY, is_present, null_default
-from buyerflow.operators.breakdowns import breakdown
+from buyerflow.functions.columns import MONEY, is_present, null_default, string_array
+from buyerflow.functions.label_sets import LabelSet
+from buyerflow.operators.breakdowns import breakdown, label_sums
 from buyerflow.operators.labels import join_catalogue, label_of
 from buyerflow.operators.lifecycle import classify_segments, customer_history, customer_periods
 from buyerflow.operators.measures import monthly_tally
@@ -84,3 +85,16 @@ def mark_printed(raw_breakdown: DataFrame, dimension: str, mapping: LabelMap) ->
     printed = mapped & (F.col(raw) == F.max(F.when(mapped, F.col(raw))).over(same_label))
     labelled = raw_breakdown.withColumn(dimension, label_of(raw, mapping))
     return labelled.withColumn("printed", printed)
+
+
+def printed_parts(raw_breakdown: DataFrame, dimension: str, mapping: LabelMap) -> DataFrame:
+    """The printed rows of a raw breakdown, in the form that `label_measures` adds up."""
+    own_buyers = F.transform(
+        string_array(mapping.labels),
+        lambda label: F.when(label == F.col(dimension), F.col("buyers")),
+    )
+    printed = mark_printed(raw_breakdown, dimension, mapping).where("printed")
+    sums = printed.select(
+        "report_month", dimension, "revenue", "purchases", own_buyers.alias(f"{dimension}_buyers")
+    )
+    return label_sums(sums, LabelSet(dimension, mapping.labels))

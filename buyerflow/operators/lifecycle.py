@@ -8,6 +8,7 @@ from pyspark.sql.window import WindowSpec
 
 from buyerflow.functions.aggregates import totals
 from buyerflow.functions.dates import MONTH, Period, month_start
+from buyerflow.functions.frames import stack_rows
 from buyerflow.functions.segments import lifecycle_segment, segment_group
 from buyerflow.operators.joins import lookup
 
@@ -40,7 +41,7 @@ def customer_periods(
     """
     bought = sales.withColumn(period.column, period.start_of("created_at"))
     return (
-        bought.unionByName(registration_periods(registrations, period), allowMissingColumns=True)
+        stack_rows(bought, registration_periods(registrations, period))
         .groupBy("customer_id", period.column, *dimensions)
         .agg(*totals("purchases", "revenue", "registrations"), *aggregates)
     )
@@ -118,7 +119,7 @@ def signup_first_purchase(sales: DataFrame, registrations: DataFrame) -> DataFra
     `signup_at`, `first_purchase_at` and `last_purchase_at` are null where there is none.
     """
     return (
-        sales.unionByName(registrations, allowMissingColumns=True)
+        stack_rows(sales, registrations)
         .groupBy("customer_id")
         .agg(
             F.min("system_created_at").alias("signup_at"),

@@ -58,7 +58,7 @@ def segment_customers() -> list[Column]:
     return [total("buyers", who, name) for name, who in CUSTOMER_MEASURES.items()]
 
 
-def monthly_measures(tally: DataFrame, window: ReportWindow) -> DataFrame:
+def monthly_measures(tally: DataFrame, window: ReportWindow, *aggregates: Column) -> DataFrame:
     """One row for every month of the window and for every other month in the tally.
 
     The earlier months feed the running totals; cut them off with `report_window` afterwards.
@@ -71,6 +71,7 @@ def monthly_measures(tally: DataFrame, window: ReportWindow) -> DataFrame:
         total("signups", name="total_new_signups"),
         total("registrations", name="registration_rows"),
         total("unconverted_signups"),
+        *aggregates,
     )
     return monthly.withColumns(
         {

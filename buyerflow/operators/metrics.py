@@ -45,7 +45,7 @@ def mom_growth(
     )
 
 
-def pct_share(rows: DataFrame, wholes: Mapping[str, str], decimals: int = 2) -> DataFrame:
+def pct_share(rows: DataFrame, wholes: Mapping[str, str], decimals: int | str = 2) -> DataFrame:
     """Add `<part>_pct` for each part -> whole pair of columns: the part as a percentage."""
     return rows.withColumns(
         {f"{part}_pct": percent(part, whole, decimals) for part, whole in wholes.items()}

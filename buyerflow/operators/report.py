@@ -5,27 +5,18 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from buyerflow.functions.frames import stack_rows
 from buyerflow.functions.label_sets import LabelSet
-from buyerflow.operators import legacy
-from buyerflow.operators.breakdowns import (
-    MONTH_TOTALS,
-    align_parts,
-    breakdown_parts,
-    label_buyers,
-    monthly_sums,
-)
+from buyerflow.operators import layout, legacy
+from buyerflow.operators.breakdowns import label_buyers, label_measures, label_sums, monthly_sums
+from buyerflow.operators.grids import single_row
 from buyerflow.operators.labels import category_labels, join_product_category, platform_labels
 from buyerflow.operators.lifecycle import classify_segments, customer_history, customer_periods
 from buyerflow.operators.measures import monthly_measures, monthly_tally
+from buyerflow.operators.metrics import lifecycle_rates, unit_metrics
 from buyerflow.operators.purchases import report_window
-from buyerflow.operators.report_lines import (
-    Block,
-    breakdown_sections,
-    core_sections,
-    month_columns,
-    report_lines,
-)
-from buyerflow.settings import OTHER, LabelMap, ReportSettings, ReportWindow
+from buyerflow.operators.report_lines import month_columns, report_lines
+from buyerflow.settings import OTHER, ReportSettings
 from buyerflow.sources.scratch import materialize, materialize_together
 
 
@@ -53,9 +44,7 @@ def growth_report(
     if settings.as_coded:
         return _legacy_report(sales, registrations, products, settings)
     window = settings.window
-    platforms = LabelSet("platform", _printed_labels(settings.platforms, settings))
-    categories = LabelSet("category", _printed_labels(settings.categories, settings))
-
+    platforms, categories = _printed_labels(settings)
     sales = join_product_category(sales, products)
     months = customer_periods(
         _labelled(sales, settings), registrations, *platforms.gather(), *categories.gather()
@@ -66,55 +55,44 @@ def growth_report(
         monthly_tally(segmented, label_buyers(platforms), label_buyers(categories)),
         _raw_sales(sales, settings),
     )
-
-    def label_block(labels: LabelSet) -> Block:
-        sums = monthly_sums(_labelled(raw_sales, settings), labels.dimension)
-        parts = breakdown_parts(sums, report_window(tally, window), labels)
-        return breakdown_sections(align_parts(parts, labels, window), labels)
-
-    monthly = report_window(monthly_measures(tally, window), window)
-    core = core_sections(monthly, currency=settings.currency)
-    blocks = [core, label_block(platforms), label_block(categories)]
-    return Report(_table(blocks, window, window.months), tally, raw_sales)
+    sums = monthly_sums(_labelled(raw_sales, settings), "platform", "category")
+    parts = stack_rows(tally, label_sums(sums, platforms, categories))
+    monthly = monthly_measures(parts, window, label_measures(platforms), label_measures(categories))
+    return Report(_table(report_window(monthly, window), window.months, settings), tally, raw_sales)
 
 
 def _legacy_report(
     sales: DataFrame, registrations: DataFrame, products: DataFrame, settings: ReportSettings
 ) -> Report:
     window = settings.window
+    platforms, categories = _printed_labels(settings)
     in_window = report_window(sales, window, "created_at")
     tally, raw_sales, by_platform, by_category = materialize_together(
         "report-summary",
         legacy.legacy_tally(sales, registrations),
         _raw_sales(join_product_category(sales, products), settings),
-        legacy.raw_platforms(in_window),
-        legacy.raw_categories(in_window, products),
-    )
-    month_totals = (
-        report_window(tally, window)
-        .where("purchases > 0")
-        .selectExpr("report_month", *(f"{part} AS {whole}" for part, whole in MONTH_TOTALS.items()))
+        legacy.printed_parts(legacy.raw_platforms(in_window), "platform", settings.platforms),
+        legacy.printed_parts(
+            legacy.raw_categories(in_window, products), "category", settings.categories
+        ),
     )
-
-    def label_block(raw: DataFrame, dimension: str, mapping: LabelMap) -> Block:
-        labels = LabelSet(dimension, mapping.labels)
-        printed = legacy.mark_printed(raw, dimension, mapping).where("printed")
-        parts = printed.unionByName(month_totals, allowMissingColumns=True)
-        cells = align_parts(parts, labels, window).where("txn_total > 0")
-        return breakdown_sections(cells, labels, as_coded=True)
-
-    monthly = report_window(legacy.legacy_measures(monthly_measures(tally, window)), window)
-    blocks = [
-        core_sections(monthly, currency=settings.currency, as_coded=True),
-        label_block(by_platform, "platform", settings.platforms),
-        label_block(by_category, "category", settings.categories),
+    parts = stack_rows(tally, by_platform, by_category)
+    monthly = monthly_measures(parts, window, label_measures(platforms), label_measures(categories))
+    monthly = report_window(legacy.legacy_measures(monthly), window)
+    with_sales = report_window(tally, window).where("purchases > 0").select("report_month")
+    months = sorted(row.report_month for row in with_sales.distinct().collect())
+    if not months:
+        # A blank row, which becomes no column, still brings forth the lines.
+        monthly = stack_rows(monthly, single_row(sales.sparkSession))
+    return Report(_table(monthly, months, settings), tally, raw_sales)
+
+
+def _printed_labels(settings: ReportSettings) -> list[LabelSet]:
+    maps = {"platform": settings.platforms, "category": settings.categories}
+    return [
+        LabelSet(dimension, mapping.labels_with_other if settings.include_other else mapping.labels)
+        for dimension, mapping in maps.items()
     ]
-    months = sorted(row[0] for row in month_totals.select("report_month").distinct().collect())
-    return Report(_table(blocks, window, months), tally, raw_sales)
-
-
-def _printed_labels(mapping: LabelMap, settings: ReportSettings) -> list[str]:
-    return mapping.labels_with_other if settings.include_other else mapping.labels
 
 
 def _labelled(rows: DataFrame, settings: ReportSettings) -> DataFrame:
@@ -128,5 +106,11 @@ def _raw_sales(sales: DataFrame, settings: ReportSettings) -> DataFrame:
     return monthly_sums(in_window, "marketplace_name", "category_raw")
 
 
-def _table(blocks: list[Block], window: ReportWindow, months: list[date]) -> DataFrame:
-    return materialize(month_columns(report_lines(blocks, window), months), "report")
+def _table(monthly: DataFrame, months: list[date], settings: ReportSettings) -> DataFrame:
+    figures = layout.core_figures(settings.currency)
+    share_decimals = legacy.SHARE_DECIMALS if settings.as_coded else 2
+    for labels in _printed_labels(settings):
+        figures += layout.breakdown_figures(labels, share_decimals)
+    metrics = unit_metrics(lifecycle_rates(monthly))
+    lines = report_lines(metrics, figures, infinite_from_zero=settings.as_coded)
+    return materialize(month_columns(lines, months), "report")

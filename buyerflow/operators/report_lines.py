@@ -1,120 +1,54 @@
-"""Lay monthly figures out as numbered report lines, and months as columns."""
+"""Lay a table of monthly metrics out as numbered report lines, and months as columns."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import date
-from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buyerflow.functions.columns import string_array
-from buyerflow.functions.label_sets import LabelSet
-from buyerflow.operators import layout, legacy
-from buyerflow.operators.breakdowns import MONTH_TOTALS
-from buyerflow.operators.grids import group_on_grid, month_grid
+from buyerflow.functions.frames import stack_rows
+from buyerflow.operators.layout import Figure
 from buyerflow.operators.metrics import mom_growth, pct_share
-from buyerflow.settings import ReportSettings, ReportWindow
 
 # English month names for the report's columns, whatever the locale.
 _MONTH_NAMES = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 
 
-@dataclass(frozen=True)
-class Block:
-    """Consecutive report lines: their labels, and a `value` per `line` (from 0) and month.
+def report_lines(
+    monthly: DataFrame, figures: list[Figure], infinite_from_zero: bool = False
+) -> DataFrame:
+    """The long report: `row_order` (from 1), `metric`, `report_month` and `value`.
 
-    Headings have a label but no values.
+    Labels repeat, so `row_order` is the only key of a line.
     """
-
-    labels: list[str]
-    values: DataFrame
-
-
-@dataclass(frozen=True)
-class Figure:
-    """Where a column of values goes: from `first_line` (a number or SQL), over `lines` lines.
-
-    The second line, if any, is its growth, and the third its share of the column `whole`.
-    """
-
-    first_line: int | str
-    lines: int
-    value: str
-    whole: str | None
-
-
-def core_sections(
-    monthly: DataFrame,
-    sections: Sequence[layout.Section] = layout.CORE_SECTIONS,
-    currency: str = ReportSettings.currency,
-    as_coded: bool = False,
-) -> Block:
-    """The lines of the given sections, from the monthly measures of the window."""
-    labels, figures = [], []
-    for section in sections:
-        monthly = section.derive(monthly)
-        labels.append(section.heading)
-        for column, label in section.figures.items():
-            lines = [label.format(currency=currency), *layout.sub_labels(column)]
-            figures.append(Figure(len(labels), len(lines), column, layout.share_base(column)))
-            labels += lines
-    return Block(labels, _figure_lines(metric_rows(monthly, figures), as_coded, share_decimals=2))
-
-
-def breakdown_sections(cells: DataFrame, printed: LabelSet, as_coded: bool = False) -> Block:
-    """The revenue, purchase and buyer blocks of one dimension, from its `align_parts`."""
-    labels, figures = [], []
-    for measure, heading in layout.BREAKDOWN_HEADINGS.items():
-        labels.append(heading.format(dimension=printed.dimension.capitalize()))
-        first_line = f"{len(labels)} + 3 * (label_order - 1)"
-        figures.append(Figure(first_line, 3, measure, MONTH_TOTALS[measure]))
-        for label in printed.labels:
-            labels += [label, layout.GROWTH_LABEL, layout.SHARE_LABEL]
-    decimals = legacy.SHARE_DECIMALS if as_coded else 2
-    return Block(labels, _figure_lines(metric_rows(cells, figures), as_coded, decimals))
-
-
-def metric_rows(monthly: DataFrame, figures: list[Figure]) -> DataFrame:
-    """Turn metric columns into one row per figure and month, so one formula serves them all."""
-    rows = ", ".join(
-        f"{f.first_line}, {f.lines}, double({f.value}), double({f.whole or 'NULL'})"
-        for f in figures
-    )
-    stacked = f"stack({len(figures)}, {rows}) AS (first_line, lines, value, whole)"
-    return monthly.selectExpr("report_month", stacked)
-
-
-def _figure_lines(figures: DataFrame, as_coded: bool, share_decimals: int) -> DataFrame:
-    """Spread each figure over its lines: the value, then its growth, then its share."""
-    figures = mom_growth(figures, ["value"], per=["first_line"], infinite_from_zero=as_coded)
+    rows = mom_growth(_figure_rows(monthly, figures), ["value"], ["first_line"], infinite_from_zero)
     parts = "posexplode(slice(array(value, value_mom, value_pct), 1, lines)) AS (place, part)"
+    labels = string_array([label for figure in figures for label in figure.line_labels])
+    row_order = F.expr("first_line + place")
     return (
-        pct_share(figures, {"value": "whole"}, share_decimals)
+        pct_share(rows, {"value": "whole"}, decimals="decimals")
         .selectExpr("report_month", "first_line", parts)
-        .selectExpr("first_line + place AS line", "report_month", "part AS value")
+        .select(
+            row_order.alias("row_order"),
+            F.element_at(labels, row_order).alias("metric"),
+            "report_month",
+            F.col("part").alias("value"),
+        )
+        .orderBy("row_order", "report_month")
     )
 
 
-def report_lines(blocks: list[Block], window: ReportWindow) -> DataFrame:
-    """Stack blocks into the long report, with a row for every line and month of the window.
-
-    Its columns are `row_order` (from 1), `metric`, `report_month` and `value`. Labels repeat, so
-    `row_order` is the only key of a line.
-    """
-    labels, parts = [], []
-    for block in blocks:
-        parts.append(block.values.withColumn("row_order", F.expr(f"line + {len(labels) + 1}")))
-        labels += block.labels
-    values = reduce(DataFrame.unionByName, parts)
-    every_line = f"explode(sequence(1, {len(labels)})) AS row_order"
-    metric = F.element_at(string_array(labels), F.col("row_order")).alias("metric")
-    return (
-        group_on_grid(values, month_grid(values.sparkSession, window).selectExpr("*", every_line))
-        .agg(F.max("value").alias("value"))
-        .select("row_order", metric, "report_month", "value")
-        .orderBy("row_order", "report_month")
+def _figure_rows(monthly: DataFrame, figures: list[Figure]) -> DataFrame:
+    """One row per figure and month, so that one formula each serves for growth and share."""
+    sizes = [len(figure.line_labels) for figure in figures]
+    rows = ", ".join(
+        f"{first_line}, {size}, double({figure.value or 'NULL'}), "
+        f"double({figure.share_of or 'NULL'}), {figure.share_decimals}"
+        for figure, size, first_line in zip(figures, sizes, accumulate(sizes, initial=1))
     )
+    columns = "first_line, lines, value, whole, decimals"
+    return monthly.selectExpr("report_month", f"stack({len(figures)}, {rows}) AS ({columns})")
 
 
 def month_columns(lines: DataFrame, months: list[date]) -> DataFrame:
@@ -130,12 +64,9 @@ def differing_cells(**tables: DataFrame) -> DataFrame:
     A month that one of them lacks counts as empty there.
     """
     first, second = tables
-    stacked = reduce(
-        lambda a, b: a.unionByName(b, allowMissingColumns=True),
-        (table.withColumn("source", F.lit(name)) for name, table in tables.items()),
-    )
     return (
-        stacked.unpivot(["source", "row_order", "metric"], None, "month", "value")
+        stack_rows(*(table.withColumn("source", F.lit(name)) for name, table in tables.items()))
+        .unpivot(["source", "row_order", "metric"], None, "month", "value")
         .groupBy("row_order", "metric", "month")
         .pivot("source", [first, second])
         .max("value")

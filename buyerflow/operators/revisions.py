@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from buyerflow.functions.aggregates import count_where, total, totals
 from buyerflow.functions.dates import month_start
+from buyerflow.functions.frames import stack_rows
 from buyerflow.operators.grids import for_each_label, group_on_grid, month_grid
 from buyerflow.operators.joins import lookup
 from buyerflow.operators.lifecycle import (
@@ -49,7 +50,7 @@ def _months_with_load_times(sales: DataFrame, registrations: DataFrame) -> DataF
     earlier = customer_timeline().rowsBetween(Window.unboundedPreceding, -1)
     follows_on = F.lag("report_month").over(customer_timeline()) == F.add_months("report_month", -1)
     return (
-        bought.unionByName(registered, allowMissingColumns=True)
+        stack_rows(bought, registered)
         .groupBy("customer_id", "report_month")
         .agg(*sums, *(F.min(name).alias(name) for name in ("purchase_loaded", "signup_loaded")))
         .withColumns(
@@ -143,9 +144,9 @@ def corrected_segments(txns: DataFrame, registrations: DataFrame, changes: DataF
 
     Both versions travel side by side through one aggregation and one shuffle by customer.
     """
+    settled = _with_settlement(txns, changes, "customer_id", "report_month")
     months = (
-        _with_settlement(txns, changes, "customer_id", "report_month")
-        .unionByName(registration_periods(registrations), allowMissingColumns=True)
+        stack_rows(settled, registration_periods(registrations))
         .groupBy("customer_id", "report_month")
         .agg(
             count_where("was_purchase", "old_purchases"),

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from buyerflow.functions.frames import stack_rows
 from buyerflow.operators import audits, history, revisions
 from buyerflow.operators.breakdowns import monthly_sums
 from buyerflow.operators.grids import sort_by_month
@@ -45,7 +46,7 @@ def coverage_summary(
     """Which months the purchases, signups and first buyers cover, and their totals."""
     inputs = Inputs(spark, data_dir)
     milestones = history.split_history(history.cohort_history(inputs.sales(), inputs.registrations))
-    series = milestones.unionByName(monthly_sums(inputs.sales_in(window)), allowMissingColumns=True)
+    series = stack_rows(milestones, monthly_sums(inputs.sales_in(window)))
     return audits.series_coverage(series, window)
 
 

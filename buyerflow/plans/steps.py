@@ -14,9 +14,9 @@ from buyerflow.operators import (
     measures,
     metrics,
     purchases,
-    report_lines,
     sketches,
 )
+from buyerflow.operators.report_lines import report_lines
 from buyerflow.plans.inputs import Inputs
 from buyerflow.plans.report import REPORT_FILE, monthly_metrics_report
 from buyerflow.settings import DEFAULT_WINDOW, ReportWindow
@@ -191,7 +191,7 @@ def mom_growth(
     spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW
 ) -> DataFrame:
     """Month-over-month growth of every measure that the report shows growth for."""
-    columns = [column for column in layout.CORE_FIGURES if layout.sub_labels(column)]
+    columns = [column for column in layout.CORE_COLUMNS if layout.has_growth(column)]
     return metrics.mom_growth(_monthly(spark, data_dir, window, *columns), columns).drop(*columns)
 
 
@@ -199,7 +199,7 @@ def pct_share(
     spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW
 ) -> DataFrame:
     """Each lifecycle group's share of the month's revenue, buyers and purchases."""
-    bases = {column: base for column in layout.CORE_FIGURES if (base := layout.share_base(column))}
+    bases = {column: base for column in layout.CORE_COLUMNS if (base := layout.share_base(column))}
     shares = metrics.pct_share(Inputs(spark, data_dir).monthly(window), bases)
     return shares.select("report_month", *(f"{column}_pct" for column in bases))
 
@@ -274,15 +274,15 @@ def metric_rows(
 ) -> DataFrame:
     """Every lifecycle figure of the report as a row per month, under its column name."""
     monthly = metrics.unit_metrics(metrics.lifecycle_rates(Inputs(spark, data_dir).monthly(window)))
-    return monthly.unpivot("report_month", layout.CORE_FIGURES, "metric", "value")
+    return monthly.unpivot("report_month", layout.CORE_COLUMNS, "metric", "value")
 
 
 def core_sections(
     spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW
 ) -> DataFrame:
     """The report's four lifecycle sections as one long table of lines."""
-    monthly = Inputs(spark, data_dir).monthly(window)
-    return report_lines.report_lines([report_lines.core_sections(monthly)], window)
+    monthly = metrics.unit_metrics(metrics.lifecycle_rates(Inputs(spark, data_dir).monthly(window)))
+    return report_lines(monthly, layout.core_figures())
 
 
 # Platforms and categories
@@ -304,7 +304,8 @@ def attach_month_totals(
     inputs = Inputs(spark, data_dir)
     sales = inputs.with_platform(inputs.sales_in(window), fallback=None)
     platforms = LabelSet("platform", inputs.platforms.labels)
-    return breakdowns.aligned_breakdown(sales, platforms, window).drop("label_order")
+    monthly = breakdowns.monthly_by_label(sales, platforms, window)
+    return breakdowns.attach_month_totals(monthly, platforms)
 
 
 def breakdown_growth(

@@ -4,12 +4,13 @@ import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from buyerflow.functions.frames import stack_rows
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new path that every executor can reach, under the folder in `spark.checkpoint.dir`."""
@@ -31,8 +32,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 def materialize_together(purpose: str, *results: DataFrame) -> list[DataFrame]:
     """`materialize` several small results in one job, so that their stages run side by side."""
     parts = (rows.withColumn("_part", F.lit(index)) for index, rows in enumerate(results))
-    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    stored = materialize(together, purpose)
+    stored = materialize(stack_rows(*parts), purpose)
     return [
         stored.where(f"_part = {index}").selectExpr(*rows.columns)
         for index, rows in enumerate(results)

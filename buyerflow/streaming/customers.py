@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from buyerflow.functions.aggregates import totals
 from buyerflow.functions.columns import string_array
 from buyerflow.functions.dates import month_start
+from buyerflow.functions.frames import stack_rows
 from buyerflow.functions.segments import SEGMENTS
 from buyerflow.operators.joins import lookup
 from buyerflow.operators.lifecycle import classify_segments, customer_history
@@ -67,7 +68,7 @@ def _revise_segments(table: StoredTable, events: DataFrame, batch: int) -> None:
     keys = ["customer_id", "report_month"]
     stored = table.read().join(events.select("customer_id").distinct(), "customer_id", "semi")
     months = (
-        stored.unionByName(events.withColumn("arrived", F.lit(True)), allowMissingColumns=True)
+        stack_rows(stored, events.withColumn("arrived", F.lit(True)))
         .groupBy(*keys)
         .agg(
             *totals("purchases", "registrations"),

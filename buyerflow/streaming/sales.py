@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from buyerflow.functions.aggregates import count_where, total, totals
 from buyerflow.functions.dates import hour_start, month_start
+from buyerflow.functions.frames import stack_rows
 from buyerflow.functions.ratios import safe_ratio
 from buyerflow.operators.purchases import report_window, to_sales
 from buyerflow.plans.inputs import Inputs
@@ -69,7 +70,7 @@ def stream_monthly_sales(
 
 def _monthly_increments(sales: DataFrame, newcomers: DataFrame) -> DataFrame:
     return (
-        sales.unionByName(newcomers.withColumn("buyers", F.lit(1)), allowMissingColumns=True)
+        stack_rows(sales, newcomers.withColumn("buyers", F.lit(1)))
         .groupBy("report_month")
         .agg(
             total("revenue", name="gross_sales"),

@@ -190,6 +190,16 @@ def test_settings_for_other_currency_and_status(spark, tmp_path):
     assert run.rows[-3][1:] == ("Other", 2, 1, None, None, None)
 
 
+def test_more_labels_than_one_bit_mask_holds(spark, tmp_path):
+    platforms = LabelMap({**{f"unused-{n}": f"unused-{n}" for n in range(70)}, **PLATFORMS})
+    run = Run(spark, tmp_path, replace(SETTINGS, platforms=platforms))
+    assert [row[2:] for row in run.rows if row.metric == "partner"] == [
+        (360, 80, None, None, 60),
+        (3, 1, None, None, 1),
+        (2, 1, None, None, 1),
+    ]
+
+
 def test_run_logs_its_coverage_and_warns_of_unlabelled_sales(spark, tmp_path, caplog):
     with caplog.at_level(logging.INFO, "buyerflow"):
         Run(spark, tmp_path)
