@@ -30,7 +30,8 @@ def quarter_start_snapshots(sales: DataFrame, quarter: ReportWindow) -> DataFram
     """Each buyer's `kind`, `run_rate` and outcome, at the start of `quarter` and earlier ones.
 
     `origin` counts quarters back from `quarter`. Within a snapshot, `age` 0 is the quarter to be
-    forecast and 1 the last one known.
+    forecast and 1 the last one known. A buyer's quarters are shuffled before they are repeated for
+    the origins, not after.
     """
     months_back = months_apart(F.lit(quarter.start), "report_month")
     oldest = TRAINING_QUARTERS + len(RUN_RATE_WEIGHTS) + 1
@@ -39,6 +40,7 @@ def quarter_start_snapshots(sales: DataFrame, quarter: ReportWindow) -> DataFram
         sales.withColumn("months_back", months_back)
         .groupBy("customer_id", F.expr(f"int(least((months_back + 2) div 3, {oldest})) AS back"))
         .agg(*totals("purchases", "revenue"), F.min("months_back").alias("months_back"))
+        .repartition("customer_id")
         .selectExpr("*", f"explode(sequence(0, least(back, {TRAINING_QUARTERS}))) AS origin")
         .withColumn("age", F.expr("back - origin"))
         .groupBy("customer_id", "origin")

@@ -48,7 +48,7 @@ def category_affinity(
 def acquisition_quality(
     spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """Judge the platform and category of a first purchase by what its customers do next.
+    """Rate the platform and category of a first purchase by what its customers do next.
 
     Customers won in the window's last three months are left out, as their 90 days are not over.
     """

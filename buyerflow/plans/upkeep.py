@@ -68,7 +68,7 @@ def merge_transactions(txns: DataFrame, batch: str, path: str) -> StoredTable:
     """Add a load of transactions, unchanged, to the table that status changes are merged into."""
     rows = revisions.with_change_columns(txns).withColumn("report_month", month_start("created_at"))
     table = StoredTable(txns.sparkSession, path, rows.schema, "report_month")
-    table.merge(batch, rows, DataFrame.unionByName)
+    table.merge(batch, rows, DataFrame.unionByName, cluster=False)
     return table
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import SparkSession
 def build_session(app_name: str = "buyerflow") -> SparkSession:
     """Get or create a session; master, memory and `spark.checkpoint.dir` come from the deployment.
 
-    The jobs rely on no session setting, so any other session serves as well.
+    Any other session gives the same results. Keep adaptive execution on, as it is by default: it is
+    what spreads the writing of a large partition over many tasks.
     """
     return (
         SparkSession.builder.appName(app_name)

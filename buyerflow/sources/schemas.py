@@ -1,5 +1,6 @@
 """The declared schemas of the input tables, and checks of real tables against them."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -58,18 +59,22 @@ STATUS_CHANGES = _table(
 )
 EXPORT_LINES = _table("txn_export_lines", line_id=_ID, file_name=_TEXT, line_text=_TEXT)
 
+# The report does without these; audits, loads, account linking and models read them.
+EXTRA_COLUMNS = frozenset({"txn_id", "loaded_at", "phone_hash", "device_id", "variant_name"})
+
 # What describes a transaction, as opposed to its delivery. Rows equal in all of these are copies.
 TRANSACTION_FIELDS = [field for field in TRANSACTIONS.schema if field.name != "loaded_at"]
 TRANSACTION_COLUMNS = [field.name for field in TRANSACTION_FIELDS]
 
 
-def check_schema(found: T.StructType, table: InputTable) -> None:
+def check_schema(found: T.StructType, table: InputTable, may_lack: Collection[str] = ()) -> None:
     """Raise `SchemaError`, naming every column that is missing or of an unusable type."""
     types = {field.name.lower(): field.dataType for field in found}
     problems = []
     for field in table.schema:
         if field.name not in types:
-            problems.append(f"column {field.name} is missing")
+            if field.name not in may_lack:
+                problems.append(f"column {field.name} is missing")
         elif not _widens_to(types[field.name], field.dataType):
             problems.append(
                 f"column {field.name} is {types[field.name].simpleString()}, "
@@ -93,8 +98,10 @@ def _widens_to(found: T.DataType, declared: T.DataType) -> bool:
 def normalize_types(rows: DataFrame, table: InputTable) -> DataFrame:
     """Convert rows from another system to the table's declared columns and types.
 
-    Money kept as floats becomes decimal here, so that every later sum is exact.
+    Money kept as floats becomes decimal here, so that every later sum is exact. `EXTRA_COLUMNS`
+    that the rows lack stay absent.
     """
-    return rows.toDF(*map(str.lower, rows.columns)).selectExpr(
-        *(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in table.schema)
-    )
+    rows = rows.toDF(*map(str.lower, rows.columns))
+    absent = EXTRA_COLUMNS.difference(rows.columns)
+    types = {f.name: f.dataType.simpleString() for f in table.schema if f.name not in absent}
+    return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in types.items()))

@@ -23,10 +23,12 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors, and it tells the planner the
     true size of the result.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, purpose)
+    return materialize_at(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+def materialize_at(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize_together(purpose: str, *results: DataFrame) -> list[DataFrame]:

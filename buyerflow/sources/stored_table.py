@@ -2,14 +2,13 @@
 
 import re
 from collections.abc import Callable, Iterable
-from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from buyerflow.sources.files import FileSystem
-from buyerflow.sources.scratch import cached
+from buyerflow.sources.scratch import materialize_at
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -72,26 +71,31 @@ class StoredTable:
         for value in vacated:
             self.read([]).drop(*self._layout).write.parquet(self._folder_of(value), "overwrite")
 
-    def merge(self, batch: str, changes: DataFrame, combine: Combine) -> None:
+    def merge(self, batch: str, changes: DataFrame, combine: Combine, cluster: bool = True) -> None:
         """Replace the touched partitions by `combine(their rows, changes)`, once per batch name.
 
         The outcome is staged in full before the table changes. A stop during staging leaves the
         table as it was, and a stop after it is made good from the staged copy by the next call.
+        Turn `cluster` off, saving a shuffle, if each task of the outcome meets few partitions.
         """
         self.recover()
         if self.holds(batch):
             return
-        with self._files.staging_folder(self._staging) as staged:
-            with cached(changes) if self.exists() else nullcontext():
-                merged = combine(self.read_touched_by(changes), changes)
-                self.clustered(merged).write.parquet(staged, partitionBy=self._layout)
+        with self._files.staging_folder(self._staging) as folder:
+            if self.exists():
+                # The changes are read twice: for their partitions, and to be merged.
+                changes = materialize_at(changes, f"{folder}/changes")
+            merged = combine(self.read_touched_by(changes), changes)
+            merged = self.clustered(merged) if cluster else merged
+            staged = f"{folder}/merged"
+            merged.write.parquet(staged, partitionBy=self._layout)
             self._files.touch(_marker(staged, batch))
             self._publish(staged, batch)
 
     def recover(self) -> None:
         """Finish a merge that stopped after staging. Call it before deriving changes by `read`."""
         for name in self._files.names_in(self._staging):
-            staged = f"{self._staging}/{name}"
+            staged = f"{self._staging}/{name}/merged"
             for batch in self._files.names_in(f"{staged}/_batches"):
                 if not self.holds(batch):
                     self._publish(staged, batch)

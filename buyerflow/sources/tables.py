@@ -1,5 +1,7 @@
 """Read the input tables of a data folder with their declared schemas."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from buyerflow.settings import LabelMap
@@ -29,13 +31,13 @@ def scan_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan(spark, data_dir, schemas.PRODUCTS)
 
 
-def check_report_inputs(spark: SparkSession, data_dir: str) -> None:
+def check_report_inputs(spark: SparkSession, data_dir: str, may_lack: Collection[str] = ()) -> None:
     """Compare the stored schemas of the report's three inputs with the declared ones.
 
     A read with a declared schema fills a missing column with nulls, so run this before publishing.
     """
     for table in (schemas.TRANSACTIONS, schemas.REGISTRATIONS, schemas.PRODUCTS):
-        schemas.check_schema(spark.read.parquet(table.path_in(data_dir)).schema, table)
+        schemas.check_schema(spark.read.parquet(table.path_in(data_dir)).schema, table, may_lack)
 
 
 def read_label_map(spark: SparkSession, data_dir: str, table: InputTable) -> LabelMap:

@@ -20,7 +20,9 @@ class ArrivalLog:
         stamped = StructType([*schema, StructField("batch", LongType())])
         self.table = StoredTable(spark, path, stamped, "report_month", "batch")
 
-    def append(self, rows: DataFrame, batch: int) -> None:
+    def append(self, rows: DataFrame, batch: int, cluster: bool = True) -> None:
+        """Add a batch. Rows that are still in order of arrival need no `cluster` by month."""
+        rows = self.table.clustered(rows) if cluster else rows
         self.table.replace(rows.withColumn("batch", F.lit(batch)))
 
     def read(self) -> DataFrame:
@@ -37,7 +39,7 @@ class ArrivalLog:
         collapses a flood of copies before the shuffle.
         """
         known = self.table.read_touched_by(rows).where(F.col("batch") < batch)
-        return self.table.clustered(
+        return (
             known.unionByName(rows.withColumn("batch", F.lit(batch)))
             .groupBy(*rows.columns)
             .agg(F.min("batch").alias("batch"))

@@ -115,7 +115,7 @@ def _match_signups(table: StoredTable, log: ArrivalLog, events: DataFrame, batch
             table.merge(str(batch), activations.where(F.col("signup_month").isin(months)), upsert)
     else:
         table.merge(str(batch), _activations(events), upsert)
-    log.append(events, batch)
+    log.append(events, batch, cluster=False)
 
 
 def _activations(events: DataFrame) -> DataFrame:

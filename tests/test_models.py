@@ -1,4 +1,4 @@
-"""Models are judged on held-out outcomes, and must not see those outcomes."""
+"""Models are measured on held-out outcomes, and must not see those outcomes."""
 
 from datetime import datetime
 from itertools import product as combinations_of

@@ -9,13 +9,23 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from buyerflow import DEFAULT_WINDOW, LabelMap, ReportSettings
+from buyerflow.definitions import sql_definitions
 from buyerflow.plans.audits import input_validation
 from buyerflow.plans.ingest import export_ingest, extract_warehouse
-from buyerflow.sources.schemas import PRODUCTS, REGISTRATIONS, TRANSACTIONS, SchemaError
+from buyerflow.plans.report import run_report
+from buyerflow.sources.schemas import (
+    EXTRA_COLUMNS,
+    PRODUCTS,
+    REGISTRATIONS,
+    TRANSACTIONS,
+    SchemaError,
+)
 from buyerflow.sources.scratch import scratch_folder
 from buyerflow.sources.tables import scan, scan_transactions
 from buyerflow.sources.warehouse import Warehouse, range_predicates, warehouse_source
-from tests.comparing import assert_same_table
+from tests.awkward import CATEGORIES, PLATFORMS
+from tests.comparing import assert_same_table, run_sql
 from tests.tables import add_file, txn, write_tables
 
 
@@ -164,6 +174,19 @@ def test_warehouse_floats_become_decimals(spark, database_url, tmp_path):
     assert_same_table(copy, txns)
 
 
+def test_report_needs_none_of_the_extra_columns(spark, awkward_dir, database_url, tmp_path):
+    for table in (TRANSACTIONS, REGISTRATIONS, PRODUCTS):
+        load(scan(spark, awkward_dir, table).drop(*EXTRA_COLUMNS), database_url, table.name)
+    extract_warehouse(spark, Warehouse(database_url), str(tmp_path))
+
+    settings = ReportSettings(DEFAULT_WINDOW, LabelMap(PLATFORMS), LabelMap(CATEGORIES))
+    report = run_report(spark, str(tmp_path), str(tmp_path / "report.csv"), settings)
+
+    assert_same_table(report, run_sql(sql_definitions()["monthly_metrics_report"], awkward_dir))
+    with pytest.raises(SchemaError, match="column txn_id is missing"):
+        input_validation(spark, str(tmp_path))
+
+
 def test_connection_settings_come_from_the_environment_and_are_not_printed(monkeypatch):
     # The address and the password are made up.
     monkeypatch.setenv("BUYERFLOW_JDBC_URL", "jdbc:postgresql://warehouse.invalid/shop?key=s3cret")
