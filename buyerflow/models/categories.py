@@ -58,7 +58,11 @@ def predict_categories(tokens: DataFrame) -> DataFrame:
 
 
 def missing_category_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict a tracked category for every sold variant, to shrink the report's Other bucket."""
+    """Predict a tracked category for every sold variant, to shrink the report's Other bucket.
+
+    One row per variant. Those with a known category are predicted as if they had none, so their hit
+    rate tells how far to trust the rest.
+    """
     inputs = Inputs(spark, data_dir)
     sold = (
         inputs.sales()

@@ -33,7 +33,11 @@ def buyer_profiles(buyer_months: DataFrame, month: date) -> DataFrame:
 def buyer_clusters(
     spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW, groups: int = 5
 ) -> DataFrame:
-    """Group everyone who bought before the window's end by frequency, recency and spend."""
+    """Group everyone who bought before the window's end by frequency, recency and spend.
+
+    One row per buyer. The cluster numbers carry no order, and may differ between runs on different
+    data.
+    """
     months = Inputs(spark, data_dir).buyer_months(window.end)
     profiles = materialize(buyer_profiles(months, window.last_month), "profiles")
     return with_clusters(standardize(profiles, FEATURES), list(FEATURES), groups).drop(*FEATURES)

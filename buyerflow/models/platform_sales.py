@@ -65,7 +65,11 @@ def forecast_platforms(sales: DataFrame, ahead: ReportWindow) -> DataFrame:
 def platform_sales_forecast(
     spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """Forecast each platform's revenue in the window's last three months."""
+    """Forecast each platform's revenue in the window's last three months.
+
+    One row per month and platform that had sales before, beside the actual revenue and a flat
+    baseline.
+    """
     inputs = Inputs(spark, data_dir)
     sales = inputs.with_platform(inputs.sales(window.end))
     return forecast_platforms(sales, window.latest(HORIZON_MONTHS))

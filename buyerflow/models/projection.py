@@ -74,7 +74,11 @@ def project_chain(chain: DataFrame, fitted: ReportWindow, months: int) -> DataFr
 def lifecycle_projection(
     spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW, months: int = 24
 ) -> DataFrame:
-    """Project the customers in each state past the window, at its last year's rates and intake."""
+    """Project the customers in each state past the window, at its last year's rates and intake.
+
+    One row per future month and state, showing where the base is heading if nothing changes. The
+    total grows by exactly the intake.
+    """
     fitted = window.latest(FITTED_MONTHS)
     chain = fit_chain(Inputs(spark, data_dir).segmented(window.end), fitted)
     return project_chain(chain, fitted, months)

@@ -124,7 +124,10 @@ def _score(snapshots: DataFrame, pool: str, month: date) -> DataFrame:
 def retention_propensity(
     spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """The chance that each buyer of the month before the window's last buys again in the last."""
+    """The chance that each buyer of the month before the window's last buys again in the last.
+
+    One row per such buyer, for churn prevention. `retained` is what really happened.
+    """
     scored = score_pools(Inputs(spark, data_dir), window, "active")
     return scored.selectExpr("customer_id", "probability", "bought AS retained")
 
@@ -132,5 +135,9 @@ def retention_propensity(
 def dormant_conversion_propensity(
     spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """The chance that each never-buyer and each lapsed buyer buys in the window's last month."""
+    """The chance that each never-buyer and each lapsed buyer buys in the window's last month.
+
+    One row per dormant customer, to decide whom a campaign should reach. `bought` is what really
+    happened.
+    """
     return score_pools(Inputs(spark, data_dir), window, "never_bought", "lapsed")

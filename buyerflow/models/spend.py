@@ -80,7 +80,11 @@ def fit_multiples(examples: DataFrame) -> Column:
 def customer_spend_forecast(
     spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """Forecast every earlier buyer's revenue in the window's last three months."""
+    """Forecast every earlier buyer's revenue in the window's last three months.
+
+    One row per buyer, beside their revenue in the quarter before and in the quarter itself. The sum
+    values the existing customer base.
+    """
     sales = Inputs(spark, data_dir).sales(window.end)
     snapshots = materialize(quarter_start_snapshots(sales, window.latest(3)), "snapshots")
     multiple = fit_multiples(snapshots.where("origin > 0"))

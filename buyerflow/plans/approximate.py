@@ -13,7 +13,11 @@ from buyerflow.sources.stored_table import StoredTable
 def approx_segment_buyers(
     spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """The eight monthly buyer counts of the core metrics, as approximate distinct counts."""
+    """The eight monthly buyer counts of the core metrics, as approximate distinct counts.
+
+    One row per month with sales. Estimates need not add up. Segments take a shuffle by customer
+    anyway, so prefer `core_metrics` unless you are comparing with another system's estimates.
+    """
     segmented = Inputs(spark, data_dir).segmented(window.end)
     return sketches.approx_segment_customers(report_window(segmented, window))
 
@@ -21,7 +25,11 @@ def approx_segment_buyers(
 def approx_breakdown_buyers(
     spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """Approximate monthly buyers of each platform and each category, in one pass."""
+    """Approximate monthly buyers of each platform and each category, in one pass.
+
+    One row per month, dimension and label with sales. Purchases are exact, and no customer is
+    shuffled.
+    """
     inputs = Inputs(spark, data_dir)
     sales = inputs.with_category(inputs.with_platform(inputs.sales_in(window)))
     labelled = sales.unpivot(
@@ -36,7 +44,11 @@ def approx_period_buyers(
     window: ReportWindow = DEFAULT_WINDOW,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Store a buyer sketch per month and platform, and answer longer periods from those alone."""
+    """Store a buyer sketch per month and platform, and answer longer periods from those alone.
+
+    One row per quarter, year or whole window and platform, plus one with a null platform for all
+    together. A buyer counts once per row.
+    """
     inputs = Inputs(spark, data_dir)
     sales = inputs.with_platform(inputs.sales_in(window))
     monthly = sketches.buyer_sketches(sales, "report_month", "platform")
@@ -49,14 +61,21 @@ def approx_period_buyers(
 def approx_month_overlap(
     spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """Estimate how many buyers any two months share, giving retention over any distance."""
+    """Estimate how many buyers any two months share, giving retention over any distance.
+
+    One row per pair of months with sales. The error is a small part of the buyers of both months
+    together, so a small overlap is known only roughly.
+    """
     return sketches.month_overlaps(Inputs(spark, data_dir).sales_in(window), window)
 
 
 def approx_amount_quantiles(
     spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """Approximate median and tail of purchase amounts per month and platform."""
+    """Approximate median and tail of purchase amounts per month and platform.
+
+    They show the spread that the report's averages hide. Purchases without a price are left out.
+    """
     inputs = Inputs(spark, data_dir)
     sales = inputs.with_platform(inputs.sales_in(window))
     return sketches.amount_quantiles(sales, "report_month", "platform")
@@ -65,5 +84,9 @@ def approx_amount_quantiles(
 def approx_heavy_buyers(
     spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """Find the shared or reseller accounts that make an outsized part of a month's purchases."""
+    """Find the shared or reseller accounts that make an outsized part of a month's purchases.
+
+    One row per month and account with about a thousandth of the purchases or more. Such accounts
+    distort every per-customer metric.
+    """
     return sketches.heavy_buyers(Inputs(spark, data_dir).sales_in(window))

@@ -12,7 +12,11 @@ from buyerflow.settings import DEFAULT_WINDOW, ReportWindow, shift_month
 def segment_platform_category_cube(
     spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """Monthly revenue, purchases and buyers by segment, platform and category, with subtotals."""
+    """Monthly revenue, purchases and buyers by segment, platform and category, with subtotals.
+
+    One row per month and group with sales. A null dimension means all of its values, and buyers are
+    exact at every level.
+    """
     inputs = Inputs(spark, data_dir)
     sales = inputs.with_category(inputs.with_platform(inputs.sales(window.end)))
     return segment_cube(sales, inputs.registrations, window)
@@ -21,7 +25,11 @@ def segment_platform_category_cube(
 def platform_retention(
     spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """For each platform, how many of last month's buyers stayed, moved or stopped buying."""
+    """For each platform, how many of last month's buyers stayed, moved or stopped buying.
+
+    One row per month and platform that had buyers a month earlier. A customer who used several
+    platforms counts under each.
+    """
     inputs = Inputs(spark, data_dir)
     sales = inputs.with_platform(inputs.sales_in(window, lookback_months=1))
     return assortment.platform_moves(sales, inputs.platforms.labels_with_other, window)
@@ -30,7 +38,11 @@ def platform_retention(
 def platform_overlap(
     spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """Monthly buyers by the exact set of platforms that they used."""
+    """Monthly buyers by the exact set of platforms that they used.
+
+    Each buyer is in exactly one row per month, which shows why the platforms' buyer shares exceed
+    100 together.
+    """
     inputs = Inputs(spark, data_dir)
     sales = inputs.with_platform(inputs.sales_in(window))
     return assortment.platform_combinations(sales, inputs.platforms.labels_with_other)
@@ -39,7 +51,11 @@ def platform_overlap(
 def category_affinity(
     spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """Which categories share buyers more than chance would give, for cross-selling."""
+    """Which categories share buyers more than chance would give, for cross-selling.
+
+    One row per ordered pair of categories with common buyers, over the window as a whole. A `lift`
+    above 1 is more overlap than chance.
+    """
     inputs = Inputs(spark, data_dir)
     sales = inputs.with_category(inputs.sales_in(window))
     return assortment.category_pairs(sales, inputs.categories.labels_with_other)
@@ -61,7 +77,10 @@ def acquisition_quality(
 def top_variants(
     spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW, places: int = 10
 ) -> DataFrame:
-    """The best-selling variants of each category and month."""
+    """The best-selling variants of each category and month.
+
+    Variants rank by revenue, and ties go to the lower id. Unlisted variants compete under Other.
+    """
     inputs = Inputs(spark, data_dir)
     sales = inputs.sales_in(window).where("variant_id IS NOT NULL")
     return assortment.best_sellers(inputs.with_category(breakdown(sales, "variant_id")), places)
@@ -70,7 +89,11 @@ def top_variants(
 def category_year_over_year(
     spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """Category revenue against the same month a year earlier, to separate growth from season."""
+    """Category revenue against the same month a year earlier, to separate growth from season.
+
+    One row per month and category, with or without sales, including the totals for the year to date
+    and for the trailing twelve months.
+    """
     inputs = Inputs(spark, data_dir)
     sales = inputs.with_category(inputs.sales_in(window, lookback_months=12))
     return assortment.year_over_year(sales, inputs.categories.labels_with_other, window)

@@ -15,7 +15,11 @@ from buyerflow.sources.tables import check_report_inputs
 
 
 def input_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the input rows that would distort the report; raise `SchemaError` on a bad schema."""
+    """Count the input rows that would distort the report; raise `SchemaError` on a bad schema.
+
+    One row per table and rule, also where nothing breaks it. Rows of every date and status are
+    checked, and none is changed or removed.
+    """
     check_report_inputs(spark, data_dir)
     inputs = Inputs(spark, data_dir)
     return audits.validate_inputs(inputs.txns, inputs.registrations, inputs.products)
@@ -24,7 +28,11 @@ def input_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmapped_label_audit(
     spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """The raw platform and category values that the label maps lack, with the sales under each."""
+    """The raw platform and category values that the label maps lack, with the sales under each.
+
+    One row per dimension and non-null value, showing which additions to the maps would shrink Other
+    most.
+    """
     inputs = Inputs(spark, data_dir)
     sales = join_product_category(inputs.sales_in(window), inputs.products)
     gaps = audits.unlabelled_sales(sales, inputs.platforms, inputs.categories)
@@ -34,7 +42,11 @@ def unmapped_label_audit(
 def missing_category_audit(
     spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """The months in which purchases have no category at all, with cause and revenue."""
+    """The months in which purchases have no category at all, with cause and revenue.
+
+    The causes are a purchase without a variant, a variant that the catalogue lacks, and a variant
+    listed only with null categories.
+    """
     inputs = Inputs(spark, data_dir)
     sales = join_product_category(inputs.sales_in(window), inputs.products)
     return audits.missing_categories(sales)
@@ -43,7 +55,11 @@ def missing_category_audit(
 def coverage_summary(
     spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """Which months the purchases, signups and first buyers cover, and their totals."""
+    """Which months the purchases, signups and first buyers cover, and their totals.
+
+    Four rows: purchases and signups inside the window, and signups and first buyers over all time.
+    A short series points to a load that is missing.
+    """
     inputs = Inputs(spark, data_dir)
     milestones = history.split_history(history.cohort_history(inputs.sales(), inputs.registrations))
     series = stack_rows(milestones, monthly_sums(inputs.sales_in(window)))
@@ -53,7 +69,11 @@ def coverage_summary(
 def unknown_segment_audit(
     spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """The first-time buyers whose registration is missing or later than their purchase."""
+    """The first-time buyers whose registration is missing or later than their purchase.
+
+    One row per month and cause. These buyers are why the printed segments add up to less than the
+    totals.
+    """
     segmented = Inputs(spark, data_dir).segmented(window.end)
     return audits.unknown_buyers(report_window(segmented, window))
 
@@ -61,7 +81,11 @@ def unknown_segment_audit(
 def revenue_overlap_reconciliation(
     spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """Reconcile new and existing revenue, which overlap by definition, with gross sales."""
+    """Reconcile new and existing revenue, which overlap by definition, with gross sales.
+
+    One row per month. Buyers who first bought a month earlier are in both groups; their revenue is
+    `rev_counted_twice`.
+    """
     tally = monthly_tally(report_window(Inputs(spark, data_dir).segmented(window.end), window))
     return sort_by_month(audits.revenue_overlap(tally, window))
 
@@ -69,7 +93,11 @@ def revenue_overlap_reconciliation(
 def repeated_txn_audit(
     spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """By how much transactions that were loaded more than once overstate each month."""
+    """By how much transactions that were loaded more than once overstate each month.
+
+    Copies are rows that agree in everything but `loaded_at`; sharing a `txn_id` is not enough. The
+    report counts them all.
+    """
     txns = Inputs(spark, data_dir).txns
     return audits.repeated_transactions(report_window(txns, window, "created_at"))
 
@@ -77,7 +105,11 @@ def repeated_txn_audit(
 def late_row_restatement(
     spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """Each month's figures as known at its close, beside those after all late rows arrived."""
+    """Each month's figures as known at its close, beside those after all late rows arrived.
+
+    Two rows per month. `at_close` sees only the rows loaded before the month ended, also for the
+    history behind it, so late rows can lower first buyers and signups as well as raise them.
+    """
     inputs = Inputs(spark, data_dir)
     registrations = inputs.registrations_before(window.end)
     restated = revisions.restatement(inputs.sales(window.end), registrations, window)
@@ -87,7 +119,11 @@ def late_row_restatement(
 def segment_corrections(
     spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """The customer months whose segment changes once settlements and refunds are applied."""
+    """The customer months whose segment changes once settlements and refunds are applied.
+
+    A refund can also change later months, by moving the first purchase or opening a gap. A segment
+    is null on the side where the customer did not buy.
+    """
     inputs = Inputs(spark, data_dir)
     txns = dated(inputs.txns, "created_at", None, window.end)
     corrected = revisions.corrected_segments(txns, inputs.registrations, inputs.status_changes)
@@ -97,7 +133,10 @@ def segment_corrections(
 def settlement_impact(
     spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """How far later settlements and refunds move each month's purchases and gross sales."""
+    """How far later settlements and refunds move each month's purchases and gross sales.
+
+    One row per month with transactions: reported + gained - lost = settled.
+    """
     inputs = Inputs(spark, data_dir)
     txns = report_window(inputs.txns, window, "created_at")
     return revisions.settlement_bridge(txns, inputs.status_changes)

@@ -10,33 +10,53 @@ from buyerflow.settings import DEFAULT_WINDOW, ReportWindow
 def cohort_retention(
     spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """The retention triangle: how much of each first-purchase cohort buys in each later month."""
+    """The retention triangle: how much of each first-purchase cohort buys in each later month.
+
+    One row per cohort of the window and month since its start. `unbroken_buyers` have bought in
+    every month so far.
+    """
     return cohorts.retention_triangle(Inputs(spark, data_dir).buyer_months(window.end), window)
 
 
 def cohort_lifetime_value(
     spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """Cumulative revenue per customer by first-purchase cohort and entry segment."""
+    """Cumulative revenue per customer by first-purchase cohort and entry segment.
+
+    One row per cohort, segment and month since its start, to compare quick converters with signups
+    that were harvested later.
+    """
     return cohorts.lifetime_value(Inputs(spark, data_dir).segmented(window.end), window)
 
 
 def signup_activation_curve(
     spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """How each signup cohort turns into first-time buyers over the following months."""
+    """How each signup cohort turns into first-time buyers over the following months.
+
+    One row per cohort of the window and month since signup. Never-buyers stay in the base, and
+    those who bought before their signup month never count as activated.
+    """
     return cohorts.activation_curve(Inputs(spark, data_dir).customers(window.end), window)
 
 
 def time_to_first_purchase(
     spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """Exact median and 90th percentile of the wait from signup to first purchase."""
+    """Exact median and 90th percentile of the wait from signup to first purchase.
+
+    One row per signup month, in hours. The quantiles cover those who bought after signing up and
+    before the window's end.
+    """
     return cohorts.first_purchase_waits(Inputs(spark, data_dir).customers(window.end), window)
 
 
 def second_purchase_survival(
     spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """Survival curves of the time until first-time buyers return, fair to recent cohorts."""
+    """Survival curves of the time until first-time buyers return, fair to recent cohorts.
+
+    One row per quarter of first purchase and number of days at which someone came back. `survival`
+    is the estimated part that has not returned yet.
+    """
     return cohorts.return_survival(Inputs(spark, data_dir).sales(window.end), window)

@@ -22,7 +22,11 @@ def dormant_audience(
     window: ReportWindow = DEFAULT_WINDOW,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Write one campaign list each for never-buyers and lapsed buyers at the window's end."""
+    """Write one campaign list each for never-buyers and lapsed buyers at the window's end.
+
+    One row per customer who did not buy in the window's last month, with their lifetime totals.
+    `months_idle` runs from the last purchase, or else from the signup.
+    """
     known = Inputs(spark, data_dir).customers(window.end)
     audience = customers.dormant_customers(known, window.last_month)
     path = output_dir or scratch_folder(spark, "audience")
@@ -34,35 +38,55 @@ def dormant_audience(
 def buying_streaks(
     spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """Each customer's unbroken runs of buying months, up to the window's end."""
+    """Each customer's unbroken runs of buying months, up to the window's end.
+
+    One row per run, with its sales and the idle months before it. A run is `ongoing` if it includes
+    the window's last month.
+    """
     return customers.streaks(Inputs(spark, data_dir).buyer_months(window.end), window.last_month)
 
 
 def rfm_scores(
     spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """Score the window's buyers from 1 to 5 on recency, frequency and revenue."""
+    """Score the window's buyers from 1 to 5 on recency, frequency and revenue.
+
+    One row per buyer, for ranking retention and win-back efforts. 5 is best, and tied buyers share
+    a score.
+    """
     return customers.score_rfm(Inputs(spark, data_dir).sales_in(window), window.end)
 
 
 def revenue_concentration(
     spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """How much of each month's revenue rests on its biggest buyers."""
+    """How much of each month's revenue rests on its biggest buyers.
+
+    One row per month with sales. The shares and the Gini coefficient are null unless gross sales
+    are positive.
+    """
     return customers.concentration(buyer_months(Inputs(spark, data_dir).sales_in(window)))
 
 
 def failed_payment_recovery(
     spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """How often, and how soon, a failed payment is followed by a purchase within a day."""
+    """How often, and how soon, a failed payment is followed by a purchase within a day.
+
+    One row per month and platform of the failure. The purchase may be on any platform, and one
+    purchase can recover several failures.
+    """
     inputs = Inputs(spark, data_dir)
     in_reach = dated(inputs.txns, "created_at", window.start, window.end + timedelta(days=1))
     return report_window(failure_recovery(inputs.with_platform(in_reach), hours=24), window)
 
 
 def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join accounts that share a phone or device into persons, who are new only once."""
+    """Join accounts that share a phone or device into persons, who are new only once.
+
+    One row per registered account. Links chain to any length, null and empty tokens link nothing,
+    and a person is named by their smallest account id.
+    """
     inputs = Inputs(spark, data_dir)
     return link_accounts(inputs.registrations, inputs.sales())
 
@@ -70,7 +94,11 @@ def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def person_buyer_flows(
     spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """The monthly buyer flows counted in persons, so that a second account is not a new buyer."""
+    """The monthly buyer flows counted in persons, so that a second account is not a new buyer.
+
+    It has the columns of `monthly_buyer_flows`. A shared device makes all its accounts one person,
+    so look at the largest persons in `linked_accounts` before relying on it.
+    """
     inputs = Inputs(spark, data_dir)
     accounts = with_persons(inputs.buyer_months(window.end), inputs.registrations)
     persons = accounts.drop("customer_id").withColumnRenamed("person_id", "customer_id")

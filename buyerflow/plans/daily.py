@@ -10,7 +10,11 @@ from buyerflow.settings import DEFAULT_WINDOW, ReportWindow
 def rolling_active_buyers(
     spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """Daily, trailing 7-day and trailing 30-day distinct buyers, with their stickiness ratio."""
+    """Daily, trailing 7-day and trailing 30-day distinct buyers, with their stickiness ratio.
+
+    One row per day of the window. The counts are exact, and stickiness is the daily count over the
+    30-day one.
+    """
     # Thirty days can reach past the whole of February.
     return daily.active_buyers(Inputs(spark, data_dir).sales_in(window, lookback_months=2), window)
 
@@ -18,14 +22,22 @@ def rolling_active_buyers(
 def month_to_date_pacing(
     spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """Month-to-date sales and buyers against the same day of the month before."""
+    """Month-to-date sales and buyers against the same day of the month before.
+
+    One row per day, to see where an open month is heading. If the earlier month is shorter, its
+    last day stands in.
+    """
     return daily.pacing(Inputs(spark, data_dir).sales_in(window, lookback_months=1), window)
 
 
 def daily_sales_anomalies(
     spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """Score each platform's daily purchases against its previous four weeks."""
+    """Score each platform's daily purchases against its previous four weeks.
+
+    One row per day and platform, days without sales included. A large `z_score` of either sign
+    traces an odd monthly figure to an outage or a launch.
+    """
     inputs = Inputs(spark, data_dir)
     sales = inputs.with_platform(inputs.sales_in(window, lookback_months=1))
     return daily.purchase_anomalies(sales, inputs.platforms.labels_with_other, window)

@@ -17,7 +17,11 @@ from buyerflow.settings import DEFAULT_WINDOW, ReportWindow, shift_month
 def core_metrics(
     spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """Monthly revenue, purchases and buyers by segment, with last month's buyers and non-buyers."""
+    """Monthly revenue, purchases and buyers by segment, with last month's buyers and non-buyers.
+
+    One row per month of the window, with zeros where nothing happened. This is the table that the
+    report's lifecycle sections are derived from.
+    """
     return sort_by_month(Inputs(spark, data_dir).monthly(window)).select(
         "report_month",
         *measures.REVENUE_MEASURES,
@@ -31,7 +35,10 @@ def core_metrics(
 def activation_rates(
     spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """Activation rate, harvesting rate and new-user share, with the counts behind them."""
+    """Activation rate, harvesting rate and new-user share, with the counts behind them.
+
+    One row per month. It shows the non-buyer pool, which the report divides by but does not print.
+    """
     return sort_by_month(lifecycle_rates(Inputs(spark, data_dir).monthly(window))).select(
         "report_month",
         "total_new_signups",
@@ -49,14 +56,22 @@ def activation_rates(
 def monthly_signups(
     spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """New signups per month, each customer counted once, beside the raw registration rows."""
+    """New signups per month, each customer counted once, beside the raw registration rows.
+
+    One row per month. A customer belongs to the month of their earliest registration ever, so the
+    gap between the two counts is people registering again.
+    """
     counts = history.signup_counts(Inputs(spark, data_dir).registrations, window)
     with_growth = mom_growth(counts, ["total_new_signups"])
     return with_growth.withColumnRenamed("report_month", "signup_month")
 
 
 def cumulative_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Signups and first buyers for every month of all time, with their running totals."""
+    """Signups and first buyers for every month of all time, with their running totals.
+
+    The months run without gaps from the earliest milestone to the latest; a placeholder date such
+    as 1970 counts like any other. The totals are what the dormant pools are derived from.
+    """
     inputs = Inputs(spark, data_dir)
     months = history.split_history(history.cohort_history(inputs.sales(), inputs.registrations))
     running = history.cumulative_counts(month_spine(months))
@@ -66,7 +81,11 @@ def cumulative_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def platform_breakdown(
     spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """Monthly revenue, purchases and buyers per platform, with unmapped names under Other."""
+    """Monthly revenue, purchases and buyers per platform, with unmapped names under Other.
+
+    One row per month and platform with sales. Revenue and purchases add up to the month's totals;
+    buyers do not, as one customer can use several platforms.
+    """
     inputs = Inputs(spark, data_dir)
     sales = inputs.with_platform(inputs.sales_in(window))
     return with_measure_suffix(breakdown(sales, "platform"), "platform")
@@ -75,7 +94,11 @@ def platform_breakdown(
 def category_breakdown(
     spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """Monthly revenue, purchases and buyers per category, with untracked ones under Other."""
+    """Monthly revenue, purchases and buyers per category, with untracked ones under Other.
+
+    One row per month and category with sales. A variant that is listed several times never
+    multiplies a purchase.
+    """
     inputs = Inputs(spark, data_dir)
     sales = inputs.with_category(inputs.sales_in(window))
     return with_measure_suffix(breakdown(sales, "category"), "category")
@@ -102,7 +125,11 @@ def preview_months(
 def raw_platform_breakdown(
     spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """Monthly sales per raw marketplace name, marking the names that the legacy rules print."""
+    """Monthly sales per raw marketplace name, marking the names that the legacy rules print.
+
+    One row per month and name, with null apart from the empty name. Rows of a label that are not
+    `printed` are the sales that earlier reports lost.
+    """
     inputs = Inputs(spark, data_dir)
     gross_sales = F.expr("sum(revenue) OVER (PARTITION BY report_month)")
     share = percent("revenue", gross_sales, legacy.SHARE_DECIMALS)
@@ -123,7 +150,10 @@ def raw_platform_breakdown(
 def raw_category_breakdown(
     spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """Monthly sales per raw category under the legacy rules, where repeated listings multiply."""
+    """Monthly sales per raw category under the legacy rules, where repeated listings multiply.
+
+    One row per month and catalogue value; sales of unlisted variants fall under null.
+    """
     inputs = Inputs(spark, data_dir)
     raw = legacy.raw_categories(inputs.sales_in(window), inputs.products)
     return with_measure_suffix(raw, "category")
@@ -132,7 +162,10 @@ def raw_category_breakdown(
 def user_metrics_as_coded(
     spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """The signup and buyer figures in which the legacy rules depart from the definitions."""
+    """The signup and buyer figures in which the legacy rules depart from the definitions.
+
+    One row per month with sales, to lay beside `activation_rates` and `core_metrics`.
+    """
     inputs = Inputs(spark, data_dir)
     tally = legacy.legacy_tally(inputs.sales(), inputs.registrations)
     monthly = legacy.legacy_measures(measures.monthly_measures(tally, window))

@@ -17,7 +17,10 @@ from buyerflow.settings import DEFAULT_WINDOW, ReportWindow
 def classified_purchases(
     spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """Every purchase with its buyer's milestones and segment, to drill down from a report cell."""
+    """Every purchase with its buyer's milestones and segment, to drill down from a report cell.
+
+    One row per purchase of the window. All of a customer's purchases in one month share a segment.
+    """
     inputs = Inputs(spark, data_dir)
     purchases = inputs.sales_in(window).select("txn_id", "customer_id", "report_month", "amount")
     enriched = enrich_transactions(purchases, report_window(inputs.segmented(window.end), window))
@@ -46,7 +49,11 @@ def buyer_month_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_segments(
     spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """The segments on a Monday-to-Sunday calendar, for the weeks wholly inside the window."""
+    """The segments on a Monday-to-Sunday calendar, for the weeks wholly inside the window.
+
+    One row per week and segment with buyers. The rules are the monthly ones with weeks for months,
+    for steering between reports.
+    """
     end_of_last_whole_week = window.end - timedelta(days=window.end.weekday())
     weeks = Inputs(spark, data_dir).segmented(end_of_last_whole_week, WEEK)
     return segment_totals(dated(weeks, WEEK.column, window.start, None), WEEK.column)
@@ -55,26 +62,41 @@ def weekly_segments(
 def monthly_buyer_flows(
     spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """First-time, retained, reactivated and churned buyers, with rates and the quick ratio."""
+    """First-time, retained, reactivated and churned buyers, with rates and the quick ratio.
+
+    One row per month: last month's buyers + first-time + reactivated - churned = this month's. A
+    quick ratio above 1 means that the base is growing.
+    """
     return flows.buyer_flows(Inputs(spark, data_dir).buyer_months(window.end), window)
 
 
 def revenue_bridge(
     spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """Each month's change in gross sales, split by what the customers behind it did."""
+    """Each month's change in gross sales, split by what the customers behind it did.
+
+    One row per month: opening + first_time + reactivated + expansion - contraction - churned =
+    closing. A purchase counts as buying even at zero or negative revenue.
+    """
     return flows.bridge_revenue(Inputs(spark, data_dir).buyer_months(window.end), window)
 
 
 def segment_transitions(
     spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """How customers move between segments and inactivity from one month to the next."""
+    """How customers move between segments and inactivity from one month to the next.
+
+    One row per month and pair of states that occurs, over everyone who has bought by then. The
+    shares of one `from_state` add up to 1.
+    """
     return flows.transition_shares(Inputs(spark, data_dir).segmented(window.end), window)
 
 
 def reactivation_by_gap(
     spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """The reactivation rate, split by how long customers had been idle."""
+    """The reactivation rate, split by how long customers had been idle.
+
+    One row per month and number of idle months, showing how long a win-back stays worth trying.
+    """
     return flows.reactivation_gaps(Inputs(spark, data_dir).buyer_months(window.end), window)

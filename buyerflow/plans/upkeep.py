@@ -129,7 +129,11 @@ def buyer_months_upsert(
     window: ReportWindow = DEFAULT_WINDOW,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Build the customer-by-month activity table load by load, late rows included."""
+    """Build the customer-by-month activity table load by load, late rows included.
+
+    One row per customer and month with purchases, over all time. It equals one pass over all rows,
+    and loads that the table already holds are skipped.
+    """
     txns = Inputs(spark, data_dir).txns
     path = output_dir or scratch_folder(spark, "buyer-months")
     for batch, start, end in _loads(window):
@@ -143,7 +147,11 @@ def customer_milestones_upsert(
     window: ReportWindow = DEFAULT_WINDOW,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Build the table of each customer's earliest signup and first purchase load by load."""
+    """Build the table of each customer's earliest signup and first purchase load by load.
+
+    A late row can move a milestone earlier but never later, so the order of the loads does not
+    matter.
+    """
     inputs = Inputs(spark, data_dir)
     path = output_dir or scratch_folder(spark, "milestones")
     for batch, start, end in _loads(window):
@@ -162,7 +170,11 @@ def customer_milestones_upsert(
 def status_change_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the transactions and merge later settlements and refunds into them."""
+    """Store the transactions and merge later settlements and refunds into them.
+
+    One row per stored transaction. `changed_at` is the time of the change that set its status, or
+    null if none did.
+    """
     inputs = Inputs(spark, data_dir)
     folder = output_dir or scratch_folder(spark, "settled")
     table = merge_transactions(inputs.txns, "initial", f"{folder}/txns")
@@ -178,7 +190,11 @@ def segment_backfill_resume(
     window: ReportWindow = DEFAULT_WINDOW,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Backfill the month-by-segment table in two runs: the first year, then what is left."""
+    """Backfill the month-by-segment table in two runs: the first year, then what is left.
+
+    Six rows per month, which add up to the month's totals. The second run finds the first year
+    recorded as complete and leaves it alone, just as it would after a stop.
+    """
     inputs = Inputs(spark, data_dir)
     path = output_dir or scratch_folder(spark, "segments")
     first_year = [month for month in window.months if month.year == window.start.year]

@@ -53,7 +53,11 @@ def stream_buyer_segments(
     output_dir: str | None = None,
     options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
-    """Keep every buyer's monthly segment current, revising earlier ones when late rows arrive."""
+    """Keep every buyer's monthly segment current, revising earlier ones when late rows arrive.
+
+    One row per customer and month with purchases, over all time. A late purchase or registration
+    can change later months as well as its own.
+    """
     folder = output_dir or scratch_folder(spark, "buyer-segments")
     schema = StructType.fromDDL(_SEGMENTS_SCHEMA)
     table = StoredTable(spark, f"{folder}/table", schema, "report_month")
@@ -93,7 +97,11 @@ def stream_signup_activation(
     output_dir: str | None = None,
     options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
-    """Keep, for every registration, the purchases of its first 30 days current."""
+    """Keep, for every registration, the purchases of its first 30 days current.
+
+    One row per distinct registration with such purchases, so that activation shows before the month
+    closes. A purchase counts for every registration whose span it falls in.
+    """
     folder = output_dir or scratch_folder(spark, "activations")
     events = _customer_events(spark, data_dir, options)
     log = ArrivalLog(spark, f"{folder}/events", events.schema)

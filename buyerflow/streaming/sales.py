@@ -29,7 +29,11 @@ def stream_unique_txns(
     output_dir: str | None = None,
     options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
-    """Land each transaction exactly once, however long after it its copies arrive."""
+    """Land each transaction exactly once, however long after it its copies arrive.
+
+    Copies agree in everything but `loaded_at`. Rows that share a `txn_id` but differ elsewhere all
+    stay.
+    """
     folder = output_dir or scratch_folder(spark, "unique-txns")
     txns = read_stream(spark, data_dir, TRANSACTIONS, options).select(
         *TRANSACTION_COLUMNS, month_start("created_at").alias("report_month")
@@ -88,7 +92,11 @@ def stream_breakdowns(
     output_dir: str | None = None,
     options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
-    """Keep monthly revenue and purchases by platform and category current."""
+    """Keep monthly revenue and purchases by platform and category current.
+
+    One row per month of the window, platform and category. The label maps are read when the job
+    starts, and rows keep the labels that they got on arrival.
+    """
     static = Inputs(spark, data_dir)
     txns = report_window(read_stream(spark, data_dir, TRANSACTIONS, options), window, "created_at")
     keys = ["report_month", "platform", "category"]
@@ -108,7 +116,10 @@ def stream_payment_success(
     output_dir: str | None = None,
     options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
-    """Keep each platform's hourly share of successful transactions current, to catch outages."""
+    """Keep each platform's hourly share of successful transactions current, to catch outages.
+
+    One row per clock hour and platform with transactions. Attempts are rows of any status.
+    """
     static = Inputs(spark, data_dir)
     txns = static.with_platform(read_stream(spark, data_dir, TRANSACTIONS, options))
     keys = ["hour_start", "platform"]

@@ -2,7 +2,7 @@
 
 from bisect import bisect_left
 from datetime import datetime, timedelta
-from itertools import pairwise
+from itertools import islice, pairwise
 from random import Random
 
 import pyarrow as pa
@@ -49,6 +49,17 @@ def test_salted_join_spreads_a_hot_key(spark, at_scale, spark_conf, skewed):
     assert max(size for _, size in sizes) < 60_000 / 10
 
 
+def test_salted_join_survives_the_loss_of_shuffled_data(spark, at_scale, skewed):
+    counts = skewed.groupBy("key").count()
+    rows = lookup(skewed, counts, ["key"]).toLocalIterator()
+    before_the_loss = list(islice(rows, 20_000))
+
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    assert sorted([*before_the_loss, *rows]) == sorted(skewed.join(counts, "key").collect())
+
+
 def test_lookup_broadcasts_only_within_the_limit(spark, at_scale, skewed):
     table = spark.range(1000).selectExpr("id AS key")
 
