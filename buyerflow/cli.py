@@ -2,9 +2,11 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.errors import AnalysisException
 
@@ -13,7 +15,7 @@ from buyerflow.plans.ingest import extract_warehouse
 from buyerflow.plans.inputs import Inputs
 from buyerflow.plans.report import run_report
 from buyerflow.session import build_session
-from buyerflow.settings import DEFAULT_WINDOW, ReportSettings, ReportWindow
+from buyerflow.settings import DEFAULT_WINDOW, LabelMap, ReportSettings, ReportWindow
 from buyerflow.sources.warehouse import Warehouse
 from buyerflow.streaming.runner import StreamOptions
 
@@ -43,6 +45,10 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--as-coded", action="store_true", help="follow the legacy rules")
     report.add_argument("--include-other", action="store_true", help="add lines for Other")
     report.add_argument("--currency", default=ReportSettings.currency)
+    report.add_argument("--success-status", default=ReportSettings.success_status)
+    for table in ("platform", "category"):
+        about = f"a JSON object of raw name to label, used instead of the {table}_map table"
+        report.add_argument(f"--{table}-map", type=_label_map, metavar="FILE", help=about)
     report.set_defaults(command=_report)
 
     extract = commands.add_parser("extract", help="copy the inputs from BUYERFLOW_JDBC_URL")
@@ -61,6 +67,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _label_map(path: str) -> LabelMap:
+    try:
+        return LabelMap(dict(json.loads(Path(path).read_text(encoding="utf-8"))))
+    except (OSError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(f"cannot read a label map from {path}: {error}") from error
+
+
 def _window(args: argparse.Namespace) -> ReportWindow:
     return ReportWindow(args.start or DEFAULT_WINDOW.start, args.end or DEFAULT_WINDOW.end)
 
@@ -68,9 +81,15 @@ def _window(args: argparse.Namespace) -> ReportWindow:
 def _report(args: argparse.Namespace) -> None:
     window = _window(args)
     spark = build_session()
-    maps = Inputs(spark, args.data)
+    stored = Inputs(spark, args.data)
     settings = ReportSettings(
-        window, maps.platforms, maps.categories, args.as_coded, args.include_other, args.currency
+        window,
+        platforms=args.platform_map or stored.platforms,
+        categories=args.category_map or stored.categories,
+        as_coded=args.as_coded,
+        include_other=args.include_other,
+        currency=args.currency,
+        success_status=args.success_status,
     )
     run_report(spark, args.data, args.output, settings)
 

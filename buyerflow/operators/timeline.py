@@ -1,6 +1,6 @@
 """Look ahead from points in time to a customer's later purchases, without pairing them up."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from buyerflow.functions.aggregates import total, totals
@@ -9,13 +9,6 @@ from buyerflow.functions.ratios import safe_ratio
 from buyerflow.operators.joins import KeyLoad
 from buyerflow.settings import FAILED, SUCCESS
 
-# Result column -> (aggregate function, what it aggregates).
-_AHEAD = {
-    "next_purchase_at": ("min", "if(purchases > 0, at, NULL)"),
-    "purchases_ahead": ("sum", "purchases"),
-    "revenue_ahead": ("sum", "revenue"),
-}
-
 
 def purchases_ahead(events: DataFrame, *tags: str) -> DataFrame:
     """For each probe among the events, what its customer buys from that instant on.
@@ -24,51 +17,68 @@ def purchases_ahead(events: DataFrame, *tags: str) -> DataFrame:
     probes of one instant apart. The result has one row per distinct probe, with `next_purchase_at`,
     `purchases_ahead` and `revenue_ahead` over the purchases at or after `at`.
 
-    An ordinary customer's timeline is sorted in one piece. A busy account's is cut into hours that
-    are sorted in separate tasks, and one row per hour carries the totals from hour to hour.
+    An ordinary customer's timeline is sorted in one piece. A busy account's is cut into spans that
+    are sorted in separate tasks, and one row per span carries the totals from span to span.
     """
     moments = events.groupBy("customer_id", "at", *tags).agg(
         *totals("probes", "purchases", "revenue")
     )
-    hour = F.when(F.col("pieces") > 1, hour_start("at"))
-    sliced = KeyLoad(events, ["customer_id"]).with_pieces(moments).withColumn("hour", hour)
-    return _add_later_hours(_within_hours(sliced, tags)).select(
-        "customer_id", "at", *tags, "probes", *_AHEAD
+    summed = _within_spans(_with_spans(moments, events), tags)
+    return _add_later_spans(summed, "customer_id", "at", *tags, "probes")
+
+
+def _with_spans(moments: DataFrame, events: DataFrame) -> DataFrame:
+    """Add `span`: null for an ordinary customer, else the hour, or a part of an overfull hour."""
+    hour = hour_start("at")
+    by_customer = KeyLoad(events, ["customer_id"])
+    by_hour = KeyLoad(events.withColumn("hour", hour), ["customer_id", "hour"])
+    marked = by_customer.with_pieces(moments).withColumnRenamed("pieces", "customer_pieces")
+    part = F.floor(seconds_apart("at", "hour").cast("double") / 3600 * F.col("pieces"))
+    # Spans only have to differ and to sort in time order, so the part counts as microseconds.
+    span = F.col("hour") + part * F.expr("INTERVAL 1 MICROSECOND")
+    return by_hour.with_pieces(marked.withColumn("hour", hour)).select(
+        *moments.columns, F.when(F.col("customer_pieces") > 1, span).alias("span")
     )
 
 
-def _within_hours(moments: DataFrame, tags: tuple[str, ...]) -> DataFrame:
-    """Accumulate backwards in time. Keep the probes and the row that `opens` each hour."""
-    order = ", ".join(["at DESC", "purchases DESC", *tags])
-    backwards = f"PARTITION BY customer_id, hour ORDER BY {order}"
-    running = (
-        f"{function}({value}) OVER ({backwards} ROWS UNBOUNDED PRECEDING) AS {name}"
-        for name, (function, value) in _AHEAD.items()
+def _within_spans(moments: DataFrame, tags: tuple[str, ...]) -> DataFrame:
+    """Accumulate backwards in time. Keep the probes and the row that `opens` each span."""
+    span = Window.partitionBy("customer_id", "span")
+    backwards = span.orderBy(F.desc("at"), F.desc("purchases"), *tags)
+    from_here = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = moments.withColumns(
+        {
+            "next_at": F.expr("min(if(purchases > 0, at, NULL))").over(from_here),
+            "purchases": F.sum("purchases").over(from_here),
+            "revenue": F.sum("revenue").over(from_here),
+            "opens": F.isnull(F.lead("at").over(backwards)),
+        }
     )
-    summed = moments.selectExpr("*", *running, f"lead(at) OVER ({backwards}) IS NULL AS opens")
-    return summed.where("probes > 0 OR (opens AND hour IS NOT NULL)")
+    return summed.where("probes > 0 OR (opens AND span IS NOT NULL)")
 
 
-def _add_later_hours(summed: DataFrame) -> DataFrame:
-    """Accumulate over a customer's opening rows, then hand each hour's result to its probes."""
-    later_hours = """PARTITION BY customer_id, opens, if(opens, NULL, hour) ORDER BY hour DESC
-        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"""
-    carried = (
-        f"if(opens, {function}({name}) OVER ({later_hours}), NULL) AS later_{name}"
-        for name, (function, _) in _AHEAD.items()
+def _add_later_spans(summed: DataFrame, *kept: str) -> DataFrame:
+    """Accumulate over a customer's opening rows, then hand each span's result to its probes."""
+    # Only the opening rows meet; the others stay apart by span and just pass through.
+    later_spans = (
+        Window.partitionBy("customer_id", "opens", F.expr("if(opens, NULL, span)"))
+        .orderBy(F.desc("span"))
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
-    later = "max(later_{}) OVER (PARTITION BY customer_id, hour)".format
-    combined = {
-        name: f"least({name}, {later(name)})"
-        if function == "min"
-        else f"{name} + coalesce({later(name)}, 0)"
-        for name, (function, _) in _AHEAD.items()
-    }
-    return (
-        summed.selectExpr("*", *carried)
-        .withColumns({name: F.expr(value) for name, value in combined.items()})
-        .where("probes > 0")
+    carried = summed.withColumns(
+        {
+            "later_at": F.min("next_at").over(later_spans),
+            "later_purchases": F.sum("purchases").over(later_spans),
+            "later_revenue": F.sum("revenue").over(later_spans),
+        }
     )
+    opening = "max(if(opens, {}, NULL)) OVER (PARTITION BY customer_id, span)".format
+    return carried.selectExpr(
+        *kept,
+        f"coalesce(next_at, {opening('later_at')}) AS next_purchase_at",
+        f"purchases + coalesce({opening('later_purchases')}, 0) AS purchases_ahead",
+        f"revenue + coalesce({opening('later_revenue')}, 0) AS revenue_ahead",
+    ).where("probes > 0")
 
 
 def failure_recovery(txns: DataFrame, hours: int = 24) -> DataFrame:

@@ -7,7 +7,8 @@ WITH members AS (
     JOIN activity a ON a.customer_id = f.customer_id AND a.report_month <= m.report_month
     WHERE first_purchase_month >= DATE '2024-01-01' GROUP BY ALL
 )
-SELECT cohort_month, months_since, count(*) AS cohort_size, count(*) FILTER (active) AS active_buyers,
+SELECT cohort_month, months_since, count(*) AS cohort_size,
+       count(*) FILTER (active) AS active_buyers,
        count(*) FILTER (active_months = months_since + 1) AS unbroken_buyers,
        active_buyers / cohort_size AS retention
 FROM members GROUP BY cohort_month, months_since

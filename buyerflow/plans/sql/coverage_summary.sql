@@ -1,7 +1,8 @@
 WITH events AS (
     SELECT 'window_purchases' AS series, report_month AS month FROM window_sales
     UNION ALL
-    SELECT 'window_signups', signup_month FROM first_signups JOIN months ON report_month = signup_month
+    SELECT 'window_signups',
+           signup_month FROM first_signups JOIN months ON report_month = signup_month
     UNION ALL
     SELECT 'all_signups', signup_month FROM first_signups
     UNION ALL

@@ -1,6 +1,7 @@
 PIVOT (
     SELECT report_month, name || '_mom' AS name,
-           round_even((value - previous) / abs(nullif(previous, 0)) * 100 * 100, 0) / 100 + 0 AS growth
+           round_even((value - previous) / abs(nullif(previous, 0)) * 100 * 100, 0) / 100 + 0
+               AS growth
     FROM (
         SELECT *, lag(value) OVER (PARTITION BY name ORDER BY report_month) AS previous
         FROM base_values

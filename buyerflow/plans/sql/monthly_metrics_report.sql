@@ -1,5 +1,6 @@
 PIVOT (
-    SELECT position::INT AS row_order, metric, lower(strftime(report_month, '%b_%y')) AS month, value
+    SELECT position::INT AS row_order, metric, lower(strftime(report_month, '%b_%y')) AS month,
+           value
     FROM report_cells
 )
 ON month IN (

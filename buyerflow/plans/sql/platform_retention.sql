@@ -7,6 +7,7 @@ outcomes AS (
     GROUP BY m.report_month, before.platform, before.customer_id
 )
 SELECT report_month, platform, count(*) AS prev_buyers, count(*) FILTER (same_platform) AS stayed,
-       count(*) FILTER (NOT same_platform) AS moved, count(*) FILTER (same_platform IS NULL) AS lapsed,
+       count(*) FILTER (NOT same_platform) AS moved,
+       count(*) FILTER (same_platform IS NULL) AS lapsed,
        round_even(stayed / prev_buyers * 100 * 100, 0) / 100 AS retention_rate
 FROM outcomes GROUP BY report_month, platform

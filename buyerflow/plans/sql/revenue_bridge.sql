@@ -10,7 +10,8 @@ WITH pairs AS (
 SELECT report_month,
        coalesce(sum(a), 0) AS opening,
        coalesce(sum(b) FILTER (first_purchase_month = report_month), 0) AS first_time,
-       coalesce(sum(b) FILTER (first_purchase_month < report_month AND a IS NULL), 0) AS reactivated,
+       coalesce(sum(b) FILTER (first_purchase_month < report_month AND a IS NULL), 0)
+           AS reactivated,
        coalesce(sum(b - a) FILTER (b > a), 0) AS expansion,
        coalesce(sum(a - b) FILTER (a > b), 0) AS contraction,
        coalesce(sum(a) FILTER (b IS NULL), 0) AS churned,

@@ -1,6 +1,7 @@
 WITH settled AS (
     SELECT DISTINCT customer_id, date_trunc('month', created_at)::DATE AS report_month
-    FROM txns LEFT JOIN winning_changes USING (txn_id) WHERE coalesce(new_status, status) = 'SUCCESS'
+    FROM txns LEFT
+        JOIN winning_changes USING (txn_id) WHERE coalesce(new_status, status) = 'SUCCESS'
 ),
 after_changes AS (
     SELECT s.customer_id, s.report_month,

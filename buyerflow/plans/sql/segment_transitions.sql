@@ -12,4 +12,5 @@ steps AS (
     LEFT JOIN states b ON b.customer_id = f.customer_id AND b.report_month = m.report_month
     GROUP BY ALL
 )
-SELECT *, customers / sum(customers) OVER (PARTITION BY report_month, from_state) AS share FROM steps
+SELECT *,
+       customers / sum(customers) OVER (PARTITION BY report_month, from_state) AS share FROM steps

@@ -15,7 +15,8 @@ variants AS (
 labelled_txns AS (
     SELECT t.*,
            date_trunc('month', created_at)::DATE AS report_month,
-           (total_price::DECIMAL(38, 2) + coalesce(fees, 0) + coalesce(donation_amount, 0)) AS amount,
+           (total_price::DECIMAL(38, 2) + coalesce(fees, 0) + coalesce(donation_amount, 0))
+               AS amount,
            v.category_raw,
            v.listings,
            p.label AS platform_label,
@@ -96,7 +97,8 @@ measures AS (
         coalesce(sum(revenue), 0) AS gross_sales,
         sum(if(segment = 'new_same_month', revenue, 0)) AS rev_new_same_month,
         sum(if(segment IN ('new_prev_month', 'harvested_new'), revenue, 0)) AS rev_new_prev_month,
-        sum(if(first_purchase_month >= m.report_month - INTERVAL 1 MONTH, revenue, 0)) AS rev_new_all,
+        sum(if(first_purchase_month >= m.report_month - INTERVAL 1 MONTH, revenue, 0))
+            AS rev_new_all,
         sum(if(segment = 'existing_retained', revenue, 0)) AS rev_existing_retained,
         sum(if(segment = 'existing_reactivated', revenue, 0)) AS rev_existing_reactivated,
         sum(if(segment_group = 'existing', revenue, 0)) AS rev_existing_all,
@@ -112,7 +114,8 @@ measures AS (
         count(DISTINCT customer_id) FILTER (segment = 'new_prev_month') AS cust_new_prev_month,
         count(DISTINCT customer_id) FILTER (segment = 'harvested_new') AS cust_harvested_new,
         count(DISTINCT customer_id) FILTER (segment_group = 'new') AS cust_new_all,
-        count(DISTINCT customer_id) FILTER (segment = 'existing_retained') AS cust_existing_retained,
+        count(DISTINCT customer_id) FILTER (segment = 'existing_retained')
+            AS cust_existing_retained,
         count(DISTINCT customer_id) FILTER (segment = 'existing_reactivated')
             AS cust_existing_reactivated,
         count(DISTINCT customer_id) FILTER (segment_group = 'existing') AS cust_existing_all,
@@ -230,7 +233,8 @@ label_measures AS (
     GROUP BY dimension, label, report_month
 ),
 label_blocks AS (
-    SELECT base + block AS section, dimension, block, dimension || ' Breakdown - ' || title AS heading
+    SELECT base + block AS section, dimension, block,
+           dimension || ' Breakdown - ' || title AS heading
     FROM (VALUES (4, 'Platform'), (7, 'Category')) d(base, dimension),
          (VALUES (1, 'Revenue'), (2, 'Transactions'), (3, 'Users')) b(block, title)
 ),

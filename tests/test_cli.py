@@ -7,10 +7,22 @@ SPRING = ["--start", "2024-03-01", "--end", "2024-05-01"]
 
 def test_report(spark, awkward_dir, tmp_path):
     output = tmp_path / "report.csv"
-    main(["report", "--data", awkward_dir, "--output", str(output), "--currency", "EUR", *SPRING])
-    header, heading, gross_sales = output.read_text(encoding="utf-8").splitlines()[:3]
-    assert (header, heading) == ("Metric,Mar-24,Apr-24", "Global Calculations,,")
-    assert gross_sales.startswith("Gross Sales (EUR),")
+    platforms = tmp_path / "platforms.json"
+    platforms.write_text('{"shop-a": "Shops", "shop-b": "Shops"}')
+    options = ["--currency", "EUR", "--platform-map", str(platforms), *SPRING]
+
+    main(["report", "--data", awkward_dir, "--output", str(output), *options])
+
+    lines = output.read_text(encoding="utf-8").splitlines()
+    assert lines[:2] == ["Metric,Mar-24,Apr-24", "Global Calculations,,"]
+    assert lines[2].startswith("Gross Sales (EUR),")
+    assert [line.split(",")[0] for line in lines[82:87]] == [
+        "Platform Breakdown - Revenue",
+        "Shops",
+        "  Growth",
+        "  %share",
+        "Platform Breakdown - Transactions",
+    ]
 
 
 def test_run_saves_a_result(spark, awkward_dir, tmp_path):
@@ -29,6 +41,7 @@ def test_list_describes_the_jobs(capsys):
     [
         (["run", "core_metrics", "--data", ".", "--start", "2024-01-15"], "first day of a month"),
         (["run", "cumulative_history", "--data", ".", *SPRING], "does not take --start"),
+        (["report", "--data", ".", "--output", "x", "--category-map", "."], "cannot read a label"),
         (["extract", "--output", "."], "set BUYERFLOW_JDBC_URL"),
     ],
 )

@@ -82,6 +82,7 @@ def test_value_ranks(spark, numbers):
     ]
 
 
+@pytest.mark.parametrize("minutes_apart", [20, 5], ids=["over hours", "in a burst"])
 @few_examples
 @given(
     st.lists(
@@ -90,11 +91,11 @@ def test_value_ranks(spark, numbers):
         max_size=80,
     )
 )
-def test_purchases_ahead(spark, at_scale, drawn):
+def test_purchases_ahead(spark, at_scale, minutes_apart, drawn):
     events = [
         {
             "customer_id": customer,
-            "at": datetime(2024, 3, 30, 22) + timedelta(minutes=20 * step),
+            "at": datetime(2024, 3, 30, 22) + timedelta(minutes=minutes_apart * step),
             "tag": tag,
             "probes": int(tag is not None),
             "purchases": int(tag is None),
