@@ -134,6 +134,38 @@ def best_sellers(variant_months: DataFrame, places: int) -> DataFrame:
     )
 
 
+def price_volume_effects(variant_months: DataFrame, window: ReportWindow) -> DataFrame:
+    """Walk from each category's revenue a month earlier (`opening`) to its revenue now (`closing`).
+
+    For variants sold in both months, the change in purchases at the earlier mean amount (in whole
+    cents) is `volume` and the rest is `price`. Those sold in only one are `added` or `dropped`.
+    """
+    sides = variant_months.selectExpr("*", "explode(array(0, 1)) AS shift").withColumn(
+        "report_month", month_shift("report_month", "shift")
+    )
+    continuing = "sold > 0 AND sold_before > 0"
+    volume = "(opening * 100 div nullif(sold_before, 0)) * 0.01 * (sold - sold_before)"
+    return (
+        report_window(sides, window)
+        .groupBy("report_month", "category", "variant_id")
+        .agg(
+            total("purchases", "shift = 1", "sold_before"),
+            total("revenue", "shift = 1", "opening"),
+            total("purchases", "shift = 0", "sold"),
+            total("revenue", "shift = 0", "closing"),
+        )
+        .groupBy("report_month", "category")
+        .agg(
+            total("opening"),
+            total(volume, continuing, "volume"),
+            total(f"closing - opening - {volume}", continuing, "price"),
+            total("closing", "sold_before = 0", "added"),
+            total("opening", "sold = 0", "dropped"),
+            total("closing"),
+        )
+    )
+
+
 def year_over_year(sales: DataFrame, categories: list[str], window: ReportWindow) -> DataFrame:
     """Category revenue beside last year's, year to date and the trailing twelve months.
 

@@ -2,13 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from buyerflow.functions.aggregates import total, totals
 from buyerflow.functions.columns import MONEY
 from buyerflow.functions.dates import month_start, months_apart
-from buyerflow.operators.lifecycle import customer_timeline
+from buyerflow.functions.ratios import percent
+from buyerflow.operators.lifecycle import buyer_months, customer_timeline
 from buyerflow.operators.ranks import nearest_rank, value_ranks
 from buyerflow.sources.scratch import materialize
 
@@ -32,12 +33,12 @@ def dormant_customers(customers: DataFrame, month: date) -> DataFrame:
     )
 
 
-def streaks(buyer_months: DataFrame, current_month: date) -> DataFrame:
-    """One row per customer and unbroken run of buying months."""
+def streaks(months: DataFrame, current_month: date) -> DataFrame:
+    """From buyer months, one row per customer and unbroken run of them."""
     gap = months_apart("report_month", F.lag("report_month").over(customer_timeline())) - 1
     starts_so_far = F.expr("count_if(gap IS NULL OR gap > 0)").over(customer_timeline())
     return (
-        buyer_months.withColumn("gap", gap)
+        months.withColumn("gap", gap)
         .withColumn("streak_number", starts_so_far.cast("int"))
         .groupBy("customer_id", "streak_number")
         .agg(
@@ -51,6 +52,18 @@ def streaks(buyer_months: DataFrame, current_month: date) -> DataFrame:
     )
 
 
+def buying_day_counts(sales: DataFrame) -> DataFrame:
+    """Monthly buyers and revenue by the number of days on which each buyer bought."""
+    days = F.expr("bit_count(bit_or(shiftleft(1L, dayofmonth(created_at)))) AS buying_days")
+    month = Window.partitionBy("report_month")
+    return (
+        buyer_months(sales, days)
+        .groupBy("report_month", "buying_days")
+        .agg(F.count("*").alias("buyers"), total("revenue"))
+        .withColumns({f"{m}_pct": percent(m, F.sum(m).over(month)) for m in ("buyers", "revenue")})
+    )
+
+
 def score_rfm(sales: DataFrame, as_of: date) -> DataFrame:
     """Grade every buyer from 1 to 5 on recency, frequency and revenue.
 
@@ -76,8 +89,8 @@ def score_rfm(sales: DataFrame, as_of: date) -> DataFrame:
     return buyers.selectExpr("*", *map(graded, RFM_MEASURES))
 
 
-def concentration(buyer_months: DataFrame) -> DataFrame:
-    """Per month: the shares of the top buyer, top 1% and top 10%, and the Gini coefficient."""
+def concentration(months: DataFrame) -> DataFrame:
+    """From buyer months: the shares of the top buyer, 1% and 10%, and the Gini coefficient."""
     above = "population - below - ties"
 
     def top(buyers: str) -> str:
@@ -92,7 +105,7 @@ def concentration(buyer_months: DataFrame) -> DataFrame:
     }
     gross_sales = "sum(revenue * ties)"
     return (
-        value_ranks(buyer_months, "revenue", "report_month")
+        value_ranks(months, "revenue", "report_month")
         .groupBy("report_month")
         .agg(
             total("ties", name="buyers"),

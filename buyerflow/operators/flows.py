@@ -87,6 +87,36 @@ def bridge_revenue(buyer_months: DataFrame, window: ReportWindow) -> DataFrame:
     )
 
 
+def revenue_retention(buyer_months: DataFrame, window: ReportWindow, months: int) -> DataFrame:
+    """What the buyers of `months` months ago spend now, as a percentage of what they spent then.
+
+    Gross retention counts no customer for more than their earlier revenue; net retention does.
+    """
+    offset = f"INTERVAL {months} MONTHS FOLLOWING"
+    later = f"PARTITION BY customer_id ORDER BY report_month RANGE BETWEEN {offset} AND {offset}"
+    pairs = buyer_months.select(
+        month_shift("report_month", months).alias("month"),
+        "revenue",
+        F.expr(f"coalesce(sum(revenue) OVER ({later}), 0) AS later_revenue"),
+    )
+    return (
+        report_window(pairs, window, "month")
+        .groupBy(F.col("month").alias("report_month"))
+        .agg(
+            F.count("*").alias("base_buyers"),
+            total("revenue", name="base_revenue"),
+            total("later_revenue", name="net_revenue"),
+            total("least(revenue, later_revenue)", name="kept_revenue"),
+        )
+        .withColumns(
+            {
+                "net_retention": percent("net_revenue", "base_revenue"),
+                "gross_retention": percent("kept_revenue", "base_revenue"),
+            }
+        )
+    )
+
+
 def reactivation_gaps(buyer_months: DataFrame, window: ReportWindow) -> DataFrame:
     """Each month's inactive base and reactivations, by the months that customers had been idle."""
     spells = (

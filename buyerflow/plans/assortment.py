@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from buyerflow.operators import assortment
-from buyerflow.operators.breakdowns import breakdown
+from buyerflow.operators.breakdowns import breakdown, monthly_sums
 from buyerflow.operators.cube import segment_cube
 from buyerflow.plans.inputs import Inputs
 from buyerflow.settings import DEFAULT_WINDOW, ReportWindow, shift_month
@@ -86,6 +86,19 @@ def top_variants(
     return assortment.best_sellers(inputs.with_category(breakdown(sales, "variant_id")), places)
 
 
+def category_price_volume(
+    spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW
+) -> DataFrame:
+    """Whether a category's growth came from more purchases, higher prices or other variants.
+
+    One row per month and category with sales in it or the month before: opening + volume + price +
+    added - dropped = closing. Purchases without a variant count as one variant under Other.
+    """
+    inputs = Inputs(spark, data_dir)
+    variant_months = monthly_sums(inputs.sales_in(window, lookback_months=1), "variant_id")
+    return assortment.price_volume_effects(inputs.with_category(variant_months), window)
+
+
 def category_year_over_year(
     spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW
 ) -> DataFrame:

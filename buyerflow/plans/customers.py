@@ -46,6 +46,16 @@ def buying_streaks(
     return customers.streaks(Inputs(spark, data_dir).buyer_months(window.end), window.last_month)
 
 
+def buying_frequency(
+    spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW
+) -> DataFrame:
+    """Each month's buyers by how many days they bought on, which purchases per customer hides.
+
+    One row per month and number of days that occurs, with its share of buyers and of revenue.
+    """
+    return customers.buying_day_counts(Inputs(spark, data_dir).sales_in(window))
+
+
 def rfm_scores(
     spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from buyerflow.functions.dates import WEEK
 from buyerflow.operators import flows
-from buyerflow.operators.lifecycle import customer_timeline, enrich_transactions
+from buyerflow.operators.lifecycle import buyer_months, customer_timeline, enrich_transactions
 from buyerflow.operators.measures import segment_totals
 from buyerflow.operators.purchases import dated, report_window
 from buyerflow.plans.inputs import Inputs
@@ -81,6 +81,18 @@ def revenue_bridge(
     return flows.bridge_revenue(Inputs(spark, data_dir).buyer_months(window.end), window)
 
 
+def net_revenue_retention(
+    spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW, months: int = 12
+) -> DataFrame:
+    """How much of a month's revenue the same customers still bring a year later.
+
+    One row per month of the window that had buyers a year before. Unlike the monthly retention
+    rate it weighs customers by spend and is free of season.
+    """
+    sales = Inputs(spark, data_dir).sales_in(window, lookback_months=months)
+    return flows.revenue_retention(buyer_months(sales), window, months)
+
+
 def segment_transitions(
     spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW
 ) -> DataFrame:
