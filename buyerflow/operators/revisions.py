@@ -21,6 +21,10 @@ from buyerflow.settings import SUCCESS, ReportWindow
 _SEEN = {"at_close": "coalesce({} <= report_month, false)", "final": "({} IS NOT NULL)"}
 _RESTATED = ("gross_sales", "txn_total", "cust_total", "first_buyers", "retained_buyers", "signups")
 
+CHANGE_IS_NEWER = (
+    "changed_at IS NULL OR (change.changed_at, change.change_id) > (changed_at, change_id)"
+)
+
 
 def restatement(sales: DataFrame, registrations: DataFrame, window: ReportWindow) -> DataFrame:
     """Each month's figures as known `at_close` and as `final`, in one pass over the history.
@@ -86,19 +90,9 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     )
 
 
-def with_change_columns(txns: DataFrame) -> DataFrame:
-    """Add the empty `changed_at` and `change_id` in which a row remembers its last change."""
-    return txns.selectExpr(
-        "*", "CAST(NULL AS timestamp_ntz) AS changed_at", "CAST(NULL AS bigint) AS change_id"
-    )
-
-
 def apply_changes(txns: DataFrame, latest: DataFrame) -> DataFrame:
-    """Apply `latest_changes` to transactions, unless a row already bears a later change."""
-    wins = F.expr(
-        """change IS NOT NULL AND (changed_at IS NULL
-            OR (change.changed_at, change.change_id) > (changed_at, change_id))"""
-    )
+    """Apply `latest_changes` to transactions that bear no `changed_at` and `change_id` as late."""
+    wins = F.expr(f"change IS NOT NULL AND ({CHANGE_IS_NEWER})")
     fields = {"status": "new_status", "changed_at": "changed_at", "change_id": "change_id"}
     keys = [column for column in latest.columns if column != "change"]
     return (

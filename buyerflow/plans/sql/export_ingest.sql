@@ -10,7 +10,8 @@ checked AS (
               OR NOT regexp_full_match(coalesce(f[9], '0'), '[0-9]{1,18}') THEN 'bad_id'
             WHEN coalesce(f[2], '') = '' THEN 'no_customer'
             WHEN f[3] IS NULL OR length(f[3]) <> 19 OR f[3] < '1970'
-              OR try_strptime(f[3], '%Y-%m-%d %H:%M:%S')::VARCHAR IS DISTINCT FROM f[3] THEN 'bad_time'
+              OR try_strptime(f[3], '%Y-%m-%d %H:%M:%S')::VARCHAR IS DISTINCT FROM f[3]
+                THEN 'bad_time'
             WHEN false IN [
                 regexp_full_match(money, '-?[0-9]{1,16}(\.[0-9]{1,2})?') FOR money IN f[5:7]
             ] THEN 'bad_money'

@@ -6,7 +6,8 @@ WITH settled AS (
 after_changes AS (
     SELECT s.customer_id, s.report_month,
         CASE
-            WHEN bool_or(e.report_month = s.report_month - INTERVAL 1 MONTH) THEN 'existing_retained'
+            WHEN bool_or(e.report_month = s.report_month - INTERVAL 1 MONTH)
+                THEN 'existing_retained'
             WHEN min(e.report_month) < s.report_month THEN 'existing_reactivated'
             WHEN signup_month = s.report_month THEN 'new_same_month'
             WHEN signup_month = s.report_month - INTERVAL 1 MONTH THEN 'new_prev_month'

@@ -13,7 +13,8 @@ WITH counts AS (
               AND first_purchase_month >= m.report_month) AS non_buyers,
            EXISTS (
                FROM milestones
-               WHERE greatest(signup_month, first_purchase_month) >= m.report_month - INTERVAL 1 MONTH
+               WHERE greatest(signup_month, first_purchase_month)
+                   >= m.report_month - INTERVAL 1 MONTH
            ) AS pool_known
     FROM metrics m WHERE txn_total > 0
 )

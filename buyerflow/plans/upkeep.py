@@ -1,126 +1,16 @@
 """Keep stored tables current from new loads, without recomputing them from all history.
 
-The `merge_*` and `backfill_*` functions are what a scheduler calls for each load. The jobs replay a
-data folder through them in the order in which its rows arrived.
+Run a job again with the same `output_dir`, and it takes up only what has been loaded since.
 """
 
-from collections.abc import Iterator
-from datetime import date
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from buyerflow.functions.aggregates import totals
 from buyerflow.functions.dates import month_start
-from buyerflow.functions.segments import SEGMENTS
-from buyerflow.operators import revisions
-from buyerflow.operators.grids import for_each_label, group_on_grid, month_grid
-from buyerflow.operators.joins import lookup
-from buyerflow.operators.lifecycle import segmented_periods, signup_first_purchase
-from buyerflow.operators.measures import segment_totals
-from buyerflow.operators.purchases import dated, report_window, to_sales
+from buyerflow.operators.purchases import report_window
+from buyerflow.plans import loads
 from buyerflow.plans.inputs import Inputs
-from buyerflow.settings import DEFAULT_WINDOW, ReportWindow, shift_month
-from buyerflow.sources.scratch import materialize, scratch_folder
-from buyerflow.sources.stored_table import StoredTable, accumulating
-
-# Fixed for the life of a milestone table. Large buckets are still written by many tasks.
-CUSTOMER_BUCKETS = 8
-
-
-def merge_buyer_months(txns: DataFrame, batch: str, path: str) -> StoredTable:
-    """Add a load of transactions to the customer-by-month table, rewriting only its months."""
-    keys = ["customer_id", "report_month"]
-    activity = (
-        to_sales(txns)
-        .groupBy(*keys)
-        .agg(
-            *totals("purchases", "revenue"),
-            F.min("created_at").alias("first_at"),
-            F.max("created_at").alias("last_at"),
-        )
-    )
-    table = StoredTable(txns.sparkSession, path, activity.schema, "report_month")
-    fold = accumulating(keys, purchases="sum", revenue="sum", first_at="min", last_at="max")
-    table.merge(batch, activity, fold)
-    return table
-
-
-def merge_milestones(
-    txns: DataFrame, registrations: DataFrame, batch: str, path: str
-) -> StoredTable:
-    """Upsert a load's customers, keeping the earliest signup and first purchase of each."""
-    milestones = signup_first_purchase(to_sales(txns), registrations).selectExpr(
-        "customer_id",
-        "signup_at",
-        "first_purchase_at",
-        f"pmod(xxhash64(customer_id), {CUSTOMER_BUCKETS}) AS bucket",
-    )
-    table = StoredTable(txns.sparkSession, path, milestones.schema, "bucket")
-    fold = accumulating(["customer_id", "bucket"], signup_at="min", first_purchase_at="min")
-    table.merge(batch, milestones, fold)
-    return table
-
-
-def merge_transactions(txns: DataFrame, batch: str, path: str) -> StoredTable:
-    """Add a load of transactions, unchanged, to the table that status changes are merged into."""
-    rows = revisions.with_change_columns(txns).withColumn("report_month", month_start("created_at"))
-    table = StoredTable(txns.sparkSession, path, rows.schema, "report_month")
-    table.merge(batch, rows, DataFrame.unionByName, cluster=False)
-    return table
-
-
-def merge_status_changes(changes: DataFrame, table: StoredTable, unmatched_dir: str) -> None:
-    """Apply status changes to the stored transactions, rewriting only the months that they hit.
-
-    A row remembers its last change, so changes may come in any order and any number of times.
-    Those that match no transaction are set aside in a table at `unmatched_dir`, once each, from
-    where they can be passed in again after further loads.
-    """
-    table.recover()
-    stored = table.read().select("txn_id", "report_month")
-    hits = lookup(stored, revisions.latest_changes(changes), ["txn_id"], "inner").distinct()
-    hits = materialize(hits, "status-changes")
-    unmatched = lookup(changes, hits.select("txn_id"), ["txn_id"], "anti")
-    unmatched = unmatched.distinct().withColumn("change_year", F.year("changed_at"))
-    set_aside = StoredTable(table.spark, unmatched_dir, unmatched.schema, "change_year")
-    batch = f"changes-{uuid4().hex}"
-    set_aside.merge(batch, unmatched, lambda old, new: old.unionByName(new).distinct())
-    table.merge(batch, hits, revisions.apply_changes)
-
-
-def backfill_segments(
-    sales: DataFrame, registrations: DataFrame, months: list[date], path: str
-) -> StoredTable:
-    """Write the six segment rows of each of `months` that is not yet recorded as complete.
-
-    A month is recorded only after its rows are written, so a half-written one is done again.
-    """
-    spark = sales.sparkSession
-    schema = "report_month date, segment string, revenue decimal(38,2), purchases long, buyers long"
-    table = StoredTable(spark, path, StructType.fromDDL(schema), "report_month")
-    complete = table.batches()
-    pending = [month for month in months if month.isoformat() not in complete]
-    if not pending:
-        return table
-    span = ReportWindow(min(pending), shift_month(max(pending), 1))
-    segmented = segmented_periods(dated(sales, "created_at", None, span.end), registrations)
-    grid = for_each_label(month_grid(spark, span), "segment", list(SEGMENTS))
-    cells = group_on_grid(segment_totals(segmented), grid)
-    rows = cells.agg(*totals("revenue", "purchases", "buyers"))
-    table.replace(rows.where(F.col("report_month").isin(pending)))
-    for month in pending:
-        table.record(month.isoformat())
-    return table
-
-
-def _loads(window: ReportWindow) -> Iterator[tuple[str, date | None, date | None]]:
-    """Name and `loaded_at` range of three loads: before, in and after the window's last month."""
-    yield f"before-{window.last_month}", None, window.last_month
-    yield f"month-{window.last_month}", window.last_month, window.end
-    yield f"since-{window.end}", window.end, None
+from buyerflow.settings import DEFAULT_WINDOW, ReportWindow
+from buyerflow.sources.scratch import scratch_folder
 
 
 def buyer_months_upsert(
@@ -131,13 +21,13 @@ def buyer_months_upsert(
 ) -> DataFrame:
     """Build the customer-by-month activity table load by load, late rows included.
 
-    One row per customer and month with purchases, over all time. It equals one pass over all rows,
-    and loads that the table already holds are skipped.
+    One row per customer and month with purchases, over all time, equal to one pass over all rows.
+    What was loaded before, during and after the window's last month is merged in separate batches.
     """
     txns = Inputs(spark, data_dir).txns
-    path = output_dir or scratch_folder(spark, "buyer-months")
-    for batch, start, end in _loads(window):
-        table = merge_buyer_months(dated(txns, "loaded_at", start, end), batch, path)
+    table = loads.buyer_month_table(spark, output_dir or scratch_folder(spark, "buyer-months"))
+    for load in loads.pending_loads(table, txns, split_at=[window.last_month, window.end]):
+        loads.merge_buyer_months(table, load.name, load.of(txns))
     return table.read()
 
 
@@ -153,11 +43,10 @@ def customer_milestones_upsert(
     matter.
     """
     inputs = Inputs(spark, data_dir)
-    path = output_dir or scratch_folder(spark, "milestones")
-    for batch, start, end in _loads(window):
-        txns = dated(inputs.txns, "loaded_at", start, end)
-        registrations = dated(inputs.registrations, "loaded_at", start, end)
-        table = merge_milestones(txns, registrations, batch, path)
+    sources = (inputs.txns, inputs.registrations)
+    table = loads.milestone_table(spark, output_dir or scratch_folder(spark, "milestones"))
+    for load in loads.pending_loads(table, *sources, split_at=[window.last_month, window.end]):
+        loads.merge_milestones(table, load.name, *map(load.of, sources))
     return table.read().select(
         "customer_id",
         "signup_at",
@@ -177,8 +66,10 @@ def status_change_merge(
     """
     inputs = Inputs(spark, data_dir)
     folder = output_dir or scratch_folder(spark, "settled")
-    table = merge_transactions(inputs.txns, "initial", f"{folder}/txns")
-    merge_status_changes(inputs.status_changes, table, f"{folder}/unmatched_changes")
+    table = loads.transaction_table(spark, f"{folder}/txns")
+    for load in loads.pending_loads(table, inputs.txns):
+        loads.merge_transactions(table, load.name, load.of(inputs.txns))
+    loads.merge_status_changes(table, inputs.status_changes, f"{folder}/unmatched_changes")
     return table.read().select(
         "txn_id", "customer_id", "created_at", "status", "total_price", "changed_at"
     )
@@ -196,8 +87,8 @@ def segment_backfill_resume(
     recorded as complete and leaves it alone, just as it would after a stop.
     """
     inputs = Inputs(spark, data_dir)
-    path = output_dir or scratch_folder(spark, "segments")
+    table = loads.segment_table(spark, output_dir or scratch_folder(spark, "segments"))
     first_year = [month for month in window.months if month.year == window.start.year]
     for months in (first_year, window.months):
-        table = backfill_segments(inputs.sales(), inputs.registrations, months, path)
+        loads.backfill_segments(table, months, inputs.sales(), inputs.registrations)
     return report_window(table.read(), window)

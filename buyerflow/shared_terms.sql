@@ -144,7 +144,9 @@ metrics AS (
         round_even(cust_new_same_month / nullif(total_new_signups, 0) * 100 * 100, 0) / 100 + 0
             AS activation_rate,
         round_even(
-            (cust_new_prev_month + cust_harvested_new) / nullif(cumulative_non_buyers, 0) * 100 * 100, 0
+            (cust_new_prev_month + cust_harvested_new)
+                / nullif(cumulative_non_buyers, 0) * 100 * 100,
+            0
         ) / 100 + 0 AS harvesting_activation_rate,
         round_even(cust_new_all / nullif(cust_total, 0) * 100 * 100, 0) / 100 AS new_user_share,
         round_even(cust_existing_retained / nullif(prev_month_total_buyers, 0) * 100 * 100, 0) / 100

@@ -25,12 +25,12 @@ class StoredTable:
         self,
         spark: SparkSession,
         path: str,
-        schema: StructType,
+        schema: StructType | str,
         partition: str,
         *subpartitions: str,
     ) -> None:
         self.spark = spark
-        self.schema = schema
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition = partition
         self._layout = [partition, *subpartitions]
         self._files = FileSystem(spark, path)

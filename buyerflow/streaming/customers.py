@@ -4,7 +4,6 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from buyerflow.functions.aggregates import totals
 from buyerflow.functions.columns import string_array
@@ -59,8 +58,7 @@ def stream_buyer_segments(
     can change later months as well as its own.
     """
     folder = output_dir or scratch_folder(spark, "buyer-segments")
-    schema = StructType.fromDDL(_SEGMENTS_SCHEMA)
-    table = StoredTable(spark, f"{folder}/table", schema, "report_month")
+    table = StoredTable(spark, f"{folder}/table", _SEGMENTS_SCHEMA, "report_month")
     events = _customer_events(spark, data_dir, options).drop("created_at", "revenue")
     run_stream(events, folder, options, lambda rows, batch: _revise_segments(table, rows, batch))
     return table.read().where("purchases > 0").drop("registrations")
@@ -105,8 +103,7 @@ def stream_signup_activation(
     folder = output_dir or scratch_folder(spark, "activations")
     events = _customer_events(spark, data_dir, options)
     log = ArrivalLog(spark, f"{folder}/events", events.schema)
-    schema = StructType.fromDDL(_ACTIVATIONS_SCHEMA)
-    table = StoredTable(spark, f"{folder}/table", schema, "signup_month")
+    table = StoredTable(spark, f"{folder}/table", _ACTIVATIONS_SCHEMA, "signup_month")
     run_stream(events, folder, options, lambda rows, batch: _match_signups(table, log, rows, batch))
     return table.read().drop("signup_month")
 

@@ -24,10 +24,12 @@ def read_stream(
     spark: SparkSession, data_dir: str, table: InputTable, options: StreamOptions
 ) -> DataFrame:
     """A table of a data folder as a stream of its files, with its declared schema."""
-    reader = spark.readStream.schema(table.schema)
+    # By default Spark skips a file that is dated over a week before the newest one it has seen.
+    reader = spark.readStream.schema(table.schema).options(
+        maxFileAge="36500d", maxBytesPerTrigger=options.max_bytes_per_batch
+    )
     # As a pattern, the path may name a single file as well as a folder of files.
-    pattern = f"{data_dir}/{{{table.name}.parquet}}"
-    return reader.option("maxBytesPerTrigger", options.max_bytes_per_batch).parquet(pattern)
+    return reader.parquet(f"{data_dir}/{{{table.name}.parquet}}")
 
 
 def run_stream(

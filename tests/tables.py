@@ -68,13 +68,15 @@ def write_tables(folder: Path, **rows: list[dict]) -> str:
     return str(folder)
 
 
-def add_file(folder: Path | str, name: str, rows: list[dict]) -> None:
+def add_file(folder: Path | str, name: str, rows: list[dict]) -> Path:
     """Add one more Parquet file to a table, as a new load would."""
     schema = to_arrow_schema(TABLES[name].schema)
     columns = {f.name: [_typed(row.get(f.name), f.type) for row in rows] for f in schema}
     path = Path(TABLES[name].path_in(str(folder)))
     path.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.table(columns, schema), path / f"part-{next(_ids):08}.parquet")
+    file = path / f"part-{next(_ids):08}.parquet"
+    pq.write_table(pa.table(columns, schema), file)
+    return file
 
 
 def _typed(value: object, kind: pa.DataType) -> object:

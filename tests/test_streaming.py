@@ -1,5 +1,7 @@
 """Arrival order, batch boundaries and restarts do not change what a stream ends up with."""
 
+import os
+import time
 from random import Random
 
 import pytest
@@ -9,6 +11,7 @@ from buyerflow.definitions import sql_definitions
 from buyerflow.sources.stored_table import StoredTable
 from buyerflow.streaming.customers import stream_buyer_segments, stream_signup_activation
 from buyerflow.streaming.runner import StreamOptions
+from buyerflow.streaming.sales import stream_unique_txns
 from tests.awkward import awkward_rows
 from tests.comparing import assert_same_table, run_sql
 from tests.stopping import stopped_at
@@ -52,6 +55,14 @@ def test_shuffled_arrivals_with_stops_and_replays(spark, tmp_path, name):
     assert len(commits(output)) == 3
 
 
+def test_a_file_that_arrives_with_an_old_timestamp_is_not_skipped(spark, tmp_path):
+    data_dir = write_tables(tmp_path, txns=[txn("a", "2024-03-10")])
+    assert stream_unique_txns(spark, data_dir, str(tmp_path / "out")).count() == 1
+    a_year_ago = time.time() - 365 * 86_400
+    os.utime(add_file(data_dir, "txns", [txn("b", "2024-03-11")]), (a_year_ago, a_year_ago))
+    assert stream_unique_txns(spark, data_dir, str(tmp_path / "out")).count() == 2
+
+
 def test_late_rows_revise_segments_given_earlier(spark, tmp_path):
     data_dir = write_tables(tmp_path, txns=[txn("a", "2024-03-10")])
 

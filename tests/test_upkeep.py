@@ -1,21 +1,22 @@
 """Stored tables under reruns, replays and stops."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
-from buyerflow import ReportWindow
+from buyerflow import DEFAULT_WINDOW, ReportWindow
 from buyerflow.definitions import sql_definitions
 from buyerflow.operators.customers import DORMANT_POOLS
-from buyerflow.plans import upkeep
+from buyerflow.plans import loads, upkeep
 from buyerflow.plans.customers import dormant_audience
 from buyerflow.plans.ingest import purchase_facts
 from buyerflow.plans.inputs import Inputs
 from buyerflow.sources.files import FileSystem
 from buyerflow.sources.stored_table import StoredTable
+from tests.awkward import awkward_rows
 from tests.comparing import assert_same_table, run_sql
 from tests.stopping import stopped_at
-from tests.tables import registration, txn, write_tables
+from tests.tables import add_file, registration, txn, write_tables
 
 DEFINITIONS = sql_definitions()
 
@@ -46,30 +47,59 @@ def test_upserts_survive_any_stop_and_ignore_replays(spark, awkward_dir, tmp_pat
     assert data_files(tmp_path) == files
 
 
+@pytest.mark.parametrize(
+    "name", ["buyer_months_upsert", "customer_milestones_upsert", "status_change_merge"]
+)
+def test_a_rerun_takes_up_exactly_what_was_loaded_since(spark, tmp_path, name):
+    rows = awkward_rows()
+    cut = datetime(2026, 3, 20)
+    later = {t: [r for r in rows[t] if r["loaded_at"] >= cut] for t in ("txns", "registrations")}
+    earlier = {t: [r for r in rows[t] if r["loaded_at"] < cut] for t in later}
+    data_dir, output = write_tables(tmp_path, **{**rows, **earlier}), str(tmp_path / "out")
+    job = getattr(upkeep, name)
+
+    job(spark, data_dir, output_dir=output)
+    for table, arrivals in later.items():
+        add_file(data_dir, table, arrivals)
+
+    assert_same_table(job(spark, data_dir, output_dir=output), run_sql(DEFINITIONS[name], data_dir))
+
+
+def test_moving_the_window_between_runs_counts_nothing_twice(spark, awkward_dir, tmp_path):
+    for window in (ReportWindow(date(2024, 1, 1), date(2025, 1, 1)), DEFAULT_WINDOW):
+        table = upkeep.buyer_months_upsert(spark, awkward_dir, window, str(tmp_path))
+    assert_same_table(table, run_sql(DEFINITIONS["buyer_months_upsert"], awkward_dir))
+
+
 def test_first_load_survives_a_stop_without_atomic_renames(
     spark, awkward_dir, tmp_path, monkeypatch
 ):
     monkeypatch.setattr(FileSystem, "renames_atomically", lambda _: False)
     txns = Inputs(spark, awkward_dir).txns
+    table = loads.buyer_month_table(spark, str(tmp_path))
     with stopped_at(StoredTable, "record"):
-        upkeep.merge_buyer_months(txns, "all", str(tmp_path))
-    table = upkeep.merge_buyer_months(txns, "all", str(tmp_path))
+        loads.merge_buyer_months(table, "all", txns)
+    for _ in range(2):
+        loads.merge_buyer_months(table, "all", txns)
     assert_same_table(table.read(), run_sql(DEFINITIONS["buyer_months_upsert"], awkward_dir))
 
 
 def test_batch_names_must_be_plain(spark, empty_dir, tmp_path):
+    table = loads.buyer_month_table(spark, str(tmp_path))
     with pytest.raises(ValueError, match="batch name"):
-        upkeep.merge_buyer_months(Inputs(spark, empty_dir).txns, "../up", str(tmp_path))
+        loads.merge_buyer_months(table, "../up", Inputs(spark, empty_dir).txns)
 
 
 def test_a_load_rewrites_only_its_own_months(spark, tmp_path):
+    table = loads.buyer_month_table(spark, str(tmp_path))
+
     def merge(batch, *rows):
         txns = Inputs(spark, write_tables(tmp_path / batch, txns=list(rows))).txns
-        return upkeep.merge_buyer_months(txns, batch, str(tmp_path))
+        loads.merge_buyer_months(table, batch, txns)
 
     merge("first", txn("a", "2024-01-05", 1), txn("a", "2024-02-05", 2))
     february = data_files(tmp_path, "report_month=2024-02-01")
-    table = merge("late", txn("a", "2024-01-02", 4), txn("b", "2024-01-09", 8))
+    merge("late", txn("a", "2024-01-02", 4), txn("b", "2024-01-09", 8))
 
     assert data_files(tmp_path, "report_month=2024-02-01") == february
     assert sorted(table.read().select("customer_id", "purchases", "revenue").collect()) == [
@@ -82,10 +112,15 @@ def test_a_load_rewrites_only_its_own_months(spark, tmp_path):
 
 def test_status_changes_in_any_batches_and_order(spark, awkward_dir, tmp_path):
     inputs = Inputs(spark, awkward_dir)
-    table = upkeep.merge_transactions(inputs.txns, "all", str(tmp_path / "txns"))
+    table = loads.transaction_table(spark, str(tmp_path / "txns"))
+    loads.merge_transactions(table, "all", inputs.txns)
     for batch in ("change_id > 400", "change_id % 2 = 0", "change_id <= 450"):
         changes = inputs.status_changes.where(batch)
-        upkeep.merge_status_changes(changes, table, str(tmp_path / "unmatched"))
+        loads.merge_status_changes(table, changes, str(tmp_path / "unmatched"))
+
+    files = data_files(tmp_path / "txns")
+    loads.merge_status_changes(table, inputs.status_changes, str(tmp_path / "unmatched"))
+    assert data_files(tmp_path / "txns") == files
 
     expected = run_sql(DEFINITIONS["status_change_merge"], awkward_dir)
     assert_same_table(table.read().select(*expected.column_names), expected)
