@@ -68,6 +68,8 @@ def acquisition_quality(
 
     Customers won in the window's last three months are left out, as their 90 days are not over.
     """
+    if len(window.months) <= 3:
+        raise ValueError("acquisition quality needs a window of more than three months")
     inputs = Inputs(spark, data_dir)
     sales = inputs.with_category(inputs.with_platform(inputs.sales()))
     acquired = ReportWindow(window.start, shift_month(window.end, -3))

@@ -42,10 +42,11 @@ def test_list_describes_the_jobs(capsys):
         (["run", "core_metrics", "--data", ".", "--start", "2024-01-15"], "first day of a month"),
         (["run", "cumulative_history", "--data", ".", *SPRING], "does not take --start"),
         (["report", "--data", ".", "--output", "x", "--category-map", "."], "cannot read a label"),
+        (["run", "acquisition_quality", "--data", ".", *SPRING], "more than three months"),
         (["extract", "--output", "."], "set BUYERFLOW_JDBC_URL"),
     ],
 )
-def test_mistakes_are_explained(capsys, monkeypatch, arguments, message):
+def test_mistakes_are_explained(spark, capsys, monkeypatch, arguments, message):
     monkeypatch.delenv("BUYERFLOW_JDBC_URL", raising=False)
     with pytest.raises(SystemExit):
         main(arguments)
