@@ -11,6 +11,8 @@ MIN_PARTITIONS = 256
 BUCKETS_PER_PARTITION = 4
 # Smaller buckets are not worth splitting.
 MIN_ROWS_PER_PIECE = 2_000
+# A table of this stored size is cheaper to broadcast than wide rows are to shuffle.
+SMALL_TABLE_BYTES = 8 << 20
 
 
 def lookup(
@@ -35,6 +37,14 @@ def lookup(
     return salted_join(rows, table, keys, how)
 
 
+def broadcast_if_small(table: DataFrame, limit: int = SMALL_TABLE_BYTES) -> DataFrame:
+    """Mark `table` for broadcast if Spark sizes it at no more than `limit` bytes.
+
+    For joins on keys without skew, where the way beyond the limit is a plain shuffle.
+    """
+    return F.broadcast(table) if planned_bytes(table) <= limit else table
+
+
 def planned_bytes(rows: DataFrame) -> int:
     """The planner's size for `rows`, derived from the sizes of the files behind them."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -26,9 +27,21 @@ class FileSystem:
         entries = self._fs.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def qualified(self, path: str) -> str:
+        """The absolute form of a path, with its scheme and authority."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def touch(self, path: str) -> None:
         self._fs.create(self._path(path)).close()
 
+    def write_new(self, path: str, content: bytes) -> None:
+        """Write a small file; it is an error if one is there already."""
+        stream = self._fs.create(self._path(path), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def renames_atomically(self) -> bool:
         """Object stores rename a folder by copying it file by file."""
         return self._fs.getUri().getScheme() in ("file", "hdfs")
@@ -51,3 +64,20 @@ class FileSystem:
         folder = f"{parent}/staging-{uuid4().hex}"
         yield folder
         self._fs.delete(self._path(folder), True)
+
+
+class OwnFolder:
+    """A newly named folder under `parent`. Nothing else can be in it, so it is safe to remove."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str) -> None:
+        self.path = f"{parent}/{purpose}-{uuid4().hex}"
+        self._files = FileSystem(spark, parent)
+
+    def remove(self) -> None:
+        self._files._fs.delete(self._files._path(self.path), True)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.remove()

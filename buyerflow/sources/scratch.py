@@ -1,5 +1,6 @@
 """Working space in the cluster's shared checkpoint folder."""
 
+import atexit
 import re
 import tempfile
 from collections.abc import Iterator
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buyerflow.functions.frames import stack_rows
+from buyerflow.sources.files import OwnFolder
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -41,6 +43,17 @@ def materialize_together(purpose: str, *results: DataFrame) -> list[DataFrame]:
     ]
 
 
+class Workspace(OwnFolder):
+    """Scratch tables that are removed once a result has been computed from them."""
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        super().__init__(spark, _checkpoint_root(spark), purpose)
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Like `materialize`, but readable only until the workspace is removed."""
+        return materialize_at(rows, f"{self.path}/{uuid4().hex}")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the length of a block. Lost blocks are recomputed from the lineage."""
@@ -58,5 +71,8 @@ def _checkpoint_root(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="buyerflow-"))
+        # A local session is one machine, so a folder of its own is shared by all of its tasks.
+        folder = tempfile.TemporaryDirectory(prefix="buyerflow-", ignore_cleanup_errors=True)
+        atexit.register(folder.cleanup)
+        context.setCheckpointDir(folder.name)
     return context.getCheckpointDir()

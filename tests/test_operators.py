@@ -11,7 +11,7 @@ from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from buyerflow.operators.identity import connected_components
+from buyerflow.operators.components import connected_components
 from buyerflow.operators.joins import lookup, salted_join
 from buyerflow.operators.ranks import value_ranks
 from buyerflow.operators.timeline import purchases_ahead
