@@ -5,6 +5,7 @@ the distinct documents with each hash are counted per host, and lines above the
 removed. Only hashes are shuffled for that count. Everything here is a built-in Spark function.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -67,12 +68,13 @@ def clean_documents(
     docs: DataFrame, rules: QualityRules = QualityRules(), host: str = "source"
 ) -> DataFrame:
     """The rows that `judge_documents` keeps, with their clean text and other columns unchanged."""
-    cleaned = F.col("row").withField("text", F.col("clean_text"))
     # A filter would be pushed below the measures, each use of which would then be computed anew.
-    return _judged(docs, rules, host).select(F.inline(F.when(F.col("kept"), F.array(cleaned))))
+    if_kept = F.explode(F.when(F.col("kept"), F.array("clean_text"))).alias("text")
+    kept = _judged(docs, rules, host).select("row", if_kept)
+    return kept.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
-def normalized_line(line: Column) -> Column:
+def _normalized(line: Column) -> Column:
     """Lower case, with each number as 0 and without ASCII white space."""
     return F.regexp_replace(F.array_join(words(F.lower(line)), ""), "[0-9]+", "0")
 
@@ -101,9 +103,9 @@ def _judged(docs: DataFrame, rules: QualityRules, host: str) -> DataFrame:
 def _frequent_line_numbers(rows: DataFrame, rules: QualityRules) -> DataFrame:
     """`row_key` and the numbers of the lines to be `removed`, for documents that have any."""
     lines = rows.select("row_key", "host", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    line_hash = F.xxhash64(normalized_line(F.col("line")))
+    lines = lines.where(F.col("line").rlike(WORD))
     with Workspace(rows.sparkSession, "lines") as workspace:
-        lines = workspace.table(lines.where(F.col("line").rlike(WORD)).withColumn("line", line_hash))
+        lines = workspace.table(lines.withColumn("line", F.xxhash64(_normalized(F.col("line")))))
         n_docs = F.count_distinct("row_key")
         limit = F.least(n_docs * rules.max_line_share, F.lit(rules.max_line_docs))
         limits = workspace.table(lines.groupBy("host").agg(limit.alias("limit")))
@@ -131,24 +133,41 @@ def _with_measures(rows: DataFrame) -> DataFrame:
 
 
 def _words_in_repeated_windows(all_words: Column) -> Column:
-    """Sort the three-word windows so that equal ones meet, and count the words that those cover."""
+    """Sort the three-word windows so that equal ones meet, and count the words that those cover.
+
+    Numbers sort much faster than strings. So each window's hash and place are packed into one, and
+    only the windows whose hash occurs twice are compared as text.
+    """
     n_windows = F.size(all_words) - 2
 
-    def window_at(at: Column) -> Column:
-        window = F.concat_ws(" ", all_words[at], all_words[at + 1], all_words[at + 2])
-        return F.struct(F.hash(window).alias("hash"), window.alias("window"), at.alias("at"))
+    def window_at(at: Column) -> list[Column]:
+        return [all_words[at], all_words[at + 1], all_words[at + 2]]
+
+    def packed(at: Column) -> Column:
+        return F.shiftleft(F.hash(*window_at(at)).cast("long"), 32).bitwiseOR(at)
+
+    def spelled_out(key: Column) -> Column:
+        at = key.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window_at(at)).alias("window"), at.alias("at"))
+
+    keys = F.transform(F.sequence(F.lit(0), n_windows - 1), packed)
+    suspects = _with_twins(keys, lambda key: F.shiftright(key, 32))
+    starts = _with_twins(F.transform(suspects, spelled_out), lambda entry: entry["window"])["at"]
+    covered = F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))
+    return F.when(n_windows > 1, F.size(F.array_distinct(covered))).otherwise(0)
+
+
+def _with_twins(entries: Column, leading_part: Callable[[Column], Column]) -> Column:
+    """The entries whose `leading_part`, by which they sort, is also that of another entry."""
 
-    def covered(ordered: Column) -> Column:
+    def twinned(ordered: Column) -> Column:
         def has_twin(entry: Column, place: Column) -> Column:
-            before, after = F.get(ordered, place - 1), F.get(ordered, place + 1)
-            return (entry["window"] == before["window"]) | (entry["window"] == after["window"])
+            before, after = (leading_part(F.get(ordered, place + step)) for step in (-1, 1))
+            return leading_part(entry).isin(before, after)
 
-        starts = F.filter(ordered, has_twin)["at"]
-        places = F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))
-        return F.size(F.array_distinct(places))
+        return F.filter(ordered, has_twin)
 
-    windows = F.transform(F.sequence(F.lit(0), n_windows - 1), window_at)
-    return F.when(n_windows > 1, let(F.sort_array(windows), covered)).otherwise(0)
+    return let(F.sort_array(entries), twinned)
 
 
 def _without_removed_lines(rows: DataFrame) -> DataFrame:
