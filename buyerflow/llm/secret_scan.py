@@ -33,8 +33,10 @@ _HEX = re.compile("[0-9a-f]{24,}")
 
 # Base64 may be wrapped over lines, whose ends are escaped where it stands in a string literal.
 _LINE_END = r"[ \t]*(?:\r?\n|(?:\\r)?\\n)[ \t]*"
-_BASE64_LINE = re.compile(rf"(?:{_LINE_END}| )?([\w+/-]+=*)", re.A)
-_BASE64_RUN = re.compile(r"(?<!\\)[\w+/-]{24,}=*", re.A)
+# A dash is a digit of URL-safe base64, but a row of them frames a key.
+_DIGIT = r"(?:[\w+/]|-(?!--))"
+_BASE64_LINE = re.compile(rf"(?:{_LINE_END}| )?({_DIGIT}++=*)", re.A)
+_BASE64_RUN = re.compile(rf"(?<!\\)[A-Za-z0-9]{_DIGIT}{{23,}}+=*", re.A)
 _HEX_RUN = re.compile(r"[0-9A-Fa-f]{32,}|(?:[0-9A-Fa-f]{2}:){15,}[0-9A-Fa-f]{2}")
 _WEB_TOKEN = re.compile(r"(?<![\w-])e[wy][\w-]{14,}+(?:\.[\w-]*+){2,4}", re.A)
 _BASIC_AUTH = re.compile(r"\bBasic +([A-Za-z0-9+/]{8,}=*)")
