@@ -107,15 +107,18 @@ def _densities(texts: DataFrame, lexicon: Lexicon, key: str) -> DataFrame:
 
 
 def _term_counts(sample: DataFrame) -> DataFrame:
-    """For each word and stem, the number of `toxic` and of `clean` texts that have it."""
+    """For each word and stem, how often it occurs in `toxic` and in `clean` texts.
+
+    A word counts once per text, and a stem once for each different word that begins with it.
+    """
 
     def count(batches: Batches) -> Iterator[dict]:
         for batch in batches:
             by_label = Counter(), Counter()
             for text, label in zip(batch["text"].to_pylist(), batch["label"].to_pylist()):
                 words = distinct_words(text)
-                stems = {f"{word[:n]}*" for n in STEM_LENGTHS for word in words if len(word) >= n}
-                by_label[label].update(words | stems)
+                stems = [f"{word[:n]}*" for n in STEM_LENGTHS for word in words if len(word) >= n]
+                by_label[label].update([*words, *stems])
             for label, terms in enumerate(by_label):
                 yield {"term": list(terms), "label": [label] * len(terms), "n": [*terms.values()]}
 
@@ -124,7 +127,7 @@ def _term_counts(sample: DataFrame) -> DataFrame:
 
 
 def _term_weights(counts: DataFrame, max_terms: int) -> dict[str, float]:
-    """A term weighs the probability that it is a toxic one, times its share of toxic texts.
+    """A term weighs the probability that it is a toxic one, times its share in toxic texts.
 
     An ordinary term falls into toxic texts as often as all terms do together, a toxic one far more
     often. Bayes' rule decides between the two.
