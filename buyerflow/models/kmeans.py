@@ -18,12 +18,14 @@ log = logging.getLogger(__name__)
 Centres = list[list[float]]
 
 STARTS = 20
-MAX_PASSES = 50
+# Lloyd's algorithm always converges, and from a good start in a few passes. This many is a fault.
+MAX_PASSES = 500
 # Converged once no more than this share of rows is nearer to another cluster's mean.
 MAX_MOVING_SHARE = 0.005
 
-# Steps of half a standard deviation, with open ends: at most 12 cells per feature.
-_GRID_CELL = "least(greatest(floor(2 * {}), -5), 6)"
+# Steps of a third of a standard deviation, which widen with the distance from the mean. No value is
+# further out than the root of the number of rows, so a trillion rows give under 170 per feature.
+_GRID_CELL = "floor(6 * asinh({} / 2))"
 
 
 def standardize(rows: DataFrame, features: dict[str, str]) -> DataFrame:
@@ -50,8 +52,7 @@ def with_clusters(points: DataFrame, features: list[str], k: int) -> DataFrame:
             return points.withColumn("cluster", F.expr(_nearest(features, previous)))
         else:
             centres, previous = means, centres if len(means) == len(centres) else None
-    log.warning("k-means has not converged after %d passes", MAX_PASSES)
-    return points.withColumn("cluster", F.expr(_nearest(features, centres)))
+    raise RuntimeError(f"k-means has not converged after {MAX_PASSES} passes")
 
 
 def _distances(features: list[str], centres: Centres) -> str:

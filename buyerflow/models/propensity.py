@@ -1,7 +1,5 @@
 """Learn each customer's chance of buying in a month, from what was known when the month began."""
 
-from datetime import date
-
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,9 +10,10 @@ from buyerflow.functions.dates import month_shift, months_apart, months_through
 from buyerflow.functions.frames import stack_rows
 from buyerflow.operators.lifecycle import customer_periods, customer_timeline
 from buyerflow.plans.inputs import Inputs
-from buyerflow.settings import DEFAULT_WINDOW, ReportWindow, shift_month
+from buyerflow.settings import DEFAULT_WINDOW, ReportWindow
 from buyerflow.sources.scratch import cached, materialize
 
+# Habits drift, so by default the outcomes of this many recent months are learned from.
 TRAINING_MONTHS = 6
 REGULARIZATION = 1e-4
 
@@ -101,19 +100,27 @@ def fit_probability(examples: DataFrame, features: tuple[str, ...]) -> Column:
     return F.expr(f"1 / (1 + exp(-({model.intercept}D + {' + '.join(terms)})))")
 
 
-def score_pools(inputs: Inputs, window: ReportWindow, *pools: str) -> DataFrame:
-    """Score the pools for the window's last month, each by a model of the months before it."""
+def score_pools(
+    inputs: Inputs, window: ReportWindow, training_months: int, *pools: str
+) -> DataFrame:
+    """Score the pools for the window's last month, each by a model of the months before it.
+
+    All customers' outcomes in the last `training_months` are examples. Their traits cover all time.
+    """
+    if training_months < 1:
+        raise ValueError("training needs at least one month")
     months = customer_periods(inputs.sales(window.end), inputs.registrations_before(window.end))
-    snapshots = month_start_snapshots(months, window.latest(TRAINING_MONTHS + 1))
-    snapshots = materialize(snapshots.where(F.col("pool").isin(*pools)), "snapshots")
-    return stack_rows(*(_score(snapshots, pool, window.last_month) for pool in pools))
+    span = window.latest(training_months + 1)
+    snapshots = month_start_snapshots(months, span).where(F.col("pool").isin(*pools))
+    snapshots = materialize(snapshots, "snapshots")
+    return stack_rows(*(_score(snapshots, pool, span) for pool in pools))
 
 
-def _score(snapshots: DataFrame, pool: str, month: date) -> DataFrame:
+def _score(snapshots: DataFrame, pool: str, span: ReportWindow) -> DataFrame:
     members = snapshots.where(F.col("pool") == pool)
     # Older months get levels of their own, so that a promotion in one of them is not read as
     # behaviour. The scored month shares its level with the month just before it.
-    older = (shift_month(month, -back) for back in range(2, TRAINING_MONTHS + 1))
+    month, older = span.last_month, span.months[:-2]
     features = (*FEATURES[pool], *(f"int(report_month = '{earlier}')" for earlier in older))
     probability = fit_probability(members.where(F.col("report_month") < month), features)
     return members.where(F.col("report_month") == month).select(
@@ -122,22 +129,29 @@ def _score(snapshots: DataFrame, pool: str, month: date) -> DataFrame:
 
 
 def retention_propensity(
-    spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW
+    spark: SparkSession,
+    data_dir: str,
+    window: ReportWindow = DEFAULT_WINDOW,
+    training_months: int = TRAINING_MONTHS,
 ) -> DataFrame:
     """The chance that each buyer of the month before the window's last buys again in the last.
 
-    One row per such buyer, for churn prevention. `retained` is what really happened.
+    One row per such buyer, for churn prevention. `retained` is what really happened. The model
+    learns from the outcomes of the `training_months` before.
     """
-    scored = score_pools(Inputs(spark, data_dir), window, "active")
+    scored = score_pools(Inputs(spark, data_dir), window, training_months, "active")
     return scored.selectExpr("customer_id", "probability", "bought AS retained")
 
 
 def dormant_conversion_propensity(
-    spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW
+    spark: SparkSession,
+    data_dir: str,
+    window: ReportWindow = DEFAULT_WINDOW,
+    training_months: int = TRAINING_MONTHS,
 ) -> DataFrame:
     """The chance that each never-buyer and each lapsed buyer buys in the window's last month.
 
     One row per dormant customer, to decide whom a campaign should reach. `bought` is what really
-    happened.
+    happened. The models learn from the outcomes of the `training_months` before.
     """
-    return score_pools(Inputs(spark, data_dir), window, "never_bought", "lapsed")
+    return score_pools(Inputs(spark, data_dir), window, training_months, "never_bought", "lapsed")

@@ -1,8 +1,9 @@
 """Forecast each buyer's revenue for the next quarter.
 
-A buyer's run rate is a weighted mean of their last four quarters. The model learns, for each kind
-of buyer, which multiple of the run rate such buyers went on to spend. Being a ratio, it fits a
-shared till as well as a one-time buyer.
+A buyer's run rate is a weighted mean of their last four quarters, in which a one-off amount counts
+only up to a ceiling. The model learns from all earlier quarters, for each kind of buyer, which
+multiple of the run rate such buyers went on to spend. Being a ratio, it fits a shared till as well
+as a one-time buyer.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,11 +15,16 @@ from buyerflow.plans.inputs import Inputs
 from buyerflow.settings import DEFAULT_WINDOW, ReportWindow
 from buyerflow.sources.scratch import materialize
 
-TRAINING_QUARTERS = 4
-# Percent weights of the last four quarters in the run rate, the latest first.
-RUN_RATE_WEIGHTS = (50, 25, 15, 10)
+# Weights of the last four quarters in the run rate, the latest first.
+RUN_RATE_WEIGHTS = (0.5, 0.25, 0.15, 0.1)
+# A quarter's revenue counts up to the larger of these multiples of the buyer's second-best quarter
+# and of a typical buyer's best one.
+OWN_CEILING = 3
+TYPICAL_CEILING = 20
 # A kind's multiple is pulled towards 1 as if this many more buyers had kept their run rate.
 PRIOR_BUYERS = 2
+# The forecast total is kept within these multiples of the last known quarter's.
+PLAUSIBLE_TOTAL = (0.6, 1.25)
 
 # Months since the last purchase, a band of last year's purchases, and quarters since the first.
 _KIND = """concat_ws('/',
@@ -27,43 +33,50 @@ _KIND = """concat_ws('/',
 
 
 def quarter_start_snapshots(sales: DataFrame, quarter: ReportWindow) -> DataFrame:
-    """Each buyer's `kind`, `run_rate` and outcome, at the start of `quarter` and earlier ones.
+    """Each buyer's `kind`, `recent` revenues and outcome, at the start of `quarter` and all before.
 
     `origin` counts quarters back from `quarter`. Within a snapshot, `age` 0 is the quarter to be
     forecast and 1 the last one known. A buyer's quarters are shuffled before they are repeated for
-    the origins, not after.
+    the origins, not after. Earlier snapshots of buyers without a run rate teach nothing, and go.
     """
-    months_back = months_apart(F.lit(quarter.start), "report_month")
-    oldest = TRAINING_QUARTERS + len(RUN_RATE_WEIGHTS) + 1
-    weight = f"get(array{RUN_RATE_WEIGHTS}, age - 1)"
+    ages = range(1, len(RUN_RATE_WEIGHTS) + 1)
+    recent = (f"double(greatest(sum(revenue) FILTER (WHERE age = {age}), 0))" for age in ages)
     return (
-        sales.withColumn("months_back", months_back)
-        .groupBy("customer_id", F.expr(f"int(least((months_back + 2) div 3, {oldest})) AS back"))
+        sales.withColumn("months_back", months_apart(F.lit(quarter.start), "report_month"))
+        .groupBy("customer_id", F.expr("int((months_back + 2) div 3) AS back"))
         .agg(*totals("purchases", "revenue"), F.min("months_back").alias("months_back"))
         .repartition("customer_id")
-        .selectExpr("*", f"explode(sequence(0, least(back, {TRAINING_QUARTERS}))) AS origin")
+        .selectExpr("*", "explode(sequence(0, back)) AS origin")
         .withColumn("age", F.expr("back - origin"))
         .groupBy("customer_id", "origin")
         .agg(
             total("revenue", "age = 1", "last_quarter_revenue"),
             total("revenue", "age = 0", "actual_revenue"),
-            total(f"revenue * {weight}", name="weighted_revenue"),
-            total("purchases", "age BETWEEN 1 AND 4", "recent_purchases"),
+            F.array(*map(F.expr, recent)).alias("recent"),
+            total("purchases", f"age BETWEEN 1 AND {len(ages)}", "recent_purchases"),
             F.expr("min(months_back - 3 * origin) FILTER (WHERE age > 0) AS months_quiet"),
             F.max("age").alias("quarters_known"),
         )
-        .where("quarters_known > 0")
+        .where("quarters_known > 0 AND (origin = 0 OR array_max(recent) > 0)")
         .selectExpr(
-            "customer_id",
-            "origin",
-            "last_quarter_revenue",
-            "actual_revenue",
-            "greatest(weighted_revenue, 0) * 0.01 AS run_rate",
-            _KIND,
+            "customer_id", "origin", "last_quarter_revenue", "actual_revenue", "recent", _KIND
         )
     )
 
 
+def with_run_rates(snapshots: DataFrame) -> DataFrame:
+    """Add `run_rate`. No quarter counts for more than the best buyer spent in the last one."""
+    typical, best = (
+        snapshots.where("origin = 0")
+        .selectExpr("round(exp(avg(ln(array_max(recent)))), 2)", "max(recent[0])")
+        .first()
+    )
+    own = OWN_CEILING * F.sort_array("recent", asc=False)[1]
+    ceiling = F.least(F.greatest(own, F.lit(TYPICAL_CEILING * (typical or 0))), F.lit(best))
+    parts = (w * F.least(F.col("recent")[age], ceiling) for age, w in enumerate(RUN_RATE_WEIGHTS))
+    return snapshots.withColumn("run_rate", sum(parts))
+
+
 def fit_multiples(examples: DataFrame) -> Column:
     """Learn the multiple of each of the at most 72 kinds, as an expression over `kind`.
 
@@ -77,6 +90,20 @@ def fit_multiples(examples: DataFrame) -> Column:
     return F.expr(f"CASE kind {cases} ELSE 1D END" if learned else "1D")
 
 
+def calibrated(buyers: DataFrame, forecast: Column) -> Column:
+    """Move a forecast towards repeating the last quarter, as far as `PLAUSIBLE_TOTAL` requires."""
+    repeated = F.col("recent")[0]
+    sums = (F.sum(value).cast("double") for value in (forecast, repeated, "last_quarter_revenue"))
+    predicted, positive, known = buyers.agg(*sums).first()
+    if not known or known < 0:
+        return forecast
+    lowest, highest = (known * multiple for multiple in PLAUSIBLE_TOTAL)
+    if lowest <= predicted <= highest:
+        return forecast
+    trust = (min(max(predicted, lowest), highest) - known) / (predicted - known)
+    return trust * forecast + (1 - trust) * known / positive * repeated
+
+
 def customer_spend_forecast(
     spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW
 ) -> DataFrame:
@@ -87,10 +114,12 @@ def customer_spend_forecast(
     """
     sales = Inputs(spark, data_dir).sales(window.end)
     snapshots = materialize(quarter_start_snapshots(sales, window.latest(3)), "snapshots")
-    multiple = fit_multiples(snapshots.where("origin > 0"))
-    return snapshots.where("origin = 0").select(
+    snapshots = with_run_rates(snapshots)
+    buyers = snapshots.where("origin = 0")
+    forecast = fit_multiples(snapshots.where("origin > 0")) * F.col("run_rate")
+    return buyers.select(
         "customer_id",
         "last_quarter_revenue",
         "actual_revenue",
-        (multiple * F.col("run_rate")).alias("predicted_revenue"),
+        calibrated(buyers, forecast).alias("predicted_revenue"),
     )

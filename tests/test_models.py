@@ -1,14 +1,17 @@
 """Models are measured on held-out outcomes, and must not see those outcomes."""
 
 from datetime import datetime
+from itertools import islice
 from itertools import product as combinations_of
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from buyerflow.models.categories import missing_category_prediction
 from buyerflow.models.clusters import buyer_clusters
+from buyerflow.models.offers import next_product_offers
 from buyerflow.models.platform_sales import platform_sales_forecast
 from buyerflow.models.propensity import dormant_conversion_propensity, retention_propensity
 from buyerflow.models.spend import customer_spend_forecast
@@ -51,6 +54,10 @@ CLUSTER_FACTS = """
 CATEGORY_FACTS = """
     SELECT variant_id, count(*) AS purchases, category_label AS known_category
     FROM sales WHERE variant_id IS NOT NULL GROUP BY ALL"""
+OFFER_FACTS = """
+    SELECT customer_id, variant_id, bool_or(created_at < '2026-01-01') AS owned,
+           bool_or(created_at >= '2026-01-01') AS bought
+    FROM sales WHERE variant_id IS NOT NULL AND created_at < '2026-04-01' GROUP BY ALL"""
 
 # Job -> SQL for everything in its result that is not learned, and for a rule of thumb to beat.
 FACTS = {
@@ -120,6 +127,47 @@ def test_spend_forecast_beats_repeating_last_quarter(spark, data_dir):
     assert 0.5 < predicted.sum() / last.sum() < 2
 
 
+@pytest.mark.parametrize("dates", [["2025-08-15"], ["2025-11-15"], ["2025-05-15", "2025-08-15"]])
+def test_one_off_purchases_do_not_distort_the_spend_forecast(spark, sample_dir, tmp_path, dates):
+    one_offs = [txn("big spender", day, 5_000_000_000) for day in dates]
+    txns = [*pq.read_table(f"{sample_dir}/txns.parquet").to_pylist(), *one_offs]
+    rows = checked_result(customer_spend_forecast, spark, write_tables(tmp_path, txns=txns))
+    last, actual, predicted = rows.drop(columns="customer_id").astype(float).T.to_numpy()
+    assert np.abs(predicted - actual).mean() <= 1.1 * np.abs(last - actual).mean()
+    assert 0.5 < predicted.sum() / last.sum() < 2
+
+
+def test_offers_are_eligible_and_beat_the_best_sellers(spark, sample_dir):
+    pairs = run_with_terms(OFFER_FACTS, sample_dir).to_pandas()
+    owned, bought = (pairs[pairs[n]].groupby("customer_id").variant_id.agg(set) for n in pairs.columns[2:])
+    buyers = pairs[pairs.owned].groupby("variant_id").size()
+    popular = buyers.sort_values(ascending=False, kind="stable").index
+    offers = next_product_offers(spark, sample_dir).toArrow().to_pandas().sort_values("offer_rank")
+
+    assert set(offers.customer_id) == set(owned.index) and set(offers.variant_id) <= set(popular)
+    hits = baseline_hits = 0
+    for customer, own in offers.groupby("customer_id"):
+        later = bought.get(customer, set())
+        best_sellers = list(islice((v for v in popular if v not in owned[customer]), 10))
+        assert list(own.offer_rank) == list(range(1, len(best_sellers) + 1))
+        assert own.variant_id.is_unique and owned[customer].isdisjoint(own.variant_id)
+        assert list(own.bought) == [variant in later for variant in own.variant_id]
+        hits += own.bought.any()
+        baseline_hits += not later.isdisjoint(best_sellers)
+    assert hits > 1.4 * baseline_hits
+
+
+def test_offers_prefer_the_buyers_own_category(spark, tmp_path):
+    baskets = {"a": [1], "b": [1, 2, 3, 4], "c": [4]}
+    txns = [txn(c, "2025-01-01", variant_id=v) for c, basket in baskets.items() for v in basket]
+    txns += [txn("a", "2026-01-01", variant_id=variant) for variant in (3, 5)]
+    products = [product(1, "games"), product(2, "gsm"), product(3, "games")]
+    offers = next_product_offers(spark, write_tables(tmp_path, txns=txns, products=products))
+    offered = {row.variant_id: row for row in offers.where("customer_id < 'c'").collect()}
+    assert {variant: row.bought for variant, row in offered.items()} == {2: False, 3: True, 4: False}
+    assert offered[3].offer_rank < offered[2].offer_rank == 3
+
+
 def test_platform_forecast_beats_its_baseline(spark, data_dir):
     rows = checked_result(platform_sales_forecast, spark, data_dir)
     actual = rows.actual_revenue.astype(float)
@@ -141,6 +189,7 @@ def test_one_exceptional_month_barely_moves_the_platform_forecast(spark, tmp_pat
         (dormant_conversion_propensity, datetime(2026, 3, 1), "bought"),
         (customer_spend_forecast, datetime(2026, 1, 1), "actual_revenue"),
         (platform_sales_forecast, datetime(2026, 1, 1), "actual_revenue"),
+        (next_product_offers, datetime(2026, 1, 1), "bought"),
     ],
 )
 def test_later_rows_do_not_affect_predictions(spark, awkward_dir, tmp_path, job, cutoff, outcome):
@@ -196,6 +245,15 @@ def test_few_or_nearly_equal_buyers_are_split_as_well_as_possible(spark, tmp_pat
     assert cost(points, labels) <= 1.3 * min(cost(points, np.array(s)) for s in splits) + 1e-20
 
 
+def test_groups_of_big_spenders_are_told_apart(spark, tmp_path):
+    levels = np.concatenate([np.linspace(-1.1, 1.1, 960), [3.6] * 31, [6.5] * 9])
+    txns = [txn(f"c{n:04}", "2025-05-05", f"{np.exp(9 + z):.2f}") for n, z in enumerate(levels)]
+    buyers = checked_result(buyer_clusters, spark, write_tables(tmp_path, txns=txns))
+    buyers = buyers.sort_values("customer_id")
+    points, best = scaled_features(buyers), np.repeat(range(5), [320, 320, 320, 31, 9])
+    assert cost(points, buyers.cluster.to_numpy()) <= 1.05 * cost(points, best)
+
+
 def test_held_out_categories_beat_the_most_common_one(spark, data_dir):
     known = checked_result(missing_category_prediction, spark, data_dir).dropna()
     accuracy = (known.predicted_category == known.known_category).mean()
@@ -220,5 +278,5 @@ def test_own_category_does_not_affect_a_prediction(spark, tmp_path, own):
 
 
 def test_a_single_known_category_or_none(spark, tmp_path):
-    assert predictions_for(spark, tmp_path / "one", [product(0, "gsm")]) == ["gsm", "gsm"]
+    assert predictions_for(spark, tmp_path / "one", [product(0, "gsm")]) == [None, "gsm"]
     assert predictions_for(spark, tmp_path / "none", [product(0, "books")]) == [None, None]
