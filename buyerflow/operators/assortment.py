@@ -16,6 +16,7 @@ from buyerflow.operators.joins import lookup
 from buyerflow.operators.lifecycle import buyer_months, customer_timeline
 from buyerflow.operators.purchases import dated, report_window
 from buyerflow.settings import ReportWindow, shift_month
+from buyerflow.sources.scratch import materialize
 
 
 def platform_moves(sales: DataFrame, platforms: list[str], window: ReportWindow) -> DataFrame:
@@ -100,18 +101,19 @@ def acquisition_outcomes(sales: DataFrame, acquired: ReportWindow) -> DataFrame:
     Covers the customers whose first purchase ever lies in `acquired`. Pass all history.
     """
     earliest = F.expr("min(struct(created_at AS first_at, txn_id, platform, category)) AS first")
+    # Ninety days can reach into a fourth month.
+    sales = dated(sales, "created_at", None, shift_month(acquired.end, 4))
     firsts = (
-        dated(sales, "created_at", None, acquired.end)
-        .groupBy("customer_id")
-        .agg(earliest)
-        .select("customer_id", "first.first_at", "first.platform", "first.category")
+        sales.groupBy("customer_id")
+        .agg(earliest, total("purchases"))
+        .select("customer_id", "purchases", "first.first_at", "first.platform", "first.category")
     )
-    # Ninety days can reach into a fourth month.
-    following = dated(sales, "created_at", acquired.start, shift_month(acquired.end, 4))
+    firsts = materialize(report_window(firsts, acquired, "first_at"), "first-purchases")
+    following = dated(sales, "created_at", acquired.start, None)
     following = following.select("customer_id", "created_at", "report_month", "revenue")
     next_month = F.expr("report_month = add_months(trunc(first_at, 'month'), 1)")
     return (
-        lookup(following, report_window(firsts, acquired, "first_at"), ["customer_id"], "inner")
+        lookup(following, firsts, ["customer_id"], "inner", row_counts="purchases")
         .where("created_at < first_at + INTERVAL 90 DAYS")
         .groupBy("platform", "category", "customer_id")
         .agg(total("revenue"), F.max(next_month).alias("retained"))

@@ -11,6 +11,8 @@ MIN_PARTITIONS = 256
 BUCKETS_PER_PARTITION = 4
 # Smaller buckets are not worth splitting.
 MIN_ROWS_PER_PIECE = 2_000
+# A stream cannot be counted beforehand, so all of its keys are split into this many pieces.
+STREAM_PIECES = 16
 # A table of this stored size is cheaper to broadcast than wide rows are to shuffle.
 SMALL_TABLE_BYTES = 8 << 20
 
@@ -21,28 +23,29 @@ def lookup(
     keys: list[str],
     how: str = "left",
     broadcast_limit: int | None = None,
+    row_counts: str | None = None,
 ) -> DataFrame:
     """Join `rows`, whose keys may be skewed, to a `table` with few rows per key.
 
     The table is broadcast if Spark sizes it at no more than `broadcast_limit` bytes, by default the
-    session's own threshold. Beyond that the join is salted; a stream, which cannot be counted
-    beforehand, gets a plain shuffle join.
+    session's own threshold. Beyond that the join is salted, for which the keys of `rows` are counted
+    unless `table` has the number of rows per key in its column `row_counts`.
     """
     if broadcast_limit is None:
         broadcast_limit = _sql_conf(rows).autoBroadcastJoinThreshold()
     if planned_bytes(table) <= broadcast_limit:
         return rows.join(F.broadcast(table), keys, how)
     if rows.isStreaming:
-        return rows.join(table, keys, how)
-    return salted_join(rows, table, keys, how)
+        return _evenly_salted_join(rows, table, keys, how)
+    return salted_join(rows, table, keys, how, row_counts)
 
 
-def broadcast_if_small(table: DataFrame, limit: int = SMALL_TABLE_BYTES) -> DataFrame:
-    """Mark `table` for broadcast if Spark sizes it at no more than `limit` bytes.
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark `table` for broadcast if Spark sizes it at no more than `SMALL_TABLE_BYTES`.
 
     For joins on keys without skew, where the way beyond the limit is a plain shuffle.
     """
-    return F.broadcast(table) if planned_bytes(table) <= limit else table
+    return F.broadcast(table) if planned_bytes(table) <= SMALL_TABLE_BYTES else table
 
 
 def planned_bytes(rows: DataFrame) -> int:
@@ -55,41 +58,63 @@ def _sql_conf(rows: DataFrame) -> JavaObject:
 
 
 class KeyLoad:
-    """Which hash buckets of a key hold more of `rows` than one shuffle partition should.
+    """Which hash buckets of some keys hold more of `rows` than one shuffle partition should.
 
-    Counting takes one pass over the key columns. The result has at most one row per shuffle
-    partition, whatever the size of the data, so it is safe to broadcast.
+    One pass counts all `keys`, each a list of columns; a row counts `weight` times. The result has
+    at most one row per key and shuffle partition, whatever the data, so it is safe to broadcast.
     """
 
-    def __init__(self, rows: DataFrame, keys: list[str]) -> None:
+    def __init__(self, rows: DataFrame, *keys: list[str], weight: str = "1") -> None:
         partitions = max(_sql_conf(rows).numShufflePartitions(), MIN_PARTITIONS)
-        self._bucket = F.pmod(F.xxhash64(*keys), partitions * BUCKETS_PER_PARTITION)
-        piece_size = f"greatest(sum(count) OVER () / {partitions}, {MIN_ROWS_PER_PIECE})"
+        per_key = partitions * BUCKETS_PER_PARTITION
+        self._buckets = {
+            tuple(key): F.pmod(F.xxhash64(*key), per_key) + number * per_key
+            for number, key in enumerate(keys)
+        }
+        shares = partitions * len(keys)
+        piece_size = f"greatest(sum(load) OVER () / {shares}, {MIN_ROWS_PER_PIECE})"
         self._hot_buckets = (
-            rows.groupBy(self._bucket.alias("_bucket"))
-            .count()
-            .selectExpr("_bucket", f"ceil(count / {piece_size}) AS pieces")
+            rows.withColumn("_bucket", F.explode(F.array(*self._buckets.values())))
+            .groupBy("_bucket")
+            .agg(F.expr(f"sum({weight}) AS load"))
+            .selectExpr("_bucket", f"ceil(load / {piece_size}) AS pieces")
             .where("pieces > 1")
         )
 
-    def with_pieces(self, rows: DataFrame) -> DataFrame:
+    def with_pieces(self, rows: DataFrame, key: list[str]) -> DataFrame:
         """Add `pieces`: into how many the rows of this key should be split; 1 for ordinary keys."""
-        bucketed = rows.withColumn("_bucket", self._bucket)
+        bucketed = rows.withColumn("_bucket", self._buckets[tuple(key)])
         marked = bucketed.join(F.broadcast(self._hot_buckets), "_bucket", "left")
         return marked.fillna(1, "pieces").drop("_bucket")
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: list[str],
+    how: str = "left",
+    row_counts: str | None = None,
+) -> DataFrame:
     """An inner, left, semi or anti join that spreads the hot keys of `rows` over many tasks.
 
     Spark's own skew handling does not apply when `table` comes straight out of an aggregation. So
     the rows of overfull buckets get a salt, and only those buckets of `table` are repeated for
     every salt, which adds less than half to it.
     """
-    load = KeyLoad(rows, keys)
+    load = KeyLoad(table, keys, weight=row_counts) if row_counts else KeyLoad(rows, keys)
     hashed = rows.withColumn("_salt", _row_hash(rows))
-    salted = load.with_pieces(hashed).withColumn("_salt", F.pmod("_salt", "pieces"))
-    repeated = load.with_pieces(table).selectExpr("*", "explode(sequence(0, pieces - 1)) AS _salt")
+    return _join_pieces(load.with_pieces(hashed, keys), load.with_pieces(table, keys), keys, how)
+
+
+def _evenly_salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+    pieces = F.lit(STREAM_PIECES)
+    hashed = rows.withColumns({"_salt": F.xxhash64(*rows.columns), "pieces": pieces})
+    return _join_pieces(hashed, table.withColumn("pieces", pieces), keys, how)
+
+
+def _join_pieces(hashed: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+    salted = hashed.withColumn("_salt", F.pmod("_salt", "pieces"))
+    repeated = table.selectExpr("*", "explode(sequence(0, pieces - 1)) AS _salt")
     return salted.drop("pieces").join(repeated.drop("pieces"), [*keys, "_salt"], how).drop("_salt")
 
 

@@ -11,6 +11,7 @@ from buyerflow.functions.dates import MONTH, Period, month_start
 from buyerflow.functions.frames import stack_rows
 from buyerflow.functions.segments import lifecycle_segment, segment_group
 from buyerflow.operators.joins import lookup
+from buyerflow.sources.scratch import materialize
 
 _ALL_TIME = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 _EARLIER_PERIODS = "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -96,10 +97,10 @@ def segmented_periods(
 def enrich_transactions(sales: DataFrame, segmented: DataFrame) -> DataFrame:
     """Give each purchase the milestones and the segment of its buyer's month."""
     keys = ["customer_id", "report_month"]
-    months = segmented.where("purchases > 0").select(
-        *keys, "first_purchase_month", "signup_month", "bought_prev_month", "segment"
-    )
-    return lookup(sales, months, keys).withColumn("segment_group", segment_group("segment"))
+    facts = ("first_purchase_month", "signup_month", "bought_prev_month", "segment")
+    months = segmented.where("purchases > 0").selectExpr(*keys, *facts, "purchases AS month_rows")
+    enriched = lookup(sales, materialize(months, "buyer-months"), keys, row_counts="month_rows")
+    return enriched.drop("month_rows").withColumn("segment_group", segment_group("segment"))
 
 
 def first_purchase_month(sales: DataFrame) -> DataFrame:

@@ -30,13 +30,13 @@ def purchases_ahead(events: DataFrame, *tags: str) -> DataFrame:
 def _with_spans(moments: DataFrame, events: DataFrame) -> DataFrame:
     """Add `span`: null for an ordinary customer, else the hour, or a part of an overfull hour."""
     hour = hour_start("at")
-    by_customer = KeyLoad(events, ["customer_id"])
-    by_hour = KeyLoad(events.withColumn("hour", hour), ["customer_id", "hour"])
-    marked = by_customer.with_pieces(moments).withColumnRenamed("pieces", "customer_pieces")
+    customer, customer_hour = ["customer_id"], ["customer_id", "hour"]
+    load = KeyLoad(events.withColumn("hour", hour), customer, customer_hour)
+    marked = load.with_pieces(moments, customer).withColumnRenamed("pieces", "customer_pieces")
     part = F.floor(seconds_apart("at", "hour").cast("double") / 3600 * F.col("pieces"))
     # Spans only have to differ and to sort in time order, so the part counts as microseconds.
     span = F.col("hour") + part * F.expr("INTERVAL 1 MICROSECOND")
-    return by_hour.with_pieces(marked.withColumn("hour", hour)).select(
+    return load.with_pieces(marked.withColumn("hour", hour), customer_hour).select(
         *moments.columns, F.when(F.col("customer_pieces") > 1, span).alias("span")
     )
 

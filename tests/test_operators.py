@@ -3,6 +3,7 @@
 from bisect import bisect_left
 from datetime import datetime, timedelta
 from itertools import islice, pairwise
+from pathlib import Path
 from random import Random
 
 import pyarrow as pa
@@ -130,3 +131,10 @@ def test_components_of_long_chains_and_a_hub(spark, caplog):
     components = [sorted(members) for members in (*chains, range(2000, 3000))]
     assert sorted(found) == sorted((node, root) for root, *rest in components for node in rest)
     assert caplog.records[-1].args[0] <= 12
+
+
+def test_component_search_leaves_only_its_last_pass_behind(spark):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.glob("*/links-*/*"))
+    connected_components(spark.range(1, 20).selectExpr("id AS node", "id - 1 AS target"))
+    assert len(set(scratch.glob("*/links-*/*")) - before) == 1
