@@ -9,6 +9,7 @@ from buyerflow.operators.flows import buyer_flows
 from buyerflow.operators.identity import link_accounts, with_persons
 from buyerflow.operators.lifecycle import buyer_months
 from buyerflow.operators.purchases import dated, report_window
+from buyerflow.operators.sessions import sessionize
 from buyerflow.operators.timeline import failure_recovery
 from buyerflow.plans.inputs import Inputs
 from buyerflow.settings import DEFAULT_WINDOW, ReportWindow
@@ -91,6 +92,15 @@ def failed_payment_recovery(
     return report_window(failure_recovery(inputs.with_platform(in_reach), hours=24), window)
 
 
+def checkout_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Each customer's checkout visits, so that retries are not taken for repeat buying.
+
+    One row per run of attempts of any status, on any platform, that a pause of more than
+    `gap_minutes` ends. A session without purchases is an abandoned checkout.
+    """
+    return sessionize(Inputs(spark, data_dir).txns, gap_minutes)
+
+
 def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join accounts that share a phone or device into persons, who are new only once.
 
