@@ -35,12 +35,19 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="buyerflow")
     commands = parser.add_subparsers(required=True)
 
-    source = argparse.ArgumentParser(add_help=False)
-    source.add_argument("--data", required=True, help="folder with the input tables")
-    source.add_argument("--start", type=date.fromisoformat, help="first day of the first month")
-    source.add_argument("--end", type=date.fromisoformat, help="first day after the last month")
-
-    report = commands.add_parser("report", parents=[source], help="write the monthly CSV report")
+    window = argparse.ArgumentParser(add_help=False)
+    window.add_argument("--start", type=date.fromisoformat, help="first day of the first month")
+    window.add_argument("--end", type=date.fromisoformat, help="first day after the last month")
+
+    report = commands.add_parser("report", parents=[window], help="write the monthly CSV report")
+    report.add_argument("--data", help="folder with the input tables")
+    report.add_argument(
+        "--tables",
+        nargs=3,
+        metavar=("TXNS", "REGISTRATIONS", "PRODUCTS"),
+        help="names of catalog tables, used instead of those in the folder",
+    )
+    report.add_argument("--zone", help="the time zone by whose calendar instants are dated")
     report.add_argument("--output", required=True, help="the CSV file to write")
     report.add_argument("--as-coded", action="store_true", help="follow the legacy rules")
     report.add_argument("--include-other", action="store_true", help="add lines for Other")
@@ -56,8 +63,9 @@ def _parser() -> argparse.ArgumentParser:
     extract.add_argument("--connections", type=int, default=Warehouse.connections)
     extract.set_defaults(command=_extract)
 
-    run = commands.add_parser("run", parents=[source], help="run any job")
+    run = commands.add_parser("run", parents=[window], help="run any job")
     run.add_argument("job", choices=jobs(), metavar="JOB", help="a name from `buyerflow list`")
+    run.add_argument("--data", required=True, help="folder with the input tables")
     run.add_argument("--save", help="write the result to this new Parquet folder, not the screen")
     run.add_argument("--output-dir", help="where a job that keeps tables should keep them")
     run.add_argument("--interval", help="keep a stream running, e.g. '5 minutes'")
@@ -80,6 +88,8 @@ def _window(args: argparse.Namespace) -> ReportWindow:
 
 def _report(args: argparse.Namespace) -> None:
     window = _window(args)
+    if not args.data and not (args.tables and args.platform_map and args.category_map):
+        raise ValueError("give --data, or else --tables, --platform-map and --category-map")
     spark = build_session()
     stored = Inputs(spark, args.data)
     settings = ReportSettings(
@@ -91,13 +101,17 @@ def _report(args: argparse.Namespace) -> None:
         currency=args.currency,
         success_status=args.success_status,
     )
-    run_report(spark, args.data, args.output, settings)
+    if args.tables:
+        tables = ReportTables(*args.tables, zone=args.zone)
+    else:
+        tables = ReportTables.in_folder(spark, args.data, zone=args.zone)
+    run_report(spark, tables, args.output, settings)
 
 
 def _extract(args: argparse.Namespace) -> None:
     warehouse = Warehouse.from_environment(connections=args.connections)
     totals = extract_warehouse(build_session(), warehouse, args.output)
-    totals.orderBy("source_table", "data_month").show(1000)
+    totals.orderBy("source_table", "data_month").show(totals.count(), truncate=False)
 
 
 def _run(args: argparse.Namespace) -> None:

@@ -14,6 +14,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(name: str) -> str:
+    """A column's name in the form that Spark takes literally, even if it has dots."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def null_default(value: ColumnOrName, default: object) -> Column:
     """`value`, or the constant `default` where it is null."""
     return F.coalesce(value, F.lit(default))
@@ -24,6 +29,6 @@ def is_present(text: ColumnOrName) -> Column:
     return null_default(text, "") != ""
 
 
-def string_array(values: list[str]) -> Column:
+def string_array(values: list[str | None]) -> Column:
     """A constant array of strings, typed even when empty."""
     return F.from_json(F.lit(json.dumps(values)), "array<string>")

@@ -40,6 +40,13 @@ def hour_start(moment: ColumnOrName) -> Column:
     return F.to_date(moment).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(moment))
 
 
+def wall_clock(instant: ColumnOrName, zone: str) -> Column:
+    """What the clocks of `zone` show at an instant."""
+    since_epoch = F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")
+    in_utc = F.expr("TIMESTAMP_NTZ '1970-01-01'") + since_epoch
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), in_utc)
+
+
 def month_shift(month: ColumnOrName, months: ColumnOrName | int) -> Column:
     return F.add_months(month, months)
 

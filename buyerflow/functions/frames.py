@@ -2,9 +2,17 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def stack_rows(*frames: DataFrame) -> DataFrame:
     """All rows of the frames, matched by column name, with null where a frame lacks a column."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the planner knows to be empty."""
+    blank = F.lit(None).cast(schema).alias("row")
+    return spark.range(0).where("false").select(blank).select("row.*")

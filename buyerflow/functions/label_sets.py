@@ -48,12 +48,3 @@ class LabelSet:
             return F.filter(string_array(labels), lambda _, index: F.bit_get(mask, index + 1) == 1)
 
         return F.concat(*(members_of(mask, labels) for mask, labels in self._masks.items()))
-
-    def count_members(self) -> Column:
-        """An aggregate over sets: for each label in turn, the number of sets that hold it."""
-        counts = (
-            f"sum(bit_get({mask}, {bit}))"
-            for mask, labels in self._masks.items()
-            for bit in range(1, len(labels) + 1)
-        )
-        return F.expr(f"CAST(array({', '.join(counts)}) AS array<bigint>)")

@@ -8,7 +8,7 @@ from buyerflow.functions.columns import MONEY
 from buyerflow.functions.frames import stack_rows
 from buyerflow.functions.segments import POPULATIONS, in_segments
 from buyerflow.operators.grids import for_each_label, group_by_month, group_on_grid, single_row
-from buyerflow.operators.labels import label_of
+from buyerflow.operators.labels import category_labels, platform_labels, with_label
 from buyerflow.operators.measures import REVENUE_MEASURES
 from buyerflow.operators.purchases import to_sales
 from buyerflow.settings import SUCCESS, LabelMap, ReportWindow
@@ -33,48 +33,56 @@ PRODUCT_RULES = {"null_category": "transformed_category IS NULL"}
 
 def validate_inputs(txns: DataFrame, registrations: DataFrame, products: DataFrame) -> DataFrame:
     """Count, per table and rule, the rows that would silently distort the report."""
-    row_counts = txns.agg(
-        F.count("*").alias("rows"), *(count_where(c, rule) for rule, c in TRANSACTION_RULES.items())
+    repeats = txns.selectExpr("count(*) AS rows", "count(*) - count(DISTINCT txn_id) AS repeats")
+    customers = _key_counts(txns, {}, registrations, REGISTRATION_RULES, "customer_id")
+    # There are few variants, so the rules for single transactions ride along almost for free.
+    variants = _key_counts(txns, TRANSACTION_RULES, products, PRODUCT_RULES, "variant_id")
+    return stack_rows(
+        _rule_rows(repeats, [("txns", "repeated_key", "rows", "repeats")]),
+        _rule_rows(
+            customers,
+            [("txns", "unregistered_customer", "txn_rows", "orphans")]
+            + [("registrations", r, "rows", r) for r in (*REGISTRATION_RULES, "repeated_key")],
+        ),
+        _rule_rows(
+            variants,
+            [("txns", "unlisted_variant", "txn_rows", "orphans")]
+            + [("txns", rule, "txn_rows", rule) for rule in TRANSACTION_RULES]
+            + [("products", rule, "rows", rule) for rule in (*PRODUCT_RULES, "repeated_key")],
+        ),
     )
-    repeats = txns.selectExpr(
-        "count(*) AS rows", "count(*) - count(DISTINCT txn_id) AS repeated_key"
-    )
-    customers = _key_counts(txns, registrations, "customer_id", REGISTRATION_RULES)
-    variants = _key_counts(txns, products, "variant_id", PRODUCT_RULES)
-    parts = [
-        _rule_rows(row_counts, "txns"),
-        _rule_rows(repeats, "txns"),
-        _rule_rows(customers, "registrations", orphan_rule="unregistered_customer"),
-        _rule_rows(variants, "products", orphan_rule="unlisted_variant"),
-    ]
-    return stack_rows(*parts)
 
 
-def _key_counts(txns: DataFrame, table: DataFrame, key: str, rules: dict[str, str]) -> DataFrame:
-    """One row of counts: the rules that `table` breaks, and the transactions whose key it lacks.
+def _key_counts(
+    txns: DataFrame, txn_rules: dict[str, str], table: DataFrame, rules: dict[str, str], key: str
+) -> DataFrame:
+    """One row of counts: the rules that each side breaks, and transactions whose key `table` lacks.
 
     Both sides are summed per key. Spark would run an anti join ahead of that, on the skewed rows.
     """
-    entries = table.selectExpr(key, "1 AS rows", *(f"int({c}) AS {r}" for r, c in rules.items()))
+
+    def flagged(rows: DataFrame, counter: str, conditions: dict[str, str]) -> DataFrame:
+        flags = (f"int({condition}) AS {rule}" for rule, condition in conditions.items())
+        return rows.selectExpr(key, f"1 AS {counter}", *flags)
+
+    counters = ("rows", "txn_rows", *rules, *txn_rules)
     return (
-        stack_rows(entries, txns.selectExpr(key, "1 AS txn_rows"))
+        stack_rows(flagged(table, "rows", rules), flagged(txns, "txn_rows", txn_rules))
         .groupBy(key)
-        .agg(*totals("rows", "txn_rows", *rules))
+        .agg(*totals(*counters))
         .agg(
-            *totals("rows", "txn_rows", *rules),
+            *totals(*counters),
             total("rows - 1", "rows > 0", "repeated_key"),
             total("txn_rows", f"rows = 0 AND {key} IS NOT NULL", "orphans"),
         )
     )
 
 
-def _rule_rows(counts: DataFrame, table: str, orphan_rule: str | None = None) -> DataFrame:
-    rules = [name for name in counts.columns if name not in ("rows", "txn_rows", "orphans")]
-    rows = [f"'{table}', '{rule}', rows, {rule}" for rule in rules]
-    if orphan_rule:
-        rows.append(f"'txns', '{orphan_rule}', txn_rows, orphans")
+def _rule_rows(counts: DataFrame, rules: list[tuple[str, str, str, str]]) -> DataFrame:
+    """A row for each table and rule, with the columns that count its checked and its bad rows."""
+    rows = ", ".join(f"'{table}', '{rule}', {checked}, {bad}" for table, rule, checked, bad in rules)
     columns = "source_table, rule, checked_rows, bad_rows"
-    return counts.selectExpr(f"stack({len(rows)}, {', '.join(rows)}) AS ({columns})")
+    return counts.selectExpr(f"stack({len(rules)}, {rows}) AS ({columns})")
 
 
 def control_totals(txns: DataFrame, registrations: DataFrame, products: DataFrame) -> DataFrame:
@@ -99,8 +107,8 @@ def control_totals(txns: DataFrame, registrations: DataFrame, products: DataFram
 
 def unmapped_values(rows: DataFrame, raw: str, mapping: LabelMap) -> DataFrame:
     """The distinct non-null values of the column `raw` that the map lacks."""
-    lacking = F.isnotnull(raw) & F.isnull(label_of(raw, mapping, fallback=None))
-    return rows.where(lacking).select(raw).distinct()
+    values = rows.select(raw).dropna().distinct()
+    return with_label(values, "label", raw, mapping, None).where("label IS NULL").select(raw)
 
 
 def unlabelled_sales(sales: DataFrame, platforms: LabelMap, categories: LabelMap) -> DataFrame:
@@ -108,26 +116,23 @@ def unlabelled_sales(sales: DataFrame, platforms: LabelMap, categories: LabelMap
 
     `sales` needs `category_raw`.
     """
-    candidates = sales.withColumns(
-        {
-            "platform": label_of("marketplace_name", platforms, fallback=None),
-            "category": label_of("category_raw", categories, fallback=None),
-        }
-    ).selectExpr(
+    labelled = category_labels(platform_labels(sales, platforms, None), categories, None)
+    candidates = labelled.selectExpr(
         "report_month",
         "purchases",
         "revenue",
         """stack(2, 'platform', marketplace_name, platform, 'category', category_raw, category)
             AS (dimension, raw_value, label)""",
     )
-    return (
-        candidates.where("label IS NULL")
-        .groupBy("dimension", "raw_value")
-        .agg(
-            *totals("purchases", "revenue"),
-            F.min("report_month").alias("first_month"),
-            F.max("report_month").alias("last_month"),
-        )
+    return raw_value_totals(candidates.where("label IS NULL"))
+
+
+def raw_value_totals(sales: DataFrame) -> DataFrame:
+    """The totals and the first and last month of each `dimension` and `raw_value`."""
+    return sales.groupBy("dimension", "raw_value").agg(
+        *totals("purchases", "revenue"),
+        F.min("report_month").alias("first_month"),
+        F.max("report_month").alias("last_month"),
     )
 
 

@@ -1,23 +1,28 @@
-"""Monthly revenue, purchases and distinct buyers by platform or category."""
+"""Monthly revenue, purchases and distinct buyers by platform or category.
 
-from pyspark.sql import Column, DataFrame
+Labels stay in rows, never in columns, so a plan is the same size for any number of them.
+"""
+
+from collections.abc import Mapping, Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buyerflow.functions.aggregates import total, totals
-from buyerflow.functions.columns import MONEY, string_array
+from buyerflow.functions.aggregates import totals
+from buyerflow.functions.columns import string_array
 from buyerflow.functions.frames import stack_rows
-from buyerflow.functions.label_sets import LabelSet
-from buyerflow.operators.grids import group_by_month
-from buyerflow.operators.lifecycle import buyer_months
-from buyerflow.settings import ReportWindow
+from buyerflow.operators.grids import single_row
 
 # A label's measure -> the month's overall total that its share is taken of.
 MONTH_TOTALS = {"revenue": "gross_sales", "purchases": "txn_total", "buyers": "cust_total"}
+# Dimension -> the column with its raw values.
+RAW_COLUMNS = {"platform": "marketplace_name", "category": "category_raw"}
 
 
-def breakdown(sales: DataFrame, dimension: str) -> DataFrame:
-    """`revenue`, `purchases` and exact distinct `buyers` per month and value of `dimension`."""
-    return sales.groupBy("report_month", dimension).agg(
+def breakdown(sales: DataFrame, *dimensions: str) -> DataFrame:
+    """`revenue`, `purchases` and exact distinct `buyers` per month and dimensions."""
+    return sales.groupBy("report_month", *dimensions).agg(
         *totals("revenue", "purchases"), F.count_distinct("customer_id").alias("buyers")
     )
 
@@ -34,58 +39,38 @@ def monthly_sums(sales: DataFrame, *dimensions: str) -> DataFrame:
     return sales.groupBy("report_month", *dimensions).agg(*totals("revenue", "purchases"))
 
 
-def label_buyers(labels: LabelSet) -> Column:
-    """An aggregate over customer months that carry the set: the buyers of each of its labels."""
-    return labels.count_members().alias(f"{labels.dimension}_buyers")
-
+def label_cells(sales: DataFrame, dimension: str) -> DataFrame:
+    """The `breakdown` by `dimension` and `label`, and the months' totals under a null dimension."""
+    both = f"stack(2, '{dimension}', {dimension}, NULL, NULL) AS (dimension, label)"
+    return breakdown(sales.selectExpr("*", both), "dimension", "label")
 
-def label_sums(sums: DataFrame, *dimensions: LabelSet) -> DataFrame:
-    """Prepare labelled `monthly_sums` for `label_measures`, under names that no tally uses."""
-    places = {
-        f"{d.dimension}_place": F.array_position(string_array(d.labels), F.col(d.dimension))
-        for d in dimensions
-    }
-    renamed = {"revenue": "label_revenue", "purchases": "label_purchases"}
-    return sums.withColumns(places).withColumnsRenamed(renamed)
 
+def attach_month_totals(
+    cells: DataFrame, printed: Mapping[str, list[str]], months: Sequence[date]
+) -> DataFrame:
+    """One row per month, `dimension` and printed `label`, beside the month's overall totals.
 
-def label_measures(labels: LabelSet) -> Column:
-    """An aggregate over a month's `label_sums` and `label_buyers`, named `by_<dimension>`.
-
-    It holds the `revenue`, `purchases` and `buyers` of each label in turn. They are null, not 0,
-    for a label without sales.
+    `cells` are like `label_cells`, but a month's totals may come in several parts. The measures of
+    a label without sales are null, not 0. `label_order` counts from 1, and each dimension also has a
+    row 0 without a label, for its headings.
     """
-    dimension = labels.dimension
-    measures = (
-        f"""struct(
-            sum(label_revenue) FILTER (WHERE {dimension}_place = {index + 1}),
-            sum(label_purchases) FILTER (WHERE {dimension}_place = {index + 1}),
-            nullif(sum({dimension}_buyers[{index}]), 0)
-        )"""
-        for index in range(len(labels.labels))
+    origin = single_row(cells.sparkSession)
+    month = F.explode(string_array(list(map(str, months))).cast("array<date>"))
+    labels = (
+        origin.select(
+            F.lit(dimension).alias("dimension"),
+            F.posexplode(string_array([None, *labels])).alias("label_order", "label"),
+        )
+        for dimension, labels in printed.items()
     )
-    kind = f"array<struct<revenue {MONEY}, purchases bigint, buyers bigint>>"
-    return F.expr(f"CAST(array({', '.join(measures)}) AS {kind}) AS by_{dimension}")
-
-
-def monthly_by_label(sales: DataFrame, labels: LabelSet, window: ReportWindow) -> DataFrame:
-    """One row per month of the window, with its totals and the `label_measures` of one dimension.
-
-    Sales under unlisted labels stay in the totals.
-    """
-    buyers = buyer_months(sales, *labels.gather()).groupBy("report_month")
-    buyers = buyers.agg(F.count("*").alias("buyers"), label_buyers(labels))
-    sums = label_sums(monthly_sums(sales, labels.dimension), labels)
-    return group_by_month(stack_rows(sums, buyers), window).agg(
-        label_measures(labels),
-        total("label_revenue", name="gross_sales"),
-        total("label_purchases", name="txn_total"),
-        total("buyers", name="cust_total"),
+    grid = stack_rows(*labels).withColumn("report_month", month)
+    overall = "coalesce(sum(if(dimension IS NULL, {}, NULL)) OVER (PARTITION BY report_month), 0)"
+    return (
+        stack_rows(cells.where("dimension IS NULL OR label IS NOT NULL"), grid)
+        # The layout bounds these rows; one partition spares each later step a shuffle.
+        .repartition(1)
+        .groupBy("report_month", "dimension", "label")
+        .agg(F.max("label_order").alias("label_order"), *(F.sum(m).alias(m) for m in MONTH_TOTALS))
+        .withColumns({whole: F.expr(overall.format(m)) for m, whole in MONTH_TOTALS.items()})
+        .where("label_order IS NOT NULL")
     )
-
-
-def attach_month_totals(monthly: DataFrame, labels: LabelSet) -> DataFrame:
-    """Unpack `label_measures` to one row per month and label, beside the month's totals."""
-    cells = monthly.selectExpr("*", f"posexplode(by_{labels.dimension}) AS (place, cell)")
-    label = F.get(string_array(labels.labels), "place").alias(labels.dimension)
-    return cells.select("report_month", label, "cell.*", *MONTH_TOTALS.values())

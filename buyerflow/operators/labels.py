@@ -1,32 +1,43 @@
 """Give sales their platform and category labels."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buyerflow.functions.columns import null_default, string_array
+from buyerflow.operators.grids import single_row
 from buyerflow.operators.joins import lookup
 from buyerflow.settings import OTHER, LabelMap
+from buyerflow.sources.scratch import materialize
 
-# Up to this stored size the catalogue is broadcast; a larger one takes a salted shuffle join.
+# Up to this stored size the catalogue or a label map is broadcast; beyond it the join is salted.
 CATALOGUE_BROADCAST_BYTES = 16 * 1024 * 1024
+# So few entries are quicker to search through for each row than to join.
+INLINE_MAP_ENTRIES = 32
 
 
-def label_of(raw: str, mapping: LabelMap, fallback: str | None = OTHER) -> Column:
-    """The label for the raw name in column `raw`; `fallback` for null and unmapped names."""
-    labels = F.map_from_arrays(
-        string_array(list(mapping.entries)), string_array(list(mapping.entries.values()))
-    )
-    return null_default(F.try_element_at(labels, raw), fallback)
+def with_label(
+    rows: DataFrame, name: str, raw: str, mapping: LabelMap, fallback: str | None = OTHER
+) -> DataFrame:
+    """Add the column `name`: the label of `raw`, or `fallback` for null and unmapped values."""
+    raw_names = string_array(list(mapping.entries))
+    labels = string_array(list(mapping.entries.values()))
+    if len(mapping.entries) <= INLINE_MAP_ENTRIES:
+        label = F.try_element_at(F.map_from_arrays(raw_names, labels), raw)
+        return rows.withColumn(name, null_default(label, fallback))
+    entries = single_row(rows.sparkSession).select(F.inline(F.arrays_zip(raw_names, labels)))
+    entries = materialize(entries.toDF(raw, "_label"), "label-map")
+    labelled = lookup(rows, entries, [raw], broadcast_limit=CATALOGUE_BROADCAST_BYTES)
+    return labelled.select(*rows.drop(name).columns, null_default("_label", fallback).alias(name))
 
 
 def platform_labels(rows: DataFrame, mapping: LabelMap, fallback: str | None = OTHER) -> DataFrame:
     """Add `platform`, the label of `marketplace_name`."""
-    return rows.withColumn("platform", label_of("marketplace_name", mapping, fallback))
+    return with_label(rows, "platform", "marketplace_name", mapping, fallback)
 
 
 def category_labels(rows: DataFrame, mapping: LabelMap, fallback: str | None = OTHER) -> DataFrame:
     """Add `category`, the label of `category_raw`."""
-    return rows.withColumn("category", label_of("category_raw", mapping, fallback))
+    return with_label(rows, "category", "category_raw", mapping, fallback)
 
 
 def join_catalogue(rows: DataFrame, variants: DataFrame) -> DataFrame:

@@ -8,13 +8,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from buyerflow.functions.label_sets import LabelSet
-from buyerflow.operators.breakdowns import MONTH_TOTALS
 from buyerflow.operators.metrics import lifecycle_rates, unit_metrics
 from buyerflow.settings import ReportSettings
 
 GROWTH_LABEL = "  Growth"
 SHARE_LABEL = "  %share"
+SHARE_DECIMALS = 2
 
 
 @dataclass(frozen=True)
@@ -28,12 +27,10 @@ class Figure:
     value: str | None = None
     growth: bool = False
     share_of: str | None = None
-    share_decimals: int = 2
 
     @property
-    def line_labels(self) -> list[str]:
-        lines = 3 if self.share_of else 2 if self.growth else 1
-        return [self.label, GROWTH_LABEL, SHARE_LABEL][:lines]
+    def lines(self) -> int:
+        return 3 if self.share_of else 2 if self.growth else 1
 
 
 @dataclass(frozen=True)
@@ -131,23 +128,13 @@ UNIT_METRICS = Section(
 CORE_SECTIONS = (REVENUE, USERS, TRANSACTIONS, UNIT_METRICS)
 CORE_COLUMNS = [column for section in CORE_SECTIONS for column in section.labels]
 
+# Measure -> the heading of its block, after the name of the dimension.
 BREAKDOWN_HEADINGS = {
-    "revenue": "{dimension} Breakdown - Revenue",
-    "purchases": "{dimension} Breakdown - Transactions",
-    "buyers": "{dimension} Breakdown - Users",
+    "revenue": "Breakdown - Revenue",
+    "purchases": "Breakdown - Transactions",
+    "buyers": "Breakdown - Users",
 }
 
 
 def core_figures(currency: str = ReportSettings.currency) -> list[Figure]:
     return [figure for section in CORE_SECTIONS for figure in section.figures(currency)]
-
-
-def breakdown_figures(printed: LabelSet, share_decimals: int = 2) -> list[Figure]:
-    """Three blocks over a dimension's `label_measures`, with growth and share for every label."""
-    figures = []
-    for measure, heading in BREAKDOWN_HEADINGS.items():
-        figures.append(Figure(heading.format(dimension=printed.dimension.capitalize())))
-        for place, label in enumerate(printed.labels):
-            value = f"by_{printed.dimension}[{place}].{measure}"
-            figures.append(Figure(label, value, True, MONTH_TOTALS[measure], share_decimals))
-    return figures

@@ -18,13 +18,12 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from buyerflow.functions.columns import MONEY, is_present, null_default, string_array
-from buyerflow.functions.label_sets import LabelSet
-from buyerflow.operators.breakdowns import breakdown, label_sums
-from buyerflow.operators.labels import join_catalogue, label_of
+from buyerflow.functions.columns import MONEY, is_present, null_default
+from buyerflow.operators.breakdowns import MONTH_TOTALS, breakdown
+from buyerflow.operators.labels import join_catalogue, with_label
 from buyerflow.operators.lifecycle import classify_segments, customer_history, customer_periods
 from buyerflow.operators.measures import monthly_tally
-from buyerflow.settings import LabelMap
+from buyerflow.settings import OTHER, LabelMap
 
 PLACEHOLDER_MONTH = date(1970, 1, 1)
 SHARE_DECIMALS = 1
@@ -80,21 +79,18 @@ def raw_categories(sales: DataFrame, products: DataFrame) -> DataFrame:
 def mark_printed(raw_breakdown: DataFrame, dimension: str, mapping: LabelMap) -> DataFrame:
     """Add the label, and mark as `printed` the last mapped name of each month and label."""
     raw = f"{dimension}_raw"
-    mapped = F.isnotnull(label_of(raw, mapping, fallback=None))
+    mapped = F.isnotnull(dimension)
     same_label = Window.partitionBy("report_month", dimension)
-    printed = mapped & (F.col(raw) == F.max(F.when(mapped, F.col(raw))).over(same_label))
-    labelled = raw_breakdown.withColumn(dimension, label_of(raw, mapping))
-    return labelled.withColumn("printed", printed)
+    return (
+        with_label(raw_breakdown, dimension, raw, mapping, fallback=None)
+        .withColumn("printed", mapped & (F.col(raw) == F.max(raw).over(same_label)))
+        .withColumn(dimension, null_default(dimension, OTHER))
+    )
 
 
-def printed_parts(raw_breakdown: DataFrame, dimension: str, mapping: LabelMap) -> DataFrame:
-    """The printed rows of a raw breakdown, in the form that `label_measures` adds up."""
-    own_buyers = F.transform(
-        string_array(mapping.labels),
-        lambda label: F.when(label == F.col(dimension), F.col("buyers")),
-    )
+def printed_cells(raw_breakdown: DataFrame, dimension: str, mapping: LabelMap) -> DataFrame:
+    """The printed rows of a raw breakdown, by `dimension` and `label`."""
     printed = mark_printed(raw_breakdown, dimension, mapping).where("printed")
-    sums = printed.select(
-        "report_month", dimension, "revenue", "purchases", own_buyers.alias(f"{dimension}_buyers")
+    return printed.selectExpr(
+        "report_month", f"'{dimension}' AS dimension", f"{dimension} AS label", *MONTH_TOTALS
     )
-    return label_sums(sums, LabelSet(dimension, mapping.labels))

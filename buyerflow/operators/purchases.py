@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from buyerflow.functions.columns import MONEY
 from buyerflow.functions.dates import month_start
-from buyerflow.settings import SUCCESS, ReportWindow
+from buyerflow.settings import SUCCESS, ReportWindow, shift_month
 
 _GROSS_AMOUNT = f"CAST(total_price + coalesce(fees, 0) + coalesce(donation_amount, 0) AS {MONEY})"
 
@@ -31,9 +31,12 @@ def report_window(rows: DataFrame, window: ReportWindow, column: str = "report_m
     return dated(rows, column, window.start, window.end)
 
 
-def lookback_window(txns: DataFrame, window: ReportWindow, months: int = 1) -> DataFrame:
-    """The transactions of the window and of the `months` before it."""
-    return report_window(txns, window.reaching_back(months), "created_at")
+def lookback_window(
+    txns: DataFrame, window: ReportWindow, months: int = 1, months_after: int = 0
+) -> DataFrame:
+    """The transactions of the window, of the `months` before it and of the `months_after` it."""
+    start, end = shift_month(window.start, -months), shift_month(window.end, months_after)
+    return dated(txns, "created_at", start, end)
 
 
 def gross_amount(txns: DataFrame) -> DataFrame:

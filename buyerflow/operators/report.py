@@ -6,111 +6,116 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from buyerflow.functions.frames import stack_rows
-from buyerflow.functions.label_sets import LabelSet
 from buyerflow.operators import layout, legacy
-from buyerflow.operators.breakdowns import label_buyers, label_measures, label_sums, monthly_sums
+from buyerflow.operators.audits import raw_value_totals, unlabelled_sales
+from buyerflow.operators.breakdowns import MONTH_TOTALS, RAW_COLUMNS, attach_month_totals, breakdown
 from buyerflow.operators.grids import single_row
 from buyerflow.operators.labels import category_labels, join_product_category, platform_labels
-from buyerflow.operators.lifecycle import classify_segments, customer_history, customer_periods
+from buyerflow.operators.lifecycle import segmented_periods
 from buyerflow.operators.measures import monthly_measures, monthly_tally
 from buyerflow.operators.metrics import lifecycle_rates, unit_metrics
 from buyerflow.operators.purchases import report_window
-from buyerflow.operators.report_lines import month_columns, report_lines
+from buyerflow.operators.report_lines import (
+    figure_rows,
+    label_figure_rows,
+    month_columns,
+    report_lines,
+)
 from buyerflow.settings import OTHER, ReportSettings
 from buyerflow.sources.scratch import materialize, materialize_together
 
 
 @dataclass(frozen=True)
 class Report:
-    """The metric-by-month `table`, and the two summaries that it came from.
+    """The metric-by-month `table`, the `monthly_tally`, and the window's `unlabelled_sales`.
 
-    `tally` is the `monthly_tally`; `raw_sales` are the window's `monthly_sums` by raw platform and
-    category. All three are stored, so reading them does not touch the transactions again.
+    All three come from stored tables, so reading them does not touch the transactions again.
     """
 
     table: DataFrame
     tally: DataFrame
-    raw_sales: DataFrame
+    unlabelled: DataFrame
 
 
 def growth_report(
     sales: DataFrame, registrations: DataFrame, products: DataFrame, settings: ReportSettings
 ) -> Report:
-    """Compute the report from all-time sales and registrations.
-
-    Customers are shuffled for the segments only. The platforms and categories that each used ride
-    along as bit masks, and the sums per label come from a second scan that shuffles very little.
-    """
+    """Compute the report from all-time sales and registrations."""
     if settings.as_coded:
         return _legacy_report(sales, registrations, products, settings)
+    return defined_report(join_product_category(sales, products), registrations, settings)
+
+
+def defined_report(sales: DataFrame, registrations: DataFrame, settings: ReportSettings) -> Report:
+    """The report by the definitions, from sales that have their `category_raw`.
+
+    One scan of all history gives the segments, and one of the window gives both breakdowns. The
+    sales may already be summed, as long as no sum spans customers, months or raw labels.
+    """
     window = settings.window
-    platforms, categories = _printed_labels(settings)
-    sales = join_product_category(sales, products)
-    months = customer_periods(
-        _labelled(sales, settings), registrations, *platforms.gather(), *categories.gather()
-    )
-    segmented = classify_segments(customer_history(months))
-    tally, raw_sales = materialize_together(
+    tally, cells = materialize_together(
         "report-summary",
-        monthly_tally(segmented, label_buyers(platforms), label_buyers(categories)),
-        _raw_sales(sales, settings),
+        monthly_tally(segmented_periods(sales, registrations)),
+        _cells(report_window(sales, window, "created_at"), settings),
+    )
+    monthly = report_window(monthly_measures(tally, window), window)
+    table = _table(monthly, tally, cells.where("NOT is_raw"), window.months, settings)
+    unlabelled = raw_value_totals(cells.where("is_raw").withColumnRenamed("label", "raw_value"))
+    return Report(table, tally, unlabelled)
+
+
+def _cells(sales: DataFrame, settings: ReportSettings) -> DataFrame:
+    """Both breakdowns by `label`, and marked `is_raw` those by the raw values that have none."""
+    fallback = f"'{OTHER}'" if settings.include_other else "NULL"
+    entries = ", ".join(
+        f"'{name}', coalesce({name}, {fallback}), false, isnotnull(coalesce({name}, {fallback})), "
+        f"'{name}', {raw}, true, isnull({name})"
+        for name, raw in RAW_COLUMNS.items()
     )
-    sums = monthly_sums(_labelled(raw_sales, settings), "platform", "category")
-    parts = stack_rows(tally, label_sums(sums, platforms, categories))
-    monthly = monthly_measures(parts, window, label_measures(platforms), label_measures(categories))
-    return Report(_table(report_window(monthly, window), window.months, settings), tally, raw_sales)
+    labelled = platform_labels(sales, settings.platforms, fallback=None)
+    labelled = category_labels(labelled, settings.categories, fallback=None)
+    stacked = labelled.selectExpr("*", f"stack(4, {entries}) AS (dimension, label, is_raw, applies)")
+    return breakdown(stacked.where("applies"), "dimension", "label", "is_raw")
 
 
 def _legacy_report(
     sales: DataFrame, registrations: DataFrame, products: DataFrame, settings: ReportSettings
 ) -> Report:
-    window = settings.window
-    platforms, categories = _printed_labels(settings)
+    window, platforms, categories = settings.window, settings.platforms, settings.categories
     in_window = report_window(sales, window, "created_at")
-    tally, raw_sales, by_platform, by_category = materialize_together(
+    tally, unlabelled, *cells = materialize_together(
         "report-summary",
         legacy.legacy_tally(sales, registrations),
-        _raw_sales(join_product_category(sales, products), settings),
-        legacy.printed_parts(legacy.raw_platforms(in_window), "platform", settings.platforms),
-        legacy.printed_parts(
-            legacy.raw_categories(in_window, products), "category", settings.categories
-        ),
+        unlabelled_sales(join_product_category(in_window, products), platforms, categories),
+        legacy.printed_cells(legacy.raw_platforms(in_window), "platform", platforms),
+        legacy.printed_cells(legacy.raw_categories(in_window, products), "category", categories),
     )
-    parts = stack_rows(tally, by_platform, by_category)
-    monthly = monthly_measures(parts, window, label_measures(platforms), label_measures(categories))
-    monthly = report_window(legacy.legacy_measures(monthly), window)
+    monthly = report_window(legacy.legacy_measures(monthly_measures(tally, window)), window)
     with_sales = report_window(tally, window).where("purchases > 0").select("report_month")
     months = sorted(row.report_month for row in with_sales.distinct().collect())
-    if not months:
-        # A blank row, which becomes no column, still brings forth the lines.
-        monthly = stack_rows(monthly, single_row(sales.sparkSession))
-    return Report(_table(monthly, months, settings), tally, raw_sales)
-
-
-def _printed_labels(settings: ReportSettings) -> list[LabelSet]:
-    maps = {"platform": settings.platforms, "category": settings.categories}
-    return [
-        LabelSet(dimension, mapping.labels_with_other if settings.include_other else mapping.labels)
-        for dimension, mapping in maps.items()
-    ]
-
-
-def _labelled(rows: DataFrame, settings: ReportSettings) -> DataFrame:
-    fallback = OTHER if settings.include_other else None
-    rows = platform_labels(rows, settings.platforms, fallback)
-    return category_labels(rows, settings.categories, fallback)
-
+    return Report(_table(monthly, tally, stack_rows(*cells), months, settings), tally, unlabelled)
 
-def _raw_sales(sales: DataFrame, settings: ReportSettings) -> DataFrame:
-    in_window = report_window(sales, settings.window, "created_at")
-    return monthly_sums(in_window, "marketplace_name", "category_raw")
 
-
-def _table(monthly: DataFrame, months: list[date], settings: ReportSettings) -> DataFrame:
-    figures = layout.core_figures(settings.currency)
-    share_decimals = legacy.SHARE_DECIMALS if settings.as_coded else 2
-    for labels in _printed_labels(settings):
-        figures += layout.breakdown_figures(labels, share_decimals)
-    metrics = unit_metrics(lifecycle_rates(monthly))
-    lines = report_lines(metrics, figures, infinite_from_zero=settings.as_coded)
+def _table(
+    monthly: DataFrame,
+    tally: DataFrame,
+    cells: DataFrame,
+    months: list[date],
+    settings: ReportSettings,
+) -> DataFrame:
+    if not months:
+        # A blank row, which becomes no column, still brings forth the lines.
+        monthly = stack_rows(monthly, single_row(monthly.sparkSession))
+    figures, printed = layout.core_figures(settings.currency), settings.printed_labels
+    cells = stack_rows(cells, tally.select("report_month", *MONTH_TOTALS))
+    rows = stack_rows(
+        figure_rows(unit_metrics(lifecycle_rates(monthly)), figures),
+        label_figure_rows(
+            attach_month_totals(cells, printed, months or [settings.window.start]),
+            printed,
+            first_line=1 + sum(figure.lines for figure in figures),
+            share_decimals=legacy.SHARE_DECIMALS if settings.as_coded else layout.SHARE_DECIMALS,
+        ),
+    )
+    lines = report_lines(rows.coalesce(1), infinite_from_zero=settings.as_coded)
     return materialize(month_columns(lines, months), "report")

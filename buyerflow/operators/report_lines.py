@@ -1,5 +1,6 @@
 """Lay a table of monthly metrics out as numbered report lines, and months as columns."""
 
+from collections.abc import Mapping
 from datetime import date
 from itertools import accumulate
 
@@ -8,54 +9,95 @@ from pyspark.sql import functions as F
 
 from buyerflow.functions.columns import string_array
 from buyerflow.functions.frames import stack_rows
-from buyerflow.operators.layout import Figure
+from buyerflow.operators import layout
+from buyerflow.operators.breakdowns import MONTH_TOTALS
 from buyerflow.operators.metrics import mom_growth, pct_share
 
 # English month names for the report's columns, whatever the locale.
 _MONTH_NAMES = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 
 
-def report_lines(
-    monthly: DataFrame, figures: list[Figure], infinite_from_zero: bool = False
-) -> DataFrame:
-    """The long report: `row_order` (from 1), `metric`, `report_month` and `value`.
+def report_lines(figures: DataFrame, infinite_from_zero: bool = False) -> DataFrame:
+    """The long report from `figure_rows`: `row_order`, `metric`, `report_month` and `value`.
 
     Labels repeat, so `row_order` is the only key of a line.
     """
-    rows = mom_growth(_figure_rows(monthly, figures), ["value"], ["first_line"], infinite_from_zero)
+    rows = mom_growth(figures, ["value"], ["first_line"], infinite_from_zero)
     parts = "posexplode(slice(array(value, value_mom, value_pct), 1, lines)) AS (place, part)"
-    labels = string_array([label for figure in figures for label in figure.line_labels])
-    row_order = F.expr("first_line + place")
     return (
         pct_share(rows, {"value": "whole"}, decimals="decimals")
-        .selectExpr("report_month", "first_line", parts)
-        .select(
-            row_order.alias("row_order"),
-            F.element_at(labels, row_order).alias("metric"),
+        .selectExpr("report_month", "first_line", "label", parts)
+        .selectExpr(
+            "first_line + place AS row_order",
+            f"array(label, '{layout.GROWTH_LABEL}', '{layout.SHARE_LABEL}')[place] AS metric",
             "report_month",
-            F.col("part").alias("value"),
+            "part AS value",
         )
         .orderBy("row_order", "report_month")
     )
 
 
-def _figure_rows(monthly: DataFrame, figures: list[Figure]) -> DataFrame:
+def figure_rows(monthly: DataFrame, figures: list[layout.Figure]) -> DataFrame:
     """One row per figure and month, so that one formula each serves for growth and share."""
-    sizes = [len(figure.line_labels) for figure in figures]
+    first_lines = accumulate((figure.lines for figure in figures), initial=1)
+    rows = ", ".join(
+        f"{number}, {first_line}, {figure.lines}, "
+        f"double({figure.value or 'NULL'}), double({figure.share_of or 'NULL'})"
+        for number, (figure, first_line) in enumerate(zip(figures, first_lines))
+    )
+    stacked = monthly.selectExpr(
+        "report_month",
+        f"{layout.SHARE_DECIMALS} AS decimals",
+        f"stack({len(figures)}, {rows}) AS (number, first_line, lines, value, whole)",
+    )
+    labels = string_array([figure.label for figure in figures])
+    return stacked.withColumn("label", F.get(labels, "number")).drop("number")
+
+
+def label_figure_rows(
+    cells: DataFrame,
+    printed: Mapping[str, list[str]],
+    first_line: int = 1,
+    share_decimals: int = layout.SHARE_DECIMALS,
+) -> DataFrame:
+    """The `figure_rows` of the cells of `attach_month_totals`.
+
+    Each dimension has a block per measure: a heading, then value, growth and share of every label.
+    """
+    starts = dict.fromkeys(layout.BREAKDOWN_HEADINGS, "")
+    for dimension, labels in printed.items():
+        for measure in starts:
+            starts[measure] += f" WHEN '{dimension}' THEN {first_line}"
+            first_line += 1 + 3 * len(labels)
     rows = ", ".join(
-        f"{first_line}, {size}, double({figure.value or 'NULL'}), "
-        f"double({figure.share_of or 'NULL'}), {figure.share_decimals}"
-        for figure, size, first_line in zip(figures, sizes, accumulate(sizes, initial=1))
+        f"coalesce(label, initcap(dimension) || ' {heading}'), "
+        f"CASE dimension {starts[measure]} END + greatest(3 * label_order - 2, 0), "
+        f"double({measure}), double({MONTH_TOTALS[measure]})"
+        for measure, heading in layout.BREAKDOWN_HEADINGS.items()
+    )
+    return cells.selectExpr(
+        "report_month",
+        f"{share_decimals} AS decimals",
+        "if(label_order = 0, 1, 3) AS lines",
+        f"stack({len(starts)}, {rows}) AS (label, first_line, value, whole)",
     )
-    columns = "first_line, lines, value, whole, decimals"
-    return monthly.selectExpr("report_month", f"stack({len(figures)}, {rows}) AS ({columns})")
 
 
 def month_columns(lines: DataFrame, months: list[date]) -> DataFrame:
     """Pivot the long report to one row per line, with a column like `jan_24` for each month."""
-    names = [f"{_MONTH_NAMES[month.month - 1]}_{month:%y}" for month in months]
     wide = lines.groupBy("row_order", "metric").pivot("report_month", months).max("value")
-    return wide.toDF("row_order", "metric", *names)
+    return wide.toDF("row_order", "metric", *map(_column_of, months))
+
+
+def month_rows(table: DataFrame, months: list[date]) -> DataFrame:
+    """The inverse of `month_columns`; empty cells keep their rows."""
+    cells = ", ".join(f"DATE '{month}', {_column_of(month)}" for month in months)
+    stacked = f"stack({len(months)}, {cells}) AS (report_month, value)"
+    return table.selectExpr("row_order", "metric", stacked)
+
+
+def _column_of(month: date) -> str:
+    return f"{_MONTH_NAMES[month.month - 1]}_{month:%y}"
 
 
 def differing_cells(**tables: DataFrame) -> DataFrame:

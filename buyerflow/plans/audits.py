@@ -11,7 +11,8 @@ from buyerflow.operators.measures import monthly_tally
 from buyerflow.operators.purchases import dated, report_window
 from buyerflow.plans.inputs import Inputs
 from buyerflow.settings import DEFAULT_WINDOW, ReportWindow
-from buyerflow.sources.tables import check_report_inputs
+from buyerflow.sources.schemas import check_schema, normalize_types
+from buyerflow.sources.tables import REPORT_INPUTS, stored_rows
 
 
 def input_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,9 +21,12 @@ def input_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per table and rule, also where nothing breaks it. Rows of every date and status are
     checked, and none is changed or removed.
     """
-    check_report_inputs(spark, data_dir)
-    inputs = Inputs(spark, data_dir)
-    return audits.validate_inputs(inputs.txns, inputs.registrations, inputs.products)
+    inputs = []
+    for table in REPORT_INPUTS:
+        rows = stored_rows(spark, data_dir, table)
+        check_schema(rows.schema, table)
+        inputs.append(normalize_types(rows, table))
+    return audits.validate_inputs(*inputs)
 
 
 def unmapped_label_audit(

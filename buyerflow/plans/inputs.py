@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from buyerflow.functions.dates import MONTH, Period
-from buyerflow.operators import labels, lifecycle, measures
+from buyerflow.operators import breakdowns, labels, lifecycle, measures
 from buyerflow.operators.purchases import dated, lookback_window, report_window, to_sales
 from buyerflow.settings import OTHER, LabelMap, ReportWindow
 from buyerflow.sources import schemas, tables
@@ -42,6 +42,11 @@ class Inputs:
     def categories(self) -> LabelMap:
         return tables.read_label_map(*self._source, schemas.CATEGORY_MAP)
 
+    def label_map(self, dimension: str) -> LabelMap:
+        if dimension not in breakdowns.RAW_COLUMNS:
+            raise ValueError(f"dimension must be platform or category, not {dimension!r}")
+        return self.platforms if dimension == "platform" else self.categories
+
     def sales(self, before: date | None = None) -> DataFrame:
         """The purchases of all time, or all those before a date."""
         return to_sales(dated(self.txns, "created_at", None, before))
@@ -75,3 +80,10 @@ class Inputs:
         """The monthly measures, one row per month of the window."""
         tally = measures.monthly_tally(self.segmented(window.end))
         return report_window(measures.monthly_measures(tally, window), window)
+
+    def label_months(self, window: ReportWindow, dimension: str) -> DataFrame:
+        """The printed labels of a dimension in every month, as `attach_month_totals` gives them."""
+        printed = {dimension: self.label_map(dimension).labels}
+        with_label = self.with_platform if dimension == "platform" else self.with_category
+        cells = breakdowns.label_cells(with_label(self.sales_in(window), fallback=None), dimension)
+        return breakdowns.attach_month_totals(cells, printed, window.months)

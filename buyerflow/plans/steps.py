@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from buyerflow.functions.label_sets import LabelSet
 from buyerflow.operators import (
     audits,
     breakdowns,
@@ -16,7 +15,7 @@ from buyerflow.operators import (
     purchases,
     sketches,
 )
-from buyerflow.operators.report_lines import report_lines
+from buyerflow.operators.report_lines import figure_rows, report_lines
 from buyerflow.plans.inputs import Inputs
 from buyerflow.plans.report import REPORT_FILE, monthly_metrics_report
 from buyerflow.settings import DEFAULT_WINDOW, ReportWindow
@@ -41,8 +40,8 @@ def report_window(
 def lookback_window(
     spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """The window's transactions and those of the month before, on which its retention rests."""
-    return purchases.lookback_window(Inputs(spark, data_dir).txns, window)
+    """The window's transactions with a month more on each side, for retention into and out of it."""
+    return purchases.lookback_window(Inputs(spark, data_dir).txns, window, months_after=1)
 
 
 def gross_amount(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -282,7 +281,7 @@ def core_sections(
 ) -> DataFrame:
     """The report's four lifecycle sections as one long table of lines."""
     monthly = metrics.unit_metrics(metrics.lifecycle_rates(Inputs(spark, data_dir).monthly(window)))
-    return report_lines(monthly, layout.core_figures())
+    return report_lines(figure_rows(monthly, layout.core_figures()))
 
 
 # Platforms and categories
@@ -298,33 +297,40 @@ def tracked_labels(
 
 
 def attach_month_totals(
-    spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW
+    spark: SparkSession,
+    data_dir: str,
+    window: ReportWindow = DEFAULT_WINDOW,
+    dimension: str = "platform",
 ) -> DataFrame:
-    """Each printed platform's measures in every month, beside the month's overall totals."""
-    inputs = Inputs(spark, data_dir)
-    sales = inputs.with_platform(inputs.sales_in(window), fallback=None)
-    platforms = LabelSet("platform", inputs.platforms.labels)
-    monthly = breakdowns.monthly_by_label(sales, platforms, window)
-    return breakdowns.attach_month_totals(monthly, platforms)
+    """Each printed platform's or category's monthly measures, beside the month's totals."""
+    cells = Inputs(spark, data_dir).label_months(window, dimension).where("label_order > 0")
+    measured = (*breakdowns.MONTH_TOTALS, *breakdowns.MONTH_TOTALS.values())
+    return cells.selectExpr("report_month", f"label AS {dimension}", *measured)
 
 
 def breakdown_growth(
-    spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW
+    spark: SparkSession,
+    data_dir: str,
+    window: ReportWindow = DEFAULT_WINDOW,
+    dimension: str = "platform",
 ) -> DataFrame:
-    """Each printed platform's growth; missing in a month without its sales and in the next."""
-    cells = attach_month_totals(spark, data_dir, window)
-    return metrics.mom_growth(cells, breakdowns.MONTH_TOTALS, per=["platform"]).select(
-        "report_month", "platform", "revenue_mom", "purchases_mom", "buyers_mom"
+    """Each printed label's growth; missing in a month without its sales and in the next."""
+    cells = attach_month_totals(spark, data_dir, window, dimension)
+    return metrics.mom_growth(cells, breakdowns.MONTH_TOTALS, per=[dimension]).select(
+        "report_month", dimension, "revenue_mom", "purchases_mom", "buyers_mom"
     )
 
 
 def breakdown_share(
-    spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW
+    spark: SparkSession,
+    data_dir: str,
+    window: ReportWindow = DEFAULT_WINDOW,
+    dimension: str = "platform",
 ) -> DataFrame:
-    """Each printed platform's share of the month's revenue, purchases and buyers."""
-    cells = attach_month_totals(spark, data_dir, window)
+    """Each printed label's share of the month's revenue, purchases and buyers."""
+    cells = attach_month_totals(spark, data_dir, window, dimension)
     return metrics.pct_share(cells, breakdowns.MONTH_TOTALS).select(
-        "report_month", "platform", "revenue_pct", "purchases_pct", "buyers_pct"
+        "report_month", dimension, "revenue_pct", "purchases_pct", "buyers_pct"
     )
 
 

@@ -44,6 +44,11 @@ class ReportWindow:
     def last_day(self) -> date:
         return self.end - timedelta(days=1)
 
+    @property
+    def closing_dates(self) -> list[date]:
+        """The dates that divide loads into those before, during and after the last month."""
+        return [self.last_month, self.end]
+
     def reaching_back(self, months: int) -> ReportWindow:
         """This window with `months` more months before its start."""
         return ReportWindow(shift_month(self.start, -months), self.end)
@@ -96,3 +101,12 @@ class ReportSettings:
     def __post_init__(self) -> None:
         if self.as_coded and self.include_other:
             raise ValueError("the legacy rules never print Other; drop as_coded or include_other")
+
+    @property
+    def printed_labels(self) -> dict[str, list[str]]:
+        """The labels that get lines in the report, by dimension."""
+        maps = {"platform": self.platforms, "category": self.categories}
+        return {
+            dimension: mapping.labels_with_other if self.include_other else mapping.labels
+            for dimension, mapping in maps.items()
+        }

@@ -1,11 +1,15 @@
 """The declared schemas of the input tables, and checks of real tables against them."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from buyerflow.functions.columns import quoted
+from buyerflow.functions.dates import wall_clock
+
 
 class SchemaError(ValueError):
     """An input table lacks a column, or holds it in a type that cannot be read as declared."""
@@ -75,7 +79,7 @@ def check_schema(found: T.StructType, table: InputTable, may_lack: Collection[st
         if field.name not in types:
             if field.name not in may_lack:
                 problems.append(f"column {field.name} is missing")
-        elif not _widens_to(types[field.name], field.dataType):
+        elif not _converts_to(types[field.name], field.dataType):
             problems.append(
                 f"column {field.name} is {types[field.name].simpleString()}, "
                 f"which cannot be read as {field.dataType.simpleString()}"
@@ -84,24 +88,58 @@ def check_schema(found: T.StructType, table: InputTable, may_lack: Collection[st
         raise SchemaError(f"table {table.name}: " + "; ".join(problems))
 
 
-def _widens_to(found: T.DataType, declared: T.DataType) -> bool:
-    if isinstance(declared, T.DecimalType) and isinstance(found, T.DecimalType):
-        whole_digits_fit = found.precision - found.scale <= declared.precision - declared.scale
-        return whole_digits_fit and found.scale <= declared.scale
-    if declared == _ID:
-        return isinstance(found, T.IntegralType)
+def _converts_to(found: T.DataType, declared: T.DataType) -> bool:
+    is_whole = isinstance(found, T.IntegralType) or getattr(found, "scale", None) == 0
+    if isinstance(found, T.NullType):
+        return True
+    if declared == _PRICE:
+        return isinstance(found, T.NumericType)
     if declared == _TIME:
         return isinstance(found, T.TimestampNTZType | T.TimestampType | T.DateType)
-    return found == declared
+    return is_whole or (declared == _TEXT and isinstance(found, T.StringType))
+
+
+def with_declared_names(rows: DataFrame, table: InputTable, columns: Mapping[str, str]) -> DataFrame:
+    """Add or replace each declared column by the source column that `columns` names for it."""
+    present = {name.lower() for name in rows.columns}
+    problems = [f"{name} is not one of its columns" for name in columns if name not in table.schema.names]
+    problems += [f"column {name} is missing" for name in columns.values() if name.lower() not in present]
+    if problems:
+        raise SchemaError(f"table {table.name}: " + "; ".join(problems))
+    return rows.withColumns({name: F.col(quoted(source)) for name, source in columns.items()})
 
 
-def normalize_types(rows: DataFrame, table: InputTable) -> DataFrame:
-    """Convert rows from another system to the table's declared columns and types.
+def normalize_types(rows: DataFrame, table: InputTable, zone: str | None = None) -> DataFrame:
+    """Check rows against the table's declared columns, and convert them to the declared types.
 
-    Money kept as floats becomes decimal here, so that every later sum is exact. `EXTRA_COLUMNS`
-    that the rows lack stay absent.
+    Integer ids become text, and instants become wall-clock times in `zone`, by default the
+    session's. Money is rounded to cents from its exact value, halves away from zero, so that every
+    later sum is exact; an amount that does not fit becomes null. `EXTRA_COLUMNS` that the rows lack
+    stay absent.
     """
-    rows = rows.toDF(*map(str.lower, rows.columns))
-    absent = EXTRA_COLUMNS.difference(rows.columns)
-    types = {f.name: f.dataType.simpleString() for f in table.schema if f.name not in absent}
-    return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in types.items()))
+    check_schema(rows.schema, table, may_lack=EXTRA_COLUMNS)
+    found = {field.name.lower(): field.dataType for field in rows.schema}
+    declared = [field for field in table.schema if field.name in found]
+    if rows.dtypes == [(field.name, field.dataType.simpleString()) for field in declared]:
+        return rows
+    return rows.select(*(converted(f, found[f.name], zone).alias(f.name) for f in declared))
+
+
+def count_unfit_amounts(txns: DataFrame) -> int:
+    """How many amounts of unconverted transactions `normalize_types` would turn into null."""
+    found = {field.name.lower(): field.dataType for field in txns.schema}
+    counts = [
+        F.count(field.name) - F.count(converted(field, found[field.name], None))
+        for field in TRANSACTIONS.schema
+        if field.dataType == _PRICE != found[field.name]
+    ]
+    return sum(txns.agg(*counts).first()) if counts else 0
+
+
+def converted(field: T.StructField, found: T.DataType, zone: str | None) -> Column:
+    value = F.col(field.name)
+    if field.dataType == _PRICE:
+        return (value.cast("double") if found == T.FloatType() else value).try_cast(_PRICE)
+    if zone and found == T.TimestampType():
+        return wall_clock(value, zone)
+    return value.cast(field.dataType)

@@ -1,19 +1,60 @@
-"""Read the input tables of a data folder with their declared schemas."""
+"""Read input tables, checked against their declared schemas and converted to them."""
 
-from collections.abc import Collection
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from buyerflow.settings import LabelMap
 from buyerflow.sources import schemas
 from buyerflow.sources.schemas import InputTable
 
-# A label map is a setting that is compiled into the query, so it has to stay small.
-MAX_LABEL_MAP_ENTRIES = 10_000
+REPORT_INPUTS = (schemas.TRANSACTIONS, schemas.REGISTRATIONS, schemas.PRODUCTS)
+
+
+@dataclass(frozen=True)
+class ReportTables:
+    """The report's inputs in their own types, each as a DataFrame or as a table's name.
+
+    `zone` is the time zone whose calendar dates any instants; by default the session's. `columns`
+    gives, per input, the source's name for any column that it calls differently, for example
+    `{"txns": {"customer_id": "buyer"}}`.
+    """
+
+    txns: DataFrame | str
+    registrations: DataFrame | str
+    products: DataFrame | str
+    zone: str | None = None
+    columns: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
+
+    @classmethod
+    def in_folder(cls, spark: SparkSession, data_dir: str, **options: object) -> "ReportTables":
+        return cls(*(stored_rows(spark, data_dir, table) for table in REPORT_INPUTS), **options)
+
+    def unconverted(self, spark: SparkSession, table: InputTable) -> DataFrame:
+        """An input under the declared column names, but still in its own types."""
+        source = getattr(self, table.name)
+        rows = spark.table(source) if isinstance(source, str) else source
+        return schemas.with_declared_names(rows, table, self.columns.get(table.name, {}))
+
+    def read(self, spark: SparkSession, table: InputTable) -> DataFrame:
+        return schemas.normalize_types(self.unconverted(spark, table), table, self.zone)
+
+
+def stored_rows(spark: SparkSession, data_dir: str, table: InputTable) -> DataFrame:
+    """A table of a data folder in its stored types; in the declared ones while it has no files."""
+    try:
+        return spark.read.parquet(table.path_in(data_dir))
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return spark.read.schema(table.schema).parquet(table.path_in(data_dir))
 
 
 def scan(spark: SparkSession, data_dir: str, table: InputTable) -> DataFrame:
-    return spark.read.schema(table.schema).parquet(table.path_in(data_dir))
+    """A table of a data folder after `normalize_types`."""
+    return schemas.normalize_types(stored_rows(spark, data_dir, table), table)
 
 
 def scan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,19 +72,8 @@ def scan_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan(spark, data_dir, schemas.PRODUCTS)
 
 
-def check_report_inputs(spark: SparkSession, data_dir: str, may_lack: Collection[str] = ()) -> None:
-    """Compare the stored schemas of the report's three inputs with the declared ones.
-
-    A read with a declared schema fills a missing column with nulls, so run this before publishing.
-    """
-    for table in (schemas.TRANSACTIONS, schemas.REGISTRATIONS, schemas.PRODUCTS):
-        schemas.check_schema(spark.read.parquet(table.path_in(data_dir)).schema, table, may_lack)
-
-
 def read_label_map(spark: SparkSession, data_dir: str, table: InputTable) -> LabelMap:
-    """Load a label map, ordered by `map_order` and then by label."""
-    entries = scan(spark, data_dir, table).take(MAX_LABEL_MAP_ENTRIES + 1)
-    if len(entries) > MAX_LABEL_MAP_ENTRIES:
-        raise ValueError(f"{table.name} has more than {MAX_LABEL_MAP_ENTRIES} entries")
+    """Load a label map as a setting, ordered by `map_order` and then by label."""
+    entries = scan(spark, data_dir, table).collect()
     entries.sort(key=lambda entry: (entry.map_order, entry.label))
     return LabelMap({entry.raw_name: entry.label for entry in entries})

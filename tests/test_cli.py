@@ -43,6 +43,7 @@ def test_list_describes_the_jobs(capsys):
         (["run", "cumulative_history", "--data", ".", *SPRING], "does not take --start"),
         (["report", "--data", ".", "--output", "x", "--category-map", "."], "cannot read a label"),
         (["run", "acquisition_quality", "--data", ".", *SPRING], "more than three months"),
+        (["report", "--tables", "a", "b", "c", "--output", "x"], "give --data, or else"),
         (["extract", "--output", "."], "set BUYERFLOW_JDBC_URL"),
     ],
 )

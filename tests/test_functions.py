@@ -97,5 +97,3 @@ def test_label_set_spans_several_masks_and_ignores_other_values(spark):
         1: ["l62", "l63", "l129"],
         2: ["l62"],
     }
-    counts = sets.agg(labels.count_members()).first()[0]
-    assert {place: count for place, count in enumerate(counts) if count} == {62: 2, 63: 1, 129: 1}

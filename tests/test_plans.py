@@ -5,12 +5,16 @@ import re
 import pytest
 
 from buyerflow.catalog import jobs
+from tests.measuring import measured_work
+from tests.tables import label_rows, txn, write_tables
 
 # Job -> (scans of the transactions, shuffles by customer).
 BUDGETS = {
     "core_metrics": (1, 2),
     "report_users_section": (1, 2),
-    "report_category_sections": (2, 1),
+    "report_category_sections": (1, 1),
+    "checkout_sessions": (1, 2),
+    "input_validation": (3, 1),
     "category_breakdown": (1, 1),
     "cumulative_history": (1, 2),
     "late_row_restatement": (1, 2),
@@ -54,3 +58,28 @@ def test_status_and_window_reach_the_scan_and_columns_are_pruned(executed_plan):
     assert "GreaterThanOrEqual(created_at,2024-01-01" in scan
     assert "LessThan(created_at,2026-04-01" in scan
     assert scan.endswith("struct<customer_id:string,created_at:timestamp_ntz,status:string>")
+
+
+@pytest.mark.parametrize(
+    "name", ["classified_purchases", "acquisition_quality", "failed_payment_recovery"]
+)
+def test_splitting_hot_keys_reads_the_transactions_at_most_twice(
+    spark, spark_conf, tmp_path, name
+):
+    # Customers are then too many to broadcast, while the catalogue still is not.
+    spark_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    txns = [txn(f"c{n % 3}", "2024-05-05", status=("SUCCESS", "FAILED")[n % 2]) for n in range(999)]
+    data_dir = write_tables(tmp_path / "data", txns=txns)
+    with measured_work(spark, tmp_path) as work:
+        jobs()[name](spark, data_dir).collect()
+    assert work.rows_read // len(txns) == 2
+
+
+def test_plan_size_does_not_depend_on_the_number_of_labels(spark, tmp_path):
+    def operators_with(n_labels):
+        labels = label_rows({f"raw-{n}": f"label-{n}" for n in range(n_labels)})
+        data_dir = write_tables(tmp_path / str(n_labels), category_map=labels)
+        plan = jobs()["report_category_sections"](spark, data_dir)._jdf.queryExecution().analyzed()
+        return plan.toJSON().count('"class"')
+
+    assert operators_with(50) == operators_with(1000)
