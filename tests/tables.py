@@ -7,10 +7,20 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from buyerflow.sources import schemas
 
+ORDERS = schemas.InputTable(
+    "orders",
+    T.StructType()
+    .add("o_orderkey", T.LongType())
+    .add("o_custkey", T.LongType())
+    .add("o_orderstatus", T.StringType())
+    .add("o_totalprice", T.DoubleType())
+    .add("o_orderdate", T.TimestampNTZType()),
+)
 TABLES = {
     table.name: table
     for table in (
@@ -21,6 +31,7 @@ TABLES = {
         schemas.CATEGORY_MAP,
         schemas.STATUS_CHANGES,
         schemas.EXPORT_LINES,
+        ORDERS,
     )
 }
 
