@@ -54,7 +54,7 @@ def approx_period_buyers(
     monthly = sketches.buyer_sketches(sales, "report_month", "platform")
     path = output_dir or scratch_folder(spark, "buyer-sketches")
     table = StoredTable(spark, path, monthly.schema, "report_month")
-    table.replace(table.clustered(monthly), window.months)
+    table.replace(monthly.hint("rebalance", "report_month"), window.months)
     return sketches.period_buyers(report_window(table.read(), window), window.start)
 
 

@@ -1,8 +1,6 @@
 """The tables that are kept current load by load, and the step that merges one load into each."""
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from datetime import date, datetime, time, timedelta
+from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +9,6 @@ from pyspark.sql import functions as F
 from buyerflow.functions.aggregates import totals
 from buyerflow.functions.columns import MONEY
 from buyerflow.functions.dates import month_start
-from buyerflow.functions.frames import stack_rows
 from buyerflow.functions.segments import SEGMENTS
 from buyerflow.operators import revisions
 from buyerflow.operators.grids import for_each_label, group_on_grid, month_grid
@@ -20,60 +17,20 @@ from buyerflow.operators.lifecycle import buyer_months, segmented_periods, signu
 from buyerflow.operators.measures import segment_totals
 from buyerflow.operators.purchases import dated, to_sales
 from buyerflow.settings import ReportWindow, shift_month
-from buyerflow.sources.schemas import TRANSACTIONS
-from buyerflow.sources.scratch import materialize
-from buyerflow.sources.stored_table import StoredTable, accumulating
+from buyerflow.sources.arrivals import related_rows
+from buyerflow.sources.schemas import STATUS_CHANGES, TRANSACTIONS
+from buyerflow.sources.scratch import Workspace
+from buyerflow.sources.stored_table import StoredTable
+from buyerflow.sources.versioned_table import VersionedTable, accumulating, folding
 
-# Fixed for the life of a milestone table. Large buckets are still written by many tasks.
-CUSTOMER_BUCKETS = 8
 
-_LOAD_PREFIX = "loaded-before-"
-_LOAD_NAME = f"{_LOAD_PREFIX}%Y%m%d-%H%M%S-%f"
-
-
-@dataclass(frozen=True)
-class Load:
-    """The rows with `start <= loaded_at < end`; the first load has no start."""
-
-    start: datetime | None
-    end: datetime
-
-    @property
-    def name(self) -> str:
-        return self.end.strftime(_LOAD_NAME)
-
-    def of(self, rows: DataFrame) -> DataFrame:
-        return dated(rows, "loaded_at", self.start, self.end)
-
-
-def pending_loads(
-    table: StoredTable, *sources: DataFrame, split_at: Sequence[date] = ()
-) -> Iterator[Load]:
-    """What the sources have loaded since the last `Load` merged into the table, oldest first.
-
-    The table's own record of batches is the bookmark, so no row is ever offered twice.
-    """
-    table.recover()
-    merged = [name for name in table.batches() if name.startswith(_LOAD_PREFIX)]
-    start = datetime.strptime(max(merged), _LOAD_NAME) if merged else None
-    times = stack_rows(*(rows.select("loaded_at") for rows in sources))
-    newest = dated(times, "loaded_at", start, None).agg(F.max("loaded_at")).first()[0]
-    if newest is None:
-        return
-    cuts = [cut for day in split_at if (cut := datetime.combine(day, time())) <= newest]
-    for end in (*sorted(cuts), newest + timedelta(microseconds=1)):
-        if start is None or start < end:
-            yield Load(start, end)
-            start = end
-
-
-def buyer_month_table(spark: SparkSession, path: str) -> StoredTable:
+def buyer_month_table(spark: SparkSession, path: str) -> VersionedTable:
     schema = f"""customer_id string, report_month date, purchases bigint, revenue {MONEY},
         first_at timestamp_ntz, last_at timestamp_ntz"""
-    return StoredTable(spark, path, schema, "report_month")
+    return VersionedTable(spark, path, schema, "report_month")
 
 
-def merge_buyer_months(table: StoredTable, batch: str, txns: DataFrame) -> None:
+def merge_buyer_months(table: VersionedTable, batch: str, txns: DataFrame) -> None:
     """Add a load of transactions to a `buyer_month_table`, rewriting only the load's months."""
     times = (F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at"))
     keys = ["customer_id", "report_month"]
@@ -81,58 +38,79 @@ def merge_buyer_months(table: StoredTable, batch: str, txns: DataFrame) -> None:
     table.merge(batch, buyer_months(to_sales(txns), *times), fold)
 
 
-def milestone_table(spark: SparkSession, path: str) -> StoredTable:
-    schema = """customer_id string, signup_at timestamp_ntz, first_purchase_at timestamp_ntz,
-        bucket bigint"""
-    return StoredTable(spark, path, schema, "bucket")
+def milestone_table(spark: SparkSession, path: str) -> VersionedTable:
+    """Each customer's earliest times. Loads are appended, and the earliest wins when it is read."""
+    schema = "customer_id string, signup_at timestamp_ntz, first_purchase_at timestamp_ntz"
+    earliest = folding(["customer_id"], signup_at="min", first_purchase_at="min")
+    return VersionedTable(spark, path, schema, fold=earliest)
 
 
 def merge_milestones(
-    table: StoredTable, batch: str, txns: DataFrame, registrations: DataFrame
+    table: VersionedTable, batch: str, txns: DataFrame, registrations: DataFrame
 ) -> None:
-    """Upsert a load's customers into a `milestone_table`, keeping the earliest times of each."""
-    milestones = signup_first_purchase(to_sales(txns), registrations).selectExpr(
-        "customer_id",
-        "signup_at",
-        "first_purchase_at",
-        f"pmod(xxhash64(customer_id), {CUSTOMER_BUCKETS}) AS bucket",
-    )
-    fold = accumulating(["customer_id", "bucket"], signup_at="min", first_purchase_at="min")
-    table.merge(batch, milestones, fold)
-
-
-def transaction_table(spark: SparkSession, path: str) -> StoredTable:
+    """Upsert a load's customers into a `milestone_table`, without reading what it holds."""
+    table.append(batch, signup_first_purchase(to_sales(txns), registrations))
+
+
+def transaction_table(spark: SparkSession, path: str) -> VersionedTable:
     """All transactions, each with the last status change applied to it."""
     added = "changed_at timestamp_ntz, change_id bigint, report_month date"
-    return StoredTable(spark, path, f"{TRANSACTIONS.schema.toDDL()}, {added}", "report_month")
+    return VersionedTable(spark, path, f"{TRANSACTIONS.schema.toDDL()}, {added}", "report_month")
 
 
-def merge_transactions(table: StoredTable, batch: str, txns: DataFrame) -> None:
-    """Add a load of transactions, unchanged, to a `transaction_table`."""
-    rows = txns.withColumn("report_month", month_start("created_at"))
-    table.merge(batch, rows, stack_rows, cluster=False)
+def change_table(spark: SparkSession, path: str) -> VersionedTable:
+    """Every status change once, and whether it has `matched` a stored transaction."""
+    schema = f"{STATUS_CHANGES.schema.toDDL()}, matched boolean"
+    fold = folding(STATUS_CHANGES.schema.names, matched="max")
+    return VersionedTable(spark, path, schema, fold=fold)
 
 
-def merge_status_changes(table: StoredTable, changes: DataFrame, unmatched_dir: str) -> None:
-    """Apply status changes to a `transaction_table`, rewriting only the months that they hit.
+def unmatched_changes(log: VersionedTable) -> DataFrame:
+    """The changes that a `change_table` has set aside, as their transactions are not stored."""
+    return log.read().where("NOT matched").drop("matched")
+
+
+def append_transactions(
+    table: VersionedTable, log: VersionedTable, batch: str, txns: DataFrame
+) -> None:
+    """Add a load to a `transaction_table` as new files, with any changes that came before it."""
+    rows = txns.withColumn("report_month", month_start("created_at")).to(table.schema)
+    with Workspace(table.spark, "early-changes") as workspace:
+        if log.has_files():
+            logged = _in_id_range(log.read(), txns)
+            early = workspace.table(related_rows(logged, txns, ["txn_id"], workspace))
+            log.append(batch, early.where("NOT matched").withColumn("matched", F.lit(True)))
+            rows = revisions.apply_changes(rows, revisions.latest_changes(early))
+        table.append(batch, rows, cluster=False)
+
+
+def merge_status_changes(
+    table: VersionedTable, log: VersionedTable, batch: str, changes: DataFrame
+) -> None:
+    """Apply status changes to a `transaction_table`, rewriting only the months that they alter.
 
     A row remembers its last change, so changes may come in any order and any number of times.
-    Those that match no transaction are set aside in a table at `unmatched_dir`, once each, from
-    where they can be passed in again after further loads.
     """
-    table.recover()
-    stored = table.read().select("txn_id", "report_month", "changed_at", "change_id")
-    matches = lookup(stored, revisions.latest_changes(changes), ["txn_id"], "inner").distinct()
-    matches = materialize(matches, "status-changes")
-
-    unmatched = lookup(changes, matches.select("txn_id"), ["txn_id"], "anti")
-    unmatched = unmatched.withColumn("change_year", F.year("changed_at"))
-    set_aside = StoredTable(table.spark, unmatched_dir, unmatched.schema, "change_year")
-    batch = f"changes-{uuid4().hex}"
-    set_aside.merge(batch, unmatched, lambda old, new: stack_rows(old, new).distinct())
-
-    news = matches.where(revisions.CHANGE_IS_NEWER).select("txn_id", "report_month", "change")
-    table.merge(batch, news.distinct(), revisions.apply_changes)
+    if log.holds(batch):
+        return
+    with Workspace(table.spark, "status-changes") as workspace:
+        stored = table.read().select("txn_id", "report_month", "changed_at", "change_id")
+        latest = revisions.latest_changes(changes)
+        matches = lookup(_in_id_range(stored, changes), latest, ["txn_id"], "inner")
+        matches = workspace.table(matches.distinct())
+
+        # After a stop the table may have gained rows, so each attempt is a merge of its own.
+        news = matches.where(revisions.CHANGE_IS_NEWER).select("txn_id", "report_month", "change")
+        table.merge(f"{batch}-{uuid4().hex}", news.distinct(), revisions.apply_changes)
+
+        found = matches.selectExpr("txn_id", "true AS matched").distinct()
+        log.append(batch, lookup(changes, found, ["txn_id"]).fillna(False, "matched"))
+
+
+def _in_id_range(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Ids rise with time, so this filter lets the statistics of most stored files rule them out."""
+    lowest, highest = batch.agg(F.min("txn_id"), F.max("txn_id")).first()
+    return stored.where(F.col("txn_id").between(F.lit(lowest), F.lit(highest)))
 
 
 def segment_table(spark: SparkSession, path: str) -> StoredTable:

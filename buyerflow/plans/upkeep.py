@@ -1,6 +1,6 @@
 """Keep stored tables current from new loads, without recomputing them from all history.
 
-Run a job again with the same `output_dir`, and it takes up only what has been loaded since.
+Run a job again with the same `output_dir`, and it takes up only the files that are new.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,8 @@ from buyerflow.operators.purchases import report_window
 from buyerflow.plans import loads
 from buyerflow.plans.inputs import Inputs
 from buyerflow.settings import DEFAULT_WINDOW, ReportWindow
+from buyerflow.sources.deliveries import pending_loads
+from buyerflow.sources.schemas import REGISTRATIONS, STATUS_CHANGES, TRANSACTIONS
 from buyerflow.sources.scratch import scratch_folder
 
 
@@ -24,10 +26,9 @@ def buyer_months_upsert(
     One row per customer and month with purchases, over all time, equal to one pass over all rows.
     What was loaded before, during and after the window's last month is merged in separate batches.
     """
-    txns = Inputs(spark, data_dir).txns
     table = loads.buyer_month_table(spark, output_dir or scratch_folder(spark, "buyer-months"))
-    for load in loads.pending_loads(table, txns, split_at=[window.last_month, window.end]):
-        loads.merge_buyer_months(table, load.name, load.of(txns))
+    for load in pending_loads(table, data_dir, TRANSACTIONS, split_at=window.closing_dates):
+        loads.merge_buyer_months(table, load.name, *load.rows)
     return table.read()
 
 
@@ -42,11 +43,10 @@ def customer_milestones_upsert(
     A late row can move a milestone earlier but never later, so the order of the loads does not
     matter.
     """
-    inputs = Inputs(spark, data_dir)
-    sources = (inputs.txns, inputs.registrations)
+    sources = (TRANSACTIONS, REGISTRATIONS)
     table = loads.milestone_table(spark, output_dir or scratch_folder(spark, "milestones"))
-    for load in loads.pending_loads(table, *sources, split_at=[window.last_month, window.end]):
-        loads.merge_milestones(table, load.name, *map(load.of, sources))
+    for load in pending_loads(table, data_dir, *sources, split_at=window.closing_dates):
+        loads.merge_milestones(table, load.name, *load.rows)
     return table.read().select(
         "customer_id",
         "signup_at",
@@ -62,14 +62,16 @@ def status_change_merge(
     """Store the transactions and merge later settlements and refunds into them.
 
     One row per stored transaction. `changed_at` is the time of the change that set its status, or
-    null if none did.
+    null if none did. Changes that match no transaction are set aside, see `loads.unmatched_changes`,
+    and take effect if it arrives later.
     """
-    inputs = Inputs(spark, data_dir)
     folder = output_dir or scratch_folder(spark, "settled")
     table = loads.transaction_table(spark, f"{folder}/txns")
-    for load in loads.pending_loads(table, inputs.txns):
-        loads.merge_transactions(table, load.name, load.of(inputs.txns))
-    loads.merge_status_changes(table, inputs.status_changes, f"{folder}/unmatched_changes")
+    log = loads.change_table(spark, f"{folder}/changes")
+    for load in pending_loads(table, data_dir, TRANSACTIONS):
+        loads.append_transactions(table, log, load.name, *load.rows)
+    for load in pending_loads(log, data_dir, STATUS_CHANGES):
+        loads.merge_status_changes(table, log, load.name, *load.rows)
     return table.read().select(
         "txn_id", "customer_id", "created_at", "status", "total_price", "changed_at"
     )

@@ -2,16 +2,24 @@
 
 from pyspark.sql import SparkSession
 
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Adaptive execution is what spreads the writing of a large partition over many tasks.
+    "spark.sql.adaptive.enabled": "true",
+    # Streams keep state per customer, which outgrows the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # The jobs build many wide plans. These settings save planning and compiling time.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 def build_session(app_name: str = "buyerflow") -> SparkSession:
     """Get or create a session; master, memory and `spark.checkpoint.dir` come from the deployment.
 
-    Any other session gives the same results. Keep adaptive execution on, as it is by default: it is
-    what spreads the writing of a large partition over many tasks.
+    Any other session gives the same results.
     """
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.adaptive.enabled", "true")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()

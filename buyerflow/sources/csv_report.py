@@ -4,7 +4,7 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from buyerflow.sources.files import FileSystem
+from buyerflow.sources.files import FileSystem, OwnFolder
 
 # Plain digits instead of scientific notation; report values have at most two decimals.
 _CELL = r"""CASE `{month}`
@@ -18,15 +18,16 @@ def report_csv(report: DataFrame, path: str) -> None:
     """Write a wide report to the UTF-8 file `path`, creating its folder or replacing the file.
 
     The header is `Metric,Jan-24,...`. Lines keep their order and indentation, and missing values
-    are empty cells. The layout fixes the number of lines, so one task writes them all.
+    are empty cells. The layout fixes the number of lines, so one task writes them all. An earlier
+    file stays until the new one is complete.
     """
     months = [column for column in report.columns if column not in ("row_order", "metric")]
     cells = [_CELL.format(month=m, heading=m.capitalize().replace("_", "-")) for m in months]
     lines = report.coalesce(1).sortWithinPartitions("row_order")
     files = FileSystem(report.sparkSession, path)
-    with files.staging_folder(posixpath.dirname(path) or ".") as staged:
+    with OwnFolder(report.sparkSession, posixpath.dirname(path) or ".", "staging") as staged:
         lines.selectExpr("metric AS Metric", *cells).write.csv(
-            staged,
+            staged.path,
             header=True,
             encoding="UTF-8",
             compression="none",
@@ -34,8 +35,8 @@ def report_csv(report: DataFrame, path: str) -> None:
             ignoreLeadingWhiteSpace=False,
             ignoreTrailingWhiteSpace=False,
         )
-        (part,) = (name for name in files.names_in(staged) if name.endswith(".csv"))
-        files.copy_file(f"{staged}/{part}", path)
+        (part,) = files.names_in(staged.path, ".csv")
+        files.replace_file(f"{staged.path}/{part}", path)
 
 
 def read_report_csv(spark: SparkSession, path: str) -> DataFrame:

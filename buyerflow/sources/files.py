@@ -1,7 +1,6 @@
 """The few file operations that Spark's writers lack, on any file system that Spark can reach."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing
 from typing import Self
 from uuid import uuid4
 
@@ -13,19 +12,20 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._gateway = spark.sparkContext._gateway
         self._path = self._hadoop.Path
-        self._conf = spark._jsparkSession.sessionState().newHadoopConf()
-        self._fs = self._path(location).getFileSystem(self._conf)
+        conf = spark._jsparkSession.sessionState().newHadoopConf()
+        self._fs = self._path(location).getFileSystem(conf)
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
-    def names_in(self, folder: str) -> list[str]:
-        """The sorted names in a folder; none if it does not exist."""
+    def names_in(self, folder: str, suffix: str = "") -> list[str]:
+        """The sorted names in a folder that end in `suffix`; none if it does not exist."""
         if not self.exists(folder):
             return []
-        entries = self._fs.listStatus(self._path(folder))
-        return sorted(entry.getPath().getName() for entry in entries)
+        names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
+        return sorted(name for name in names if name.endswith(suffix))
 
     def qualified(self, path: str) -> str:
         """The absolute form of a path, with its scheme and authority."""
@@ -34,36 +34,25 @@ class FileSystem:
     def touch(self, path: str) -> None:
         self._fs.create(self._path(path)).close()
 
+    def read_bytes(self, path: str) -> bytes:
+        with closing(self._fs.open(self._path(path))) as stream:
+            return bytes(stream.readAllBytes())
+
     def write_new(self, path: str, content: bytes) -> None:
-        """Write a small file; it is an error if one is there already."""
-        stream = self._fs.create(self._path(path), False)
-        try:
+        """Write a small file that appears whole or not at all; it must not exist yet."""
+        draft = self._path(f"{path}.{uuid4().hex}.draft")
+        with closing(self._fs.create(draft)) as stream:
             stream.write(content)
-        finally:
-            stream.close()
-
-    def renames_atomically(self) -> bool:
-        """Object stores rename a folder by copying it file by file."""
-        return self._fs.getUri().getScheme() in ("file", "hdfs")
+        if self.exists(path) or not self._fs.rename(draft, self._path(path)):
+            raise OSError(f"could not create {path}")
 
-    def rename(self, source: str, target: str) -> None:
-        if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
-            raise OSError(f"could not rename {source} to {target}")
-
-    def copy_file(self, source: str, target: str) -> None:
-        """Write the content of `source` to the file `target`, creating its folder."""
+    def replace_file(self, source: str, target: str) -> None:
+        """Put the finished file `source` in the place of `target`, which may exist."""
         if self._fs.isDirectory(self._path(target)):
             raise IsADirectoryError(target)
-        self._hadoop.FileUtil.copy(
-            self._fs, self._path(source), self._fs, self._path(target), False, self._conf
-        )
-
-    @contextmanager
-    def staging_folder(self, parent: str) -> Iterator[str]:
-        """A newly named folder under `parent`, removed if the block succeeds and kept if not."""
-        folder = f"{parent}/staging-{uuid4().hex}"
-        yield folder
-        self._fs.delete(self._path(folder), True)
+        options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
+        options[0] = self._hadoop.Options.Rename.OVERWRITE
+        self._hadoop.FileUtil.rename(self._fs, self._path(source), self._path(target), options)
 
 
 class OwnFolder:
@@ -73,8 +62,9 @@ class OwnFolder:
         self.path = f"{parent}/{purpose}-{uuid4().hex}"
         self._files = FileSystem(spark, parent)
 
-    def remove(self) -> None:
-        self._files._fs.delete(self._files._path(self.path), True)
+    def remove(self, entry: str = "") -> None:
+        """Remove the folder, or just one entry of it."""
+        self._files._fs.delete(self._files._path(f"{self.path}/{entry}"), True)
 
     def __enter__(self) -> Self:
         return self

@@ -1,16 +1,12 @@
-"""Partitioned Parquet tables that jobs keep current from run to run."""
+"""Plain partitioned Parquet tables, of which each run replaces some partitions."""
 
-import re
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from buyerflow.functions.frames import no_rows
 from buyerflow.sources.files import FileSystem
-from buyerflow.sources.scratch import materialize_at
-
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 class StoredTable:
@@ -22,119 +18,38 @@ class StoredTable:
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str,
-        partition: str,
-        *subpartitions: str,
+        self, spark: SparkSession, path: str, schema: StructType | str, partition: str
     ) -> None:
         self.spark = spark
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition = partition
-        self._layout = [partition, *subpartitions]
         self._files = FileSystem(spark, path)
         self._data = f"{path}/data"
-        self._staging = f"{path}/staging"
-
-    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
-        """The stored rows, or those of some partitions; none before the first write."""
-        wanted = [self._data] if partitions is None else map(self._folder_of, partitions)
-        folders = [folder for folder in wanted if self._files.exists(folder)]
-        if not folders:
-            blank = F.lit(None).cast(self.schema).alias("row")
-            return self.spark.range(0).where("false").select(blank).select("row.*")
-        reader = self.spark.read.schema(self.schema).option("basePath", self._data)
-        return reader.parquet(*folders).selectExpr(*self.schema.names)
-
-    def exists(self) -> bool:
-        return self._files.exists(self._data)
-
-    def read_touched_by(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that `rows` fall into."""
-        return self.read(self.partitions_of(rows) if self.exists() else [])
 
-    def partitions_of(self, rows: DataFrame) -> set[object]:
-        return {row[0] for row in rows.select(self.partition).distinct().collect()}
-
-    def clustered(self, rows: DataFrame) -> DataFrame:
-        """Gather rows by partition to write few files; Spark splits the large ones across tasks."""
-        return rows.hint("rebalance", self.partition)
+    def read(self) -> DataFrame:
+        """The stored rows; none before the first write."""
+        if not self._files.exists(self._data):
+            return no_rows(self.spark, self.schema)
+        stored = self.spark.read.schema(self.schema).parquet(self._data)
+        return stored.selectExpr(*self.schema.names)
 
     def replace(self, rows: DataFrame, partitions: Iterable[object] = ()) -> None:
         """Replace the partitions that `rows` fall into, and empty any other of `partitions`."""
         vacated = {value for value in partitions if self._files.exists(self._folder_of(value))}
         if vacated:
-            vacated -= self.partitions_of(rows)
+            vacated -= {row[0] for row in rows.select(self.partition).distinct().collect()}
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._data, mode="overwrite", partitionBy=self._layout)
+        writer.parquet(self._data, mode="overwrite", partitionBy=self.partition)
         for value in vacated:
-            self.read([]).drop(*self._layout).write.parquet(self._folder_of(value), "overwrite")
-
-    def merge(self, batch: str, changes: DataFrame, combine: Combine, cluster: bool = True) -> None:
-        """Replace the touched partitions by `combine(their rows, changes)`, once per batch name.
-
-        The outcome is staged in full before the table changes. A stop during staging leaves the
-        table as it was, and a stop after it is made good from the staged copy by the next call.
-        Turn `cluster` off, saving a shuffle, if each task of the outcome meets few partitions.
-        """
-        self.recover()
-        if self.holds(batch):
-            return
-        with self._files.staging_folder(self._staging) as folder:
-            if self.exists():
-                # The changes are read twice: for their partitions, and to be merged.
-                changes = materialize_at(changes, f"{folder}/changes")
-            merged = combine(self.read_touched_by(changes), changes)
-            merged = self.clustered(merged) if cluster else merged
-            staged = f"{folder}/merged"
-            merged.write.parquet(staged, partitionBy=self._layout)
-            self._files.touch(_marker(staged, batch))
-            self._publish(staged, batch)
-
-    def recover(self) -> None:
-        """Finish a merge that stopped after staging. Call it before deriving changes by `read`."""
-        for name in self._files.names_in(self._staging):
-            staged = f"{self._staging}/{name}/merged"
-            for batch in self._files.names_in(f"{staged}/_batches"):
-                if not self.holds(batch):
-                    self._publish(staged, batch)
-
-    def holds(self, batch: str) -> bool:
-        return self._files.exists(_marker(self._data, batch))
+            nothing = no_rows(self.spark, self.schema).drop(self.partition)
+            nothing.write.parquet(self._folder_of(value), "overwrite")
 
     def batches(self) -> set[str]:
         """The names of all batches that are recorded as complete."""
         return set(self._files.names_in(f"{self._data}/_batches"))
 
     def record(self, batch: str) -> None:
-        self._files.touch(_marker(self._data, batch))
+        self._files.touch(f"{self._data}/_batches/{batch}")
 
     def _folder_of(self, value: object) -> str:
         return f"{self._data}/{self.partition}={value}"
-
-    def _publish(self, staged: str, batch: str) -> None:
-        if not self.exists() and self._files.renames_atomically():
-            self._files.rename(staged, self._data)
-        else:
-            self.replace(self.spark.read.schema(self.schema).parquet(staged))
-            self.record(batch)
-
-
-def _marker(folder: str, batch: str) -> str:
-    if not re.fullmatch(r"[A-Za-z0-9][\w-]*", batch):
-        raise ValueError(f"batch name {batch!r} may hold only letters, digits, '-' and '_'")
-    return f"{folder}/_batches/{batch}"
-
-
-def replacing(*keys: str) -> Combine:
-    """A merge rule: a change takes the place of the stored row with the same keys."""
-    return lambda stored, changes: stored.join(changes, list(keys), "anti").unionByName(changes)
-
-
-def accumulating(keys: list[str], **functions: str) -> Combine:
-    """A merge rule: fold rows with equal keys, each column by the named SQL aggregate function."""
-    folds = [f"{function}({column}) AS {column}" for column, function in functions.items()]
-    return lambda stored, changes: (
-        stored.unionByName(changes).groupBy(*keys).agg(*map(F.expr, folds))
-    )

@@ -1,8 +1,9 @@
 """Streaming jobs that keep stored tables current as Parquet files arrive.
 
 Rows can be months late and none may be dropped, so no watermark can expire state. Spark's state
-store therefore holds only what grows with the calendar. Whatever grows with customers or rows is
-remembered in month-partitioned tables, of which a micro-batch rewrites only the months it touches.
+store holds aggregates per hour or per customer. What grows with the rows is remembered in
+month-partitioned tables: a micro-batch appends to them, and shuffles only the stored rows that
+share its keys.
 
 Each job works through the files that have arrived and returns its table. Run it again with the same
 `output_dir` to resume, or set `StreamOptions.interval` to keep it running.

@@ -2,33 +2,36 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buyerflow.functions.aggregates import totals
-from buyerflow.functions.columns import string_array
+from buyerflow.functions.aggregates import total
 from buyerflow.functions.dates import month_start
 from buyerflow.functions.frames import stack_rows
-from buyerflow.functions.segments import SEGMENTS
-from buyerflow.operators.joins import lookup
-from buyerflow.operators.lifecycle import classify_segments, customer_history
+from buyerflow.functions.segments import lifecycle_segment
 from buyerflow.operators.purchases import to_sales
 from buyerflow.operators.timeline import signup_activations
 from buyerflow.settings import shift_month
+from buyerflow.sources.arrivals import related_rows, unseen_rows
 from buyerflow.sources.schemas import REGISTRATIONS, TRANSACTIONS
-from buyerflow.sources.scratch import cached, scratch_folder
-from buyerflow.sources.stored_table import StoredTable, replacing
-from buyerflow.streaming.arrivals import ArrivalLog
-from buyerflow.streaming.runner import CATCH_UP, StreamOptions, read_stream, run_stream
+from buyerflow.sources.scratch import Workspace, scratch_folder
+from buyerflow.sources.versioned_table import VersionedTable, folding
+from buyerflow.streaming.runner import (
+    CATCH_UP,
+    StreamOptions,
+    read_stream,
+    run_stateful_stream,
+    run_stream,
+)
 
 ACTIVATION_DAYS = 30
 # Thirty days from the end of January reach into March.
 ACTIVATION_REACH_MONTHS = 2
 
 _SEGMENTS_SCHEMA = """customer_id string, report_month date, segment string, purchases bigint,
-    registrations bigint"""
+    revision bigint"""
 _ACTIVATIONS_SCHEMA = """customer_id string, registered_at timestamp_ntz,
-    activated_at timestamp_ntz, purchases bigint, revenue decimal(38,2), signup_month date"""
+    activated_at timestamp_ntz, purchases bigint, revenue decimal(38,2)"""
 
 
 def _customer_events(spark: SparkSession, data_dir: str, options: StreamOptions) -> DataFrame:
@@ -56,37 +59,46 @@ def stream_buyer_segments(
 
     One row per customer and month with purchases, over all time. A late purchase or registration
     can change later months as well as its own.
+
+    Spark's state store keeps each customer's active months and signup, so a batch looks up only its
+    own customers. It appends their segments as a new revision, and never reads the table.
     """
     folder = output_dir or scratch_folder(spark, "buyer-segments")
-    table = StoredTable(spark, f"{folder}/table", _SEGMENTS_SCHEMA, "report_month")
-    events = _customer_events(spark, data_dir, options).drop("created_at", "revenue")
-    run_stream(events, folder, options, lambda rows, batch: _revise_segments(table, rows, batch))
-    return table.read().where("purchases > 0").drop("registrations")
-
-
-def _revise_segments(table: StoredTable, events: DataFrame, batch: int) -> None:
-    """Classify the batch's customers anew, and upsert only the months of theirs that changed."""
-    table.recover()
-    keys = ["customer_id", "report_month"]
-    stored = table.read().join(events.select("customer_id").distinct(), "customer_id", "semi")
-    months = (
-        stack_rows(stored, events.withColumn("arrived", F.lit(True)))
-        .groupBy(*keys)
-        .agg(
-            *totals("purchases", "registrations"),
-            F.max("arrived").alias("arrived"),
-            F.max(_segment_number()).alias("stored_segment"),
-        )
+    table = VersionedTable(spark, f"{folder}/table", _SEGMENTS_SCHEMA, fold=_latest_segments)
+    events = _customer_events(spark, data_dir, options)
+    bought = events.where("purchases > 0").select("customer_id", "report_month", "purchases")
+
+    def revise(updates: DataFrame, batch: str) -> None:
+        revision = F.when(F.isnotnull("segment"), int(batch))
+        table.append(batch, updates.withColumn("revision", revision))
+
+    run_stateful_stream(stack_rows(_segments(events), bought), table, folder, options, revise)
+    return table.read().drop("revision")
+
+
+def _segments(events: DataFrame) -> DataFrame:
+    """The segment of each buyer and month, from one aggregate per customer."""
+    histories = events.groupBy("customer_id").agg(
+        F.expr("sort_array(collect_set(if(purchases > 0, report_month, NULL))) AS months"),
+        F.expr("min(if(registrations > 0, report_month, NULL)) AS signup_month"),
     )
-    changed = classify_segments(customer_history(months)).where(
-        F.col("arrived") | (_segment_number() != F.col("stored_segment"))
+    return (
+        histories.selectExpr("*", "posexplode(months) AS (place, report_month)")
+        .selectExpr(
+            "*",
+            "months[0] AS first_purchase_month",
+            "get(months, place - 1) <=> add_months(report_month, -1) AS bought_prev_month",
+        )
+        .select("customer_id", "report_month", lifecycle_segment().alias("segment"))
     )
-    table.merge(str(batch), changed.select(*table.schema.names), replacing(*keys))
 
 
-def _segment_number() -> Column:
-    # A number can pass through Spark's hash aggregation, where a string would force a sort.
-    return F.array_position(string_array(list(SEGMENTS)), F.col("segment"))
+def _latest_segments(revisions: DataFrame) -> DataFrame:
+    return revisions.groupBy("customer_id", "report_month").agg(
+        F.max_by("segment", "revision").alias("segment"),
+        total("purchases"),
+        F.max("revision").alias("revision"),
+    )
 
 
 def stream_signup_activation(
@@ -99,34 +111,45 @@ def stream_signup_activation(
 
     One row per distinct registration with such purchases, so that activation shows before the month
     closes. A purchase counts for every registration whose span it falls in.
+
+    A match is added by the batch that brings its later half. So earlier purchases are looked up only
+    for new registrations, however busy an account is.
     """
     folder = output_dir or scratch_folder(spark, "activations")
     events = _customer_events(spark, data_dir, options)
-    log = ArrivalLog(spark, f"{folder}/events", events.schema)
-    table = StoredTable(spark, f"{folder}/table", _ACTIVATIONS_SCHEMA, "signup_month")
-    run_stream(events, folder, options, lambda rows, batch: _match_signups(table, log, rows, batch))
-    return table.read().drop("signup_month")
-
-
-def _match_signups(table: StoredTable, log: ArrivalLog, events: DataFrame, batch: int) -> None:
-    """Recompute the registrations that the batch can affect: its customers', in nearby months."""
-    upsert = replacing("customer_id", "registered_at")
-    if log.table.exists():
-        months = _months_near(log.table.partitions_of(events), -ACTIVATION_REACH_MONTHS, 0)
-        earlier = log.read_before(batch, _months_near(months, 0, ACTIVATION_REACH_MONTHS))
-        customers = events.select("customer_id").distinct()
-        with cached(lookup(earlier, customers, ["customer_id"], "semi")) as related:
-            activations = _activations(related.unionByName(events))
-            table.merge(str(batch), activations.where(F.col("signup_month").isin(months)), upsert)
-    else:
-        table.merge(str(batch), _activations(events), upsert)
-    log.append(events, batch, cluster=False)
-
-
-def _activations(events: DataFrame) -> DataFrame:
-    activations = signup_activations(events, ACTIVATION_DAYS)
-    return activations.withColumn("signup_month", month_start("registered_at"))
-
-
-def _months_near(months: set[date], first: int, last: int) -> set[date]:
-    return {shift_month(month, step) for month in months for step in range(first, last + 1)}
+    signups, purchases = (
+        VersionedTable(spark, f"{folder}/{name}", events.schema, "report_month")
+        for name in ("signups", "purchases")
+    )
+    add = folding(["customer_id", "registered_at"], activated_at="min", purchases="sum", revenue="sum")
+    table = VersionedTable(spark, f"{folder}/table", _ACTIVATIONS_SCHEMA, fold=add)
+
+    def match(rows: DataFrame, batch: str) -> None:
+        with Workspace(spark, "batch") as workspace:
+            bought = rows.where("purchases > 0")
+            registered = rows.where("registrations > 0")
+            registered = workspace.table(unseen_rows(signups, registered, "customer_id", workspace))
+            old_signups = _stored_near(signups, bought, -ACTIVATION_REACH_MONTHS, workspace)
+            timelines = [stack_rows(bought, registered, old_signups)]
+            if purchases.has_files():
+                old_purchases = _stored_near(purchases, registered, ACTIVATION_REACH_MONTHS, workspace)
+                timelines.append(stack_rows(registered, old_purchases))
+            matches = (signup_activations(timeline, ACTIVATION_DAYS) for timeline in timelines)
+            # The matches go first, as they must be found before the batch counts as stored.
+            table.append(batch, stack_rows(*matches))
+            purchases.append(batch, bought, cluster=False)
+            signups.append(batch, registered)
+
+    run_stream(events, folder, options, match)
+    return table.read()
+
+
+def _stored_near(
+    table: VersionedTable, events: DataFrame, reach: int, workspace: Workspace
+) -> DataFrame:
+    """The stored rows of the events' customers, up to `reach` months after or before the events."""
+    if not table.has_files():
+        return table.read()
+    steps = range(min(reach, 0), max(reach, 0) + 1)
+    months: set[date] = {shift_month(m, step) for m in table.partitions_of(events) for step in steps}
+    return related_rows(table.read(months), events, ["customer_id"], workspace)

@@ -5,8 +5,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from buyerflow.sources.schemas import InputTable
-from buyerflow.sources.stored_table import StoredTable, replacing
+from buyerflow.sources.schemas import InputTable, normalize_types
+from buyerflow.sources.tables import stored_rows
+from buyerflow.sources.versioned_table import VersionedTable, replacing
+
+BatchHandler = Callable[[DataFrame, str], None]
 
 
 @dataclass(frozen=True)
@@ -23,20 +26,17 @@ CATCH_UP = StreamOptions()
 def read_stream(
     spark: SparkSession, data_dir: str, table: InputTable, options: StreamOptions
 ) -> DataFrame:
-    """A table of a data folder as a stream of its files, with its declared schema."""
+    """A table of a data folder as a stream of its files, converted to its declared schema."""
     # By default Spark skips a file that is dated over a week before the newest one it has seen.
-    reader = spark.readStream.schema(table.schema).options(
+    reader = spark.readStream.schema(stored_rows(spark, data_dir, table).schema).options(
         maxFileAge="36500d", maxBytesPerTrigger=options.max_bytes_per_batch
     )
     # As a pattern, the path may name a single file as well as a folder of files.
-    return reader.parquet(f"{data_dir}/{{{table.name}.parquet}}")
+    return normalize_types(reader.parquet(f"{data_dir}/{{{table.name}.parquet}}"), table)
 
 
 def run_stream(
-    stream: DataFrame,
-    output_dir: str,
-    options: StreamOptions,
-    handle_batch: Callable[[DataFrame, int], None],
+    stream: DataFrame, output_dir: str, options: StreamOptions, handle_batch: BatchHandler
 ) -> None:
     """Hand each micro-batch and its number to `handle_batch`, until caught up or stopped.
 
@@ -47,7 +47,7 @@ def run_stream(
     query = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{output_dir}/checkpoint")
-        .foreachBatch(handle_batch)
+        .foreachBatch(lambda rows, number: handle_batch(rows, str(number)))
         .trigger(**trigger)
         .start()
     )
@@ -57,19 +57,33 @@ def run_stream(
         query.stop()
 
 
+def run_stateful_stream(
+    updates: DataFrame,
+    table: VersionedTable,
+    output_dir: str,
+    options: StreamOptions,
+    store_batch: BatchHandler,
+) -> None:
+    """`run_stream` for the updates of a streaming aggregate, which `store_batch` adds to `table`."""
+
+    def handle_batch(rows: DataFrame, batch: str) -> None:
+        if table.holds(batch):
+            # Spark saves a batch's aggregation state only once its rows have been read.
+            rows.write.format("noop").mode("append").save()
+        else:
+            store_batch(rows, batch)
+
+    run_stream(updates, output_dir, options, handle_batch)
+
+
 def upsert_aggregate(
     cells: DataFrame, keys: list[str], partition: str, output_dir: str, options: StreamOptions
 ) -> DataFrame:
     """Keep a table equal to a streaming aggregate by upserting the cells that a batch changes."""
-    table = StoredTable(cells.sparkSession, f"{output_dir}/table", cells.schema, partition)
+    table = VersionedTable(cells.sparkSession, f"{output_dir}/table", cells.schema, partition)
 
-    def upsert(changed: DataFrame, batch: int) -> None:
-        table.recover()
-        if table.holds(str(batch)):
-            # Spark saves a batch's aggregation state only once its rows have been read.
-            changed.write.format("noop").mode("append").save()
-        else:
-            table.merge(str(batch), changed, replacing(*keys))
+    def upsert(changed: DataFrame, batch: str) -> None:
+        table.merge(batch, changed, replacing(*keys))
 
-    run_stream(cells, output_dir, options, upsert)
+    run_stateful_stream(cells, table, output_dir, options, upsert)
     return table.read()

@@ -3,17 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buyerflow.functions.aggregates import count_where, total, totals
+from buyerflow.functions.aggregates import count_where, total
+from buyerflow.functions.columns import MONEY
 from buyerflow.functions.dates import hour_start, month_start
 from buyerflow.functions.frames import stack_rows
 from buyerflow.functions.ratios import safe_ratio
+from buyerflow.operators.breakdowns import monthly_sums
 from buyerflow.operators.purchases import report_window, to_sales
 from buyerflow.plans.inputs import Inputs
 from buyerflow.settings import DEFAULT_WINDOW, SUCCESS, ReportWindow
+from buyerflow.sources.arrivals import unseen_rows
 from buyerflow.sources.schemas import TRANSACTION_COLUMNS, TRANSACTIONS
-from buyerflow.sources.scratch import cached, scratch_folder
-from buyerflow.sources.stored_table import StoredTable, accumulating
-from buyerflow.streaming.arrivals import ArrivalLog
+from buyerflow.sources.scratch import Workspace, scratch_folder
+from buyerflow.sources.versioned_table import VersionedTable, accumulating
 from buyerflow.streaming.runner import (
     CATCH_UP,
     StreamOptions,
@@ -38,8 +40,13 @@ def stream_unique_txns(
     txns = read_stream(spark, data_dir, TRANSACTIONS, options).select(
         *TRANSACTION_COLUMNS, month_start("created_at").alias("report_month")
     )
-    landed = ArrivalLog(spark, f"{folder}/table", txns.schema)
-    run_stream(txns, folder, options, lambda rows, n: landed.append(landed.unseen(rows, n), n))
+    landed = VersionedTable(spark, f"{folder}/table", txns.schema, "report_month")
+
+    def land(rows: DataFrame, batch: str) -> None:
+        with Workspace(spark, "batch") as workspace:
+            landed.append(batch, unseen_rows(landed, rows, "txn_id", workspace))
+
+    run_stream(txns, folder, options, land)
     return landed.read().select(*TRANSACTION_COLUMNS)
 
 
@@ -57,19 +64,20 @@ def stream_monthly_sales(
     sales = to_sales(read_stream(spark, data_dir, TRANSACTIONS, options))
     sales = sales.select("customer_id", "report_month", "purchases", "revenue")
     pair = ["customer_id", "report_month"]
-    buyers = ArrivalLog(spark, f"{folder}/buyers", sales.select(*pair).schema)
-    schema = _monthly_increments(sales, sales.select(*pair)).schema
-    table = StoredTable(spark, f"{folder}/table", schema, "year")
-    keys = ["report_month", "year"]
-    add = accumulating(keys, gross_sales="sum", txn_total="sum", cust_total="sum")
-
-    def add_batch(rows: DataFrame, batch: int) -> None:
-        with cached(buyers.unseen(rows.select(*pair), batch)) as newcomers:
-            table.merge(str(batch), _monthly_increments(rows, newcomers), add)
-            buyers.append(newcomers, batch)
+    buyers = VersionedTable(spark, f"{folder}/buyers", sales.select(*pair).schema, "report_month")
+    schema = f"report_month date, gross_sales {MONEY}, txn_total bigint, cust_total bigint"
+    table = VersionedTable(spark, f"{folder}/table", schema)
+    add = accumulating(["report_month"], gross_sales="sum", txn_total="sum", cust_total="sum")
+
+    def add_batch(rows: DataFrame, batch: str) -> None:
+        with Workspace(spark, "batch") as workspace:
+            newcomers = unseen_rows(buyers, rows.select(*pair), "customer_id", workspace)
+            newcomers = workspace.table(newcomers)
+            table.merge(batch, _monthly_increments(rows, newcomers), add)
+            buyers.append(batch, newcomers)
 
     run_stream(sales, folder, options, add_batch)
-    return table.read().drop("year")
+    return table.read()
 
 
 def _monthly_increments(sales: DataFrame, newcomers: DataFrame) -> DataFrame:
@@ -81,7 +89,6 @@ def _monthly_increments(sales: DataFrame, newcomers: DataFrame) -> DataFrame:
             total("purchases", name="txn_total"),
             total("buyers", name="cust_total"),
         )
-        .withColumn("year", F.year("report_month"))
     )
 
 
@@ -99,15 +106,22 @@ def stream_breakdowns(
     """
     static = Inputs(spark, data_dir)
     txns = report_window(read_stream(spark, data_dir, TRANSACTIONS, options), window, "created_at")
-    keys = ["report_month", "platform", "category"]
-    cells = (
-        static.with_category(static.with_platform(to_sales(txns)))
-        .groupBy(*keys)
-        .agg(*totals("revenue", "purchases"))
-        .withColumn("year", F.year("report_month"))
-    )
     folder = output_dir or scratch_folder(spark, "breakdowns")
-    return upsert_aggregate(cells, keys, "year", folder, options).drop("year")
+    schema = f"report_month date, platform string, category string, revenue {MONEY}, purchases bigint"
+    table = VersionedTable(spark, f"{folder}/table", schema)
+    add = accumulating(["report_month", "platform", "category"], revenue="sum", purchases="sum")
+
+    def add_batch(sales: DataFrame, batch: str) -> None:
+        # Summed first, a best-selling variant meets the catalogue with as few rows as any other.
+        sums = monthly_sums(sales, "marketplace_name", "variant_id")
+        labelled = static.with_category(static.with_platform(sums))
+        table.merge(batch, labelled.select(*table.schema.names), add)
+
+    sales = to_sales(txns).select(
+        "report_month", "marketplace_name", "variant_id", "revenue", "purchases"
+    )
+    run_stream(sales, folder, options, add_batch)
+    return table.read()
 
 
 def stream_payment_success(

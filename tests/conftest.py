@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from buyerflow.session import SESSION_SETTINGS
 from tests.awkward import awkward_rows
 from tests.tables import write_tables
 
@@ -14,13 +15,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     folder = tmp_path_factory.mktemp("spark")
     session = (
         SparkSession.builder.master("local[*]")
-        .config("spark.ui.enabled", "false")
+        .config(map=SESSION_SETTINGS)
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.checkpoint.dir", str(folder / "checkpoints"))
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # This zone's daylight saving skips midnight, which exposes any use of the session's zone.
         .config("spark.sql.session.timeZone", "Asia/Beirut")
         .getOrCreate()
@@ -49,11 +49,16 @@ def at_scale(spark_conf, monkeypatch: pytest.MonkeyPatch) -> None:
     spark_conf("spark.sql.autoBroadcastJoinThreshold", -1)
     spark_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
     monkeypatch.setattr("buyerflow.operators.labels.CATALOGUE_BROADCAST_BYTES", -1)
+    monkeypatch.setattr("buyerflow.operators.labels.INLINE_MAP_ENTRIES", 0)
+    monkeypatch.setattr("buyerflow.operators.joins.SMALL_TABLE_BYTES", -1)
+    monkeypatch.setattr("buyerflow.sources.arrivals.BATCH_KEY_BYTES", -1)
     monkeypatch.setattr("buyerflow.operators.joins.MIN_ROWS_PER_PIECE", 20)
 
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -8,13 +8,21 @@ from math import inf
 from random import Random
 
 import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from buyerflow import LabelMap, ReportSettings, ReportWindow
 from buyerflow.operators.metrics import dormant_pools
 from buyerflow.plans.extracts import category_breakdown, raw_category_breakdown
 from buyerflow.plans.inputs import Inputs
 from buyerflow.plans.report import legacy_report_differences, run_report
+from buyerflow.plans.steps import breakdown_share
+from buyerflow.sources.csv_report import report_csv
+from buyerflow.sources.files import FileSystem
+from buyerflow.sources.schemas import SchemaError
+from buyerflow.sources.tables import ReportTables
 from tests.comparing import assert_same_table
+from tests.stopping import stopped_at
 from tests.tables import label_rows, product, registration, txn, write_tables
 
 PLATFORMS = {"shop-a": "partner", "shop-b": "partner", "app": "app", "fax": 'Fax, "old" ü'}
@@ -157,7 +165,8 @@ def test_file_holds_the_returned_lines(defined, legacy):
             for label, *cells in run.file_rows()[1:]
         ]
         assert written == [row[1:] for row in run.rows]
-        assert [path.name for path in run.path.parent.glob("[!.]*")] == ["report.csv"]
+        beside = sorted(path.name for path in run.path.parent.glob("[!.]*"))
+        assert beside == ["report.csv", "report_unlabelled"]
 
 
 def test_rerun_replaces_the_file_and_prints_large_numbers_in_full(spark, tmp_path):
@@ -190,8 +199,10 @@ def test_settings_for_other_currency_and_status(spark, tmp_path):
     assert run.rows[-3][1:] == ("Other", 2, 1, None, None, None)
 
 
-def test_more_labels_than_one_bit_mask_holds(spark, tmp_path):
-    platforms = LabelMap({**{f"unused-{n}": f"unused-{n}" for n in range(70)}, **PLATFORMS})
+def test_a_map_of_twenty_thousand_entries(spark, tmp_path):
+    entries = {**{f"unused-{n}": f"unused-{n % 300}" for n in range(20_000)}, **PLATFORMS}
+    maps = write_tables(tmp_path / "maps", platform_map=label_rows(entries))
+    platforms = Inputs(spark, maps).platforms
     run = Run(spark, tmp_path, replace(SETTINGS, platforms=platforms))
     assert [row[2:] for row in run.rows if row.metric == "partner"] == [
         (360, 80, None, None, 60),
@@ -214,6 +225,59 @@ def test_run_logs_its_coverage_and_warns_of_unlabelled_sales(spark, tmp_path, ca
     ]
 
 
+def test_every_unmapped_value_is_warned_of_and_stored_in_full(spark, tmp_path, caplog):
+    names = [*(f"shop-{n}" for n in range(120)), "x" * 900]
+    txns = [txn("a", "2024-01-06", marketplace_name=name) for name in names * 2]
+    with caplog.at_level(logging.WARNING, "buyerflow"):
+        run = Run(spark, tmp_path, txns=[*txns, txn("a", "2024-01-06", variant_id=3)])
+    assert all(f"'{name}' (2)" in caplog.text for name in names)
+    assert "Unmapped category values (purchases): 'concerts' (1)" in caplog.text
+    stored = spark.read.parquet(str(run.path.with_name("report_unlabelled"))).collect()
+    expected = [("category", "concerts", 1), *(("platform", name, 2) for name in sorted(names))]
+    assert sorted(row[:3] for row in stored) == expected
+
+
+def test_steps_trace_categories_as_well_as_platforms(spark, defined):
+    shares = breakdown_share(spark, defined.data_dir, WINDOW, "category").where("category = 'gsm'")
+    assert [row.revenue_pct for row in sorted(shares.collect())] == defined.line("gsm", 2)
+
+
+def in_foreign_types(rows, time_column, zone):
+    """Integer ids under another name, and instants for wall-clock times."""
+    instant = F.expr(f"timestamp(string({time_column}) || ' {zone}')")
+    return rows.withColumns({time_column: instant, "buyer": F.ascii("customer_id")}).drop("customer_id")
+
+
+def test_tables_in_their_own_names_and_types_give_the_same_report(spark, tmp_path, defined, caplog):
+    shop, zone = Inputs(spark, defined.data_dir), "Pacific/Auckland"
+    floats = {name: F.col(name).cast("float") for name in ("total_price", "donation_amount")}
+    txns = in_foreign_types(shop.txns, "created_at", zone).withColumns(floats)
+    txns.withColumn("fees", F.expr("if(fees = 0, 1e16, fees)")).createOrReplaceTempView("sales")
+    tables = ReportTables(
+        "sales",
+        in_foreign_types(shop.registrations, "system_created_at", zone),
+        shop.products,
+        zone,
+        dict.fromkeys(["txns", "registrations"], {"customer_id": "buyer"}),
+    )
+    with caplog.at_level(logging.WARNING, "buyerflow"):
+        assert_same_table(run_report(spark, tables, f"{tmp_path}/a.csv", SETTINGS), defined.table)
+    assert "1 amounts do not fit" in caplog.text
+
+    for broken, error in (({"txns": "absent"}, AnalysisException), ({"columns": {}}, SchemaError)):
+        with pytest.raises(error):
+            run_report(spark, replace(tables, **broken), f"{tmp_path}/never/b.csv", SETTINGS)
+    assert not (tmp_path / "never").exists()
+
+
+def test_a_stopped_run_leaves_the_earlier_file(spark, tmp_path, defined):
+    path = tmp_path / "report.csv"
+    path.write_text("earlier")
+    with stopped_at(FileSystem, "replace_file"):
+        report_csv(defined.table, str(path))
+    assert path.read_text() == "earlier" and list(tmp_path.iterdir()) == [path]
+
+
 def test_differences_are_the_cells_in_which_the_two_reports_disagree(spark, defined, legacy):
     expected = [
         (new.row_order, new.metric, month, old.asDict().get(month), new[month])

@@ -1,5 +1,7 @@
 """Schema checks, text exports, the JDBC copy and the scratch folder."""
 
+import math
+from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
 from types import SimpleNamespace
@@ -12,8 +14,15 @@ from pyspark.sql import functions as F
 from buyerflow import DEFAULT_WINDOW, LabelMap, ReportSettings
 from buyerflow.definitions import sql_definitions
 from buyerflow.plans.audits import input_validation
-from buyerflow.plans.ingest import export_ingest, extract_warehouse
+from buyerflow.plans.ingest import (
+    ORDER_MAPPING,
+    export_ingest,
+    extract_warehouse,
+    mapped_source_ingest,
+    purchase_facts,
+)
 from buyerflow.plans.report import run_report
+from buyerflow.plans.upkeep import buyer_months_upsert
 from buyerflow.sources.schemas import (
     EXTRA_COLUMNS,
     PRODUCTS,
@@ -24,9 +33,10 @@ from buyerflow.sources.schemas import (
 from buyerflow.sources.scratch import scratch_folder
 from buyerflow.sources.tables import scan, scan_transactions
 from buyerflow.sources.warehouse import Warehouse, range_predicates, warehouse_source
+from buyerflow.streaming.sales import stream_unique_txns
 from tests.awkward import CATEGORIES, PLATFORMS
 from tests.comparing import assert_same_table, run_sql
-from tests.tables import add_file, txn, write_tables
+from tests.tables import ORDERS, add_file, txn, write_tables
 
 
 def with_transactions(spark, tmp_path, alter):
@@ -59,6 +69,62 @@ def test_narrower_types_pass_validation_and_read_as_declared(spark, tmp_path):
     assert row == (1, Decimal("1.50"), datetime(2024, 1, 5))
 
 
+def test_instants_in_files_follow_the_zone_of_the_session(spark, spark_conf, tmp_path):
+    spark_conf("spark.sql.session.timeZone", "Asia/Baghdad")
+    foreign = {
+        "created_at": F.expr("TIMESTAMP '2024-02-01 01:00:00'"),
+        "total_price": F.lit(19.99).cast("float"),
+        "customer_id": F.lit(7),
+    }
+    data_dir = with_transactions(spark, tmp_path, lambda txns: txns.withColumns(foreign))
+    expected = [(datetime(2024, 2, 1, 1), Decimal("19.99"), "7")]
+    for txns in (scan_transactions(spark, data_dir), stream_unique_txns(spark, data_dir)):
+        assert txns.select(*foreign).collect() == expected
+
+
+def test_a_missing_column_stops_a_job_before_it_writes(spark, tmp_path):
+    renamed = with_transactions(spark, tmp_path, lambda t: t.withColumnRenamed("status", "state"))
+    output = str(tmp_path / "facts")
+    purchase_facts(spark, str(tmp_path / "source"), output_dir=output)
+    for job in (purchase_facts, stream_unique_txns, buyer_months_upsert):
+        with pytest.raises(SchemaError, match="column status is missing"):
+            job(spark, renamed, output_dir=output)
+    assert spark.read.parquet(f"{output}/data").count() == 1
+
+
+def test_mapped_rows_are_converted_or_quarantined_once(spark, tmp_path):
+    at, none = datetime(2024, 3, 31, 0, 30), (None,) * 4
+    cases = [
+        ((-5, "F", 2.675, at), (None, "-5", at, "SUCCESS", Decimal("2.68"))),
+        ((1, "f", -0.005, at), (None, "1", at, "f", Decimal("-0.01"))),
+        ((1, None, None, at), (None, "1", at, None, None)),
+        ((None, "F", math.nan, None), ("no_customer", *none)),
+        ((1, "F", math.inf, None), ("bad_time", *none)),
+        ((1, "F", math.nan, at), ("bad_money", *none)),
+        ((1, "F", 1e16, at), ("bad_money", *none)),
+    ]
+    orders = [dict(zip(ORDERS.schema.names, (n, *order))) for n, (order, _) in enumerate(cases)]
+    data_dir, output = write_tables(tmp_path, orders=orders[::2]), str(tmp_path / "out")
+    mapped_source_ingest(spark, data_dir, output)
+    add_file(data_dir, "orders", orders[1::2])
+
+    stored = sorted(mapped_source_ingest(spark, data_dir, output).collect())
+
+    assert stored == [(n, *expected, *none) for n, (_, expected) in enumerate(cases)]
+    assert scan_transactions(spark, output).count() == 3
+    assert spark.read.parquet(f"{output}/quarantine.parquet").where("txn_id = 6").collect() == [
+        (6, "bad_money", (6, 1, "F", 1e16, at))
+    ]
+
+
+@pytest.mark.parametrize("source", ["o_absent", "o_orderstatus"])
+def test_an_unusable_mapping_writes_nothing(spark, empty_dir, tmp_path, source):
+    mapping = replace(ORDER_MAPPING, columns={**ORDER_MAPPING.columns, "total_price": source})
+    with pytest.raises(SchemaError):
+        mapped_source_ingest(spark, empty_dir, str(tmp_path), mapping=mapping)
+    assert not list(tmp_path.iterdir())
+
+
 def export_line(**fields):
     sound = {
         "txn_id": "7",
@@ -164,6 +230,14 @@ def test_warehouse_copies_are_exact_and_replace_earlier_ones(
         assert_same_table(scan(spark, str(tmp_path), table), scan(spark, awkward_dir, table))
 
 
+def test_a_failed_extract_leaves_the_earlier_copies(spark, awkward_dir, database_url, tmp_path):
+    data_dir = write_tables(tmp_path, txns=[txn("earlier", "2024-01-05")])
+    load(scan(spark, awkward_dir, TRANSACTIONS), database_url, TRANSACTIONS.name)
+    with pytest.raises(Exception, match="(?i)registrations"):
+        extract_warehouse(spark, Warehouse(database_url), data_dir)
+    assert scan_transactions(spark, data_dir).select("customer_id").collect() == [("earlier",)]
+
+
 def test_warehouse_floats_become_decimals(spark, database_url, tmp_path):
     rows = [txn("a", "2024-01-05", "19.99"), txn("b", "2024-02-05", None)]
     txns = scan_transactions(spark, write_tables(tmp_path, txns=rows))

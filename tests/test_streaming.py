@@ -2,23 +2,27 @@
 
 import os
 import time
+from datetime import datetime, timedelta
 from random import Random
 
 import pytest
 
 from buyerflow.catalog import jobs
 from buyerflow.definitions import sql_definitions
-from buyerflow.sources.stored_table import StoredTable
+from buyerflow.sources.files import FileSystem
 from buyerflow.streaming.customers import stream_buyer_segments, stream_signup_activation
 from buyerflow.streaming.runner import StreamOptions
-from buyerflow.streaming.sales import stream_unique_txns
+from buyerflow.streaming.sales import stream_breakdowns, stream_unique_txns
 from tests.awkward import awkward_rows
 from tests.comparing import assert_same_table, run_sql
+from tests.measuring import measured_work
 from tests.stopping import stopped_at
-from tests.tables import add_file, registration, txn, write_tables
+from tests.tables import add_file, product, registration, txn, write_tables
 
 STREAMS = {name: job for name, job in jobs().items() if name.startswith("stream_")}
 FILE_BY_FILE = StreamOptions(max_bytes_per_batch=1)
+# The streams that write several tables per batch are stopped just before the last of them.
+TABLES_WRITTEN = {"stream_monthly_sales": 2, "stream_signup_activation": 3}
 
 
 def commits(output):
@@ -48,7 +52,7 @@ def test_shuffled_arrivals_with_stops_and_replays(spark, tmp_path, name):
     add_file(data_dir, "txns", txns[2::3])
     add_file(data_dir, "registrations", registrations[1::2])
     forget_last_commit(output)
-    with stopped_at(StoredTable, "replace"):
+    with stopped_at(FileSystem, "write_new", call=TABLES_WRITTEN.get(name, 1)):
         run()
 
     assert_same_table(run(), run_sql(sql_definitions()[name], data_dir))
@@ -92,3 +96,41 @@ def test_activation_span_may_cross_two_month_ends_in_either_arrival_order(spark,
     assert activated() == [("a", 1)]
     add_file(data_dir, "registrations", [registration("b", signup)])
     assert activated() == [("a", 1), ("b", 1)]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_unique_txns",
+        "stream_monthly_sales",
+        "stream_buyer_segments",
+        "stream_signup_activation",
+    ],
+)
+def test_a_small_late_batch_shuffles_no_more_as_the_table_grows(spark, tmp_path, name):
+    def shuffled_by_a_late_batch(size):
+        folder = tmp_path / str(size)
+        times = [datetime(2024, 1, 1) + timedelta(days=90) * n / size for n in range(size)]
+        data_dir = write_tables(
+            folder,
+            txns=[txn(buyer, at) for n, at in enumerate(times) for buyer in (f"c{n}", "till")],
+            registrations=[registration(f"c{n}", at) for n, at in enumerate(times)],
+        )
+        STREAMS[name](spark, data_dir, output_dir=str(folder / "out"))
+        late = [txn(buyer, f"2024-0{m}-15") for buyer in ("c1", "new", "till") for m in (1, 2, 3)]
+        add_file(data_dir, "txns", late)
+        with measured_work(spark, folder) as work:
+            table = STREAMS[name](spark, data_dir, output_dir=str(folder / "out"))
+        assert_same_table(table, run_sql(sql_definitions()[name], data_dir))
+        return work.rows_shuffled
+
+    assert 0 < shuffled_by_a_late_batch(5000) <= 1.2 * shuffled_by_a_late_batch(500)
+
+
+def test_a_best_seller_does_not_crowd_one_task_without_broadcasts(spark, at_scale, tmp_path):
+    txns = [txn(f"c{n}", "2024-05-05", variant_id=n % 50 if n % 2 else 0) for n in range(6000)]
+    products = [product(n, "games") for n in range(50)]
+    with measured_work(spark, tmp_path) as work:
+        cells = stream_breakdowns(spark, write_tables(tmp_path, txns=txns, products=products))
+    assert cells.first().purchases == 6000
+    assert work.most_rows_in_a_task < 100
