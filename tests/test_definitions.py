@@ -21,10 +21,12 @@ SIZE_DEPENDENT = [
     "classified_purchases",
     "failed_payment_recovery",
     "linked_accounts",
+    "monthly_metrics_report",
     "raw_category_breakdown",
     "segment_corrections",
     "status_change_merge",
     "stream_breakdowns",
+    "stream_payment_success",
     "stream_signup_activation",
     "top_variants",
 ]
@@ -63,7 +65,11 @@ def test_without_broadcasts_and_with_split_keys(spark, at_scale, awkward_dir, na
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in DEFINITIONS])
 def test_other_jobs_cope_with_empty_tables(spark, empty_dir, name):
     # The legacy report keeps its fixed lines but no month; the other has 21 zeros in each month.
-    expected_rows = {"monthly_metrics_report_as_coded": 87, "legacy_report_differences": 21 * 27}
+    expected_rows = {
+        "monthly_metrics_report_as_coded": 87,
+        "legacy_report_differences": 21 * 27,
+        "report_editions": 3 * 87 * 27,
+    }
     assert len(JOBS[name](spark, empty_dir).collect()) == expected_rows.get(name, 0)
 
 

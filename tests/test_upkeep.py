@@ -1,84 +1,182 @@
 """Stored tables under reruns, replays and stops."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
+from itertools import permutations
+from pathlib import Path
 
 import pytest
 
 from buyerflow import DEFAULT_WINDOW, ReportWindow
 from buyerflow.definitions import sql_definitions
 from buyerflow.operators.customers import DORMANT_POOLS
+from buyerflow.operators.report_lines import month_columns
 from buyerflow.plans import loads, upkeep
 from buyerflow.plans.customers import dormant_audience
+from buyerflow.plans.editions import report_editions
 from buyerflow.plans.ingest import purchase_facts
 from buyerflow.plans.inputs import Inputs
+from buyerflow.sources.csv_report import read_report_csv
 from buyerflow.sources.files import FileSystem
 from buyerflow.sources.stored_table import StoredTable
+from buyerflow.sources.versioned_table import VersionedTable, folding
 from tests.awkward import awkward_rows
 from tests.comparing import assert_same_table, run_sql
+from tests.measuring import measured_work
 from tests.stopping import stopped_at
-from tests.tables import add_file, registration, txn, write_tables
+from tests.tables import add_file, change, registration, txn, write_tables
 
 DEFINITIONS = sql_definitions()
+UPSERTS = ["buyer_months_upsert", "customer_milestones_upsert", "status_change_merge"]
+LOADED = ("txns", "registrations")
+MARCH, APRIL = datetime(2026, 3, 1), datetime(2026, 4, 1)
 
 
 def data_files(folder, partition="*"):
-    return set(folder.glob(f"data/{partition}/*.parquet"))
+    return set(folder.glob(f"**/data/**/{partition}/*.parquet"))
 
 
-@pytest.mark.parametrize("name", ["buyer_months_upsert", "customer_milestones_upsert"])
+def loaded_between(rows, start, end):
+    return {t: [row for row in rows[t] if start <= row["loaded_at"] < end] for t in LOADED}
+
+
+@pytest.mark.parametrize("name", UPSERTS)
 def test_upserts_survive_any_stop_and_ignore_replays(spark, awkward_dir, tmp_path, name):
     def run():
         return getattr(upkeep, name)(spark, awkward_dir, output_dir=str(tmp_path))
 
-    steps = [
-        (FileSystem, "rename"),
-        (FileSystem, "touch"),
-        (StoredTable, "replace"),
-        (StoredTable, "record"),
-    ]
-    for owner, method in steps:
-        with stopped_at(owner, method):
+    # Every step of progress is one new small file. Each run gets one step further than the last.
+    with stopped_at(FileSystem, "write_new"):
+        run()
+    for _ in range(4 if name == "status_change_merge" else 3):
+        with stopped_at(FileSystem, "write_new", call=2):
             run()
     expected = run_sql(DEFINITIONS[name], awkward_dir)
     assert_same_table(run(), expected)
 
     files = data_files(tmp_path)
     assert_same_table(run(), expected)
-    assert data_files(tmp_path) == files
+    assert files and data_files(tmp_path) == files
+
+
+@pytest.mark.parametrize("name", UPSERTS)
+def test_batches_may_arrive_in_any_order(spark, tmp_path, name):
+    times = ["2026-02-10", "2026-03-10", "2026-04-10"]
+    changes = [change(n, n, "REFUNDED", "2026-05-01") for n in range(4)]
+
+    def deliver_in(order):
+        folder = tmp_path / "".join(map(str, order))
+        data_dir = write_tables(folder, txn_status_changes=changes)
+        for n in order:
+            late = txn("a", f"2026-01-0{3 - n}", loaded_at=times[n], txn_id=n)
+            add_file(data_dir, "txns", [late, txn(f"only-{n}", times[n], txn_id=10 + n)])
+            add_file(data_dir, "registrations", [registration("a", times[n])])
+            table = getattr(upkeep, name)(spark, data_dir, output_dir=str(folder / "out"))
+        assert_same_table(table, run_sql(DEFINITIONS[name], data_dir))
 
+    with ThreadPoolExecutor(6) as pool:
+        list(pool.map(deliver_in, permutations(range(3))))
 
-@pytest.mark.parametrize(
-    "name", ["buyer_months_upsert", "customer_milestones_upsert", "status_change_merge"]
-)
-def test_a_rerun_takes_up_exactly_what_was_loaded_since(spark, tmp_path, name):
+
+@pytest.mark.parametrize("name", UPSERTS)
+def test_a_rerun_takes_up_new_files_whatever_their_load_times(spark, tmp_path, name):
     rows = awkward_rows()
-    cut = datetime(2026, 3, 20)
-    later = {t: [r for r in rows[t] if r["loaded_at"] >= cut] for t in ("txns", "registrations")}
-    earlier = {t: [r for r in rows[t] if r["loaded_at"] < cut] for t in later}
-    data_dir, output = write_tables(tmp_path, **{**rows, **earlier}), str(tmp_path / "out")
-    job = getattr(upkeep, name)
+    newest = max(rows["txns"], key=lambda row: row["loaded_at"])
+    data_dir = write_tables(tmp_path, **{**rows, **{table: rows[table][::2] for table in LOADED}})
+    add_file(data_dir, "txns", [newest])
+    job, output = getattr(upkeep, name), str(tmp_path / "out")
 
     job(spark, data_dir, output_dir=output)
-    for table, arrivals in later.items():
-        add_file(data_dir, table, arrivals)
+    add_file(data_dir, "txns", [txn("tied", "2024-01-01", loaded_at=newest["loaded_at"])])
+    with stopped_at(FileSystem, "write_new", call=2):
+        job(spark, data_dir, output_dir=output)
+    for table in LOADED:
+        add_file(data_dir, table, rows[table][1::2])
 
     assert_same_table(job(spark, data_dir, output_dir=output), run_sql(DEFINITIONS[name], data_dir))
 
 
+def test_a_loaded_file_that_changes_is_an_error(spark, tmp_path):
+    data_dir, output = write_tables(tmp_path), str(tmp_path / "out")
+    loaded = add_file(data_dir, "txns", [txn("a", "2024-01-01")])
+    upkeep.buyer_months_upsert(spark, data_dir, output_dir=output)
+    longer = add_file(tmp_path / "other", "txns", [txn(name, "2024-01-01") for name in "abc"])
+    loaded.write_bytes(longer.read_bytes())
+    with pytest.raises(ValueError, match="has changed since it was loaded"):
+        upkeep.buyer_months_upsert(spark, data_dir, output_dir=output)
+
+
+@pytest.mark.parametrize("name", UPSERTS)
+def test_a_small_load_is_written_once_and_rewrites_no_history(spark, tmp_path, name):
+    data_dir = write_tables(tmp_path, txns=[txn(f"old-{n}", "2024-01-05") for n in range(2000)])
+    job, output = getattr(upkeep, name), tmp_path / "out"
+    before = set(job(spark, data_dir, output_dir=str(output)).inputFiles())
+
+    month = "2024-02-05" if name == "buyer_months_upsert" else "2024-01-09"
+    add_file(data_dir, "txns", [txn(f"old-{n}", month) for n in range(100)])
+    with measured_work(spark, tmp_path) as work:
+        after = set(job(spark, data_dir, output_dir=str(output)).inputFiles())
+
+    assert before < after
+    # Two of the jobs also set the load's keys aside, to learn what stored rows they touch.
+    assert work.rows_written == (100 if name == "customer_milestones_upsert" else 200)
+
+
+def test_appended_pieces_are_compacted_and_superseded_ones_listed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("buyerflow.sources.versioned_table.PIECES_PER_COMPACTION", 2)
+
+    def opened():
+        fold = folding(["key"], amount="sum")
+        return VersionedTable(spark, str(tmp_path), "key long, amount long", fold=fold)
+
+    rows = spark.range(3).selectExpr("id AS key", "1 AS amount")
+    opened().append("earlier-run", rows)
+    (of_earlier_run,) = (tmp_path / "data").iterdir()
+    table = opened()
+    for batch in "abcdef":
+        table.append(batch, rows)
+
+    assert sorted(opened().read().collect()) == [(0, 7), (1, 7), (2, 7)]
+    assert list(map(Path, table.superseded())) == [of_earlier_run]
+    assert len(list((tmp_path / "data").iterdir())) == 1 + 3
+
+
+def test_editions_equal_the_report_on_the_rows_so_far_and_never_change(spark, tmp_path):
+    rows, output = awkward_rows(), tmp_path / "out"
+    data_dir = write_tables(tmp_path / "all", **rows)
+    with stopped_at(FileSystem, "write_new", call=5):
+        report_editions(spark, data_dir, output_dir=str(output))
+    cells = report_editions(spark, data_dir, output_dir=str(output))
+
+    for edition, end in enumerate([MARCH, APRIL, datetime.max], 1):
+        so_far = {**rows, **loaded_between(rows, datetime.min, end)}
+        so_far = write_tables(tmp_path / str(edition), **so_far)
+        expected = run_sql(DEFINITIONS["monthly_metrics_report"], so_far)
+        own = cells.where(f"edition = {edition}")
+        assert_same_table(month_columns(own, DEFAULT_WINDOW.months), expected)
+        written = read_report_csv(spark, f"{output}/edition-{edition}/monthly_metrics.csv")
+        assert_same_table(written, expected)
+
+    published = cells.collect()
+    values = {(row.edition, row.row_order, row.report_month): row.value for row in published}
+    before = [values.get((r.edition - 1, r.row_order, r.report_month), r.value) for r in published]
+    assert [row.changed for row in published] == [r.value != b for r, b in zip(published, before)]
+    assert {row.edition for row in published if row.changed} == {2, 3}
+    assert_same_table(report_editions(spark, data_dir, output_dir=str(output)), cells)
+
+
 def test_moving_the_window_between_runs_counts_nothing_twice(spark, awkward_dir, tmp_path):
     for window in (ReportWindow(date(2024, 1, 1), date(2025, 1, 1)), DEFAULT_WINDOW):
         table = upkeep.buyer_months_upsert(spark, awkward_dir, window, str(tmp_path))
     assert_same_table(table, run_sql(DEFINITIONS["buyer_months_upsert"], awkward_dir))
 
 
-def test_first_load_survives_a_stop_without_atomic_renames(
-    spark, awkward_dir, tmp_path, monkeypatch
-):
-    monkeypatch.setattr(FileSystem, "renames_atomically", lambda _: False)
+def test_a_stopped_merge_leaves_the_table_as_it_was(spark, awkward_dir, tmp_path):
     txns = Inputs(spark, awkward_dir).txns
     table = loads.buyer_month_table(spark, str(tmp_path))
-    with stopped_at(StoredTable, "record"):
+    with stopped_at(FileSystem, "write_new"):
         loads.merge_buyer_months(table, "all", txns)
+    assert loads.buyer_month_table(spark, str(tmp_path)).read().isEmpty()
     for _ in range(2):
         loads.merge_buyer_months(table, "all", txns)
     assert_same_table(table.read(), run_sql(DEFINITIONS["buyer_months_upsert"], awkward_dir))
@@ -107,29 +205,27 @@ def test_a_load_rewrites_only_its_own_months(spark, tmp_path):
         ("a", 2, 5),
         ("b", 1, 8),
     ]
-    assert not list((tmp_path / "staging").iterdir())
+    assert february and not table.superseded()
 
 
 def test_status_changes_in_any_batches_and_order(spark, awkward_dir, tmp_path):
     inputs = Inputs(spark, awkward_dir)
     table = loads.transaction_table(spark, str(tmp_path / "txns"))
-    loads.merge_transactions(table, "all", inputs.txns)
-    for batch in ("change_id > 400", "change_id % 2 = 0", "change_id <= 450"):
-        changes = inputs.status_changes.where(batch)
-        loads.merge_status_changes(table, changes, str(tmp_path / "unmatched"))
+    log = loads.change_table(spark, str(tmp_path / "changes"))
+    loads.append_transactions(table, log, "all", inputs.txns)
+    for number, batch in enumerate(["change_id > 400", "change_id % 2 = 0", "change_id <= 450"]):
+        loads.merge_status_changes(table, log, str(number), inputs.status_changes.where(batch))
 
     files = data_files(tmp_path / "txns")
-    loads.merge_status_changes(table, inputs.status_changes, str(tmp_path / "unmatched"))
+    loads.merge_status_changes(table, log, "replay", inputs.status_changes)
     assert data_files(tmp_path / "txns") == files
 
     expected = run_sql(DEFINITIONS["status_change_merge"], awkward_dir)
     assert_same_table(table.read().select(*expected.column_names), expected)
     untouched = inputs.txns.drop("status")
     assert_same_table(table.read().select(*untouched.columns), untouched)
-    assert_same_table(
-        spark.read.parquet(str(tmp_path / "unmatched/data")).select(*inputs.status_changes.columns),
-        inputs.status_changes.where("txn_id < 0").distinct(),
-    )
+    unknown = inputs.status_changes.where("txn_id < 0").distinct()
+    assert_same_table(loads.unmatched_changes(log), unknown)
 
 
 def test_backfill_skips_complete_months_and_redoes_unfinished_ones(spark, awkward_dir, tmp_path):
