@@ -61,13 +61,16 @@ def map_batches(
 
 
 def map_texts(
-    rows: DataFrame, compute: Callable[[Batches], Iterator[dict]], schema: str
+    rows: DataFrame,
+    compute: Callable[[Batches], Iterator[dict]],
+    schema: str,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
-    """`map_batches` over slices that hold about `SLICE_BYTES` of the non-null column `text`."""
+    """`map_batches` over slices that hold about `slice_bytes` of the non-null column `text`."""
 
     def sliced(batches: Batches) -> Batches:
         for batch in batches:
-            yield from (batch[part] for part in _slices(batch["text"]))
+            yield from (batch[part] for part in _slices(batch["text"], slice_bytes))
 
     return map_batches(rows, lambda batches: compute(sliced(batches)), schema)
 
@@ -79,12 +82,12 @@ def batch_function(
     ship_library(spark)
 
     def run(values: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(values[part]) for part in _slices(values)])
+        return pa.concat_arrays([compute(values[part]) for part in _slices(values, SLICE_BYTES)])
 
     return F.arrow_udf(run, result_type)
 
 
-def _slices(texts: pa.Array) -> Iterator[slice]:
+def _slices(texts: pa.Array, slice_bytes: int) -> Iterator[slice]:
     sizes = np.maximum(pc.binary_length(texts).fill_null(0).to_numpy(), MIN_ROW_BYTES)
-    starts = np.flatnonzero(run_starts(np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES))
+    starts = np.flatnonzero(run_starts(np.cumsum(sizes, dtype=np.int64) // slice_bytes))
     return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(texts)]))

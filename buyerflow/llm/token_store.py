@@ -34,6 +34,9 @@ from buyerflow.operators.joins import lookup
 from buyerflow.sources.files import FileSystem
 from buyerflow.sources.scratch import Workspace
 
+# A segment holds about this much text. Each distinct word of it is looked up only once.
+SEGMENT_TEXT_BYTES = 4 << 20
+
 _MARK = b"TOKDAC01"
 _WORD = np.dtype("<i8")
 _INDEX_SCHEMA = "file string, offset long, length long, n_tokens long, start long"
@@ -142,6 +145,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
         ordered,
         lambda batches: _write_shard(batches, location, tokenizer, end_id),
         f"shard int, {_INDEX_SCHEMA}",
+        SEGMENT_TEXT_BYTES,
     )
     with Workspace(spark, "segments") as workspace:
         _with_corpus_starts(workspace.table(written)).write.parquet(f"{location}/index")
