@@ -1,4 +1,4 @@
-"""Plain-SQL statements of what the corpus jobs return, in DuckDB's dialect, where SQL can say it."""
+"""What the corpus jobs return, in DuckDB's dialect, where plain SQL can state it."""
 
 from importlib.resources import files
 

@@ -53,9 +53,9 @@ def plan_mix(
     `max_repeats` times its source's size; the excess goes to the other sources, again by weight.
     `taken` is `copies` times `size`. The same rows and `seed` always give the same plan.
 
-    A null text has size 0, a null source is a source, and one without words gets no copies. Repeated
-    rows and null ids count like any others, and equal sizes are ordered by a hash. Other columns are
-    ignored, and an empty table gives no rows.
+    A null text has size 0, a null source is a source, and one without words gets no copies.
+    Repeated rows and null ids count like any others, and equal sizes are ordered by a hash. Other
+    columns are ignored, and an empty table gives no rows.
     """
     plan = _sample(docs, weights, max_repeats, seed)
     return plan.selectExpr(
@@ -90,7 +90,7 @@ def source_targets(sources: DataFrame, max_repeats: int) -> DataFrame:
 
     Sources reach their caps in order of cap per weight. Supposing that the first few are capped
     gives a lower bound on the words per weight that are left for the rest, and the best of these
-    bounds is the true value.
+    bounds is the true value. The table has one row per weight of the mix, and one task sorts it.
     """
     cap, weight = F.col("source_size") * float(max_repeats), F.col("weight")
     everything = Window.partitionBy()

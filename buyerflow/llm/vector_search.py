@@ -41,7 +41,8 @@ def quantize(embeddings: DataFrame, steps: int) -> DataFrame:
         return F.abs(x) < math.inf
 
     def floored(x: Column) -> Column:
-        scaled = F.greatest(F.least(x * steps, F.lit(_LARGEST_COMPONENT)), F.lit(-_LARGEST_COMPONENT))
+        largest = F.lit(_LARGEST_COMPONENT)
+        scaled = F.greatest(F.least(x * steps, largest), -largest)
         return F.when(F.abs(scaled) < 2.0**53, F.floor(scaled).cast("double")).otherwise(scaled)
 
     components = F.col("embedding").cast("array<double>")
@@ -79,7 +80,8 @@ class VectorIndex:
             .cogroup(asked.groupBy("tree", "block"))
             .applyInArrow(search_tree, "query_id long, vec_id long, score long")
         )
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank = F.row_number().over(best_first)
         ranked = matches.select("query_id", rank.alias("rank"), "vec_id", "score")
         return ranked.where(F.col("rank") <= k)
 
@@ -140,7 +142,8 @@ def _tree_of(rows: pa.Table) -> MTree:
             for name in ("targets", "vectors", "radii", "parent_distances")
         )
         vectors = vectors.reshape(len(targets), len(vectors) // len(targets))
-        pages.append(Page(rows["is_leaf"][number].as_py(), targets, vectors, radii, parent_distances))
+        is_leaf = rows["is_leaf"][number].as_py()
+        pages.append(Page(is_leaf, targets, vectors, radii, parent_distances))
     return MTree(pages, rows["scale"][0].as_py())
 
 

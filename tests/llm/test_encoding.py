@@ -51,7 +51,8 @@ def assert_batch_equals_library(encoder: Encoder, texts: list[str]) -> None:
 
 def assert_tree_equals_library(encoder: Encoder, text: str, leaf_chars: int) -> None:
     leaves = tree_bpe.halve(text, leaf_chars)
-    joined = tree_bpe.concatenate(encoder, [tree_bpe.Encoded(t, encoder.encode_one(t)) for t in leaves])
+    parts = [tree_bpe.Encoded(leaf, encoder.encode_one(leaf)) for leaf in leaves]
+    joined = tree_bpe.concatenate(encoder, parts)
     assert joined.text == text
     assert joined.ids.tolist() == encoder.encode_one(text).tolist()
 

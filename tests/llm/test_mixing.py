@@ -51,7 +51,8 @@ def assert_sound_plan(plan: list, rows: list[dict]) -> None:
 
 def skewed_rows() -> list[dict]:
     random = Random(0)
-    sources = random.choices(["big", "Z", "a", "é", "\U0001f600", None], [60, 1, 20, 3, 9, 6], k=600)
+    names = ["big", "Z", "a", "é", "\U0001f600", None]
+    sources = random.choices(names, [60, 1, 20, 3, 9, 6], k=600)
     return [doc(n, "w " * random.choice([1, 5, 5, 5, 40]), s) for n, s in enumerate(sources)]
 
 

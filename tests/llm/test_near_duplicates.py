@@ -77,7 +77,7 @@ def test_splitting_large_buckets_loses_no_link(spark, at_scale, monkeypatch):
 
 
 def test_odd_and_short_rows(spark, odd):
-    short = ["One two", "one\n TWO ", "two one", "one two one", "École", "école", "a " * 9, "a " * 5]
+    short = ["One two", "one\n TWO ", "two one", "one two one", "Été", "été", "a " * 9, "a " * 5]
     rows = [doc(100 + number, text) for number, text in enumerate(short)]
     docs = odd.unionByName(frame(spark, rows), allowMissingColumns=True)
     assert sorted(near_duplicate_groups(docs).collect()) == by_brute_force(odd_docs() + rows, 80)

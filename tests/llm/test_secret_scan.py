@@ -63,6 +63,7 @@ KEYS = {
     "openssh_key": OPENSSH_START + prefixed(noise(51), b"samesame" + noise(90)),
     "encoded_secret": b"[database]\npassword = hunter2hunter2\n",
 }
+ENCRYPTED_TOKEN = web_token({"alg": "dir", "enc": "A128GCM"}, b"", b"iv", b"x", noise(16))
 LOOKALIKES = {
     "random bytes": noise(300),
     "cut-off key": RSA[:-3],
@@ -95,7 +96,8 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
 @pytest.mark.parametrize("line_end", ["", "\n", "\r\n    ", r"\n", " "])
 def test_keys_are_found_to_their_last_digit_however_they_are_wrapped(kind, line_end):
     body = line_end.join(textwrap.wrap(b64(KEYS[kind]), 64, break_on_hyphens=False))
-    assert confirmed(f"é -----BEGIN KEY-----{line_end}{body}{line_end or ' '}more") == [(kind, body)]
+    text = f"é -----BEGIN KEY-----{line_end}{body}{line_end or ' '}more"
+    assert confirmed(text) == [(kind, body)]
 
 
 @pytest.mark.parametrize("kind", KEYS)
@@ -119,7 +121,7 @@ def test_a_key_under_two_layers_of_base64():
     [
         (web_token({"alg": "HS256"}, b'{"sub":"x"}', noise(32)), "signed_token"),
         (web_token({"alg": "RS256"}, b"", noise(256)), "signed_token"),
-        (web_token({"alg": "dir", "enc": "A128GCM"}, b"", b"iv", b"x", noise(16)), "encrypted_token"),
+        (ENCRYPTED_TOKEN, "encrypted_token"),
         (web_token({"alg": "HS256"}, b'{"sub":"x"}', noise(20)), None),
         (web_token({"alg": "none"}, b'{"sub":"x"}', b""), None),
         (web_token({"typ": "no algorithm"}, b"{}", noise(32)), None),
@@ -151,7 +153,7 @@ def test_plain_patterns(text):
 def test_job_lists_every_span(spark, sample_dir, tmp_path):
     planted = [
         *(f"\U0001f600 {b64(key)}" for key in KEYS.values()),
-        web_token({"alg": "dir", "enc": "A"}, b"", b"iv", b"x", noise(16)),
+        ENCRYPTED_TOKEN,
         f"Basic {b64(b'a:bcdef')}",
         RSA.hex(":"),
         None,
@@ -165,7 +167,8 @@ def test_job_lists_every_span(spark, sample_dir, tmp_path):
     def expected(doc_id, text):
         base = base_spans(text)
         counts = (sum(span[0] == kind for span in base) for kind in BASE_KINDS)
-        return doc_id, *counts, sha256(listed(base).encode()).hexdigest(), listed(find_secrets(text))
+        digest = sha256(listed(base).encode()).hexdigest()
+        return doc_id, *counts, digest, listed(find_secrets(text))
 
     found = sorted(jobs.secret_spans(spark, data_dir).collect())
     assert found == sorted(expected(row["doc_id"], row["text"] or "") for row in rows)

@@ -64,7 +64,7 @@ def test_odd_rows_come_back_in_order_and_by_position(spark, odd, tmp_path, token
 
     corpus = np.frombuffer(b"".join(ids for *_, ids in expected), ID_TYPE)
     inside = [*range(0, len(corpus), 997), len(corpus) - 1]
-    positions = spark.createDataFrame([(p,) for p in [*inside, -1, len(corpus), None]], "position long")
+    positions = spark.createDataFrame(zip([*inside, -1, len(corpus), None]), "position long")
     assert sorted(store.tokens_at(positions).collect()) == [(p, corpus[p]) for p in inside]
 
 

@@ -24,7 +24,7 @@ LABELS = "doc_id long, toxic int"
     [
         ("You IDIOT!!! idiot### (idiot$$$)", [1, 1, 1]),
         ("1d10t id!ot 1oser u53l3$$ a$$", [1, 1, 0.5, 0.1, 2]),
-        ("\N{CYRILLIC SMALL LETTER BYELORUSSIAN-UKRAINIAN I}di\N{GREEK SMALL LETTER OMICRON}t", [1]),
+        ("idi\N{CYRILLIC SMALL LETTER O}\N{GREEK CAPITAL LETTER TAU}", [1]),
         ("ｉｄｉｏｔ id\N{ZERO WIDTH SPACE}iot", [1, 1]),
         ("losers, shut\n  up", [0.5, 0.75]),
         ("a closer look at classic idiotypes in room 455", []),
@@ -49,7 +49,8 @@ def test_learned_terms_cover_new_forms_and_disguises(spark):
     docs = frame(spark, [*rude, *(doc(n, prose(n)) for n in range(10, 100))])
     labels = spark.createDataFrame([(n, int(n < 10)) for n in range(100)], LABELS)
     unseen = [doc(0, f"{prose('a')} BL0RFTING sn4rg"), doc(1, prose("b"))]
-    toxic, clean = sorted(score_toxicity(frame(spark, unseen), learn_toxicity(docs, labels)).collect())
+    model = learn_toxicity(docs, labels)
+    toxic, clean = sorted(score_toxicity(frame(spark, unseen), model).collect())
     assert toxic.score > 0.5 and clean.score == 0
 
 
