@@ -46,7 +46,7 @@ def predict_categories(tokens: DataFrame) -> DataFrame:
     likelihood = f"(count - {itself} + {SMOOTHING}D) / ({members} + 2 * {SMOOTHING}D)"
     # Whole-number scores add up the same in any order, so near ties cannot flip between runs.
     score = f"bigint(1e9 * ln({members})) + sum(bigint(1e9 * ln({likelihood})))"
-    # A category that no other variant has gets no score, so a sole known variant gets no prediction.
+    # A category that no other variant has gets no score, so a sole known variant gets null.
     winner = F.expr("max(struct(score, candidate)) FILTER (WHERE score IS NOT NULL)")
     best = F.get(categories, winner["candidate"])
     return (

@@ -90,4 +90,5 @@ def next_product_offers(
     what really happened.
     """
     inputs = Inputs(spark, data_dir)
-    return choose_offers(inputs.sales(window.end), inputs.products, window.latest(3).start, n_offers)
+    start = window.latest(3).start
+    return choose_offers(inputs.sales(window.end), inputs.products, start, n_offers)

@@ -80,7 +80,7 @@ def _key_counts(
 
 def _rule_rows(counts: DataFrame, rules: list[tuple[str, str, str, str]]) -> DataFrame:
     """A row for each table and rule, with the columns that count its checked and its bad rows."""
-    rows = ", ".join(f"'{table}', '{rule}', {checked}, {bad}" for table, rule, checked, bad in rules)
+    rows = ", ".join("'{}', '{}', {}, {}".format(*rule) for rule in rules)
     columns = "source_table, rule, checked_rows, bad_rows"
     return counts.selectExpr(f"stack({len(rules)}, {rows}) AS ({columns})")
 

@@ -51,8 +51,8 @@ def attach_month_totals(
     """One row per month, `dimension` and printed `label`, beside the month's overall totals.
 
     `cells` are like `label_cells`, but a month's totals may come in several parts. The measures of
-    a label without sales are null, not 0. `label_order` counts from 1, and each dimension also has a
-    row 0 without a label, for its headings.
+    a label without sales are null, not 0. `label_order` counts from 1, and each dimension also has
+    a row 0 without a label, for its headings.
     """
     origin = single_row(cells.sparkSession)
     month = F.explode(string_array(list(map(str, months))).cast("array<date>"))

@@ -28,8 +28,8 @@ def lookup(
     """Join `rows`, whose keys may be skewed, to a `table` with few rows per key.
 
     The table is broadcast if Spark sizes it at no more than `broadcast_limit` bytes, by default the
-    session's own threshold. Beyond that the join is salted, for which the keys of `rows` are counted
-    unless `table` has the number of rows per key in its column `row_counts`.
+    session's own threshold. Beyond that the join is salted, for which the keys of `rows` are
+    counted unless `table` has the number of rows per key in its column `row_counts`.
     """
     if broadcast_limit is None:
         broadcast_limit = _sql_conf(rows).autoBroadcastJoinThreshold()

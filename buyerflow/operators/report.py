@@ -74,7 +74,8 @@ def _cells(sales: DataFrame, settings: ReportSettings) -> DataFrame:
     )
     labelled = platform_labels(sales, settings.platforms, fallback=None)
     labelled = category_labels(labelled, settings.categories, fallback=None)
-    stacked = labelled.selectExpr("*", f"stack(4, {entries}) AS (dimension, label, is_raw, applies)")
+    columns = "dimension, label, is_raw, applies"
+    stacked = labelled.selectExpr("*", f"stack({2 * len(RAW_COLUMNS)}, {entries}) AS ({columns})")
     return breakdown(stacked.where("applies"), "dimension", "label", "is_raw")
 
 

@@ -18,11 +18,10 @@ def sessionize(txns: DataFrame, gap_minutes: int) -> DataFrame:
     """
     if gap_minutes < 1:
         raise ValueError("the gap between sessions must be at least a minute")
-    minutes = "bigint(unix_date(date(created_at))) * 1440 + hour(created_at) * 60 + minute(created_at)"
+    slot = f"timestampdiff(MINUTE, TIMESTAMP_NTZ '0001-01-01', created_at) div {gap_minutes}"
     slots = (
         gross_amount(txns)
-        .withColumn("minutes", F.expr(minutes))
-        .groupBy("customer_id", F.expr(f"minutes - pmod(minutes, {gap_minutes})"))
+        .groupBy("customer_id", F.expr(slot))
         .agg(
             F.min("created_at").alias("started_at"),
             F.max("created_at").alias("ended_at"),

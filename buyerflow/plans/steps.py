@@ -40,7 +40,7 @@ def report_window(
 def lookback_window(
     spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """The window's transactions with a month more on each side, for retention into and out of it."""
+    """The window's transactions and a month on each side, for retention into and out of it."""
     return purchases.lookback_window(Inputs(spark, data_dir).txns, window, months_after=1)
 
 

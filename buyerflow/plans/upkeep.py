@@ -62,8 +62,8 @@ def status_change_merge(
     """Store the transactions and merge later settlements and refunds into them.
 
     One row per stored transaction. `changed_at` is the time of the change that set its status, or
-    null if none did. Changes that match no transaction are set aside, see `loads.unmatched_changes`,
-    and take effect if it arrives later.
+    null if none did. Changes that match no transaction are set aside, see
+    `loads.unmatched_changes`, and take effect if it arrives later.
     """
     folder = output_dir or scratch_folder(spark, "settled")
     table = loads.transaction_table(spark, f"{folder}/txns")

@@ -19,11 +19,13 @@ def related_rows(
     return lookup(stored, wanted, keys, "semi", BATCH_KEY_BYTES)
 
 
-def unseen_rows(table: VersionedTable, rows: DataFrame, key: str, workspace: Workspace) -> DataFrame:
+def unseen_rows(
+    table: VersionedTable, rows: DataFrame, key: str, workspace: Workspace
+) -> DataFrame:
     """The distinct `rows` that a table partitioned by `report_month` lacks; null equals null.
 
-    Copies share their month and their `key`, which is never null, so only stored rows that match
-    in both are compared. Grouping instead of joining collapses a flood of copies before the shuffle.
+    Copies share their month and their `key`, which is never null, so only stored rows that match in
+    both are compared. Grouping instead of joining collapses a flood of copies before the shuffle.
     """
     if not table.has_files():
         return rows.distinct()

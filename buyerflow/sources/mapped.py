@@ -46,7 +46,10 @@ def map_transactions(rows: DataFrame, mapping: SourceMapping) -> DataFrame:
     sourced = sourced.select("original", *mapping.columns, *unmapped)
     schemas.check_schema(sourced.schema, TRANSACTIONS, may_lack=["loaded_at"])
 
-    typed = {f.name: _typed(f, sourced.schema[f.name].dataType, mapping) for f in TRANSACTION_FIELDS}
+    typed = {
+        field.name: _typed(field, sourced.schema[field.name].dataType, mapping)
+        for field in TRANSACTION_FIELDS
+    }
     lost = [F.isnotnull(name) & F.isnull(typed[name]) for name in _MONEY_COLUMNS]
     reason = (
         F.when(F.isnull("customer_id"), "no_customer")
@@ -76,7 +79,7 @@ def ingest_mapped(rows: DataFrame, mapping: SourceMapping, data_dir: str) -> Dat
     """
     spark, mapped = rows.sparkSession, map_transactions(rows, mapping)
     accepted = mapped.where("reject_reason IS NULL").select(*TRANSACTION_COLUMNS)
-    rejected = mapped.where("reject_reason IS NOT NULL").select("txn_id", "reject_reason", "original")
+    rejected = mapped.select("txn_id", "reject_reason", "original").dropna(subset="reject_reason")
     outputs = {TRANSACTIONS.path_in(data_dir): accepted, f"{data_dir}/quarantine.parquet": rejected}
 
     def stored(path: str) -> DataFrame:

@@ -99,11 +99,15 @@ def _converts_to(found: T.DataType, declared: T.DataType) -> bool:
     return is_whole or (declared == _TEXT and isinstance(found, T.StringType))
 
 
-def with_declared_names(rows: DataFrame, table: InputTable, columns: Mapping[str, str]) -> DataFrame:
+def with_declared_names(
+    rows: DataFrame, table: InputTable, columns: Mapping[str, str]
+) -> DataFrame:
     """Add or replace each declared column by the source column that `columns` names for it."""
     present = {name.lower() for name in rows.columns}
-    problems = [f"{name} is not one of its columns" for name in columns if name not in table.schema.names]
-    problems += [f"column {name} is missing" for name in columns.values() if name.lower() not in present]
+    missing = [source for source in columns.values() if source.lower() not in present]
+    unknown = [name for name in columns if name not in table.schema.names]
+    problems = [f"column {source} is missing" for source in missing]
+    problems += [f"{name} is not one of its columns" for name in unknown]
     if problems:
         raise SchemaError(f"table {table.name}: " + "; ".join(problems))
     return rows.withColumns({name: F.col(quoted(source)) for name, source in columns.items()})

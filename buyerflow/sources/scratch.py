@@ -5,6 +5,7 @@ import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,10 +26,10 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors, and it tells the planner the
     true size of the result.
     """
-    return materialize_at(rows, scratch_folder(rows.sparkSession, purpose))
+    return _stored_at(rows, scratch_folder(rows.sparkSession, purpose))
 
 
-def materialize_at(rows: DataFrame, path: str) -> DataFrame:
+def _stored_at(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -51,7 +52,7 @@ class Workspace(OwnFolder):
 
     def table(self, rows: DataFrame) -> DataFrame:
         """Like `materialize`, but readable only until the workspace is removed."""
-        return materialize_at(rows, f"{self.path}/{uuid4().hex}")
+        return _stored_at(rows, f"{self.path}/{uuid4().hex}")
 
 
 @contextmanager
@@ -68,11 +69,16 @@ def _checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return f"{configured.rstrip('/')}/buyerflow-{context.applicationId}"
-    if context.getCheckpointDir() is None:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        # A local session is one machine, so a folder of its own is shared by all of its tasks.
-        folder = tempfile.TemporaryDirectory(prefix="buyerflow-", ignore_cleanup_errors=True)
-        atexit.register(folder.cleanup)
-        context.setCheckpointDir(folder.name)
-    return context.getCheckpointDir()
+    if folder := context.getCheckpointDir():
+        return folder
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return _folder_of_this_process().name
+
+
+@cache
+def _folder_of_this_process() -> tempfile.TemporaryDirectory:
+    """For a local session that names no folder, and so runs on one machine. It goes at exit."""
+    folder = tempfile.TemporaryDirectory(prefix="buyerflow-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder

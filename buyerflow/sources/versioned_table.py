@@ -130,7 +130,8 @@ class VersionedTable:
 
     def _compact(self) -> None:
         alike = Counter((piece.partition, piece.compactions) for piece in self._pieces)
-        due = [p for p in self._pieces if alike[p.partition, p.compactions] >= PIECES_PER_COMPACTION]
+        crowded = {kind for kind, count in alike.items() if count >= PIECES_PER_COMPACTION}
+        due = [piece for piece in self._pieces if (piece.partition, piece.compactions) in crowded]
         for compactions in sorted({piece.compactions for piece in due}):
             pieces = [piece for piece in due if piece.compactions == compactions]
             self._commit("", self._fold(self._read(pieces)), pieces, compactions + 1)

@@ -1,7 +1,5 @@
 """Streams that match transactions with registrations, whichever side arrives first."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +24,7 @@ from buyerflow.streaming.runner import (
 
 ACTIVATION_DAYS = 30
 # Thirty days from the end of January reach into March.
-ACTIVATION_REACH_MONTHS = 2
+REACH_MONTHS = 2
 
 _SEGMENTS_SCHEMA = """customer_id string, report_month date, segment string, purchases bigint,
     revision bigint"""
@@ -112,8 +110,8 @@ def stream_signup_activation(
     One row per distinct registration with such purchases, so that activation shows before the month
     closes. A purchase counts for every registration whose span it falls in.
 
-    A match is added by the batch that brings its later half. So earlier purchases are looked up only
-    for new registrations, however busy an account is.
+    A match is added by the batch that brings its later half. So earlier purchases are looked up
+    only for new registrations, however busy an account is.
     """
     folder = output_dir or scratch_folder(spark, "activations")
     events = _customer_events(spark, data_dir, options)
@@ -121,7 +119,8 @@ def stream_signup_activation(
         VersionedTable(spark, f"{folder}/{name}", events.schema, "report_month")
         for name in ("signups", "purchases")
     )
-    add = folding(["customer_id", "registered_at"], activated_at="min", purchases="sum", revenue="sum")
+    keys = ["customer_id", "registered_at"]
+    add = folding(keys, activated_at="min", purchases="sum", revenue="sum")
     table = VersionedTable(spark, f"{folder}/table", _ACTIVATIONS_SCHEMA, fold=add)
 
     def match(rows: DataFrame, batch: str) -> None:
@@ -129,10 +128,10 @@ def stream_signup_activation(
             bought = rows.where("purchases > 0")
             registered = rows.where("registrations > 0")
             registered = workspace.table(unseen_rows(signups, registered, "customer_id", workspace))
-            old_signups = _stored_near(signups, bought, -ACTIVATION_REACH_MONTHS, workspace)
+            old_signups = _stored_near(signups, bought, -REACH_MONTHS, workspace)
             timelines = [stack_rows(bought, registered, old_signups)]
             if purchases.has_files():
-                old_purchases = _stored_near(purchases, registered, ACTIVATION_REACH_MONTHS, workspace)
+                old_purchases = _stored_near(purchases, registered, REACH_MONTHS, workspace)
                 timelines.append(stack_rows(registered, old_purchases))
             matches = (signup_activations(timeline, ACTIVATION_DAYS) for timeline in timelines)
             # The matches go first, as they must be found before the batch counts as stored.
@@ -151,5 +150,5 @@ def _stored_near(
     if not table.has_files():
         return table.read()
     steps = range(min(reach, 0), max(reach, 0) + 1)
-    months: set[date] = {shift_month(m, step) for m in table.partitions_of(events) for step in steps}
+    months = {shift_month(m, step) for m in table.partitions_of(events) for step in steps}
     return related_rows(table.read(months), events, ["customer_id"], workspace)

@@ -64,7 +64,7 @@ def run_stateful_stream(
     options: StreamOptions,
     store_batch: BatchHandler,
 ) -> None:
-    """`run_stream` for the updates of a streaming aggregate, which `store_batch` adds to `table`."""
+    """`run_stream` for a streaming aggregate's updates, which `store_batch` adds to `table`."""
 
     def handle_batch(rows: DataFrame, batch: str) -> None:
         if table.holds(batch):

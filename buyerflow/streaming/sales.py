@@ -107,7 +107,8 @@ def stream_breakdowns(
     static = Inputs(spark, data_dir)
     txns = report_window(read_stream(spark, data_dir, TRANSACTIONS, options), window, "created_at")
     folder = output_dir or scratch_folder(spark, "breakdowns")
-    schema = f"report_month date, platform string, category string, revenue {MONEY}, purchases bigint"
+    schema = f"""report_month date, platform string, category string, revenue {MONEY},
+        purchases bigint"""
     table = VersionedTable(spark, f"{folder}/table", schema)
     add = accumulating(["report_month", "platform", "category"], revenue="sum", purchases="sum")
 

@@ -139,7 +139,10 @@ def test_one_off_purchases_do_not_distort_the_spend_forecast(spark, sample_dir,
 
 def test_offers_are_eligible_and_beat_the_best_sellers(spark, sample_dir):
     pairs = run_with_terms(OFFER_FACTS, sample_dir).to_pandas()
-    owned, bought = (pairs[pairs[n]].groupby("customer_id").variant_id.agg(set) for n in pairs.columns[2:])
+    owned, bought = (
+        pairs[pairs[flag]].groupby("customer_id").variant_id.agg(set)
+        for flag in ("owned", "bought")
+    )
     buyers = pairs[pairs.owned].groupby("variant_id").size()
     popular = buyers.sort_values(ascending=False, kind="stable").index
     offers = next_product_offers(spark, sample_dir).toArrow().to_pandas().sort_values("offer_rank")
@@ -164,7 +167,7 @@ def test_offers_prefer_the_buyers_own_category(spark, tmp_path):
     products = [product(1, "games"), product(2, "gsm"), product(3, "games")]
     offers = next_product_offers(spark, write_tables(tmp_path, txns=txns, products=products))
     offered = {row.variant_id: row for row in offers.where("customer_id < 'c'").collect()}
-    assert {variant: row.bought for variant, row in offered.items()} == {2: False, 3: True, 4: False}
+    assert {v: row.bought for v, row in offered.items()} == {2: False, 3: True, 4: False}
     assert offered[3].offer_rank < offered[2].offer_rank == 3
 
 

@@ -245,7 +245,8 @@ def test_steps_trace_categories_as_well_as_platforms(spark, defined):
 def in_foreign_types(rows, time_column, zone):
     """Integer ids under another name, and instants for wall-clock times."""
     instant = F.expr(f"timestamp(string({time_column}) || ' {zone}')")
-    return rows.withColumns({time_column: instant, "buyer": F.ascii("customer_id")}).drop("customer_id")
+    foreign = {time_column: instant, "buyer": F.ascii("customer_id")}
+    return rows.withColumns(foreign).drop("customer_id")
 
 
 def test_tables_in_their_own_names_and_types_give_the_same_report(spark, tmp_path, defined, caplog):
