@@ -1,18 +1,21 @@
 """Score toxicity by the density of a weighted lexicon's terms, and learn such a lexicon.
 
 A text's density is the summed weight of its matches over its length in words. The score rises from
-0 to 1 with the density, and is one half at the model's `midpoint`.
+0 to 1 with the density: its odds are the density over `midpoint`, to the power of `steepness`.
 """
 
 import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from buyerflow.functions.columns import string_array
+from buyerflow.llm import minhash
 from buyerflow.llm.columns import doc_id, whole_text
 from buyerflow.llm.labelled import labelled_sample
 from buyerflow.llm.lexicon import Lexicon, Matcher, distinct_words
@@ -24,12 +27,16 @@ MAX_TERMS = 20_000
 # Added to every length, so that one match does not decide a very short text.
 LENGTH_PRIOR_WORDS = 100
 DEFAULT_MIDPOINT = 0.007
+COPY_SHINGLE_WORDS = 5
+COPY_HASHES = 3
 # Beginnings of words that are tried as terms, to cover forms that the labelled texts lack.
 STEM_LENGTHS = range(4, 9)
 # Before any evidence: the share of terms that are toxic, and of toxic texts among those with one.
 TOXIC_TERM_SHARE = 0.001
 TOXIC_TERM_PRECISION = 0.9
 MIN_WEIGHT = 0.25
+# A word is excepted from its stem if its counts are this many times likelier for an ordinary one.
+EXCEPTION_ODDS = 20
 
 # Everyday phrases in which an insulting word is harmless.
 HARMLESS_PHRASES = (
@@ -55,6 +62,7 @@ HARMLESS_PHRASES = (
 class ToxicityModel:
     lexicon: Lexicon
     midpoint: float = DEFAULT_MIDPOINT
+    steepness: int = 2
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -63,7 +71,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A text without matches scores 0, as do null and empty ones. Repeated rows and null ids are
     kept, other columns are ignored, and an empty table gives no rows.
     """
-    odds = (F.col("density") / model.midpoint) ** 2
+    odds = (F.col("density") / model.midpoint) ** model.steepness
     matched = _densities(docs.select(doc_id(), whole_text()), model.lexicon, "doc_id")
     return matched.select("doc_id", (odds / (1 + odds)).alias("score"), "n_matches", "density")
 
@@ -75,19 +83,39 @@ def learn_toxicity(
     max_rows: int = MAX_TRAINING_ROWS,
     max_terms: int = MAX_TERMS,
 ) -> ToxicityModel:
-    """Learn a lexicon and its midpoint from at most `max_rows` documents with a `toxic` label.
+    """Learn a lexicon and its scores from at most `max_rows` documents with a `toxic` label.
 
-    Copies of a text are one piece of evidence. Null labels are ignored, and unless there are both
-    toxic and clean texts the lexicon is empty.
+    It has at most `max_terms` words and stems, and as many words again are added to `exceptions`
+    for being harmless despite their stem. Copies of a text are one piece of evidence. Null labels
+    are ignored, and unless there are both toxic and clean texts the lexicon is empty.
     """
-    sample = labelled_sample(docs, labels, "toxic", max_rows).distinct()
+    sample = _without_copies(labelled_sample(docs, labels, "toxic", max_rows))
     with Workspace(docs.sparkSession, "toxicity") as workspace:
         sample = workspace.table(sample.selectExpr("text", "bigint(label > 0) AS label"))
-        counts = workspace.table(_term_counts(sample))
-        lexicon = Lexicon(_term_weights(counts, max_terms), exceptions)
-        if not lexicon.weights:
-            return ToxicityModel(lexicon)
-        return ToxicityModel(lexicon, _fit_midpoint(_densities(sample, lexicon, "label")))
+        terms = _with_evidence(workspace.table(_term_counts(sample)))
+        if not (weights := _term_weights(terms, max_terms)):
+            return ToxicityModel(Lexicon({}, exceptions))
+        lexicon = Lexicon(weights, (*exceptions, *_harmless_forms(terms, weights, max_terms)))
+        return ToxicityModel(lexicon, *_fit_curve(_densities(sample, lexicon, "label")))
+
+
+def _without_copies(sample: DataFrame) -> DataFrame:
+    """Thin out near copies with one label, as they would make all their rare words look telling.
+
+    Of the texts that share a MinHash value, one stays; a few such values leave hardly any copies.
+    """
+
+    def fingerprint(batches: Batches) -> Iterator[dict]:
+        for batch in batches:
+            sets = minhash.shingle_sets(batch["text"], COPY_SHINGLE_WORDS)
+            values = minhash.band_buckets(sets, COPY_HASHES, band_bins=1)
+            yield {"text": batch["text"], "label": batch["label"], "hashes": list(values)}
+
+    sample = map_texts(sample, fingerprint, "text string, label int, hashes array<long>")
+    for place in range(COPY_HASHES):
+        alike = Window.partitionBy("label", F.col("hashes")[place]).orderBy(F.xxhash64("text"))
+        sample = sample.withColumn("copy", F.row_number().over(alike)).where("copy = 1")
+    return sample
 
 
 def _densities(texts: DataFrame, lexicon: Lexicon, key: str) -> DataFrame:
@@ -126,31 +154,52 @@ def _term_counts(sample: DataFrame) -> DataFrame:
     return counts.agg(F.expr("sum(n * label) AS toxic"), F.expr("sum(n * (1 - label)) AS clean"))
 
 
-def _term_weights(counts: DataFrame, max_terms: int) -> dict[str, float]:
-    """A term weighs the probability that it is a toxic one, times its share in toxic texts.
+def _with_evidence(counts: DataFrame) -> DataFrame:
+    """Add `evidence`: the log of how much likelier a term's counts are if it is a toxic one.
 
     An ordinary term falls into toxic texts as often as all terms do together, a toxic one far more
-    often. Bayes' rule decides between the two.
+    often.
     """
     all_toxic, all_clean = counts.agg(F.sum("toxic"), F.sum("clean")).first()
     if not all_toxic or not all_clean:
-        return {}
+        return counts.withColumn("evidence", F.lit(0.0))
     usual = all_toxic / (all_toxic + all_clean)
     raised = usual + (1 - usual) * TOXIC_TERM_PRECISION
-    toxic, clean = F.col("toxic"), F.col("clean")
-    log_odds = (
-        math.log(TOXIC_TERM_SHARE / (1 - TOXIC_TERM_SHARE))
-        + toxic * math.log(raised / usual)
-        + clean * math.log((1 - raised) / (1 - usual))
-    )
-    weight = toxic / (toxic + clean) / (1 + F.exp(-log_odds))
-    weighted = counts.select("term", weight.alias("weight")).where(F.col("weight") >= MIN_WEIGHT)
+    if_toxic, if_clean = math.log(raised / usual), math.log((1 - raised) / (1 - usual))
+    return counts.withColumn("evidence", F.col("toxic") * if_toxic + F.col("clean") * if_clean)
+
+
+def _term_weights(terms: DataFrame, max_terms: int) -> dict[str, float]:
+    """A term weighs the probability that it is a toxic one, times its share in toxic texts."""
+    odds_against = (1 - TOXIC_TERM_SHARE) / TOXIC_TERM_SHARE * F.exp(-F.col("evidence"))
+    weight = F.expr("toxic / (toxic + clean)") / (1 + odds_against)
+    weighted = terms.select("term", weight.alias("weight")).where(F.col("weight") >= MIN_WEIGHT)
     return dict(weighted.orderBy(F.desc("weight"), "term").take(max_terms))
 
 
-def _fit_midpoint(densities: DataFrame) -> float:
-    """The midpoint whose scores have the least squared error against the labels."""
-    density, label, n_texts = np.array(densities.groupBy("density", "label").count().collect()).T
-    midpoints = np.geomspace(DEFAULT_MIDPOINT / 100, DEFAULT_MIDPOINT * 100, 201)
-    odds = (density / midpoints[:, None]) ** 2
-    return float(midpoints[np.argmin((odds / (1 + odds) - label) ** 2 @ n_texts)])
+def _harmless_forms(terms: DataFrame, weights: dict[str, float], max_terms: int) -> list[str]:
+    """The words that begin with a stem of the lexicon but are evidently ordinary."""
+    stems = terms.sparkSession.range(1).select(F.explode(string_array(list(weights))).alias("stem"))
+    own_stems = F.array(*(F.expr(f"left(term, {n}) || '*'") for n in STEM_LENGTHS))
+    harmless = (
+        terms.where((F.col("evidence") < -math.log(EXCEPTION_ODDS)) & ~F.col("term").endswith("*"))
+        .withColumn("stem", F.explode(own_stems))
+        .join(F.broadcast(stems), "stem", "left_semi")
+        .select("term", "evidence")
+        .distinct()
+    )
+    return [row.term for row in harmless.orderBy("evidence", "term").take(max_terms)]
+
+
+def _fit_curve(densities: DataFrame) -> tuple[float, int]:
+    """The midpoint and steepness whose scores have the least squared error against the labels."""
+    counted = densities.groupBy("density", "label").count().collect()
+    density, label, n_texts = np.array(sorted(counted)).T
+
+    def error(curve: tuple[float, int]) -> float:
+        midpoint, steepness = curve
+        odds = (density / midpoint) ** steepness
+        return (odds / (1 + odds) - label) ** 2 @ n_texts
+
+    midpoints = np.geomspace(DEFAULT_MIDPOINT / 100, DEFAULT_MIDPOINT * 100, 201).tolist()
+    return min(product(midpoints, range(1, 5)), key=error)

@@ -44,11 +44,12 @@ def test_scores_follow_the_density_over_the_whole_text(spark):
     assert [row.score for row in scored] == pytest.approx([1 / 2, 1 / 40_001, 10_000 / 10_001, 0])
 
 
-def test_learned_terms_cover_new_forms_and_disguises(spark):
+def test_learned_terms_cover_new_forms_and_disguises_but_not_harmless_words(spark):
     rude = [doc(n, f"{prose(n)} blorft{'aeiou'[n % 5]} snarg") for n in range(10)]
-    docs = frame(spark, [*rude, *(doc(n, prose(n)) for n in range(10, 100))])
+    polite = [doc(n, f"{prose(n)} {'blorftshire' if n < 12 else ''}") for n in range(10, 100)]
+    docs = frame(spark, rude + polite)
     labels = spark.createDataFrame([(n, int(n < 10)) for n in range(100)], LABELS)
-    unseen = [doc(0, f"{prose('a')} BL0RFTING sn4rg"), doc(1, prose("b"))]
+    unseen = [doc(0, f"{prose('a')} BL0RFTING sn4rg"), doc(1, f"{prose('b')} Blorftshire")]
     model = learn_toxicity(docs, labels)
     toxic, clean = sorted(score_toxicity(frame(spark, unseen), model).collect())
     assert toxic.score > 0.5 and clean.score == 0
