@@ -146,20 +146,26 @@ def _hex_secrets(text: str, layers: int) -> Iterator[Span]:
 
 def _base64_secrets(text: str, layers: int) -> Iterator[Span]:
     """The decoded structure says where a secret ends, so words that follow it are left alone."""
-    position = 0
+    position = joined_in_vain = 0
     while run := _BASE64_RUN.search(text, position):
-        lines = _wrapped_lines(text, *run.span())
-        data = key_formats.decode_base64("".join(text[start:end] for start, end in lines))
-        if secret := _confirm(data, layers):
-            digits_left = -(-secret.n_bytes // 3) * 4
-            for start, end in lines:
-                if digits_left > 0:
-                    position = min(start + digits_left, end)
-                    digits_left -= end - start
-            yield Span(secret.kind, run.start(), position)
-        else:
-            # The last line is shorter than the others, and may be the start of something else.
-            position = max(run.end(), lines[-1][0])
+        lines, position = [run.span()], run.end()
+        if run.start() >= joined_in_vain and not key_formats.private_key(_decoded(text, lines)):
+            lines = _wrapped_lines(text, *run.span())
+        secret = _confirm(_decoded(text, lines), layers)
+        if not secret:
+            # These lines are still tried one by one, and the last may start something new.
+            joined_in_vain = max(joined_in_vain, lines[-1][0])
+            continue
+        digits_left = -(-secret.n_bytes // 3) * 4
+        for start, end in lines:
+            if digits_left > 0:
+                position = min(start + digits_left, end)
+                digits_left -= end - start
+        yield Span(secret.kind, run.start(), position)
+
+
+def _decoded(text: str, lines: list[tuple[int, int]]) -> bytes:
+    return key_formats.decode_base64("".join(text[start:end] for start, end in lines))
 
 
 def _wrapped_lines(text: str, start: int, end: int) -> list[tuple[int, int]]:

@@ -111,6 +111,13 @@ def test_candidates_that_do_not_parse_are_not_reported(name):
     assert confirmed(f"{b64(LOOKALIKES[name])}, {LOOKALIKES[name].hex().upper()}") == []
 
 
+def test_keys_in_a_long_list_of_equally_wide_values():
+    key = b64(KEYS["ec_key"])
+    listed = [b64(noise(len(KEYS["ec_key"]))), key] * 5000
+    for values in (listed, listed[1::2]):
+        assert confirmed("\n".join(values)) == [("ec_key", key)] * 5000
+
+
 def test_a_key_under_two_layers_of_base64():
     wrapped = b64(f"key: {b64(RSA)}".encode())
     assert confirmed(f"data: {wrapped}") == [("encoded_secret", wrapped)]
