@@ -4,11 +4,12 @@
    smallest id goes on, so any number of exact copies costs one aggregation.
 2. Each band of a signature names a bucket. The smallest id of a bucket is its hub, and the others
    are compared with the hub alone: n - 1 candidates for n members, confirmed on the full sets.
-3. A member that fails against its hub may still match another member. Two sets differ exactly where
-   their differences from the hub differ, so these stragglers are settled exactly from the short
-   differences that step 2 found. That is done in tiles of bounded size, each of which again emits
-   only stars.
-4. The confirmed links are joined into connected components.
+3. The confirmed links are joined into connected components.
+4. A bucket may still hold stragglers: members outside its main component, which failed against the
+   hub but might match another member. Two sets differ exactly where their differences from the hub
+   differ, so this is settled exactly from the short differences that step 2 found. Members with too
+   much that is theirs alone are ruled out at once. The rest meet in tiles of bounded size, each of
+   which again emits only stars.
 
 No bucket is capped. A link is missed only if no band at all agrees, see `NearCopyRules`.
 """
@@ -21,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from buyerflow.functions.columns import quoted
 from buyerflow.llm import minhash
 from buyerflow.llm.arrays import binary_array
 from buyerflow.llm.columns import doc_id, whole_text
@@ -77,7 +79,7 @@ def drop_near_duplicates(docs: DataFrame, rules: NearCopyRules = NearCopyRules()
         order = Window.partitionBy("doc_id").orderBy(F.xxhash64(whole_text()).desc())
         numbered = rows.select(F.struct("*").alias("row"), F.row_number().over(order).alias("n"))
         survivors = survivors.unionByName(numbered.where("n = 1").select("row.*"))
-    return survivors.select(*(f"`{name.replace('`', '``')}`" for name in docs.columns))
+    return survivors.select(*map(quoted, docs.columns))
 
 
 def _groups(docs: DataFrame, rules: NearCopyRules) -> DataFrame:
@@ -94,12 +96,11 @@ def _groups(docs: DataFrame, rules: NearCopyRules) -> DataFrame:
         members = workspace.table(_bucket_members(leaders, workspace))
         arms = workspace.table(_star_arms(members).join(classes.drop("fingerprint"), "doc_id"))
         compared = workspace.table(_compare_with_hubs(texts, arms, rules))
-        links = compared.where("linked").selectExpr("doc_id AS node", "hub AS target")
-        links = links.unionByName(_straggler_links(members, compared, rules, workspace))
+        stars = compared.where("linked").selectExpr("doc_id AS node", "hub AS target")
+        rooted = workspace.table(_follow(classes.withColumn("root", F.col("doc_id")), stars))
+        rooted = _follow(rooted, _straggler_links(members, compared, rooted, rules, workspace))
 
-        roots = connected_components(links.distinct()).toDF("doc_id", "root")
-        rooted = classes.join(roots, "doc_id", "left")
-        rooted = rooted.selectExpr("fingerprint", "coalesce(root, doc_id) AS root")
+        rooted = rooted.select("fingerprint", "root")
         groups = (
             lookup(documents, workspace.table(rooted), ["fingerprint"])
             .selectExpr("doc_id", "n_rows", "n_shingles", "coalesce(root, doc_id) AS component_id")
@@ -108,6 +109,13 @@ def _groups(docs: DataFrame, rules: NearCopyRules) -> DataFrame:
         return materialize(groups, "duplicate-groups")
 
 
+def _follow(rooted: DataFrame, links: DataFrame) -> DataFrame:
+    """Move each `root` to the smallest one that `links` between roots lead to."""
+    smallest = connected_components(links.distinct()).toDF("root", "smallest")
+    moved = lookup(rooted, smallest, ["root"])
+    return moved.withColumn("root", F.coalesce("smallest", "root")).drop("smallest")
+
+
 def _signed(texts: DataFrame, rules: NearCopyRules) -> DataFrame:
     def sign(batches: Batches) -> Iterator[dict]:
         for batch in batches:
@@ -198,63 +206,99 @@ def _compare_with_hubs(texts: DataFrame, arms: DataFrame, rules: NearCopyRules)
 
 
 def _straggler_links(
-    members: DataFrame, compared: DataFrame, rules: NearCopyRules, workspace: Workspace
+    members: DataFrame,
+    compared: DataFrame,
+    rooted: DataFrame,
+    rules: NearCopyRules,
+    workspace: Workspace,
 ) -> DataFrame:
-    """Links of the members that failed against their hub to the other members of their bucket.
+    """Links between the roots of bucket members that the stars have left apart.
 
     A bucket that fits into one block is one tile. In a larger one the stragglers fill the first
-    blocks and the rest the others, and every block of stragglers makes a tile with every block.
-    Members that match the hub are connected already, so their blocks never meet.
+    blocks and the main component the others, and each block of stragglers makes a tile with every
+    block. The blocks of the main component never meet.
     """
-    crowded = members.where("n_members > 2").select("bucket", "hub", "doc_id")
-    load = F.greatest(F.size("difference"), F.lit(BLOCK_SHINGLES // BLOCK_MEMBERS))
-    outcomes = compared.select("hub", "doc_id", "linked", load.alias("load"))
+    load = F.greatest(F.size("difference"), F.lit(BLOCK_SHINGLES // BLOCK_MEMBERS)).alias("load")
+    spokes = (
+        compared.select("hub", "doc_id", load)
+        .join(_loners(members, compared, rules), ["hub", "doc_id"], "left_anti")
+        .join(rooted.select("doc_id", "root"), "doc_id")
+    )
+    crowded = members.where("n_members > 2").drop("n_members")
+    crowded = workspace.table(crowded.join(spokes, ["hub", "doc_id"]))
     unsettled = (
-        crowded.join(outcomes, ["hub", "doc_id"])
+        crowded.groupBy("bucket", "root")
+        .agg(F.sum("load").alias("load"))
         .groupBy("bucket")
-        .agg(
-            F.expr(f"ceil(sum(if(linked, 0, load)) / {BLOCK_SHINGLES})").alias("n_loose"),
-            F.expr(f"ceil(sum(if(linked, load, 0)) / {BLOCK_SHINGLES})").alias("n_linked"),
-            (F.sum("load") <= BLOCK_SHINGLES).alias("fits"),
+        .agg(F.max(F.struct("load", "root")).alias("main"), F.sum("load").alias("total"))
+        .where("total > main.load")
+        .selectExpr(
+            "bucket",
+            "main.root AS main_root",
+            f"total <= {BLOCK_SHINGLES} AS fits",
+            f"ceil((total - main.load) / {BLOCK_SHINGLES}) AS n_loose",
+            f"ceil(main.load / {BLOCK_SHINGLES}) AS n_main",
         )
-        .where("n_loose > 0")
     )
     block = """CASE WHEN fits THEN 0
-                    WHEN linked THEN n_loose + pmod(xxhash64(doc_id), n_linked)
-                    ELSE pmod(xxhash64(doc_id), n_loose) END"""
-    partners = "sequence(0, if(fits OR linked, n_loose, n_loose + n_linked) - 1)"
+                    WHEN loose THEN pmod(xxhash64(doc_id), n_loose)
+                    ELSE n_loose + pmod(xxhash64(doc_id), n_main) END"""
+    partners = "sequence(0, if(loose AND NOT fits, n_loose + n_main, n_loose) - 1)"
     tiles = (
         lookup(crowded, workspace.table(unsettled), ["bucket"], "inner")
+        .withColumn("loose", F.col("root") != F.col("main_root"))
         .join(compared, ["hub", "doc_id"])
         .selectExpr("*", f"{block} AS block", f"explode({partners}) AS partner")
         .selectExpr(
             "bucket",
             "least(block, partner) AS lower",
             "greatest(block, partner) AS upper",
-            *compared.drop("hub").columns,
+            "root",
+            "loose",
+            "n_shingles",
+            "difference",
         )
     )
 
     def settle(tile: pa.Table) -> pa.Table:
-        return _tile_stars(tile.sort_by("doc_id"), rules)
+        return _tile_stars(tile, rules)
 
     return tiles.groupBy("bucket", "lower", "upper").applyInArrow(settle, "node long, target long")
 
 
+def _loners(members: DataFrame, compared: DataFrame, rules: NearCopyRules) -> DataFrame:
+    """`hub` and `doc_id` of the members of large buckets that can match no other of their star.
+
+    A shingle in which only one member differs from the hub sets it apart from all the others. This
+    takes linear time to empty a bucket of documents that merely share a long passage.
+    """
+    in_large_buckets = members.where(F.col("n_members") > ARM_MEMBERS)
+    return (
+        compared.join(in_large_buckets, ["hub", "doc_id"], "left_semi")
+        .select("hub", "doc_id", "n_shingles", F.explode("difference").alias("shingle"))
+        .groupBy("hub", "shingle")
+        .agg(F.count("*").alias("holders"), *(F.min(c).alias(c) for c in ("doc_id", "n_shingles")))
+        .where("holders = 1")
+        .groupBy("hub", "doc_id", "n_shingles")
+        .count()
+        .where(f"{rules.min_percent} * count > {100 - rules.min_percent} * n_shingles")
+    )
+
+
 def _tile_stars(tile: pa.Table, rules: NearCopyRules) -> pa.Table:
-    """Link each member of a tile, sorted by id, to the smallest one that it reaches there."""
-    ids, sizes = tile["doc_id"].to_numpy(), tile["n_shingles"].to_numpy()
+    """Link each root in a tile to the smallest one that its members reach there."""
+    before, sizes = tile["root"].to_numpy(), tile["n_shingles"].to_numpy()
     differences = tile["difference"].combine_chunks()
     lengths = differences.value_lengths().to_numpy().astype(np.int64)
-    loose = np.flatnonzero(~tile["linked"].to_numpy())
-    roots = np.arange(len(ids))
+    loose = np.flatnonzero(tile["loose"].to_numpy())
+    roots = before.copy()
     for member, common in zip(loose, _common_counts(differences, loose)):
         differing = lengths[member] + lengths - 2 * common
         reached = roots[rules.are_linked(sizes[member] + sizes, differing)]
         if reached.min() < reached.max():
             roots[np.isin(roots, reached)] = reached.min()
-    moved = ids[roots] < ids
-    return pa.table({"node": ids[moved], "target": ids[roots][moved]})
+    moved = roots < before
+    return pa.table({"node": before[moved], "target": roots[moved]})
 
 
 def _common_counts(sets: pa.ListArray, chosen: np.ndarray) -> np.ndarray:
@@ -262,7 +306,8 @@ def _common_counts(sets: pa.ListArray, chosen: np.ndarray) -> np.ndarray:
     rows = sets.value_parent_indices().to_numpy()
     elements = sets.flatten().dictionary_encode().indices.to_numpy()
     is_shared = np.bincount(elements) > 1
-    rows, columns = rows[is_shared[elements]], np.cumsum(is_shared)[elements[is_shared[elements]]] - 1
+    counts = is_shared[elements]
+    rows, columns = rows[counts], np.cumsum(is_shared)[elements[counts]] - 1
     common = np.zeros((len(chosen), len(sets)), np.int32)
     n_shared = np.count_nonzero(is_shared)
     for first in range(0, n_shared, _MATRIX_COLUMNS):
