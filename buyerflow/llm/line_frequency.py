@@ -1,8 +1,9 @@
 """Quality rules: remove lines that a host repeats across documents, and reject what is depleted.
 
-Menus, footers and notices recur in many documents of one host. Lines are normalised and hashed,
-the distinct documents with each hash are counted per host, and lines above the host's limit are
-removed. Only hashes are shuffled for that count. Everything here is a built-in Spark function.
+Menus, footers and notices recur in many documents of one host. Lines are hashed in lower case,
+without white space and with every number as 0. The distinct documents with each hash are counted
+per host, and lines above the host's limit are removed. Only hashes are shuffled for that count.
+Everything here is a built-in Spark function.
 """
 
 from collections.abc import Callable
@@ -11,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buyerflow.llm.columns import WORD, let, row_key, whole_text, word_count, words
+from buyerflow.llm.columns import WORD, let, row_key, whole_text, words
 from buyerflow.operators.joins import broadcast_if_small, lookup
 from buyerflow.sources.scratch import Workspace, materialize
 
@@ -74,11 +75,6 @@ def clean_documents(
     return kept.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
-def _normalized(line: Column) -> Column:
-    """Lower case, with each number as 0 and without ASCII white space."""
-    return F.regexp_replace(F.array_join(words(F.lower(line)), ""), "[0-9]+", "0")
-
-
 def _judged(docs: DataFrame, rules: QualityRules, host: str) -> DataFrame:
     rows = docs.select(
         F.struct("*").alias("row"),
@@ -86,7 +82,7 @@ def _judged(docs: DataFrame, rules: QualityRules, host: str) -> DataFrame:
         F.xxhash64(host).alias("host"),
         whole_text(),
     )
-    removals = broadcast_if_small(_frequent_line_numbers(rows, rules))
+    removals = broadcast_if_small(_frequent_lines(rows, rules))
     measured = _with_measures(rows).join(removals, "row_key", "left")
 
     n_words, lost = F.col("n_words"), F.col("n_removed_words")
@@ -100,12 +96,17 @@ def _judged(docs: DataFrame, rules: QualityRules, host: str) -> DataFrame:
     return _without_removed_lines(measured).withColumns(verdict)
 
 
-def _frequent_line_numbers(rows: DataFrame, rules: QualityRules) -> DataFrame:
-    """`row_key` and the numbers of the lines to be `removed`, for documents that have any."""
-    lines = rows.select("row_key", "host", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    lines = lines.where(F.col("line").rlike(WORD))
+def _frequent_lines(rows: DataFrame, rules: QualityRules) -> DataFrame:
+    """`row_key` and the lines to be `removed`, by place and length, of documents that have any."""
+    normalized = F.regexp_replace(F.lower(F.array_join("words", "")), "[0-9]+", "0")
+    lines = (
+        rows.select("row_key", "host", F.posexplode(F.split("text", "\n")).alias("at", "line"))
+        .where(F.col("line").rlike(WORD))
+        .withColumn("words", words(F.col("line")))
+        .withColumns({"line": F.xxhash64(normalized), "words": F.size("words")})
+    )
     with Workspace(rows.sparkSession, "lines") as workspace:
-        lines = workspace.table(lines.withColumn("line", F.xxhash64(_normalized(F.col("line")))))
+        lines = workspace.table(lines)
         n_docs = F.count_distinct("row_key")
         limit = F.least(n_docs * rules.max_line_share, F.lit(rules.max_line_docs))
         limits = workspace.table(lines.groupBy("host").agg(limit.alias("limit")))
@@ -114,8 +115,8 @@ def _frequent_line_numbers(rows: DataFrame, rules: QualityRules) -> DataFrame:
         frequent = lookup(repeated, limits, ["host"]).where(F.col("n_docs") > F.col("limit"))
         frequent = workspace.table(frequent.select("host", "line"))
         hits = lookup(lines, frequent, ["host", "line"], "left_semi")
-        removals = hits.groupBy("row_key").agg(F.collect_set("at").alias("removed"))
-        return materialize(removals, "removed-lines")
+        removed = F.collect_set(F.struct("at", "words")).alias("removed")
+        return materialize(hits.groupBy("row_key").agg(removed), "removed-lines")
 
 
 def _with_measures(rows: DataFrame) -> DataFrame:
@@ -171,20 +172,18 @@ def _with_twins(entries: Column, leading_part: Callable[[Column], Column]) -> Co
 
 
 def _without_removed_lines(rows: DataFrame) -> DataFrame:
-    removed, untouched = F.col("removed"), F.col("removed").isNull()
-    all_lines = F.split("text", "\n")
-
-    def text_of(lines: Column, numbers: Column) -> Column:
-        return F.array_join(F.transform(numbers, lambda at: lines[at]), "\n")
+    """Only `clean_text` needs the text, so a verdict alone is joined without shuffling any."""
+    removed = F.coalesce("removed", F.array())
 
     def rest(lines: Column) -> Column:
-        return text_of(lines, F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed))
+        places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed["at"])
+        return F.array_join(F.transform(places, lambda at: lines[at]), "\n")
 
-    lost_words = word_count(let(all_lines, lambda lines: text_of(lines, removed)))
+    shortened = F.when(F.size(removed) > 0, let(F.split("text", "\n"), rest))
     return rows.withColumns(
         {
-            "n_removed_lines": F.when(untouched, 0).otherwise(F.size(removed)).cast("long"),
-            "n_removed_words": F.when(untouched, 0).otherwise(lost_words),
-            "clean_text": F.when(untouched, F.col("text")).otherwise(let(all_lines, rest)),
+            "n_removed_lines": F.size(removed).cast("long"),
+            "n_removed_words": F.aggregate(removed["words"], F.expr("0L"), lambda a, b: a + b),
+            "clean_text": F.coalesce(shortened, "text"),
         }
     )
