@@ -15,8 +15,9 @@ from buyerflow.llm.importance import learn_log_ratios, resample
 from buyerflow.llm.labelled import labelled_sample
 from buyerflow.llm.language_id import identify_languages, learn_languages
 from buyerflow.llm.line_frequency import judge_documents
+from buyerflow.llm.minhash import NearCopyRules
 from buyerflow.llm.mixing import cycling_weights, plan_mix
-from buyerflow.llm.near_duplicates import NearCopyRules, near_duplicate_groups
+from buyerflow.llm.near_duplicates import near_duplicate_groups
 from buyerflow.llm.secret_scan import BASE_KINDS, scan_secrets
 from buyerflow.llm.token_store import write_token_store
 from buyerflow.llm.toxicity import learn_toxicity, score_toxicity

@@ -5,17 +5,13 @@
 2. Each band of a signature names a bucket. The smallest id of a bucket is its hub, and the others
    are compared with the hub alone: n - 1 candidates for n members, confirmed on the full sets.
 3. The confirmed links are joined into connected components.
-4. A bucket may still hold stragglers: members outside its main component, which failed against the
-   hub but might match another member. Two sets differ exactly where their differences from the hub
-   differ, so this is settled exactly from the short differences that step 2 found. Members with too
-   much that is theirs alone are ruled out at once. The rest meet in tiles of bounded size, each of
-   which again emits only stars.
+4. A member that failed against its hub may still match another member. `stragglers` finds all such
+   links exactly, and they join the components further.
 
 No bucket is capped. A link is missed only if no band at all agrees, see `NearCopyRules`.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +22,8 @@ from buyerflow.functions.columns import quoted
 from buyerflow.llm import minhash
 from buyerflow.llm.arrays import binary_array
 from buyerflow.llm.columns import doc_id, whole_text
+from buyerflow.llm.minhash import NearCopyRules
+from buyerflow.llm.stragglers import straggler_links
 from buyerflow.llm.tasks import Batches, map_texts
 from buyerflow.operators.components import connected_components
 from buyerflow.operators.joins import broadcast_if_small, lookup
@@ -33,28 +31,6 @@ from buyerflow.sources.scratch import Workspace, materialize
 
 # A large star is cut into arms of about this many members, each with its own copy of the hub.
 ARM_MEMBERS = 64
-# A block, two of which make a tile, holds about this many members and differing shingles at most.
-BLOCK_MEMBERS = 1024
-BLOCK_SHINGLES = 1 << 19
-_MATRIX_COLUMNS = 2048
-
-
-@dataclass(frozen=True)
-class NearCopyRules:
-    """Documents are linked if `min_percent` or more of the union of their shingles is shared.
-
-    A pair of similarity s shares no bucket with probability `(1 - s ** band_bins) ** bands`. With
-    the defaults that is 6e-5 at 0.8, 3e-7 at 0.85 and 3e-11 at 0.9.
-    """
-
-    min_percent: int = 80
-    shingle_words: int = 5
-    bands: int = 32
-    band_bins: int = 6
-
-    def are_linked(self, sizes: np.ndarray, differing: np.ndarray) -> np.ndarray:
-        """The rule for two sets, given the sum of their sizes and their symmetric difference."""
-        return (100 + self.min_percent) * differing <= (100 - self.min_percent) * sizes
 
 
 def near_duplicate_groups(docs: DataFrame, rules: NearCopyRules = NearCopyRules()) -> DataFrame:
@@ -96,13 +72,14 @@ def _groups(docs: DataFrame, rules: NearCopyRules) -> DataFrame:
         members = workspace.table(_bucket_members(leaders, workspace))
         arms = workspace.table(_star_arms(members).join(classes.drop("fingerprint"), "doc_id"))
         compared = workspace.table(_compare_with_hubs(texts, arms, rules))
+
         stars = compared.where("linked").selectExpr("doc_id AS node", "hub AS target")
         rooted = workspace.table(_follow(classes.withColumn("root", F.col("doc_id")), stars))
-        rooted = _follow(rooted, _straggler_links(members, compared, rooted, rules, workspace))
+        rooted = _follow(rooted, straggler_links(members, compared, rooted, rules, workspace))
 
-        rooted = rooted.select("fingerprint", "root")
+        roots = workspace.table(rooted.select("fingerprint", "root"))
         groups = (
-            lookup(documents, workspace.table(rooted), ["fingerprint"])
+            lookup(documents, roots, ["fingerprint"])
             .selectExpr("doc_id", "n_rows", "n_shingles", "coalesce(root, doc_id) AS component_id")
             .withColumn("kept", F.col("doc_id") == F.col("component_id"))
         )
@@ -203,118 +180,3 @@ def _compare_with_hubs(texts: DataFrame, arms: DataFrame, rules: NearCopyRules)
     )
     schema = "hub long, doc_id long, n_shingles long, linked boolean, difference array<long>"
     return map_texts(stars, compare, schema)
-
-
-def _straggler_links(
-    members: DataFrame,
-    compared: DataFrame,
-    rooted: DataFrame,
-    rules: NearCopyRules,
-    workspace: Workspace,
-) -> DataFrame:
-    """Links between the roots of bucket members that the stars have left apart.
-
-    A bucket that fits into one block is one tile. In a larger one the stragglers fill the first
-    blocks and the main component the others, and each block of stragglers makes a tile with every
-    block. The blocks of the main component never meet.
-    """
-    load = F.greatest(F.size("difference"), F.lit(BLOCK_SHINGLES // BLOCK_MEMBERS)).alias("load")
-    spokes = (
-        compared.select("hub", "doc_id", load)
-        .join(_loners(members, compared, rules), ["hub", "doc_id"], "left_anti")
-        .join(rooted.select("doc_id", "root"), "doc_id")
-    )
-    crowded = members.where("n_members > 2").drop("n_members")
-    crowded = workspace.table(crowded.join(spokes, ["hub", "doc_id"]))
-    unsettled = (
-        crowded.groupBy("bucket", "root")
-        .agg(F.sum("load").alias("load"))
-        .groupBy("bucket")
-        .agg(F.max(F.struct("load", "root")).alias("main"), F.sum("load").alias("total"))
-        .where("total > main.load")
-        .selectExpr(
-            "bucket",
-            "main.root AS main_root",
-            f"total <= {BLOCK_SHINGLES} AS fits",
-            f"ceil((total - main.load) / {BLOCK_SHINGLES}) AS n_loose",
-            f"ceil(main.load / {BLOCK_SHINGLES}) AS n_main",
-        )
-    )
-    block = """CASE WHEN fits THEN 0
-                    WHEN loose THEN pmod(xxhash64(doc_id), n_loose)
-                    ELSE n_loose + pmod(xxhash64(doc_id), n_main) END"""
-    partners = "sequence(0, if(loose AND NOT fits, n_loose + n_main, n_loose) - 1)"
-    tiles = (
-        lookup(crowded, workspace.table(unsettled), ["bucket"], "inner")
-        .withColumn("loose", F.col("root") != F.col("main_root"))
-        .join(compared, ["hub", "doc_id"])
-        .selectExpr("*", f"{block} AS block", f"explode({partners}) AS partner")
-        .selectExpr(
-            "bucket",
-            "least(block, partner) AS lower",
-            "greatest(block, partner) AS upper",
-            "root",
-            "loose",
-            "n_shingles",
-            "difference",
-        )
-    )
-
-    def settle(tile: pa.Table) -> pa.Table:
-        return _tile_stars(tile, rules)
-
-    return tiles.groupBy("bucket", "lower", "upper").applyInArrow(settle, "node long, target long")
-
-
-def _loners(members: DataFrame, compared: DataFrame, rules: NearCopyRules) -> DataFrame:
-    """`hub` and `doc_id` of the members of large buckets that can match no other of their star.
-
-    A shingle in which only one member differs from the hub sets it apart from all the others. This
-    takes linear time to empty a bucket of documents that merely share a long passage.
-    """
-    in_large_buckets = members.where(F.col("n_members") > ARM_MEMBERS)
-    return (
-        compared.join(in_large_buckets, ["hub", "doc_id"], "left_semi")
-        .select("hub", "doc_id", "n_shingles", F.explode("difference").alias("shingle"))
-        .groupBy("hub", "shingle")
-        .agg(F.count("*").alias("holders"), *(F.min(c).alias(c) for c in ("doc_id", "n_shingles")))
-        .where("holders = 1")
-        .groupBy("hub", "doc_id", "n_shingles")
-        .count()
-        .where(f"{rules.min_percent} * count > {100 - rules.min_percent} * n_shingles")
-    )
-
-
-def _tile_stars(tile: pa.Table, rules: NearCopyRules) -> pa.Table:
-    """Link each root in a tile to the smallest one that its members reach there."""
-    before, sizes = tile["root"].to_numpy(), tile["n_shingles"].to_numpy()
-    differences = tile["difference"].combine_chunks()
-    lengths = differences.value_lengths().to_numpy().astype(np.int64)
-    loose = np.flatnonzero(tile["loose"].to_numpy())
-    roots = before.copy()
-    for member, common in zip(loose, _common_counts(differences, loose)):
-        differing = lengths[member] + lengths - 2 * common
-        reached = roots[rules.are_linked(sizes[member] + sizes, differing)]
-        if reached.min() < reached.max():
-            roots[np.isin(roots, reached)] = reached.min()
-    moved = roots < before
-    return pa.table({"node": before[moved], "target": roots[moved]})
-
-
-def _common_counts(sets: pa.ListArray, chosen: np.ndarray) -> np.ndarray:
-    """The sizes of the intersections of the `chosen` sets with all sets, as a matrix product."""
-    rows = sets.value_parent_indices().to_numpy()
-    elements = sets.flatten().dictionary_encode().indices.to_numpy()
-    is_shared = np.bincount(elements) > 1
-    counts = is_shared[elements]
-    rows, columns = rows[counts], np.cumsum(is_shared)[elements[counts]] - 1
-    common = np.zeros((len(chosen), len(sets)), np.int32)
-    n_shared = np.count_nonzero(is_shared)
-    for first in range(0, n_shared, _MATRIX_COLUMNS):
-        width = min(_MATRIX_COLUMNS, n_shared - first)
-        inside = (columns >= first) & (columns < first + width)
-        holds = np.zeros((len(sets), width), np.float32)
-        holds[rows[inside], columns[inside] - first] = 1
-        common += (holds[chosen] @ holds.T).astype(np.int32)
-    common[np.arange(len(chosen)), chosen] = sets.value_lengths().to_numpy()[chosen]
-    return common

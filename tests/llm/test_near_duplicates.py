@@ -7,10 +7,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from buyerflow.llm import jobs, minhash, near_duplicates
+from buyerflow.llm import jobs, minhash, near_duplicates, stragglers
 from buyerflow.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tests.comparing import assert_same_table
 from tests.llm.corpus import doc, frame, odd_docs, prose, split_words, stored_rows
+from tests.measuring import measured_work
 
 
 def shingles(text: str | None) -> set[tuple[bytes, ...]]:
@@ -70,12 +71,30 @@ def test_links_that_bypass_the_hubs_are_found(spark):
 
 def test_splitting_large_buckets_loses_no_link(spark, at_scale, monkeypatch):
     monkeypatch.setattr(near_duplicates, "ARM_MEMBERS", 5)
-    monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", 16)
+    monkeypatch.setattr(stragglers, "SMALL_BUCKET_MEMBERS", 5)
+    monkeypatch.setattr(stragglers, "BLOCK_MEMBERS", 16)
     rows = family_tree(200)
     groups = near_duplicate_groups(frame(spark, rows), jobs.CLOSE_COPIES)
     assert sorted(groups.collect()) == by_brute_force(rows, 85)
 
 
+def test_a_shared_passage_and_a_flood_of_copies_take_linear_work(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stragglers, "BLOCK_MEMBERS", 4)
+
+    def rows_shuffled(size):
+        texts = [
+            *(f"{prose('passage', 150)} {prose(n, 50)}" for n in range(size)),
+            *(f"{prose('template', 150)} {n}" for n in range(size)),
+            *[prose("copied")] * size,
+        ]
+        docs = frame(spark, [doc(number, text) for number, text in enumerate(texts)])
+        with measured_work(spark, tmp_path / str(size)) as work:
+            assert near_duplicate_groups(docs, jobs.CLOSE_COPIES).where("kept").count() == size + 2
+        return work.rows_shuffled
+
+    assert rows_shuffled(2000) < 1.25 * 4 * rows_shuffled(500)
+
+
 def test_odd_and_short_rows(spark, odd):
     short = ["One two", "one\n TWO ", "two one", "one two one", "Été", "été", "a " * 9, "a " * 5]
     rows = [doc(100 + number, text) for number, text in enumerate(short)]
