@@ -42,7 +42,7 @@ def comparisons(request, spark):
     selected = [
         (item.callspec.params["name"], item.callspec.params["data"])
         for item in request.session.items
-        if item.originalname == test_job_equals_its_definition.__name__
+        if item.function is test_job_equals_its_definition
     ]
     with ThreadPoolExecutor(max_workers=6) as pool:
         return {
