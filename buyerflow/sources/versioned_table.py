@@ -87,8 +87,9 @@ class VersionedTable:
     def append(self, batch: str, rows: DataFrame, cluster: bool = True) -> None:
         """Add rows as new files. Turn `cluster` off if each task meets few partitions anyway."""
         if not self.holds(batch):
-            self._compact()
             self._commit(batch, self._fold(rows), replaced=[], cluster=cluster)
+            # Only now, as `rows` may have been derived from the pieces that this replaces.
+            self._compact()
 
     def merge(self, batch: str, changes: DataFrame, combine: Combine) -> None:
         """Replace the partitions that `changes` fall into by `combine(their rows, changes)`."""

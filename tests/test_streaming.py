@@ -59,6 +59,18 @@ def test_shuffled_arrivals_with_stops_and_replays(spark, tmp_path, name):
     assert len(commits(output)) == 3
 
 
+@pytest.mark.parametrize("name", ["stream_unique_txns", "stream_buyer_segments"])
+def test_compaction_between_batches_changes_nothing(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr("buyerflow.sources.versioned_table.PIECES_PER_COMPACTION", 2)
+    redelivered = txn("a", "2024-04-10")
+    data_dir = write_tables(tmp_path, txns=[redelivered])
+    for month in (1, 3, 4):
+        new = [txn("a", f"2024-0{month}-15"), txn("b", "2024-04-01")]
+        add_file(data_dir, "txns", [redelivered, *new])
+    table = STREAMS[name](spark, data_dir, str(tmp_path / "out"), FILE_BY_FILE)
+    assert_same_table(table, run_sql(sql_definitions()[name], data_dir))
+
+
 def test_a_file_that_arrives_with_an_old_timestamp_is_not_skipped(spark, tmp_path):
     data_dir = write_tables(tmp_path, txns=[txn("a", "2024-03-10")])
     assert stream_unique_txns(spark, data_dir, str(tmp_path / "out")).count() == 1
