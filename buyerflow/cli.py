@@ -4,6 +4,7 @@ import argparse
 import inspect
 import json
 import logging
+from collections import defaultdict
 from collections.abc import Sequence
 from datetime import date
 from pathlib import Path
@@ -49,6 +50,14 @@ def _parser() -> argparse.ArgumentParser:
         help="names of catalog tables, used instead of those in the folder",
     )
     report.add_argument("--zone", help="the time zone by whose calendar instants are dated")
+    report.add_argument(
+        "--column",
+        nargs=3,
+        action="append",
+        default=[],
+        metavar=("TABLE", "COLUMN", "SOURCE"),
+        help="read a column from one with another name, e.g. txns customer_id buyer",
+    )
     report.add_argument("--output", required=True, help="the CSV file to write")
     report.add_argument("--as-coded", action="store_true", help="follow the legacy rules")
     report.add_argument("--include-other", action="store_true", help="add lines for Other")
@@ -102,10 +111,13 @@ def _report(args: argparse.Namespace) -> None:
         currency=args.currency,
         success_status=args.success_status,
     )
+    columns = defaultdict(dict)
+    for table, column, source in args.column:
+        columns[table][column] = source
     if args.tables:
-        tables = ReportTables(*args.tables, zone=args.zone)
+        tables = ReportTables(*args.tables, zone=args.zone, columns=columns)
     else:
-        tables = ReportTables.in_folder(spark, args.data, zone=args.zone)
+        tables = ReportTables.in_folder(spark, args.data, zone=args.zone, columns=columns)
     run_report(spark, tables, args.output, settings)
 
 

@@ -1,6 +1,9 @@
 import pytest
+from pyspark.sql import functions as F
 
 from buyerflow.cli import main
+from buyerflow.plans.inputs import Inputs
+from tests.tables import txn, write_tables
 
 SPRING = ["--start", "2024-03-01", "--end", "2024-05-01"]
 
@@ -25,6 +28,22 @@ def test_report(spark, awkward_dir, tmp_path):
     ]
 
 
+def test_report_from_named_tables(spark, tmp_path):
+    shop = Inputs(spark, write_tables(tmp_path, txns=[txn("a", "2024-01-01", "19.99")]))
+    sales = shop.txns.withColumn("created_at", F.expr("TIMESTAMP '2024-03-31 22:00:00Z'"))
+    sales.withColumnRenamed("status", "state").createOrReplaceTempView("shop_sales")
+    shop.registrations.createOrReplaceTempView("shop_users")
+    shop.products.createOrReplaceTempView("shop_products")
+    output, no_labels = tmp_path / "report.csv", tmp_path / "labels.json"
+    no_labels.write_text("{}")
+    source = "--tables shop_sales shop_users shop_products --zone +03:00 --column txns status state"
+    maps = ["--platform-map", str(no_labels), "--category-map", str(no_labels)]
+
+    main(["report", *source.split(), *maps, "--output", str(output), *SPRING])
+
+    assert output.read_text(encoding="utf-8").splitlines()[2] == "Gross Sales (IQD),0,19.99"
+
+
 def test_run_saves_a_result(spark, awkward_dir, tmp_path):
     saved = str(tmp_path / "flows")
     main(["run", "monthly_buyer_flows", "--data", awkward_dir, "--save", saved, *SPRING])
