@@ -61,6 +61,7 @@ _TO_LETTERS = bytes.maketrans(
     "".join(SUBSTITUTIONS).encode(), "".join(SUBSTITUTIONS.values()).encode()
 )
 _TOKEN = re.compile(rf"[\w{_SIGNS}]+")
+# Enough to spell the last eight of a term's letters i and l with "1" in every combination.
 _MAX_SPELLINGS = 256
 
 
