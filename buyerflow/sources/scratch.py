@@ -64,6 +64,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs all of its tasks on this machine."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -71,7 +76,7 @@ def _checkpoint_root(spark: SparkSession) -> str:
         return f"{configured.rstrip('/')}/buyerflow-{context.applicationId}"
     if folder := context.getCheckpointDir():
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     return _folder_of_this_process().name
 
