@@ -43,7 +43,7 @@ class QualityRules:
 def judge_documents(
     docs: DataFrame, rules: QualityRules = QualityRules(), host: str = "source"
 ) -> DataFrame:
-    """Per row: `doc_id`, the `MEASURES`, the verdict, what was removed and the `clean_text`.
+    """Per row: `doc_id`, the `MEASURES`, the decision, what was removed and the `clean_text`.
 
     `word_chars` counts the code points in words, `n_symbols` the characters of `SYMBOL`,
     `n_dup_lines` the lines with a word that equal an earlier line, and `n_repeat_words` the words
@@ -92,8 +92,8 @@ def _judged(docs: DataFrame, rules: QualityRules, host: str) -> DataFrame:
     depleted = (100 * lost > rules.max_removed_percent * n_words) | (
         (lost > 0) & (n_words - lost < rules.min_words_left)
     )
-    verdict = {"base_failed": base_failed, "kept": ~base_failed & ~depleted}
-    return _without_removed_lines(measured).withColumns(verdict)
+    decision = {"base_failed": base_failed, "kept": ~base_failed & ~depleted}
+    return _without_removed_lines(measured).withColumns(decision)
 
 
 def _frequent_lines(rows: DataFrame, rules: QualityRules) -> DataFrame:
@@ -172,7 +172,7 @@ def _with_twins(entries: Column, leading_part: Callable[[Column], Column]) -> Co
 
 
 def _without_removed_lines(rows: DataFrame) -> DataFrame:
-    """Only `clean_text` needs the text, so a verdict alone is joined without shuffling any."""
+    """Only `clean_text` needs the text, so a decision alone is joined without shuffling any."""
     removed = F.coalesce("removed", F.array())
 
     def rest(lines: Column) -> Column:

@@ -1,6 +1,7 @@
 """Run Python over texts on the executors, a bounded number of bytes at a time."""
 
 import io
+import os
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 from pathlib import Path
@@ -18,7 +19,7 @@ from pyspark.sql.types import DataType
 
 from buyerflow.llm.arrays import run_starts
 from buyerflow.sources.files import FileSystem
-from buyerflow.sources.scratch import scratch_folder
+from buyerflow.sources.scratch import is_local, scratch_folder
 
 # Working arrays take a multiple of the text behind them, so Spark's batches are cut to this size.
 SLICE_BYTES = 1 << 20
@@ -32,9 +33,18 @@ _contexts_with_library: WeakSet[SparkContext] = WeakSet()
 
 def ship_library(spark: SparkSession) -> None:
     """Make the library importable on the executors, unless it was submitted as an archive."""
-    package = Path(__file__).parent.parent
-    if spark.sparkContext in _contexts_with_library or not package.is_dir():
+    context, package = spark.sparkContext, Path(__file__).resolve().parent.parent
+    if context in _contexts_with_library or not package.is_dir():
         return
+    if is_local(spark):
+        folders = (str(package.parent), context.environment.get("PYTHONPATH"))
+        context.environment["PYTHONPATH"] = os.pathsep.join(filter(None, folders))
+    else:
+        context.addPyFile(_shared_archive(spark, package))
+    _contexts_with_library.add(context)
+
+
+def _shared_archive(spark: SparkSession, package: Path) -> str:
     content = io.BytesIO()
     with ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
@@ -42,8 +52,7 @@ def ship_library(spark: SparkSession) -> None:
     path = f"{scratch_folder(spark, 'library')}.zip"
     files = FileSystem(spark, path)
     files.write_new(path, content.getvalue())
-    spark.sparkContext.addPyFile(files.qualified(path))
-    _contexts_with_library.add(spark.sparkContext)
+    return files.qualified(path)
 
 
 def map_batches(
