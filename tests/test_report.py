@@ -220,8 +220,10 @@ def test_run_logs_its_coverage_and_warns_of_unlabelled_sales(spark, tmp_path, ca
     assert [r.getMessage() for r in caplog.records if r.levelno == logging.WARNING] == [
         "1 purchases have a null platform",
         "Unmapped platform values (purchases): 'kiosk' (1)",
+        "In all 1 unmapped platform values, 1 purchases",
         "2 purchases have a null category",
         "Unmapped category values (purchases): 'concerts' (1)",
+        "In all 1 unmapped category values, 1 purchases",
     ]
 
 
@@ -231,6 +233,7 @@ def test_every_unmapped_value_is_warned_of_and_stored_in_full(spark, tmp_path, c
     with caplog.at_level(logging.WARNING, "buyerflow"):
         run = Run(spark, tmp_path, txns=[*txns, txn("a", "2024-01-06", variant_id=3)])
     assert all(f"'{name}' (2)" in caplog.text for name in names)
+    assert "In all 121 unmapped platform values, 242 purchases" in caplog.text
     assert "Unmapped category values (purchases): 'concerts' (1)" in caplog.text
     stored = spark.read.parquet(str(run.path.with_name("report_unlabelled"))).collect()
     expected = [("category", "concerts", 1), *(("platform", name, 2) for name in sorted(names))]
