@@ -24,6 +24,7 @@ def lookup(
     how: str = "left",
     broadcast_limit: int | None = None,
     row_counts: str | None = None,
+    salt: Column | None = None,
 ) -> DataFrame:
     """Join `rows`, whose keys may be skewed, to a `table` with few rows per key.
 
@@ -37,7 +38,7 @@ def lookup(
         return rows.join(F.broadcast(table), keys, how)
     if rows.isStreaming:
         return _evenly_salted_join(rows, table, keys, how)
-    return salted_join(rows, table, keys, how, row_counts)
+    return salted_join(rows, table, keys, how, row_counts, salt)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -94,15 +95,17 @@ def salted_join(
     keys: list[str],
     how: str = "left",
     row_counts: str | None = None,
+    salt: Column | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join that spreads the hot keys of `rows` over many tasks.
 
     Spark's own skew handling does not apply when `table` comes straight out of an aggregation. So
     the rows of overfull buckets get a salt, and only those buckets of `table` are repeated for
-    every salt, which adds less than half to it.
+    every salt, which adds less than half to it. The `salt` is by default a hash of the whole row;
+    another must also come out the same when a lost task is run again.
     """
     load = KeyLoad(table, keys, weight=row_counts) if row_counts else KeyLoad(rows, keys)
-    hashed = rows.withColumn("_salt", _row_hash(rows))
+    hashed = rows.withColumn("_salt", _row_hash(rows) if salt is None else salt)
     return _join_pieces(load.with_pieces(hashed, keys), load.with_pieces(table, keys), keys, how)
 
 
