@@ -1,4 +1,4 @@
-"""Sets of platform or category labels, held as bit masks."""
+"""Sets of platform or category labels: bit masks for a short map, arrays for a long one."""
 
 from dataclasses import dataclass
 
@@ -9,6 +9,8 @@ from buyerflow.functions.columns import string_array
 
 # Bits 1 to 63 of each mask stand for labels; bit 0 absorbs any other value.
 _LABELS_PER_MASK = 63
+# Beyond this, a buyer's few labels take less room than the masks for all labels do.
+MAX_MASKED_LABELS = 4 * _LABELS_PER_MASK
 
 
 @dataclass(frozen=True)
@@ -48,3 +50,27 @@ class LabelSet:
             return F.filter(string_array(labels), lambda _, index: F.bit_get(mask, index + 1) == 1)
 
         return F.concat(*(members_of(mask, labels) for mask, labels in self._masks.items()))
+
+
+@dataclass(frozen=True)
+class LabelArray:
+    """A `LabelSet` held as a sorted array, whose cost does not depend on how many labels exist."""
+
+    dimension: str
+
+    @property
+    def columns(self) -> list[str]:
+        return [f"{self.dimension}_labels"]
+
+    def gather(self) -> list[Column]:
+        return [F.sort_array(F.collect_set(self.dimension)).alias(*self.columns)]
+
+    def members(self) -> Column:
+        return F.col(*self.columns)
+
+
+def label_set(dimension: str, labels: list[str]) -> LabelSet | LabelArray:
+    """The cheaper form of set for a column that holds only `labels`. Members come sorted."""
+    if len(labels) > MAX_MASKED_LABELS:
+        return LabelArray(dimension)
+    return LabelSet(dimension, sorted(labels))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from buyerflow.functions.aggregates import total, totals
 from buyerflow.functions.dates import month_shift
-from buyerflow.functions.label_sets import LabelSet
+from buyerflow.functions.label_sets import label_set
 from buyerflow.functions.ratios import growth, percent, safe_ratio
 from buyerflow.operators.grids import for_each_label, group_on_grid, month_grid
 from buyerflow.operators.joins import lookup
@@ -21,7 +21,7 @@ from buyerflow.sources.scratch import materialize
 
 def platform_moves(sales: DataFrame, platforms: list[str], window: ReportWindow) -> DataFrame:
     """Of each platform's buyers a month earlier: who stayed, who moved, and who stopped buying."""
-    used = LabelSet("platform", platforms)
+    used = label_set("platform", platforms)
     month_after = month_shift("report_month", 1)
     bought_again = F.lead("report_month").over(customer_timeline()) == month_after
     moves = (
@@ -51,7 +51,7 @@ def platform_moves(sales: DataFrame, platforms: list[str], window: ReportWindow)
 
 def platform_combinations(sales: DataFrame, platforms: list[str]) -> DataFrame:
     """Monthly buyers and sales by the exact set of platforms that each buyer used."""
-    used = LabelSet("platform", sorted(platforms))
+    used = label_set("platform", platforms)
     return (
         buyer_months(sales, *used.gather())
         .groupBy("report_month", F.array_join(used.members(), "|").alias("platform_set"))
@@ -61,7 +61,7 @@ def platform_combinations(sales: DataFrame, platforms: list[str]) -> DataFrame:
 
 def category_pairs(sales: DataFrame, categories: list[str]) -> DataFrame:
     """Shared buyers, confidence and lift for each ordered pair of categories that share any."""
-    bought = LabelSet("category", categories)
+    bought = label_set("category", categories)
     baskets = (
         sales.groupBy("customer_id")
         .agg(*bought.gather())

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from buyerflow.catalog import jobs
+from buyerflow.definitions import sql_definitions
+from tests.comparing import assert_same_table, run_sql
 from tests.measuring import measured_work
 from tests.tables import label_rows, txn, write_tables
 
@@ -28,6 +30,7 @@ BUDGETS = {
     "approx_heavy_buyers": (1, 0),
     "lifecycle_projection": (1, 2),
 }
+LABEL_SET_JOBS = ["platform_retention", "platform_overlap", "category_affinity"]
 
 
 @pytest.fixture
@@ -75,11 +78,21 @@ def test_splitting_hot_keys_reads_the_transactions_at_most_twice(
     assert work.rows_read // len(txns) == 2
 
 
-def test_plan_size_does_not_depend_on_the_number_of_labels(spark, tmp_path):
+@pytest.mark.parametrize(
+    ("name", "fewer"), [("report_category_sections", 50), *((job, 300) for job in LABEL_SET_JOBS)]
+)
+def test_plan_size_does_not_depend_on_the_number_of_labels(spark, tmp_path, name, fewer):
     def operators_with(n_labels):
         labels = label_rows({f"raw-{n}": f"label-{n}" for n in range(n_labels)})
-        data_dir = write_tables(tmp_path / str(n_labels), category_map=labels)
-        plan = jobs()["report_category_sections"](spark, data_dir)._jdf.queryExecution().analyzed()
+        data_dir = write_tables(tmp_path / str(n_labels), category_map=labels, platform_map=labels)
+        plan = jobs()[name](spark, data_dir)._jdf.queryExecution().analyzed()
         return plan.toJSON().count('"class"')
 
-    assert operators_with(50) == operators_with(1000)
+    assert operators_with(fewer) == operators_with(1000)
+
+
+@pytest.mark.parametrize("name", LABEL_SET_JOBS)
+def test_label_sets_give_the_same_figures_as_arrays(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr("buyerflow.functions.label_sets.MAX_MASKED_LABELS", 0)
+    expected = run_sql(sql_definitions()[name], awkward_dir)
+    assert_same_table(jobs()[name](spark, awkward_dir), expected)
