@@ -31,6 +31,14 @@ def row_key(*content: str | Column) -> Column:
     return F.struct(F.col("doc_id"), F.xxhash64(*content).alias("content")).alias("row_key")
 
 
+def input_part() -> Column:
+    """The number of the partition that a row comes from, which a repeated task gets again.
+
+    As a salt or a last sort key it spreads even identical rows as widely as the input has them.
+    """
+    return F.spark_partition_id()
+
+
 def in_fold(folds: int, fold: int) -> Column:
     """Whether `doc_id` falls into one of `folds` fixed folds; a null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

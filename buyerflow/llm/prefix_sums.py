@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from buyerflow.llm.columns import input_part
 from buyerflow.sources.scratch import materialize
 
 
@@ -14,11 +15,12 @@ def with_sum_before(
     A window would sort a whole group in one task. Here the rows are cut into ranges of even size,
     each range is summed by itself, and only the totals of a group's ranges meet in one place. The
     ranges are stored, as Spark draws their bounds anew for every run of a plan. `rows` is read
-    twice, so it should be narrow and cheap.
+    twice, so it should be narrow and cheap. Rows that tie come in any order, and may span ranges.
     """
     place = F.struct(*groups, F.spark_partition_id().alias("number"))
-    ranged = rows.repartitionByRange(*groups, *order).withColumn("_range", place)
-    ranged = materialize(ranged, "ranges")
+    order = [*order, F.col("_tie")]
+    ranged = rows.withColumn("_tie", input_part()).repartitionByRange(*groups, *order)
+    ranged = materialize(ranged.withColumn("_range", place), "ranges")
 
     def before(amount: Column, keys: list[str], ordering: list[Column]) -> Column:
         window = Window.partitionBy(*keys).orderBy(*ordering)
@@ -30,5 +32,5 @@ def with_sum_before(
     return (
         ranged.join(totals.select("_range", offset.alias("_offset")), "_range")
         .withColumn("sum_before", F.col("_offset") + before(value, ["_range"], order))
-        .drop("_range", "_offset")
+        .drop("_tie", "_range", "_offset")
     )
