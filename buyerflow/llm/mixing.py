@@ -9,37 +9,38 @@ words taken from a source miss its target by less than its longest document.
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buyerflow.llm.columns import row_key, whole_text, word_count
+from buyerflow.llm.columns import input_part, row_key, whole_text, word_count
 from buyerflow.llm.prefix_sums import with_sum_before
 from buyerflow.operators.joins import lookup
-from buyerflow.sources.scratch import Workspace
+from buyerflow.sources.scratch import Workspace, materialize
 
 MAX_REPEATS = 3
 # Decimals add up exactly, so the sample does not depend on how the rows are partitioned.
 _COPIES = "decimal(18, 12)"
+_WEIGHT = "decimal(30, 15)"
 
-# The weight of each row in a table of the distinct values of `source`.
-Weights = Callable[[Column], Column]
+# Adds `weight` to a table with a row for each distinct `source`.
+Weights = Callable[[DataFrame], DataFrame]
 
 
 def named_weights(weights: Mapping[str | None, float]) -> Weights:
     """Weights by source name; sources that are not named are left out of the mix."""
     if any(weight < 0 for weight in weights.values()):
         raise ValueError("weights must not be negative")
-    return lambda source: F.coalesce(
-        *(F.when(source.eqNullSafe(name), weight) for name, weight in weights.items()), F.lit(0)
-    )
+    named = [F.when(F.col("source").eqNullSafe(name), weight) for name, weight in weights.items()]
+    return lambda sources: sources.withColumn("weight", F.coalesce(*named, F.lit(0)))
 
 
 def cycling_weights(cycle: Sequence[float]) -> Weights:
     """Deal the weights of `cycle` again and again to the sources, by code point and null last."""
 
-    def weigh(source: Column) -> Column:
-        place = F.row_number().over(Window.orderBy(source.asc_nulls_last())) - 1
-        return F.lit(list(cycle))[place % len(cycle)]
+    def weigh(sources: DataFrame) -> DataFrame:
+        numbered = with_sum_before(sources, F.lit(1), [], [F.asc_nulls_last("source")])
+        turn = (F.col("sum_before") % len(cycle)).cast("int")
+        return numbered.withColumn("weight", F.lit(list(cycle))[turn]).drop("sum_before")
 
     return weigh
 
@@ -72,35 +73,40 @@ def plan_mix(
 def mix_documents(
     docs: DataFrame, weights: Weights, max_repeats: int = MAX_REPEATS, seed: int = 0
 ) -> DataFrame:
-    """Each row of `docs`, with all of its columns unchanged, as often as `plan_mix` says."""
-    repeat = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
-    plan = _sample(docs, weights, max_repeats, seed).where("copies > 0")
-    wanted = plan.groupBy("row_key").agg(F.sort_array(F.collect_list("copies")).alias("copies"))
+    """Each row of `docs`, with all of its columns unchanged, as often as `plan_mix` says.
+
+    Rows that agree in id, source and text share their planned copies evenly.
+    """
+    plan = _sample(docs, weights, max_repeats, seed)
+    totals = (F.count("*").alias("n_rows"), F.sum("copies").alias("copies"))
+    wanted = materialize(plan.groupBy("row_key").agg(*totals), "mix-plan")
     rows = docs.select(row_key("source", "text"), F.struct("*").alias("row"))
-    return (
-        rows.join(wanted, "row_key")
-        .withColumn("copies", F.try_element_at("copies", repeat))
-        .select("row", F.explode(F.sequence(F.lit(1), "copies")))
-        .select("row.*")
-    )
+    rows = lookup(rows, wanted, ["row_key"], "inner", row_counts="n_rows", salt=input_part())
+    if not wanted.where("n_rows > 1").isEmpty():
+        repeated = with_sum_before(rows.where("n_rows > 1"), F.lit(1), ["row_key"], [])
+        shared = repeated.withColumn("copies", F.expr("(copies + sum_before) div n_rows"))
+        rows = rows.where("n_rows = 1").unionByName(shared.drop("sum_before"))
+    each_copy = F.explode(F.sequence(F.lit(1), "copies"))
+    return rows.where("copies > 0").select("row", each_copy).select("row.*")
 
 
 def source_targets(sources: DataFrame, max_repeats: int) -> DataFrame:
-    """Add `target` to a table with one `source_size` and `weight` per source.
+    """Add `target` to a stored table with one `source_size` and `weight` per source.
 
-    Sources reach their caps in order of cap per weight. Supposing that the first few are capped
-    gives a lower bound on the words per weight that are left for the rest, and the best of these
-    bounds is the true value. The table has one row per weight of the mix, and one task sorts it.
+    Each pass shares what the capped sources leave among the others, until no further source reaches
+    its cap. A pass is one aggregation, so the sources may be as many as the hosts of a crawl.
     """
-    cap, weight = F.col("source_size") * float(max_repeats), F.col("weight")
-    everything = Window.partitionBy()
-    filling = Window.orderBy(F.try_divide(cap, weight).asc_nulls_last())
-    capped = F.sum(cap).over(filling.rowsBetween(Window.unboundedPreceding, 0)) - cap
-    sharing = F.sum(weight).over(filling.rowsBetween(0, Window.unboundedFollowing))
-    bound = F.try_divide(F.sum("source_size").over(everything) - capped, sharing)
-    per_weight = F.coalesce(F.max("bound").over(everything), F.lit(0.0))
-    bounded = sources.withColumn("bound", bound)
-    return bounded.withColumn("target", F.least(cap, weight * per_weight)).drop("bound")
+    cap, weight = F.col("source_size") * max_repeats, F.col("weight").cast(_WEIGHT)
+    words_per_weight = 0.0
+    while True:
+        share = weight * words_per_weight
+        words_left, weight_left = sources.agg(
+            F.sum(F.col("source_size") - F.when(share >= cap, cap).otherwise(0)),
+            F.sum(F.when(share < cap, weight)),
+        ).first()
+        if not weight_left or words_left / float(weight_left) <= words_per_weight:
+            return sources.withColumn("target", F.least(cap, share))
+        words_per_weight = words_left / float(weight_left)
 
 
 def _sample(docs: DataFrame, weights: Weights, max_repeats: int, seed: int) -> DataFrame:
@@ -110,9 +116,10 @@ def _sample(docs: DataFrame, weights: Weights, max_repeats: int, seed: int) -> D
     expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0)).cast(_COPIES)
     with Workspace(docs.sparkSession, "mix") as workspace:
         sized = workspace.table(docs.select(row_key("source", "text"), origin, size))
-        sources = sized.groupBy("origin").agg(F.sum("size").alias("source_size"))
-        sources = sources.withColumn("weight", weights(F.col("origin.source")).cast("double"))
-        targets = source_targets(sources, max_repeats).withColumn("expected", expected)
+        sources = sized.groupBy("origin.source").agg(F.sum("size").alias("source_size"))
+        sources = workspace.table(weights(workspace.table(sources)))
+        targets = source_targets(sources, max_repeats)
+        targets = targets.select(origin, "source_size", "target", expected.alias("expected"))
         laid_out = with_sum_before(
             lookup(sized, workspace.table(targets), ["origin"]),
             F.col("expected"),

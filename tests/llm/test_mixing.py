@@ -13,6 +13,7 @@ from buyerflow.llm.mixing import mix_documents, named_weights, plan_mix
 from buyerflow.llm.prefix_sums import with_sum_before
 from tests.comparing import assert_same_table
 from tests.llm.corpus import doc, frame, odd_docs, split_words, stored_rows
+from tests.measuring import measured_work
 
 
 def plain_targets(rows: list[dict]) -> dict:
@@ -80,6 +81,20 @@ def test_plan_does_not_depend_on_order_or_partitions(spark, spark_conf):
     assert sorted(again) == sorted(plan) != sorted(other_seed)
 
 
+def test_many_sources_do_not_meet_in_one_task(spark, at_scale, tmp_path):
+    rows = [doc(n, "w " * (2 ** (n % 10) - 1), f"host-{n}") for n in range(2000)]
+    with measured_work(spark, tmp_path) as work:
+        plan = plan_mix(frame(spark, rows), jobs.SOURCE_WEIGHTS).collect()
+    assert_sound_plan(plan, rows)
+    assert work.most_rows_in_a_task < 0.6 * len(rows)
+
+
+def test_columns_that_cannot_be_hashed_pass_through(odd, at_scale):
+    docs = odd.withColumns({"tags": F.expr("map('a', 1)"), "pieces": F.lit("extra")})
+    mixed = mix_documents(docs, named_weights({"web": 1})).collect()
+    assert mixed and all((row.tags, row.pieces) == ({"a": 1}, "extra") for row in mixed)
+
+
 def test_unnamed_sources_are_left_out(spark):
     mixed = mix_documents(frame(spark, skewed_rows()), named_weights({"a": 0.5, None: 0.5}))
     counts = Counter(row["source"] for row in skewed_rows())
