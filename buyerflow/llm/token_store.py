@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from buyerflow.llm import direct_codes
 from buyerflow.llm.arrays import offsets_of
-from buyerflow.llm.columns import doc_id, whole_text
+from buyerflow.llm.columns import doc_id, input_part, whole_text
 from buyerflow.llm.encoder import ID_TYPE, SharedTokenizer, pack_ids
 from buyerflow.llm.tasks import Batches, map_batches, map_texts
 from buyerflow.operators.joins import lookup
@@ -127,8 +127,8 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     """Encode every whole `text`, append `end_id` to each, and write the ids as a store at `path`.
 
     A null or empty text is the end id alone. Every row is stored, repeated ones too; rows with one
-    `doc_id` are ordered by text, and those without an id come last. Other columns are ignored, and
-    an empty table gives an empty store. An existing store is never replaced: that is an error.
+    `doc_id` are ordered by a hash of their text, and those without an id come last. Other columns
+    are ignored, and an empty table gives an empty store. Writing over a store is an error.
     """
     spark = docs.sparkSession
     files = FileSystem(spark, path)
@@ -136,10 +136,13 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
         raise FileExistsError(f"{path} already holds a token store")
     location = files.qualified(path)
     tokenizer = SharedTokenizer(spark, tokenizer_path)
+    order = [F.asc_nulls_last("doc_id"), "text_hash"]
     ordered = (
         docs.select(doc_id(), whole_text())
-        .repartitionByRange(F.asc_nulls_last("doc_id"))
-        .sortWithinPartitions(F.asc_nulls_last("doc_id"), "text")
+        .withColumns({"text_hash": F.xxhash64("text"), "part": input_part()})
+        .repartitionByRange(*order, "part")
+        .sortWithinPartitions(*order)
+        .select("doc_id", "text")
     )
     written = map_texts(
         ordered,
