@@ -8,6 +8,7 @@ such a stretch can be spliced there, and the result is the encoding of the whole
 """
 
 import unicodedata
+from collections import Counter
 from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buyerflow.llm.columns import doc_id, whole_text
+from buyerflow.llm.columns import doc_id, input_part, whole_text
 from buyerflow.llm.encoder import ID_TYPE, Encoder, SharedTokenizer, pack_ids
 from buyerflow.llm.tasks import Batches, batch_function, map_texts
 
@@ -59,18 +60,17 @@ def encode_documents(
 
     def join_leaves(leaves: pa.Table) -> pa.Table:
         encoder = tokenizer.encoder()
-        by_place = {leaf["place"]: leaf for leaf in leaves.sort_by("place").to_pylist()}
-        parts = [Encoded(p["text"], np.frombuffer(p["ids"], ID_TYPE)) for p in by_place.values()]
+        in_order = leaves.sort_by("place").to_pylist()
+        parts = [Encoded(leaf["text"], np.frombuffer(leaf["ids"], ID_TYPE)) for leaf in in_order]
         ids = concatenate(encoder, parts).ids
-        copies = len(leaves) // len(parts)
-        result = {"doc_id": leaves["doc_id"][:copies], "ids": [ids.tobytes()] * copies}
+        result = {"doc_id": leaves["doc_id"][:1], "ids": [ids.tobytes()]}
         if decoded:
-            result["decoded"] = [encoder.decode(ids)] * copies
+            result["decoded"] = [encoder.decode(ids)]
         return pa.table(result)
 
     short = map_texts(texts.where(~is_long), encode_short, schema)
     leaves = _encoded_leaves(texts.where(is_long), tokenizer, leaf_chars)
-    long = leaves.groupBy("doc_id", "digest").applyInArrow(join_leaves, schema)
+    long = leaves.groupBy("doc_id", "tree").applyInArrow(join_leaves, schema)
     return short.unionByName(long).selectExpr(
         "doc_id", f"octet_length(ids) div {ID_TYPE.itemsize} AS n_tokens", *short.columns[1:]
     )
@@ -156,20 +156,32 @@ def _common_prefix(first: np.ndarray, second: np.ndarray) -> int:
 
 
 def _encoded_leaves(texts: DataFrame, tokenizer: SharedTokenizer, leaf_chars: int) -> DataFrame:
-    """A row per leaf, with its `place` in the text that `doc_id` and `digest` name."""
-    schema = "doc_id long, digest string, place int, text string"
+    """A row per leaf, with its `place` in the one input row that `doc_id` and `tree` name.
+
+    Repeated rows are numbered within their input partition, so each gets a tree of its own, and the
+    same one in whatever order a repeated task reads them.
+    """
+    schema = "doc_id long, tree string, place int, text string"
 
     def split(batches: Batches) -> Iterator[dict]:
+        repeats = Counter()
         for batch in batches:
             for row in batch.to_pylist():
-                leaves = halve(row.pop("text"), leaf_chars)
-                names = {name: [value] * len(leaves) for name, value in row.items()}
-                yield {**names, "place": range(len(leaves)), "text": leaves}
+                key = row["doc_id"], row["origin"]
+                repeats[key] += 1
+                leaves = halve(row["text"], leaf_chars)
+                yield {
+                    "doc_id": [row["doc_id"]] * len(leaves),
+                    "tree": [f"{row['origin']}-{repeats[key]}"] * len(leaves),
+                    "place": range(len(leaves)),
+                    "text": leaves,
+                }
 
     def encode(batches: Batches) -> Iterator[dict]:
         for batch in batches:
             ids = pack_ids(*tokenizer.encoder().encode(batch["text"]))
             yield dict(zip(batch.column_names, batch.columns), ids=ids)
 
-    leaves = map_texts(texts.withColumn("digest", F.sha2("text", 256)), split, schema)
-    return map_texts(leaves.repartition("doc_id", "place"), encode, f"{schema}, ids binary")
+    origin = F.concat_ws("-", F.sha2("text", 256), input_part())
+    leaves = map_texts(texts.withColumn("origin", origin), split, schema)
+    return map_texts(leaves.repartition("doc_id", "tree", "place"), encode, f"{schema}, ids binary")
