@@ -13,7 +13,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from buyerflow.llm.arrays import run_starts
 from buyerflow.llm.mtree import NO_SCORE, MTree, Page
 from buyerflow.llm.tasks import ship_library
 from buyerflow.sources.scratch import materialize
@@ -68,8 +67,8 @@ class VectorIndex:
         share an id count once. Without queries or vectors there are no rows.
         """
         ship_library(queries.sparkSession)
-        n_blocks = _parts(queries, block_size)
-        asked = _dealt(queries, n_blocks, "block").withColumn("tree", _each_of(self.n_trees))
+        blocks, n_blocks = _dealt(queries, block_size, "block")
+        asked = blocks.withColumn("tree", _each_of(self.n_trees))
         pages = self.pages.withColumn("block", _each_of(n_blocks))
 
         def search_tree(tree: pa.Table, block: pa.Table) -> pa.Table:
@@ -104,18 +103,20 @@ def build_index(
             ]
         )
 
-    n_trees = _parts(vectors, tree_size)
-    pages = _dealt(vectors, n_trees, "tree").groupBy("tree").applyInArrow(build, _PAGE_SCHEMA)
+    trees, n_trees = _dealt(vectors, tree_size, "tree")
+    pages = trees.groupBy("tree").applyInArrow(build, _PAGE_SCHEMA)
     return VectorIndex(materialize(pages, "vector-index"), n_trees)
 
 
-def _parts(vectors: DataFrame, part_size: int) -> int:
-    return max(math.ceil(vectors.count() / part_size), 1)
-
-
-def _dealt(vectors: DataFrame, n_parts: int, part: str) -> DataFrame:
+def _dealt(vectors: DataFrame, part_size: int, part: str) -> tuple[DataFrame, int]:
+    """One vector per id with the number of its `part`, and how many parts there are."""
+    n_rows, n_ids = vectors.agg(F.count("*"), F.count_distinct("vec_id")).first()
+    if n_rows > n_ids:
+        least = F.min_by("vector", F.xxhash64("vector")).alias("vector")
+        vectors = vectors.groupBy("vec_id").agg(least)
+    n_parts = max(math.ceil(n_ids / part_size), 1)
     number = F.pmod(F.xxhash64("vec_id"), n_parts).alias(part)
-    return vectors.select("vec_id", "vector", F.xxhash64("vector").alias("vector_hash"), number)
+    return vectors.select("vec_id", "vector", number), n_parts
 
 
 def _each_of(n_parts: int) -> Column:
@@ -123,9 +124,8 @@ def _each_of(n_parts: int) -> Column:
 
 
 def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids, and a vector for each, filled up with zeros to the longest."""
-    rows = rows.sort_by([("vec_id", "ascending"), ("vector_hash", "ascending")])
-    rows = rows.filter(run_starts(rows["vec_id"].to_numpy()))
+    """The ids in order, and a vector for each, filled up with zeros to the longest."""
+    rows = rows.sort_by("vec_id")
     vectors = rows["vector"].combine_chunks()
     lengths = vectors.value_lengths().to_numpy()
     matrix = np.zeros((len(rows), lengths.max()))
