@@ -15,13 +15,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buyerflow.functions.columns import quoted
 from buyerflow.llm import minhash
 from buyerflow.llm.arrays import binary_array
-from buyerflow.llm.columns import doc_id, whole_text
+from buyerflow.llm.columns import doc_id, input_part, whole_text
 from buyerflow.llm.minhash import NearCopyRules
 from buyerflow.llm.stragglers import straggler_links
 from buyerflow.llm.tasks import Batches, map_texts
@@ -46,16 +46,25 @@ def near_duplicate_groups(docs: DataFrame, rules: NearCopyRules = NearCopyRules(
 
 def drop_near_duplicates(docs: DataFrame, rules: NearCopyRules = NearCopyRules()) -> DataFrame:
     """One unchanged row for each component of `near_duplicate_groups`, and all rows without id."""
-    affected = _groups(docs, rules).where("NOT kept OR n_rows > 1").select("doc_id", "kept")
-    affected = materialize(affected, "duplicates")
-    survivors = docs.join(broadcast_if_small(affected.select("doc_id")), "doc_id", "left_anti")
-    repeated = affected.where("kept").select("doc_id")
-    if not repeated.isEmpty():
-        rows = docs.join(broadcast_if_small(repeated), "doc_id", "left_semi")
-        order = Window.partitionBy("doc_id").orderBy(F.xxhash64(whole_text()).desc())
-        numbered = rows.select(F.struct("*").alias("row"), F.row_number().over(order).alias("n"))
-        survivors = survivors.unionByName(numbered.where("n = 1").select("row.*"))
-    return survivors.select(*map(quoted, docs.columns))
+    affected = _groups(docs, rules).where("NOT kept OR n_rows > 1")
+    affected = materialize(affected.select("doc_id", "n_rows", "kept"), "duplicates")
+    dropped = broadcast_if_small(affected.where("NOT kept").select("doc_id"))
+    unique = _without_repeats(docs, affected, F.xxhash64(whole_text()))
+    return unique.join(dropped, "doc_id", "left_anti").select(*map(quoted, docs.columns))
+
+
+def _without_repeats(rows: DataFrame, counts: DataFrame, text_hash: Column) -> DataFrame:
+    """Of each id with several `n_rows` in `counts`, keep the row with the largest `text_hash`."""
+    repeated = counts.where("n_rows > 1").select("doc_id", "n_rows")
+    if repeated.isEmpty():
+        return rows
+    keyed = rows.select(doc_id(), text_hash.alias("text_hash"), F.struct("*").alias("row"))
+    single, several = (
+        lookup(keyed, repeated, ["doc_id"], how, row_counts="n_rows", salt=input_part())
+        for how in ("left_anti", "left_semi")
+    )
+    chosen = several.groupBy("doc_id").agg(F.max_by("row", "text_hash").alias("row"))
+    return single.select("row").union(chosen.select("row")).select("row.*")
 
 
 def _groups(docs: DataFrame, rules: NearCopyRules) -> DataFrame:
@@ -64,6 +73,8 @@ def _groups(docs: DataFrame, rules: NearCopyRules) -> DataFrame:
     with Workspace(docs.sparkSession, "near-duplicates") as workspace:
         signed = workspace.table(_signed(texts, rules))
         documents = workspace.table(_one_text_per_id(signed))
+        signed = _without_repeats(signed, documents, F.col("text_hash"))
+        texts = _without_repeats(texts, documents, F.col("text_hash"))
         first = F.min(F.struct("doc_id", "text_hash")).alias("first")
         classes = documents.where("n_shingles > 0").groupBy("fingerprint").agg(first)
         classes = workspace.table(classes.select("fingerprint", "first.*"))
