@@ -10,7 +10,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     """`text` and `label` of at most `max_rows` labelled ids, chosen by a hash of the id.
 
     Rows of `labels` with a null id or label are ignored, and an id with several labels takes the
-    largest. Only the chosen ids are broadcast, so no text is shuffled.
+    largest. Of documents that share an id, the text with the largest hash stands for it. Only the
+    chosen ids are broadcast, and no text is shuffled unless one of them is repeated.
     """
     chosen = (
         labels.select("doc_id", F.col(label).cast("int").alias("label"))
@@ -20,4 +21,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_rows)
     )
-    return docs.select("doc_id", whole_text()).join(F.broadcast(chosen), "doc_id").drop("doc_id")
+    sample = docs.select("doc_id", whole_text()).join(F.broadcast(chosen), "doc_id")
+    by_id = sample.groupBy("doc_id", "label")
+    if not by_id.count().where("count > 1").isEmpty():
+        sample = by_id.agg(F.max_by("text", F.xxhash64("text")).alias("text"))
+    return sample.select("text", "label")

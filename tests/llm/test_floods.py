@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 from buyerflow.llm import jobs
 from buyerflow.llm.encoder import ID_TYPE
 from buyerflow.llm.importance import resample
+from buyerflow.llm.labelled import labelled_sample
 from buyerflow.llm.mixing import mix_documents, plan_mix
 from buyerflow.llm.near_duplicates import drop_near_duplicates
 from buyerflow.llm.token_store import write_token_store
@@ -49,6 +50,16 @@ def test_resampling(spark, at_scale, tmp_path):
     assert work.most_rows_in_a_task < FLOOD
 
 
+def test_labelled_sample_keeps_its_bound(spark, tmp_path):
+    docs = flooded(spark).withColumn("text", F.concat("text", F.spark_partition_id()))
+    labels = spark.sql("FROM VALUES (0L, 1), (1L, 0) AS labels (doc_id, toxic) SELECT *")
+    with measured_work(spark, tmp_path) as work:
+        sample = labelled_sample(docs, labels, "toxic", max_rows=2).collect()
+    assert Counter(row.label for row in sample) == {0: 1, 1: 1}
+    assert set(labelled_sample(docs.repartition(3), labels, "toxic", 2).collect()) == set(sample)
+    assert work.most_rows_in_a_task < FLOOD
+
+
 @pytest.mark.parametrize("repeated_id", [0, None])
 def test_token_store(spark, at_scale, tmp_path, repeated_id):
     docs, tokenizer = flooded(spark, repeated_id), jobs.tokenizer_path(jobs.BYTE_TOKENIZER)
