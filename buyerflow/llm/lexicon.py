@@ -4,7 +4,6 @@ import re
 import unicodedata
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from itertools import islice, product
 
 import ahocorasick
 
@@ -60,9 +59,8 @@ _FOREIGN = re.compile(f"[{''.join(map(chr, _TO_LATIN))}]")
 _TO_LETTERS = bytes.maketrans(
     "".join(SUBSTITUTIONS).encode(), "".join(SUBSTITUTIONS.values()).encode()
 )
+_TO_OUTLINE = _TO_LETTERS.translate(bytes.maketrans(b"il", b"11"))
 _TOKEN = re.compile(rf"[\w{_SIGNS}]+")
-# Enough to spell the last eight of a term's letters i and l with "1" in every combination.
-_MAX_SPELLINGS = 256
 
 
 @dataclass(frozen=True)
@@ -95,15 +93,19 @@ def distinct_words(text: str) -> set[str]:
 
 
 class Matcher:
-    """An Aho-Corasick automaton of a lexicon: one pass over a text finds all of its terms."""
+    """An Aho-Corasick automaton of a lexicon: one pass over a text finds all of its terms.
+
+    It holds each term once, as an outline in which i, l and "1" are alike. A hit then counts unless
+    the text has an i for the term's l, or an l for its i.
+    """
 
     def __init__(self, lexicon: Lexicon) -> None:
         self._automaton = ahocorasick.Automaton()
         for term, weight in {**lexicon.weights, **dict.fromkeys(lexicon.exceptions, 0.0)}.items():
-            for spelling in _spellings(undisguised(" ".join(tokens(term)))):
-                entries = self._automaton.get(spelling, ())
-                entry = len(spelling), term.endswith("*"), weight
-                self._automaton.add_word(spelling, (*entries, entry))
+            spelling = undisguised(" ".join(tokens(term)))
+            entries = self._automaton.get(_outline(spelling), ())
+            entry = spelling, term.endswith("*"), weight
+            self._automaton.add_word(_outline(spelling), (*entries, entry))
         self._automaton.make_automaton()
 
     def match(self, text: str) -> tuple[list[float], int]:
@@ -121,15 +123,20 @@ class Matcher:
         """Word ends are judged as written, where a sign can be punctuation as well as a letter."""
         if not len(self._automaton):
             return
-        for last, entries in self._automaton.iter(undisguised(written)):
-            for length, is_stem, weight in entries:
-                start, end = last + 1 - length, last + 1
+        for last, entries in self._automaton.iter(_outline(written)):
+            for spelling, is_stem, weight in entries:
+                start, end = last + 1 - len(spelling), last + 1
                 if written[start - 1].isalpha() or (written[end].isalpha() and not is_stem):
                     continue
-                if any(map(str.isalpha, written[start:end])):
+                if _reads_as(written[start:end], spelling):
                     yield start, -end, is_stem, weight
 
 
-def _spellings(term: str) -> Iterator[str]:
-    choices = (f"{letter}1" if letter in "il" else letter for letter in term)
-    return map("".join, islice(product(*choices), _MAX_SPELLINGS))
+def _outline(text: str) -> str:
+    return text.encode().translate(_TO_OUTLINE).decode()
+
+
+def _reads_as(written: str, spelling: str) -> bool:
+    """Digits and signs alone spell nothing."""
+    fits = all(sign in (letter, "1") for sign, letter in zip(undisguised(written), spelling))
+    return fits and any(map(str.isalpha, written))

@@ -36,6 +36,16 @@ def test_matching(text, weights):
     assert Matcher(LEXICON).match(text)[0] == weights
 
 
+def test_any_of_a_long_terms_letters_may_be_a_one_but_not_each_other():
+    phrase = "silly little illiterate imbecile"
+    matcher = Matcher(Lexicon({phrase: 1.0}))
+    for place, letter in enumerate(phrase):
+        if other := {"i": "l", "l": "i"}.get(letter):
+            assert matcher.match(f"{phrase[:place]}1{phrase[place + 1 :]}")[0] == [1]
+            assert matcher.match(f"{phrase[:place]}{other}{phrase[place + 1 :]}")[0] == []
+    assert matcher.match("$!11y 1177l3 1111t3r473 1m83c113")[0] == [1]
+
+
 def test_scores_follow_the_density_over_the_whole_text(spark):
     texts = [f"{prose(0, 99)} idiot", f"{prose(0, 39_899)} idiot", "idiot " * 100, prose(0)]
     docs = frame(spark, [doc(number, text) for number, text in enumerate(texts)])
