@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from buyerflow.functions.aggregates import count_where, total, totals
 from buyerflow.functions.dates import month_start
 from buyerflow.functions.frames import stack_rows
+from buyerflow.operators.blocks import lookup_by_block
 from buyerflow.operators.grids import for_each_label, group_on_grid, month_grid
 from buyerflow.operators.joins import lookup
 from buyerflow.operators.lifecycle import (
@@ -92,19 +93,24 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 
 def apply_changes(txns: DataFrame, latest: DataFrame) -> DataFrame:
     """Apply `latest_changes` to transactions that bear no `changed_at` and `change_id` as late."""
+    keys = [column for column in latest.columns if column != "change"]
+    return _take_newer_change(lookup(txns, latest, keys)).select(*txns.columns)
+
+
+def apply_located_changes(stored: DataFrame, located: DataFrame) -> DataFrame:
+    """`apply_changes` to stored files, for changes that name their `report_month` and `block`."""
+    return _take_newer_change(lookup_by_block(stored, located, "report_month", "txn_id"))
+
+
+def _take_newer_change(txns: DataFrame) -> DataFrame:
     wins = F.expr(f"change IS NOT NULL AND ({CHANGE_IS_NEWER})")
     fields = {"status": "new_status", "changed_at": "changed_at", "change_id": "change_id"}
-    keys = [column for column in latest.columns if column != "change"]
-    return (
-        lookup(txns, latest, keys)
-        .withColumns(
-            {
-                column: F.when(wins, F.col(f"change.{field}")).otherwise(F.col(column))
-                for column, field in fields.items()
-            }
-        )
-        .select(*txns.columns)
-    )
+    return txns.withColumns(
+        {
+            column: F.when(wins, F.col(f"change.{field}")).otherwise(F.col(column))
+            for column, field in fields.items()
+        }
+    ).drop("change")
 
 
 def _with_settlement(txns: DataFrame, changes: DataFrame, *columns: str) -> DataFrame:

@@ -11,6 +11,7 @@ from buyerflow.functions.columns import MONEY
 from buyerflow.functions.dates import month_start
 from buyerflow.functions.segments import SEGMENTS
 from buyerflow.operators import revisions
+from buyerflow.operators.blocks import with_block
 from buyerflow.operators.grids import for_each_label, group_on_grid, month_grid
 from buyerflow.operators.joins import lookup
 from buyerflow.operators.lifecycle import buyer_months, segmented_periods, signup_first_purchase
@@ -94,14 +95,15 @@ def merge_status_changes(
     if log.holds(batch):
         return
     with Workspace(table.spark, "status-changes") as workspace:
-        stored = table.read().select("txn_id", "report_month", "changed_at", "change_id")
+        place = ("txn_id", "report_month", "block")
+        stored = with_block(table.read()).select(*place, "changed_at", "change_id")
         latest = revisions.latest_changes(changes)
         matches = lookup(_in_id_range(stored, changes), latest, ["txn_id"], "inner")
         matches = workspace.table(matches.distinct())
 
         # After a stop the table may have gained rows, so each attempt is a merge of its own.
-        news = matches.where(revisions.CHANGE_IS_NEWER).select("txn_id", "report_month", "change")
-        table.merge(f"{batch}-{uuid4().hex}", news.distinct(), revisions.apply_changes)
+        news = matches.where(revisions.CHANGE_IS_NEWER).select(*place, "change").distinct()
+        table.merge(f"{batch}-{uuid4().hex}", news, revisions.apply_located_changes, cluster=False)
 
         found = matches.selectExpr("txn_id", "true AS matched").distinct()
         log.append(batch, lookup(changes, found, ["txn_id"]).fillna(False, "matched"))

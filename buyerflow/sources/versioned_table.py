@@ -91,8 +91,11 @@ class VersionedTable:
             # Only now, as `rows` may have been derived from the pieces that this replaces.
             self._compact()
 
-    def merge(self, batch: str, changes: DataFrame, combine: Combine) -> None:
-        """Replace the partitions that `changes` fall into by `combine(their rows, changes)`."""
+    def merge(self, batch: str, changes: DataFrame, combine: Combine, cluster: bool = True) -> None:
+        """Replace the partitions that `changes` fall into by `combine(their rows, changes)`.
+
+        Turn `cluster` off if `combine` leaves each task with few partitions anyway.
+        """
         if self.holds(batch):
             return
         with Workspace(self.spark, "changes") as workspace:
@@ -100,7 +103,7 @@ class VersionedTable:
             if touched and self._partition:
                 changes = workspace.table(changes)
                 touched = self._pieces_of(self.partitions_of(changes))
-            self._commit(batch, combine(self._read(touched), changes), touched)
+            self._commit(batch, combine(self._read(touched), changes), touched, cluster=cluster)
 
     def superseded(self) -> list[str]:
         """The folders that the latest version does not name, which can be expired between runs.

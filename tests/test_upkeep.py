@@ -228,6 +228,29 @@ def test_status_changes_in_any_batches_and_order(spark, awkward_dir, tmp_path):
     assert_same_table(loads.unmatched_changes(log), unknown)
 
 
+@pytest.mark.parametrize("copies", [0, 3000], ids=["distinct ids", "one id in most rows"])
+def test_a_status_merge_shuffles_whole_rows_once(spark, at_scale, tmp_path, monkeypatch, copies):
+    monkeypatch.setattr("buyerflow.operators.blocks.ROWS_PER_BLOCK", 100)
+    monkeypatch.setattr("buyerflow.operators.blocks.STORED_BYTES_PER_TASK", 2000)
+    ids = [*[0] * copies, *range(4000 - copies)]
+    txns = [txn("a", f"2024-0{1 + n % 3}-05", txn_id=txn_id) for n, txn_id in enumerate(ids)]
+    changes = [change(n, n, "REFUNDED", "2024-05-01") for n in range(0, 4001, 200)]
+    data_dir = write_tables(tmp_path, txns=txns, txn_status_changes=changes)
+    inputs = Inputs(spark, data_dir)
+    table = loads.transaction_table(spark, str(tmp_path / "txns"))
+    log = loads.change_table(spark, str(tmp_path / "changes"))
+    loads.append_transactions(table, log, "all", inputs.txns)
+
+    with measured_work(spark, tmp_path) as work:
+        loads.merge_status_changes(table, log, "refunds", inputs.status_changes)
+
+    # Once as keys, to find the rows that change, and once whole.
+    assert work.rows_shuffled < 2.9 * len(txns)
+    assert work.most_rows_in_a_task < len(txns) / 2
+    expected = run_sql(DEFINITIONS["status_change_merge"], data_dir)
+    assert_same_table(table.read().select(*expected.column_names), expected)
+
+
 def test_backfill_skips_complete_months_and_redoes_unfinished_ones(spark, awkward_dir, tmp_path):
     with stopped_at(StoredTable, "record", call=3):
         upkeep.segment_backfill_resume(spark, awkward_dir, output_dir=str(tmp_path))
