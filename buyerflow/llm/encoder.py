@@ -3,12 +3,13 @@
 import json
 import os
 import string
-from functools import lru_cache
-from itertools import chain
+from functools import cached_property, lru_cache
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -19,9 +20,13 @@ ID_TYPE = np.dtype("<u4")
 # Pieces that a worker remembers, at about 140 bytes each, and the longest that is worth it.
 MAX_REMEMBERED = 600_000
 MAX_PIECE_BYTES = 48
+# The library has a fixed cost for each text, so new pieces are strung together in these numbers.
+PIECES_PER_TEXT = 128
 
 # The split pattern of word-end BPE vocabularies.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# That pattern makes every digit a word of its own, so a digit can divide other words.
+_DIVIDER = "0"
 _STOP_MARKS = ',.;:!?")#$%&*'
 
 _LETTER = byte_set(string.ascii_letters.encode())
@@ -44,7 +49,9 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._piecewise = _keeps_pieces_apart(json.loads(definition))
+        settings = json.loads(definition)
+        self._piecewise = _keeps_pieces_apart(settings)
+        self._divider_id = self._find_divider_id(settings) if self._piecewise else None
         self._remembered: dict[bytes, bytes] = {}
 
     def encode_one(self, text: str) -> np.ndarray:
@@ -61,18 +68,52 @@ class Encoder:
         packed, ends = flat_bytes(self._packed_ids(distinct).take(pieces.indices))
         return packed.view(ID_TYPE), ends[np.searchsorted(bounds, offsets)] // ID_TYPE.itemsize
 
-    def decode(self, ids: np.ndarray) -> str:
-        return self._tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+    def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        """The text of each run of ids, special tokens included."""
+        if self._tokens is not None and ids.max(initial=0) < len(self._tokens):
+            return pc.binary_join(pa.ListArray.from_arrays(offsets, self._tokens.take(ids)), " ")
+        runs = (ids[start:end].tolist() for start, end in pairwise(offsets))
+        texts = [self._tokenizer.decode(run, skip_special_tokens=False) for run in runs]
+        return pa.array(texts, pa.string())
+
+    @cached_property
+    def _tokens(self) -> pa.Array | None:
+        """The tokens by id, if decoding just joins them with spaces: no decoder, no unused id."""
+        if self._tokenizer.decoder is not None:
+            return None
+        tokens = list(map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size())))
+        return None if None in tokens else pa.array(tokens, pa.string())
+
+    def _find_divider_id(self, settings: dict) -> int | None:
+        """The id that `_DIVIDER` gets wherever it stands, and that no other text gets."""
+        model = settings["model"]
+        stands_alone = len(self._tokenizer.pre_tokenizer.pre_tokenize_str(_DIVIDER * 2)) == 2
+        is_in_added_token = any(_DIVIDER in token["content"] for token in settings["added_tokens"])
+        if model.get("type") != "BPE" or not stands_alone or is_in_added_token:
+            return None
+        own_id = model["vocab"].get(_DIVIDER + (model.get("end_of_word_suffix") or ""))
+        return own_id if self.encode_one(_DIVIDER).tolist() == [own_id] else None
 
     def _encode_afresh(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         ids = [encoding.ids for encoding in encodings]
         return np.fromiter(chain.from_iterable(ids), ID_TYPE), offsets_of(list(map(len, ids)))
 
+    def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        if self._divider_id is None or not pieces:
+            return self._encode_afresh(pieces)
+        starts = range(0, len(pieces), PIECES_PER_TEXT)
+        strung = [_DIVIDER.join([*pieces[start : start + PIECES_PER_TEXT], ""]) for start in starts]
+        ids, _ = self._encode_afresh(strung)
+        # Where a piece holds the digit itself, that id is its own and stays.
+        digits_so_far = np.cumsum([piece.count(_DIVIDER) + 1 for piece in pieces])
+        dividers = np.flatnonzero(ids == self._divider_id)[digits_so_far - 1]
+        return np.delete(ids, dividers), np.append(0, dividers - np.arange(len(pieces)))
+
     def _packed_ids(self, pieces: list[bytes]) -> pa.Array:
         packed = list(map(self._remembered.get, pieces))
         new = [place for place, ids in enumerate(packed) if ids is None]
-        fresh = pack_ids(*self._encode_afresh([pieces[place].decode() for place in new]))
+        fresh = pack_ids(*self._encode_pieces([pieces[place].decode() for place in new]))
         if len(self._remembered) + len(new) > MAX_REMEMBERED:
             # Frequent pieces turn up early, so the latest ones make room.
             for _ in range(len(self._remembered) // 4):

@@ -10,14 +10,15 @@ such a stretch can be spliced there, and the result is the encoding of the whole
 import unicodedata
 from collections import Counter
 from collections.abc import Iterator
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from buyerflow.llm.arrays import flat_bytes, offsets_of
 from buyerflow.llm.columns import doc_id, input_part, whole_text
 from buyerflow.llm.encoder import ID_TYPE, Encoder, SharedTokenizer, pack_ids
 from buyerflow.llm.tasks import Batches, batch_function, map_texts
@@ -55,7 +56,7 @@ def encode_documents(
             ids, offsets = encoder.encode(batch["text"])
             result = {"doc_id": batch["doc_id"], "ids": pack_ids(ids, offsets)}
             if decoded:
-                result["decoded"] = [encoder.decode(ids[a:b]) for a, b in pairwise(offsets)]
+                result["decoded"] = encoder.decode(ids, offsets)
             yield result
 
     def join_leaves(leaves: pa.Table) -> pa.Table:
@@ -65,7 +66,7 @@ def encode_documents(
         ids = concatenate(encoder, parts).ids
         result = {"doc_id": leaves["doc_id"][:1], "ids": [ids.tobytes()]}
         if decoded:
-            result["decoded"] = [encoder.decode(ids)]
+            result["decoded"] = encoder.decode(ids, offsets_of([len(ids)]))
         return pa.table(result)
 
     short = map_texts(texts.where(~is_long), encode_short, schema)
@@ -81,12 +82,11 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     tokenizer = SharedTokenizer(encoded.sparkSession, tokenizer_path)
 
     def decode(packed: pa.Array) -> pa.Array:
-        encoder = tokenizer.encoder()
-        texts = [
-            None if ids is None else encoder.decode(np.frombuffer(ids, ID_TYPE))
-            for ids in packed.to_pylist()
-        ]
-        return pa.array(texts, pa.string())
+        data, offsets = flat_bytes(packed.fill_null(b""))
+        if np.any(offsets % ID_TYPE.itemsize):
+            raise ValueError(f"packed ids must take {ID_TYPE.itemsize} bytes each")
+        texts = tokenizer.encoder().decode(data.view(ID_TYPE), offsets // ID_TYPE.itemsize)
+        return pc.if_else(packed.is_valid(), texts, None)
 
     text_of = batch_function(encoded.sparkSession, decode, "string")
     return encoded.withColumn("decoded", text_of(F.col("ids")))

@@ -6,6 +6,7 @@ from hashlib import sha256
 from itertools import pairwise
 from pathlib import Path
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -69,6 +70,44 @@ def test_a_full_memory_changes_nothing(encoder, monkeypatch):
         assert_batch_equals_library(encoder, [prose(seed), prose(0)])
 
 
+@settings(max_examples=200, deadline=None)
+@given(texts=st.lists(st.lists(short_texts, max_size=4).map("0".join), min_size=1, max_size=6))
+def test_pieces_may_hold_the_digit_that_divides_them(encoder, texts):
+    assert_batch_equals_library(encoder, texts)
+
+
+def test_an_added_token_may_hold_the_dividing_digit(word_tokenizer):
+    tokenizer = Tokenizer.from_file(word_tokenizer)
+    tokenizer.add_tokens(["b0"])
+    assert_batch_equals_library(Encoder(tokenizer.to_str()), ["a b", "b0 10 b, c"])
+
+
+def test_a_round_trip_hands_the_library_few_texts_and_no_ids(word_tokenizer, monkeypatch):
+    library = Tokenizer.from_file(word_tokenizer)
+    encoder, watched = Encoder(library.to_str()), Mock(wraps=library, decoder=None)
+    monkeypatch.setattr(encoder, "_tokenizer", watched)
+    text = " ".join(f"word{number}" for number in range(1000))
+
+    ids, offsets = encoder.encode(pa.array([text]))
+
+    assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
+    assert sum(len(call.args[0]) for call in watched.encode_batch_fast.call_args_list) < 10
+    assert encoder.decode(ids, offsets).to_pylist() == [library.decode(ids.tolist(), False)]
+    watched.decode.assert_not_called()
+
+
+@pytest.mark.parametrize("name", [jobs.BYTE_TOKENIZER, jobs.WORD_TOKENIZER])
+@pytest.mark.parametrize("unknown", [[], [2**32 - 1]], ids=["known ids", "an unknown id"])
+def test_every_id_decodes_as_in_the_library(spark, name, unknown):
+    path = jobs.tokenizer_path(name)
+    library = Tokenizer.from_file(path)
+    runs = [[], list(range(library.get_vocab_size())), [], [5, *unknown, 6]]
+    rows = [(None,), *((np.array(run, ID_TYPE).tobytes(),) for run in runs)]
+    packed = spark.createDataFrame(rows, "ids binary").coalesce(1)
+    texts = [row.decoded for row in tree_bpe.decode_documents(packed, path).collect()]
+    assert texts == [None, *(library.decode(run, False) for run in runs)]
+
+
 def test_unknown_split_rules_get_whole_texts():
     definition = json.loads(Path(jobs.tokenizer_path(jobs.BYTE_TOKENIZER)).read_text("utf-8"))
     definition["pre_tokenizer"]["add_prefix_space"] = True
